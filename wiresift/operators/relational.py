@@ -1,0 +1,155 @@
+"""Joins and reductions that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from wiresift.functions.times import from_micros
+from wiresift.sources.storage import shared_folder
+
+BROADCAST_LIMIT_SETTING = "spark.wiresift.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
+_HOT_KEYS = 1000
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `checkpoint`, also returning ``aggregates`` of the rows from the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = checkpoint(rows.observe(observation, *named))
+    return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), parts)
+
+
+def latest_time(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest timestamp in ``column``, or None without rows."""
+    return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0])
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Each key's row that is least in ``order``, plus any ``aggregates`` over the key's rows.
+
+    This is an aggregate and not a window, so the copies of a hot key shrink before the shuffle.
+    """
+    return _pick_per_key(F.min_by, rows, keys, order, aggregates)
+
+
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Like `first_per_key`, for the row that is greatest in ``order``."""
+    return _pick_per_key(F.max_by, rows, keys, order, aggregates)
+
+
+class Dimension:
+    """A table with one row per key that describes the rows of much larger ones.
+
+    It is computed once and measured. Within the broadcast limit it is broadcast. Beyond that, only
+    the rows of the most frequent keys are, and all other keys meet in an ordinary shuffle, so a
+    hot key never lands in one task. Without keys, its single row describes every fact.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> None:
+        self.keys = list(keys)
+        self.rows, self.totals = checkpoint_with(rows, size=_size_of(rows.columns), **aggregates)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there are no rows."""
+        return self.totals["size"] == 0
+
+    def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``facts`` to these rows; ``how`` is inner, left, left_semi or left_anti."""
+        if not self.keys:
+            return self._attach_single_row(facts)
+        if self._is_small:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        frequent = facts.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
+        hot_keys = Dimension(frequent.select(*self.keys), self.keys)._join_side()
+        hot_rows = Dimension(self.rows.join(hot_keys, self.keys, "left_semi"), self.keys)
+        hot = facts.join(hot_keys, self.keys, "left_semi")
+        others = facts.join(hot_keys, self.keys, "left_anti")
+        return hot.join(hot_rows._join_side(), self.keys, how).unionByName(
+            others.join(self._join_side(), self.keys, how)
+        )
+
+    @property
+    def _is_small(self) -> bool:
+        return self.totals["size"] <= _broadcast_limit(self.rows)
+
+    def _join_side(self) -> DataFrame:
+        return self.rows.hint("broadcast" if self._is_small else "merge")
+
+    def _attach_single_row(self, facts: DataFrame) -> DataFrame:
+        described = facts.withColumn("_row", self.rows.select(F.struct("*")).scalar())
+        return described.where(F.lit(not self.is_empty)).select(*facts.columns, "_row.*")
+
+
+def enrich(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a table with one row per key; see `Dimension`."""
+    return Dimension(rows, keys).attach_to(facts, how)
+
+
+def drop_known(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], ranged: Sequence[str] = ()
+) -> DataFrame:
+    """The ``rows`` whose ``keys`` do not occur in ``known``, a stored table with a long history.
+
+    The history is read only within the range that ``rows`` span in each ``ranged`` column, and is
+    not shuffled when the keys of ``rows`` are within the broadcast limit.
+    """
+    bounds = {name: F.array(F.min(name), F.max(name)) for name in ranged}
+    rows, totals = checkpoint_with(rows, size=_size_of(keys), **bounds)
+    for name in ranged:
+        known = known.where(F.col(name).between(*totals[name]))
+    known = known.select(*keys)
+    if totals["size"] <= _broadcast_limit(rows):
+        known = known.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")
+
+
+def _pick_per_key(pick, rows, keys, order, aggregates) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    # Spark sorts by the keys to pick a whole row. A leading hash settles most comparisons at once.
+    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+        pick(F.struct(*others), F.struct(*order)).alias("_row"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
+    return picked.select(*columns, *aggregates)
+
+
+def _size_of(columns: Sequence[str]) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -1,0 +1,97 @@
+"""Folders and small marker files on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, named by ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a temporary folder instead.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="wiresift-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` if need be and return its full URI."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+@dataclass(frozen=True)
+class CommitLog:
+    """Numbered markers, each with a few facts, that say which steps of a job are complete."""
+
+    spark: SparkSession
+    path: str
+
+    def latest(self) -> tuple[int, dict[str, Any]]:
+        """The greatest committed number and its facts, or ``(0, {})``."""
+        if not self._has(1):
+            return 0, {}
+        # Numbers have no gaps, so a search finds the last one without listing a long history.
+        low, high = 1, 2
+        while self._has(high):
+            low, high = high, high * 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._has(middle) else (low, middle)
+        file_system, location = _resolve(self.spark, f"{self.path}/{low}.json")
+        stream = file_system.open(location)
+        try:
+            return low, json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def commit(self, number: int, **facts: Any) -> None:
+        """Mark step ``number`` complete. The marker appears whole or not at all."""
+        file_system, draft = _resolve(self.spark, f"{self.path}/.{number}-{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(facts).encode())
+        finally:
+            stream.close()
+        _, marker = _resolve(self.spark, f"{self.path}/{number}.json")
+        if file_system.exists(marker) or not file_system.rename(draft, marker):
+            raise OSError(f"could not commit step {number} in {self.path}; is another job running?")
+
+    def _has(self, number: int) -> bool:
+        return exists(self.spark, f"{self.path}/{number}.json")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,93 @@
+"""Stateful streaming jobs whose state is a table.
+
+Spark's keyed state hands all rows of a key to one task, and here a single device, alert name or
+document id may carry a third of the traffic. These jobs therefore run the skew-safe batch
+operators on each micro-batch together with the rows carried over from the one before.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from wiresift.sources.storage import CommitLog
+from wiresift.sources.stored import StoredTable, no_rows
+
+Facts = dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Step:
+    """One advance of a job. ``before`` holds the facts that earlier steps recorded.
+
+    State alternates between two slots and output goes to a folder of the step's own. So a step
+    that fails leaves its input intact, and repeating it overwrites whatever it had written.
+    """
+
+    number: int
+    before: Facts
+    end_of_input: bool
+
+    def carried(self, state: StoredTable) -> DataFrame:
+        """The rows that the previous step left in ``state``."""
+        return state.part("slot", (self.number - 1) % 2).read()
+
+    def carry(self, state: StoredTable, rows: DataFrame) -> None:
+        """Leave ``rows`` in ``state`` for the next step. Every step must do so."""
+        state.part("slot", self.number % 2).overwrite(rows)
+
+    def emit(self, output: StoredTable, rows: DataFrame) -> None:
+        """Add ``rows`` to ``output``, exactly once."""
+        output.part("step", self.number).overwrite(rows)
+
+
+class SteppedJob(ABC):
+    """A streaming job that keeps its output, state and checkpoint under one root."""
+
+    input_schema: str
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        self._steps = CommitLog(spark, f"{root}/steps")
+
+    @property
+    def facts(self) -> Facts:
+        """What the job has recorded so far, such as its clock and counters."""
+        return self._steps.latest()[1]
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job over ``stream``, ready for a trigger and ``start()``."""
+        writer = stream.writeStream.foreachBatch(self.process)
+        return writer.option("checkpointLocation", f"{self.root}/checkpoint")
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """Take one micro-batch. One that is already committed changes nothing."""
+        if batch_id > self.facts.get("batch_id", -1):
+            self._run_step(rows, end_of_input=False, batch_id=batch_id)
+
+    def finish(self) -> None:
+        """Release what the stopped job still holds back, now that its input has ended."""
+        if self.holds_back(self.facts):
+            self._run_step(no_rows(self.spark, self.input_schema), end_of_input=True)
+
+    @abstractmethod
+    def advance(self, step: Step, rows: DataFrame) -> Facts:
+        """Process ``rows`` and return the facts to record with the step."""
+
+    def holds_back(self, facts: Facts) -> bool:
+        """Whether the end of input would release any output."""
+        return False
+
+    def state_table(self, name: str, schema: str) -> StoredTable:
+        """A table for `Step.carry` and `Step.carried`."""
+        return StoredTable(self.spark, f"{self.root}/state/{name}", schema)
+
+    def _run_step(self, rows: DataFrame, end_of_input: bool, **progress: int) -> None:
+        number, before = self._steps.latest()
+        facts = self.advance(Step(number + 1, before, end_of_input), rows)
+        self._steps.commit(number + 1, **(before | facts | progress))
