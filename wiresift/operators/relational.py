@@ -124,14 +124,15 @@ def drop_known(
     """The ``rows`` whose ``keys`` do not occur in ``known``, a stored table with a long history.
 
     The history is read only within the range that ``rows`` span in each ``ranged`` column, and is
-    not shuffled when the keys of ``rows`` are within the broadcast limit.
+    not shuffled when the keys of ``rows`` are within the broadcast limit. ``rows`` are read more
+    than once, so they should be stored or cached.
     """
-    bounds = {name: F.array(F.min(name), F.max(name)) for name in ranged}
-    rows, totals = checkpoint_with(rows, size=_size_of(keys), **bounds)
-    for name in ranged:
-        known = known.where(F.col(name).between(*totals[name]))
+    ranges = [F.array(F.min(name), F.max(name)) for name in ranged]
+    size, *bounds = rows.agg(_size_of(keys), *ranges).first()
+    for name, (low, high) in zip(ranged, bounds):
+        known = known.where(F.col(name).between(low, high))
     known = known.select(*keys)
-    if totals["size"] <= _broadcast_limit(rows):
+    if size <= _broadcast_limit(rows):
         known = known.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
     return rows.join(known, list(keys), "left_anti")
 

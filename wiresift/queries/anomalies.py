@@ -13,7 +13,7 @@ from wiresift.operators.projection import pca_project
 from wiresift.operators.relational import checkpoint
 from wiresift.plans.anomaly_reports import report_from_raw_logs, report_table, run_scoring_job
 from wiresift.plans.hourly_features import run_feature_job
-from wiresift.queries.features import indexed_logs
+from wiresift.queries.inputs import indexed_logs
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
 from wiresift.streaming.anomalies import HourlyAnomalyStream

@@ -4,24 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.functions.times import EPOCH
 from wiresift.operators import features
 from wiresift.operators.anomalies import EVENT_KEY, distinct_events
 from wiresift.operators.features import CONTEXT, FEATURES, HOUR_KEY, MODEL_INPUTS
 from wiresift.operators.normalize import normalize
-from wiresift.operators.relational import latest_time
 from wiresift.plans.hourly_features import run_feature_job, run_previous_hour
+from wiresift.queries.inputs import indexed_logs, last_indexed_time
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
 
 _LOG_IN_HOUR = ("log_id", *HOUR_KEY, "event_ts")
 
 
-def indexed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log index, ready for per-row parsing."""
-    return read_table(spark, data_dir, "indexed_logs", spread=True)
-
-
 def hourly_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job over every hour of the index and return the processed logs."""
     store = run_feature_job(indexed_logs(spark, data_dir), fresh_folder(spark, "features"))
@@ -30,7 +24,7 @@ def hourly_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_hour_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job for the last hour that is complete at the index's latest arrival."""
-    as_of = latest_time(read_table(spark, data_dir, "indexed_logs"), "indexed_at") or EPOCH
+    as_of = last_indexed_time(spark, data_dir)
     store = run_previous_hour(indexed_logs(spark, data_dir), fresh_folder(spark, "features"), as_of)
     return store.processed.read().select(*_LOG_IN_HOUR, *FEATURES)
 

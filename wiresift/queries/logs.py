@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.functions.times import DEFAULT_ZONE, EPOCH
+from wiresift.functions.times import DEFAULT_ZONE
 from wiresift.operators import normalize
-from wiresift.operators.relational import latest_time
 from wiresift.plans import log_exports, log_intake
+from wiresift.queries.inputs import last_indexed_time
 from wiresift.sources.landing import read_landing_folder, write_landing_folder
 from wiresift.sources.log_files import device_logs
 from wiresift.sources.storage import fresh_folder
@@ -94,7 +94,7 @@ def export_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the minute of logs before the index's latest arrival."""
     logs = read_table(spark, data_dir, "indexed_logs")
-    as_of = latest_time(logs, "indexed_at") or EPOCH
+    as_of = last_indexed_time(spark, data_dir)
     snapshot = log_exports.export_snapshot(logs, fresh_folder(spark, "snapshots"), as_of)
     return snapshot.read().select(
         "log_id",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,45 +50,29 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
-@dataclass(frozen=True)
-class CommitLog:
-    """Numbered markers, each with a few facts, that say which steps of a job are complete."""
-
-    spark: SparkSession
-    path: str
-
-    def latest(self) -> tuple[int, dict[str, Any]]:
-        """The greatest committed number and its facts, or ``(0, {})``."""
-        if not self._has(1):
-            return 0, {}
-        # Numbers have no gaps, so a search finds the last one without listing a long history.
-        low, high = 1, 2
-        while self._has(high):
-            low, high = high, high * 2
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self._has(middle) else (low, middle)
-        file_system, location = _resolve(self.spark, f"{self.path}/{low}.json")
-        stream = file_system.open(location)
-        try:
-            return low, json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def commit(self, number: int, **facts: Any) -> None:
-        """Mark step ``number`` complete. The marker appears whole or not at all."""
-        file_system, draft = _resolve(self.spark, f"{self.path}/.{number}-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(facts).encode())
-        finally:
-            stream.close()
-        _, marker = _resolve(self.spark, f"{self.path}/{number}.json")
-        if file_system.exists(marker) or not file_system.rename(draft, marker):
-            raise OSError(f"could not commit step {number} in {self.path}; is another job running?")
-
-    def _has(self, number: int) -> bool:
-        return exists(self.spark, f"{self.path}/{number}.json")
+def read_marker(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The content of a small JSON file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def create_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists; is another run writing here?")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiresift.operators.relational import drop_known
+from wiresift.operators.relational import checkpoint, drop_known
 from wiresift.sources.storage import exists
 
 # The values of a table's leading partition columns.
 Partition = tuple[str, ...]
 
-# Spark's default JSON time format stops at milliseconds.
-_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_FORMAT_OPTIONS = {
+    # By default JSON times stop at milliseconds, and a CR ends a line of text.
+    "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    "text": {"lineSep": "\n"},
+}
 
 
 def column_names(schema: str) -> list[str]:
@@ -74,7 +77,7 @@ class StoredTable:
         Stored rows outside the range of ``rows`` in a partition or ``ranged`` column are skipped.
         """
         if self.exists():
-            rows = drop_known(rows, self.read(), keys, [*self.partition_by, *ranged])
+            rows = drop_known(checkpoint(rows), self.read(), keys, [*self.partition_by, *ranged])
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -98,7 +101,7 @@ class StoredTable:
 
     @property
     def _options(self) -> dict[str, str]:
-        return _JSON_OPTIONS if self.file_format == "json" else {}
+        return _FORMAT_OPTIONS.get(self.file_format, {})
 
     def _folder_of(self, partition: Partition) -> str:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))

@@ -10,8 +10,9 @@ from wiresift.operators.anomalies import Scoring, anomaly_report, log_vectors
 from wiresift.operators.features import HOUR_KEY, build_log_features
 from wiresift.plans.anomaly_reports import SCORING_INPUT, report_table
 from wiresift.sources import schemas
+from wiresift.sources.steps import Facts, Step
 from wiresift.sources.stored import StoredTable
-from wiresift.streaming.steps import Facts, Step, SteppedJob
+from wiresift.streaming.stepped_job import SteppedJob
 
 
 class HourlyAnomalyStream(SteppedJob):
@@ -33,7 +34,7 @@ class HourlyAnomalyStream(SteppedJob):
             spark, f"{root}/features", f"{SCORING_INPUT}, step int", (*HOUR_KEY, "step")
         )
 
-    def advance(self, step: Step, rows: DataFrame) -> Facts:
+    def advance(self, step: Step, rows: DataFrame, end_of_input: bool) -> Facts:
         features = build_log_features(rows, self.zone).withColumn("step", F.lit(step.number))
         arrivals = features.groupBy(*HOUR_KEY).agg(F.unix_micros(F.max("indexed_at"))).collect()
         if arrivals:
@@ -42,7 +43,7 @@ class HourlyAnomalyStream(SteppedJob):
         clock = max([step.before.get("clock", 0), *(latest for *_, latest in arrivals)])
         unscored = {tuple(hour[:2]) for hour in [*step.before.get("open_hours", []), *arrivals]}
         current_hour = hour_label(from_micros(clock), self.zone)
-        due = {hour for hour in unscored if step.end_of_input or hour < current_hour}
+        due = {hour for hour in unscored if end_of_input or hour < current_hour}
         if due:
             vectors = log_vectors(self._features.read_partitions(due))
             self.reports.replace_partitions(anomaly_report(vectors, self.scoring), covering=due)
