@@ -8,8 +8,11 @@ from datetime import datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wiresift.functions.times import from_micros
 from wiresift.sources.storage import shared_folder
@@ -42,6 +45,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few local rows as a frame that lives in the plan, so that reading it starts no Python."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(_as_arrow(rows, fields), fields)
+
+
+def config_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """`local_table`, marked for broadcast if it is within the broadcast limit."""
+    table = local_table(spark, rows, schema)
+    return F.broadcast(table) if len(repr(rows)) <= _broadcast_limit(spark) else table
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), parts)
@@ -93,20 +108,21 @@ class Dimension:
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         frequent = facts.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-        hot_keys = Dimension(frequent.select(*self.keys), self.keys)._join_side()
+        hot_keys = Dimension(frequent.select(*self.keys), self.keys).join_side()
         hot_rows = Dimension(self.rows.join(hot_keys, self.keys, "left_semi"), self.keys)
         hot = facts.join(hot_keys, self.keys, "left_semi")
         others = facts.join(hot_keys, self.keys, "left_anti")
-        return hot.join(hot_rows._join_side(), self.keys, how).unionByName(
-            others.join(self._join_side(), self.keys, how)
+        return hot.join(hot_rows.join_side(), self.keys, how).unionByName(
+            others.join(self.join_side(), self.keys, how)
         )
 
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small. For joins on keys that spread well."""
+        return self.rows.hint("broadcast" if self._is_small else "merge")
+
     @property
     def _is_small(self) -> bool:
-        return self.totals["size"] <= _broadcast_limit(self.rows)
-
-    def _join_side(self) -> DataFrame:
-        return self.rows.hint("broadcast" if self._is_small else "merge")
+        return self.totals["size"] <= _broadcast_limit(self.rows.sparkSession)
 
     def _attach_single_row(self, facts: DataFrame) -> DataFrame:
         described = facts.withColumn("_row", self.rows.select(F.struct("*")).scalar())
@@ -132,7 +148,7 @@ def drop_known(
     for name, (low, high) in zip(ranged, bounds):
         known = known.where(F.col(name).between(low, high))
     known = known.select(*keys)
-    if size <= _broadcast_limit(rows):
+    if size <= _broadcast_limit(rows.sparkSession):
         known = known.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
     return rows.join(known, list(keys), "left_anti")
 
@@ -152,5 +168,10 @@ def _size_of(columns: Sequence[str]) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def _as_arrow(rows: Sequence[tuple], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
