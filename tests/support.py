@@ -22,8 +22,12 @@ def frame(spark, schema, rows):
 
 def records(df):
     """The rows of ``df`` as dicts, with timestamps in UTC."""
-    rows = df.toArrow().to_pylist(maps_as_pydicts="strict")
-    return [{name: _plain(value) for name, value in row.items()} for row in rows]
+    return _as_dicts(df.toArrow())
+
+
+def sql_records(duck, sql):
+    """The rows that DuckDB gives for ``sql``, as dicts."""
+    return _as_dicts(duck.sql(sql).to_arrow_table())
 
 
 def tuples(df, *columns):
@@ -41,8 +45,7 @@ def evaluate(spark, data_type, values, function):
 
 def table_records(data_dir, name):
     """The rows of a test table as dicts, read without Spark."""
-    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
-    return [{column: _plain(value) for column, value in row.items()} for row in rows]
+    return _as_dicts(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
 def files_under(folder):
@@ -70,6 +73,11 @@ def assert_matches_sql(df, duck, sql):
     assert_same_rows(tuples(df, *result.column_names), expected)
 
 
+def _as_dicts(table):
+    rows = table.to_pylist(maps_as_pydicts="strict")
+    return [{name: _plain(value) for name, value in row.items()} for row in rows]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
