@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
@@ -16,6 +17,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """Nested lists and dicts as one literal of ``data_type``."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def transform_short(items: Column, most: int, function: Callable[[Column], Column]) -> Column:
+    """``transform`` for an array of at most ``most`` items; ``function`` must accept null.
+
+    Spark interprets lambdas, but compiles this spelled-out form, which is several times faster.
+    """
+    results = F.array(*(function(F.get(items, position)) for position in range(max(most, 1))))
+    return F.slice(results, 1, F.array_size(items))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

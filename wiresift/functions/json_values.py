@@ -1,4 +1,7 @@
-"""Strict JSON parsing and type-aware access to the parsed values."""
+"""Strict JSON parsing and type-aware access to the parsed values.
+
+Member names are case-sensitive and may contain dots; several names reach into nested objects.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 from wiresift.functions.columns import let
 
 
-def parse_json(text: Column) -> Column:
-    """``text`` as a variant, or null unless it is exactly one standard JSON value.
+def parse_json_as(text: Column, data_type: str) -> Column:
+    """Null unless ``text`` is exactly one standard JSON value; else a struct whose ``value`` is
+    that value as ``data_type``, or null if it does not fit the type.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second is the text's own hash: the hash only comes back if the
@@ -21,19 +25,24 @@ def parse_json(text: Column) -> Column:
         F.try_parse_json(sealed),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
+            F.struct(F.try_variant_get(pair, "$[0]", data_type).alias("value")),
         ),
     )
 
 
+def parse_json(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is exactly one standard JSON value."""
+    return parse_json_as(text, "variant")["value"]
+
+
 def parse_json_object(text: Column) -> Column:
     """``text`` as a variant, or null unless it is exactly one JSON object."""
-    return F.when(text.rlike(r"\A\s*\{"), parse_json(text))
+    return F.when(opens_object(text), parse_json(text))
 
 
-def member(value: Column, *names: str) -> Column:
-    """The nested member at ``names``, which are case-sensitive and may contain dots."""
-    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
+def opens_object(text: Column) -> Column:
+    """Whether ``text`` begins as a JSON object does."""
+    return text.startswith("{") | text.rlike(r"\A\s*\{")
 
 
 def is_object(value: Column) -> Column:
@@ -41,19 +50,26 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<any_member: variant>").isNotNull()
 
 
-def as_string(value: Column) -> Column:
-    """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def member(value: Column, *names: str) -> Column:
+    """A member as a variant."""
+    return F.try_variant_get(value, _path(names), "variant")
+
+
+def text_member(value: Column, *names: str) -> Column:
+    """A string member decoded, any other as JSON text; null if it is missing or null."""
+    return F.try_variant_get(value, _path(names), "string")
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string decoded, any other value as JSON text; null for a missing or null value."""
-    return value.cast("string")
+def string_member(value: Column, *names: str) -> Column:
+    """A member's decoded text if it is a JSON string, else null."""
+    # Of all JSON values, only strings convert to binary.
+    return F.try_variant_get(value, _path(names), "binary").cast("string")
 
 
-def as_int(value: Column) -> Column:
-    """A JSON integer that fits 32 bits; null for any other value, ``"3"`` and ``3.0`` included."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+def int_member(value: Column, *names: str) -> Column:
+    """A member that is a 32-bit JSON integer; null for any other, ``"3"`` and ``3.0`` included."""
+    is_integer = F.schema_of_variant(member(value, *names)) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(value, _path(names), "int"))
 
 
 def with_members(value: Column, members: dict[str, Column]) -> Column:
@@ -63,3 +79,7 @@ def with_members(value: Column, members: dict[str, Column]) -> Column:
         F.lit(list(members)), F.array(*(column.cast("variant") for column in members.values()))
     )
     return F.to_json(F.map_concat(kept, added))
+
+
+def _path(names: tuple[str, ...]) -> str:
+    return "$" + "".join(f'["{name}"]' for name in names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.text import replace_each
@@ -14,6 +14,10 @@ _ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n")]
 # An escaped backslash is parked as \b meanwhile, so that it cannot start another escape.
 _UNESCAPES = [("\\\\", "\\b"), ('\\"', '"'), ("\\n", "\n"), ("\\b", "\\")]
 _ESCAPED_VALUE = r'(?:[^"\\]++|\\.)*+'
+_FEW_LABELS = 8
+_PLAIN_PAIR = """
+    if(get(entries, {i}).value != '', concat(entries[{i}].key, '="', entries[{i}].value, '"'), NULL)
+"""
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -28,27 +32,27 @@ def present_labels(labels: Column) -> Column:
 
 
 def with_label(labels: Column, name: Column, value: Column) -> Column:
-    """``labels`` with one label set or overwritten."""
+    """``labels``, which may be null, with one label set or overwritten."""
     others = F.map_filter(labels, lambda key, _: key != name)
-    return F.map_concat(others, F.create_map(name, value))
-
-
-def label_key(labels: Column, **overrides: Column) -> Column:
-    """The non-empty labels as ``name="value"``, sorted by name and joined by commas.
-
-    ``overrides`` set labels on top of the map, which may be null. Backslashes, quotes and line
-    feeds in values are escaped.
-    """
-    entries = F.map_entries(F.coalesce(labels, no_labels()))
-    if overrides:
-        added = [F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in overrides.items()]
-        kept = F.filter(entries, lambda entry: ~entry["key"].isin(*overrides))
-        entries = F.concat(kept, F.array(*added))
-    pairs = F.transform(
-        F.sort_array(entries),
-        lambda entry: _pair(entry["key"], F.nullif(entry["value"], F.lit("")), _ESCAPES),
+    kept = F.when(F.array_contains(F.map_keys(labels), name), others).otherwise(labels)
+    return F.map_concat(F.coalesce(kept, no_labels()), F.create_map(name, value))
+
+
+def with_label_key(rows: DataFrame, name: str, labels: Column | str = "labels") -> DataFrame:
+    """Add the key of a label map: its non-empty labels as ``name="value"``, sorted by name and
+    joined by commas. Backslashes, quotes and line feeds in values are escaped."""
+    entries = F.sort_array(F.map_entries(F.coalesce(labels, no_labels())))
+    # Nearly all maps are small and need no escaping. They get a compiled form without lambdas.
+    values = F.concat_ws("", "entries.value")
+    is_plain = F.size("entries") <= _FEW_LABELS
+    for character, _ in _ESCAPES:
+        is_plain &= ~values.contains(character)
+    plain_pairs = [F.expr(_PLAIN_PAIR.format(i=position)) for position in range(_FEW_LABELS)]
+    any_pairs = F.transform(
+        "entries", lambda entry: _pair(entry["key"], replace_each(entry["value"], _ESCAPES))
     )
-    return F.array_join(pairs, ",")
+    key = F.when(is_plain, F.concat_ws(",", *plain_pairs)).otherwise(F.concat_ws(",", any_pairs))
+    return rows.withColumn("entries", entries).withColumn(name, key).drop("entries")
 
 
 def label_value(key: Column, name: str) -> Column:
@@ -58,10 +62,7 @@ def label_value(key: Column, name: str) -> Column:
 
 def keep_labels(key: Column, names: Iterable[str]) -> Column:
     """A label key reduced to the labels in ``names``."""
-    pairs = [
-        _pair(F.lit(name), F.nullif(_escaped_value(key, name), F.lit("")), [])
-        for name in sorted(set(names))
-    ]
+    pairs = [_pair(F.lit(name), _escaped_value(key, name)) for name in sorted(set(names))]
     return F.concat_ws(",", *pairs)
 
 
@@ -73,8 +74,9 @@ def fill_template(template: str, key: Column) -> Column:
     )
 
 
-def _pair(name: Column, value: Column, escapes: list[tuple[str, str]]) -> Column:
-    return F.concat(name, F.lit('="'), replace_each(value, escapes), F.lit('"'))
+def _pair(name: Column, escaped_value: Column) -> Column:
+    """``name="value"``, or null for a null or empty value."""
+    return F.concat(name, F.lit('="'), F.nullif(escaped_value, F.lit("")), F.lit('"'))
 
 
 def _escaped_value(key: Column, name: str) -> Column:

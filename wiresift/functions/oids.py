@@ -8,21 +8,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wiresift.functions.columns import first_case
 
-def enclosing_subtrees(scope: Column, oid: Column, subtrees: Iterable[tuple[str, str]]) -> list:
-    """The ``(scope, oid)`` subtrees that ``oid`` equals or lies under, by whole arcs.
 
-    There is one column per subtree depth, shallowest first, holding the subtree's OID or null.
-    Each is a set lookup, so the cost per row does not grow with the number of subtrees.
+def enclosing_subtree(scope: Column, oid: Column, subtrees: Iterable[tuple[str, str]]) -> Column:
+    """The shortest root among the ``(scope, root)`` subtrees that ``oid`` equals or lies under.
+
+    It takes one set lookup per depth, so the cost does not grow with the number of subtrees.
     """
     by_depth = defaultdict(set)
     for name, root in subtrees:
         by_depth[root.count(".") + 1].add(f"{name} {root}")
-    columns = []
+    cases = []
     for depth, roots in sorted(by_depth.items()):
         prefix = F.substring_index(oid, ".", depth)
-        columns.append(F.when(F.concat(scope, F.lit(" "), prefix).isin(sorted(roots)), prefix))
-    return columns or [F.lit(None).cast("string")]
+        cases.append((F.concat_ws(" ", scope, prefix).isin(sorted(roots)), prefix))
+    return first_case(cases).cast("string")
 
 
 def arcs_after(oid: Column, prefix: Column) -> Column:

@@ -37,8 +37,9 @@ def true_evaluations(samples: DataFrame, rules: Sequence[Rule], grid: Grid) -> D
     results = []
     for (reading, window, sum_by, early_matchers), sharing in passes.items():
         metrics = sorted({metric for rule in sharing for metric in rule.metrics})
-        wanted = samples.where(F.col("metric").isin(metrics) & matches_all(early_matchers))
-        operands = side_by_side(reading(wanted, grid, window), metrics, sum_by)
+        points = reading(samples.where(F.col("metric").isin(metrics)), grid, window)
+        counted = F.when(matches_all(early_matchers), F.col("sample_value"))
+        operands = side_by_side(points.withColumn("sample_value", counted), metrics, sum_by)
         values = {rule.name: _alert_value(rule, metrics) for rule in sharing}
         results.append(named_results(operands, values))
     return union_all(results).selectExpr(

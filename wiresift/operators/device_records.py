@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.json_values import as_int, as_string, as_text, member, with_members
+from wiresift.functions.json_values import (
+    int_member,
+    member,
+    string_member,
+    text_member,
+    with_members,
+)
 from wiresift.functions.severity import SEVERITY_NAMES, severity_name
 from wiresift.functions.times import canonical_time_text, parse_time, utc_text
 
@@ -18,7 +24,7 @@ def repair_records(records: DataFrame) -> DataFrame:
 
     A missing or invalid time is replaced by the file's landing time, in UTC.
     """
-    stated = as_text(_field("timestamp"))
+    stated = text_member(F.col("record"), "timestamp")
     checked = records.withColumn("time_replaced", parse_time(stated).isNull())
     chosen = F.when(F.col("time_replaced"), utc_text(F.col("landed_at"))).otherwise(stated)
     repaired = checked.withColumn("time_text", chosen).withColumns(
@@ -40,7 +46,7 @@ def flatten_ecs(records: DataFrame, default_ip: str = DEFAULT_HOST_IP) -> DataFr
 
     ``full_json`` is the record plus its common-schema members, except the host address.
     """
-    instant = F.coalesce(parse_time(as_text(_field("timestamp"))), "landed_at")
+    instant = F.coalesce(parse_time(text_member(F.col("record"), "timestamp")), "landed_at")
     flat = records.withColumns(
         {
             "time_text": F.translate(F.substring(utc_text(instant), 1, 19), " ", "T"),
@@ -52,12 +58,12 @@ def flatten_ecs(records: DataFrame, default_ip: str = DEFAULT_HOST_IP) -> DataFr
             "message": _text_or("msg", "unknown"),
         }
     )
-    severity = _field("severity_num")
+    severity = member(F.col("record"), "severity_num")
     added = {
         "@timestamp": F.col("time_text"),
         "log.level": F.col("level_name"),
         "log.level_num": F.nvl2(
-            as_text(severity), severity, F.lit(DEFAULT_SEVERITY).cast("variant")
+            severity.cast("string"), severity, F.lit(DEFAULT_SEVERITY).cast("variant")
         ),
         "host.name": F.col("host_name"),
         "observer.product": F.col("product"),
@@ -79,16 +85,12 @@ def flatten_ecs(records: DataFrame, default_ip: str = DEFAULT_HOST_IP) -> DataFr
 
 def message_texts(records: DataFrame) -> DataFrame:
     """The bare ``msg`` of every record in which it is a string."""
-    return records.select(as_string(_field("msg")).alias("msg")).dropna()
-
-
-def _field(name: str) -> Column:
-    return member(F.col("record"), name)
+    return records.select(string_member(F.col("record"), "msg").alias("msg")).dropna()
 
 
 def _text_or(name: str, default: str) -> Column:
-    return F.coalesce(as_text(_field(name)), F.lit(default))
+    return F.coalesce(text_member(F.col("record"), name), F.lit(default))
 
 
 def _level_name() -> Column:
-    return severity_name(as_int(_field("severity_num")), SEVERITY_NAMES[DEFAULT_SEVERITY])
+    return severity_name(int_member(F.col("record"), "severity_num"), SEVERITY_NAMES[DEFAULT_SEVERITY])

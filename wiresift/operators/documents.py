@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import let
-from wiresift.functions.json_values import as_string, is_object, member, parse_json
-from wiresift.functions.text import strip
+from wiresift.functions.json_values import parse_json_as
+from wiresift.functions.text import WHITE_SPACE, strip
 from wiresift.functions.times import micros, parse_time, utc_hour
 from wiresift.operators.relational import checkpoint_with, enrich, first_per_key, union_all
 
@@ -19,6 +19,9 @@ POSITION = ("batch_seq", "line_no")
 # The most that Spark trims from a ranked window before the shuffle, by default.
 LINES_PER_PASS = 1000
 
+# Only JSON strings convert to binary, and only objects to structs.
+_ENVELOPE = "struct<_index: binary, _id: binary, _source: struct<`@timestamp`: string>>"
+
 
 def validate_lines(batches: DataFrame) -> DataFrame:
     """One row per non-blank line, marked ``valid``, ``invalid_json`` or ``invalid_envelope``."""
@@ -157,31 +160,29 @@ def document_times(documents: DataFrame) -> DataFrame:
 
 
 def _checked_lines() -> Column:
-    pieces = F.split(strip(F.coalesce("batch_body", F.lit(""))), "\n")
-    numbered = F.transform(
-        pieces, lambda piece, i: F.struct((i + 1).alias("line_no"), strip(piece).alias("line"))
-    )
-    return F.transform(
-        F.filter(numbered, lambda piece: piece["line"] != ""),
-        lambda piece: let(parse_json(piece["line"]), lambda value: _checked_line(piece, value)),
+    body = F.ltrim(F.coalesce("batch_body", F.lit("")), F.lit(WHITE_SPACE))
+    # Stripping is slow and hardly ever needed.
+    stripped = F.transform(
+        F.split(body, "\n"),
+        lambda line: F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line)),
     )
 
+    def check(line: Column, position: Column) -> Column:
+        parsed = parse_json_as(line, _ENVELOPE)
+        return F.when(line != "", let(parsed, lambda json: _judge(position + 1, line, json)))
+
+    return F.array_compact(F.transform(stripped, check))
 
-def _checked_line(piece: Column, value: Column) -> Column:
-    def describe(envelope: Column) -> Column:
-        valid = envelope["index"].isNotNull() & envelope["id"].isNotNull()
-        verdict = F.when(valid, "valid").when(value.isNull(), "invalid_json")
-        return F.struct(
-            piece["line_no"].alias("line_no"),
-            verdict.otherwise("invalid_envelope").alias("verdict"),
-            F.when(valid, envelope["index"]).alias("doc_index"),
-            F.when(valid, envelope["id"]).alias("doc_id"),
-            piece["line"].alias("line"),
-            member(value, "_source", "@timestamp").cast("string").alias("doc_time"),
-        )
 
-    key = F.struct(
-        as_string(member(value, "_index")).alias("index"),
-        as_string(member(value, "_id")).alias("id"),
+def _judge(line_no: Column, line: Column, parsed: Column) -> Column:
+    index, doc_id, source = (parsed["value"][name] for name in ("_index", "_id", "_source"))
+    valid = index.isNotNull() & doc_id.isNotNull() & source.isNotNull()
+    verdict = F.when(valid, "valid").when(parsed.isNull(), "invalid_json")
+    return F.struct(
+        line_no.alias("line_no"),
+        verdict.otherwise("invalid_envelope").alias("verdict"),
+        F.when(valid, index.cast("string")).alias("doc_index"),
+        F.when(valid, doc_id.cast("string")).alias("doc_id"),
+        line.alias("line"),
+        source["@timestamp"].alias("doc_time"),
     )
-    return let(F.when(is_object(member(value, "_source")), key), describe)

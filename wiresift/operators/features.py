@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import all_of, first_case
-from wiresift.functions.json_values import as_int, as_text, member, parse_json_object
+from wiresift.functions.json_values import int_member, parse_json_object, text_member
 from wiresift.functions.text import parse_number
 from wiresift.functions.times import DEFAULT_ZONE, hour_labels, in_range, whole_hours
 
@@ -87,12 +87,12 @@ def json_features(logs: DataFrame) -> DataFrame:
     record, text = F.col("record"), F.col("text")
     return (
         logs.withColumn("record", parse_json_object(F.col("message")))
-        .withColumn("text", as_text(member(record, "msg")))
+        .withColumn("text", text_member(record, "msg"))
         .withColumns(
             {
-                "router_id": as_text(member(record, "hostname")),
+                "router_id": text_member(record, "hostname"),
                 "event_type": classify_event(text),
-                "severity_score": as_int(member(record, "severity_num")),
+                "severity_score": int_member(record, "severity_num"),
                 **text_signals(text),
                 "in_model": F.lit(True),
             }

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.json_values import as_int, as_string, as_text, member, parse_json
+from wiresift.functions.json_values import (
+    int_member,
+    opens_object,
+    parse_json,
+    string_member,
+    text_member,
+)
 from wiresift.functions.severity import severity_name
 from wiresift.functions.times import parse_time
 
@@ -28,7 +34,7 @@ def parse_payloads(raw: DataFrame, log_type: str = DEVICE_LOG_TYPE) -> DataFrame
         .withColumn("parsed", F.when(F.col("tried"), parse_json(message)))
         .withColumns(
             {
-                "payload": F.when(message.rlike(r"\A\s*\{"), parsed),
+                "payload": F.when(opens_object(message), parsed),
                 "parse_failed": F.col("tried") & parsed.isNull(),
             }
         )
@@ -41,10 +47,10 @@ def map_ecs_fields(parsed: DataFrame, log_type: str = DEVICE_LOG_TYPE) -> DataFr
     is_device_log = F.col("log_type") == log_type
     return parsed.withColumns(
         {
-            "host_name": as_text(_payload("hostname")),
-            "product": as_text(_payload("app_name")),
+            "host_name": _payload_text("hostname"),
+            "product": _payload_text("app_name"),
             "raw_message": F.col("message"),
-            "message": F.when(is_device_log, as_text(_payload("msg"))).otherwise(F.col("message")),
+            "message": F.when(is_device_log, _payload_text("msg")).otherwise(F.col("message")),
         }
     )
 
@@ -54,9 +60,10 @@ def label_severity(parsed: DataFrame) -> DataFrame:
 
     Both are null without a payload.
     """
-    severity, has_payload = _payload("severity_num"), F.col("payload").isNotNull()
-    quoted = F.regexp_extract(as_string(severity), r"\A[+-]?\d+\z", 0).try_cast("int")
-    number = F.coalesce(as_int(severity), quoted, F.lit(-1))
+    payload = F.col("payload")
+    has_payload = payload.isNotNull()
+    quoted = F.regexp_extract(string_member(payload, "severity_num"), r"\A[+-]?\d+\z", 0)
+    number = F.coalesce(int_member(payload, "severity_num"), quoted.try_cast("int"), F.lit(-1))
     return parsed.withColumn("level_num", F.when(has_payload, number)).withColumn(
         "level_name", F.when(has_payload, severity_name(F.col("level_num"), "unknown"))
     )
@@ -64,12 +71,12 @@ def label_severity(parsed: DataFrame) -> DataFrame:
 
 def event_time(source_zone: str = "UTC") -> Column:
     """The payload's time, read in ``source_zone`` if it has no offset; else the arrival time."""
-    return F.coalesce(parse_time(as_text(_payload("timestamp")), source_zone), "received_at")
+    return F.coalesce(parse_time(_payload_text("timestamp"), source_zone), "received_at")
 
 
 def event_time_origin() -> Column:
     """``payload`` if the device's time is usable, otherwise ``missing`` or ``invalid``."""
-    stated = as_text(_payload("timestamp"))
+    stated = _payload_text("timestamp")
     return (
         F.when(stated.isNull(), "missing")
         .when(parse_time(stated).isNull(), "invalid")
@@ -117,5 +124,5 @@ def flatten_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _payload(name: str) -> Column:
-    return member(F.col("payload"), name)
+def _payload_text(name: str) -> Column:
+    return text_member(F.col("payload"), name)

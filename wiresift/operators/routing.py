@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import first_case
-from wiresift.functions.labels import label_key, label_value
+from wiresift.functions.labels import label_value, with_label_key
 from wiresift.functions.times import floor_to, micros
 
 POSTED_ALERT = ("alertname", "alert_key")
@@ -54,11 +54,11 @@ def route_by_label(alerts: DataFrame, routing: Routing = Routing()) -> DataFrame
 def identify_posts(posts: DataFrame, timeout: timedelta = RESOLVE_TIMEOUT) -> DataFrame:
     """Give each post its ``alert_key``, and an ``ends_at`` of ``timeout`` later if it has none."""
     expiry = F.timestamp_micros(F.unix_micros("received_at") + micros(timeout))
-    return posts.select(
+    return with_label_key(posts, "alert_key").select(
         "post_seq",
         "received_at",
         "alertname",
-        label_key(F.col("labels")).alias("alert_key"),
+        "alert_key",
         F.coalesce("ends_at", expiry).alias("ends_at"),
     )
 

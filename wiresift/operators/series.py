@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wiresift.functions import ieee
 from wiresift.functions.columns import all_of
-from wiresift.functions.labels import keep_labels, label_key, label_value
+from wiresift.functions.labels import keep_labels, label_value, with_label, with_label_key
 from wiresift.functions.text import non_finite_text
 from wiresift.functions.times import HOUR, ceil_to, floor_to, from_micros, micros
 
@@ -83,8 +83,8 @@ def matches_all(matchers: Sequence[Matcher]) -> Column:
 
 def with_series_key(reports: DataFrame) -> DataFrame:
     """Replace ``labels`` and ``instance`` of reported samples by their ``series_key``."""
-    key = label_key(F.col("labels"), instance=F.col("instance"))
-    return reports.withColumn("series_key", key).drop("labels", "instance")
+    labels = with_label(F.col("labels"), F.lit("instance"), F.col("instance"))
+    return with_label_key(reports, "series_key", labels).drop("labels", "instance")
 
 
 def first_reports(samples: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,92 +11,94 @@ from pyspark.sql import functions as F
 from wiresift.functions.columns import first_case, let
 from wiresift.functions.snmp_text import ADDRESS_WIDTHS, render_octets, resolve_type
 from wiresift.operators.snmp.catalog import INTEGER_INDEX_TYPES, SIBLING_TYPES, Index, Metric
-from wiresift.operators.snmp.matching import describe_metrics
+from wiresift.operators.snmp.matching import per_column
 
 # The longest octet string that SNMP allows. A length arc beyond it cannot be honoured.
 MAX_OCTETS = 65_535
 
+# Stand-ins for a length: all remaining arcs, or as many as the last header arc says.
 _REST, _LENGTH_ARC = -1, -2
-_LAYOUT = """
-    index_names array<string>,
-    layout array<struct<type: string, header: int, length: int, names: map<string, string>>>
-"""
+_LAYOUT = "array<struct<type: string, header: int, length: int, names: map<string, string>>>"
 
 
 def decode_indexes(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Add ``index_names`` and ``parts``: each index's ``text`` and the ``arcs`` that it consumed.
+    """Add two lists with an entry per index: its text in ``texts``, and its arcs in ``arcs``.
 
     Indexes consume arcs from the left; missing arcs count as 0 and spare ones are ignored. The
     text of an index that is not valid UTF-8 is null.
     """
     arcs = F.expr(r"if(index_arcs = '', array(), split(index_arcs, '\\.'))")
-    parts = F.transform(_take(arcs, F.size("index_names")), lambda arc: _part(arc, arc))
-    if any(_layout(metric) for metric in metrics):
-        nothing_yet = F.array().cast("array<struct<text: string, arcs: string>>")
-        start = F.struct(arcs.alias("rest"), nothing_yet.alias("parts"))
-        consumed = F.aggregate("layout", start, _consume_index, lambda state: state["parts"])
-        parts = F.coalesce(consumed, parts)
-    described = describe_metrics(
-        matched, metrics, _LAYOUT, lambda m: ([i.label_name for i in m.index_defs], _layout(m))
+    numbers = _take(arcs, per_column([len(metric.index_defs) for metric in metrics], "int"))
+    indexed = matched.withColumn("arcs", numbers).withColumn("texts", F.col("arcs"))
+    if not any(_layout(metric) for metric in metrics):
+        return indexed
+    nothing = F.array().cast("array<string>")
+    start = _state(arcs, nothing, nothing)
+    decoded = F.aggregate(per_column(map(_layout, metrics), _LAYOUT), start, _consume_index)
+    return (
+        indexed.withColumn("decoded", decoded)
+        .withColumns({name: F.coalesce(f"decoded.{name}", name) for name in ("texts", "arcs")})
+        .drop("decoded")
     )
-    return described.withColumn("parts", parts).drop("layout")
 
 
-def index_labels(indexed: DataFrame) -> DataFrame:
+def index_labels(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per reading and index, with ``label_name`` and ``label_value``."""
-    pairs = F.explode(F.map_from_arrays("index_names", "parts.text"))
-    return indexed.select("pdu_seq", "metric", pairs.alias("label_name", "label_value"))
+    names = per_column([[i.label_name for i in m.index_defs] for m in metrics], "array<string>")
+    pairs = F.inline(F.arrays_zip(names, "texts")).alias("label_name", "label_value")
+    return indexed.select("pdu_seq", "metric", pairs)
 
 
-def _layout(metric: Metric) -> list[tuple] | None:
+def _layout(metric: Metric) -> list[dict[str, Any]] | None:
     """How each index is laid out, or None for the usual case that each is one plain number."""
     if all(index.index_type in INTEGER_INDEX_TYPES for index in metric.index_defs):
         return None
-    return [
-        (*_framing(index), {str(code): name for code, name in _enum_names(index).items()})
-        for index in metric.index_defs
-    ]
+    return [_framing(index) for index in metric.index_defs]
 
 
-def _enum_names(index: Index) -> dict[int, str]:
-    return dict(index.enum_values) if index.index_type == "EnumAsInfo" else {}
-
-
-def _framing(index: Index) -> tuple[str, int, int]:
+def _framing(index: Index) -> dict[str, Any]:
     """An index's type, its number of header arcs, and its length unless it holds an address."""
     kind = index.index_type
     if kind in INTEGER_INDEX_TYPES or kind == "EnumAsInfo":
-        return "number", 0, 1
+        names = dict(index.enum_values) if kind == "EnumAsInfo" else {}
+        return {"type": "number", "header": 0, "length": 1, "names": names}
     if kind == "InetAddressMissingSize":
-        return kind, 1, _REST
-    if kind in SIBLING_TYPES:
-        return kind, 2, _LENGTH_ARC
-    if index.implied or kind in ADDRESS_WIDTHS:
-        return kind, 0, _REST
-    return (kind, 0, index.fixed_size) if index.fixed_size > 0 else (kind, 1, _LENGTH_ARC)
+        header, length = 1, _REST
+    elif kind in SIBLING_TYPES:
+        header, length = 2, _LENGTH_ARC
+    elif index.implied or kind in ADDRESS_WIDTHS:
+        header, length = 0, _REST
+    elif index.fixed_size > 0:
+        header, length = 0, index.fixed_size
+    else:
+        header, length = 1, _LENGTH_ARC
+    return {"type": kind, "header": header, "length": length}
 
 
 def _consume_index(state: Column, index: Column) -> Column:
-    rest, header = state["rest"], index["header"]
+    rest, header, stated_length = state["rest"], index["header"], index["length"]
 
     def arc(position: Column | int) -> Column:
         return F.coalesce(F.get(rest, position), F.lit("0")).try_cast("int")
 
     def with_type(kind: Column) -> Column:
+        length_arc = arc(header - 1)
         length = first_case(
             [
                 *((kind == name, width) for name, width in ADDRESS_WIDTHS.items()),
-                (index["length"] == _REST, F.size(rest) - header),
-                (index["length"] != _LENGTH_ARC, index["length"]),
-                (arc(header - 1) <= MAX_OCTETS, arc(header - 1)),
+                (stated_length == _REST, F.size(rest) - header),
+                (stated_length != _LENGTH_ARC, stated_length),
+                (length_arc <= MAX_OCTETS, length_arc),
             ]
         )
         return let(_take(rest, header + length), lambda used: advance(kind, used))
 
     def advance(kind: Column, used: Column) -> Column:
-        part = _part(_index_text(used, kind, index), F.array_join(used, "."))
-        left = F.slice(rest, F.size(F.coalesce(used, rest)) + 1, F.size(rest))
-        return F.struct(left.alias("rest"), F.concat(state["parts"], F.array(part)).alias("parts"))
+        return _state(
+            F.slice(rest, F.size(F.coalesce(used, rest)) + 1, F.size(rest)),
+            F.concat(state["texts"], F.array(_index_text(used, kind, index))),
+            F.concat(state["arcs"], F.array(F.array_join(used, "."))),
+        )
 
     return let(resolve_type(index["type"], arc(0)), with_type)
 
@@ -113,7 +116,8 @@ def _index_text(used: Column, kind: Column, index: Column) -> Column:
         readable = (kind != "DisplayString") | F.is_valid_utf8(octets.cast("string"))
         return F.when(octets.isNotNull() & readable, render_octets(octets, kind))
 
-    number = F.coalesce(F.try_element_at(index["names"], used[0]), used[0])
+    first = used[0]
+    number = F.coalesce(F.try_element_at(index["names"], first), first)
     return F.when(kind == "number", number).otherwise(let(F.unhex(F.array_join(pairs, "")), render))
 
 
@@ -121,5 +125,5 @@ def _take(arcs: Column, count: Column) -> Column:
     return F.slice(F.concat(arcs, F.array_repeat(F.lit("0"), count)), 1, count)
 
 
-def _part(text: Column, arcs: Column) -> Column:
-    return F.struct(text.alias("text"), arcs.alias("arcs"))
+def _state(rest: Column, texts: Column, arcs: Column) -> Column:
+    return F.struct(rest.alias("rest"), texts.alias("texts"), arcs.alias("arcs"))

@@ -4,37 +4,48 @@ The columns that anything refers to are gathered into *table rows*: one per scra
 one rendered cell per column. A reading then needs one join per table row that it refers to, called
 a *hop*, however many labels it takes from that row. Joins are on scrape and index together, so a
 device with a large share of the readings still spreads over all tasks.
+
+Each lookup appends one *part* to the ``texts`` and ``arcs`` that the indexes began.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.columns import let
-from wiresift.functions.oids import arcs_after, enclosing_subtrees, preceding_column
+from wiresift.functions.columns import let, transform_short
+from wiresift.functions.oids import preceding_column
 from wiresift.functions.snmp_text import VALUE_COLUMNS, render_reading, resolve_type
-from wiresift.operators.relational import Dimension, config_table, last_per_key
+from wiresift.operators.relational import Dimension, checkpoint
 from wiresift.operators.snmp.catalog import SIBLING_TYPES, Metric
-from wiresift.operators.snmp.matching import describe_metrics
-from wiresift.operators.snmp.selection import SCRAPE, is_answer
-
-# A module's column, and the type for which its values are rendered.
+from wiresift.operators.snmp.indexes import decode_indexes
+from wiresift.operators.snmp.matching import (
+    ColumnId,
+    as_metrics,
+    columns_of,
+    latest_in_columns,
+    per_column,
+)
+from wiresift.operators.snmp.selection import SCRAPE
+
+# A module, one of its columns, and the type for which that column's values are rendered.
 Cell = tuple[str, str, str]
 
 _NO_PART = -1
-_HOP = "sources array<int>, takes array<struct<cell: int, replaces: int>>, own_cell int"
+_HOP = "struct<sources: array<int>, takes: array<struct<cell: int, replaces: int>>, own_cell: int>"
 
 
 @dataclass
 class _Hop:
     """A visit to the table row that the parts ``sources`` name, or to the reading's own row."""
 
-    sources: list[int] | None
-    takes: list[tuple[int, int]] = field(default_factory=list)
+    sources: list[int] | None = None
+    takes: list[dict[str, int | None]] = field(default_factory=list)
     own_cell: int | None = None
 
 
@@ -46,34 +57,32 @@ class _LabelPlan:
     shown: dict[str, int]
 
 
-def apply_lookups(indexed: DataFrame, readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Add each indexed reading's final ``labels``, looking values up in ``readings``.
+def label_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The latest readings of ``metrics``, with the ``labels`` from their indexes and lookups.
 
     Lookups run in order, so one can use the result of another, and a miss gives an empty label.
     A reading whose type is given by the preceding column also gets ``typed_value``: its resolved
     ``type`` and its ``text``.
     """
     cells: dict[Cell, int] = {}
-    plans = {(m.module_name, m.oid): _plan_labels(m, cells) for m in metrics}
-    rows = indexed.withColumn("typed_value", F.lit(None).cast("struct<type: string, text: string>"))
+    plans = [_plan_labels(metric, cells) for metric in metrics]
+    columns = list(dict.fromkeys([*columns_of(metrics), *(cell[:2] for cell in cells)]))
+    latest = latest_in_columns(readings, columns)
     if cells:
-        table_rows = _table_rows(readings, cells)
-        for number in range(max(len(plan.hops) for plan in plans.values())):
-
-            def hop_of(metric: Metric, number: int = number) -> tuple:
-                hops = plans[metric.module_name, metric.oid].hops
-                hop = hops[number] if number < len(hops) else _Hop(sources=None)
-                return hop.sources, hop.takes, hop.own_cell
-
-            rows = _take_hop(describe_metrics(rows, metrics, _HOP, hop_of), table_rows)
-
-    def shown_by(metric: Metric) -> tuple:
-        shown = plans[metric.module_name, metric.oid].shown
-        return list(shown), list(shown.values())
+        latest = checkpoint(latest)
+    rows = decode_indexes(as_metrics(latest, metrics), metrics).withColumn(
+        "typed_value", F.lit(None).cast("struct<type: string, text: string, arcs: string>")
+    )
+    if cells:
+        table_rows = _table_rows(latest, columns, cells)
+        for hops in zip_longest(*(plan.hops for plan in plans), fillvalue=_Hop()):
+            rows = _take_hop(rows, hops, table_rows)
 
-    rows = describe_metrics(rows, metrics, "names array<string>, shown array<int>", shown_by)
-    labels = F.expr("map_from_arrays(names, transform(shown, part -> parts[part].text))")
-    return rows.withColumn("labels", labels).drop("names", "shown")
+    names = per_column([list(plan.shown) for plan in plans], "array<string>")
+    shown = per_column([list(plan.shown.values()) for plan in plans], "array<int>")
+    most = max((len(plan.shown) for plan in plans), default=0)
+    values = transform_short(shown, most, lambda part: F.get("texts", part))
+    return rows.withColumn("labels", F.map_from_arrays(names, values))
 
 
 def _plan_labels(metric: Metric, cells: dict[Cell, int]) -> _LabelPlan:
@@ -93,37 +102,30 @@ def _plan_labels(metric: Metric, cells: dict[Cell, int]) -> _LabelPlan:
         sources = [latest.get(label, _NO_PART) for label in lookup.source_labels]
         if not plan.hops or plan.hops[-1].sources != sources:
             plan.hops.append(_Hop(sources))
-        cell = cell_number(lookup.oid, lookup.lookup_type)
-        plan.hops[-1].takes.append((cell, latest.get(lookup.label_name, _NO_PART)))
+        cell, replaces = cell_number(lookup.oid, lookup.lookup_type), latest.get(lookup.label_name)
+        plan.hops[-1].takes.append({"cell": cell, "replaces": replaces})
         latest[lookup.label_name] = plan.shown[lookup.label_name] = next_part
         next_part += 1
     if metric.metric_type in SIBLING_TYPES:
-        plan.hops.append(_Hop(sources=None, own_cell=cell_number(metric.oid, metric.metric_type)))
+        plan.hops.append(_Hop(own_cell=cell_number(metric.oid, metric.metric_type)))
     return plan
 
 
-def _table_rows(readings: DataFrame, cells: dict[Cell, int]) -> Dimension:
+def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, int]) -> Dimension:
     """Per scrape and ``row`` index, a map of its cells. The catalogue bounds a map's size."""
-    config = config_table(
-        readings.sparkSession,
-        [
-            (module, column, number, kind, cells.get((module, preceding_column(column), "gauge")))
-            for (module, column, kind), number in cells.items()
-        ],
-        "module_name string, column string, cell int, type string, code_cell int",
-    )
-    columns = enclosing_subtrees(F.col("module_name"), F.col("oid"), [cell[:2] for cell in cells])
-    found = (
-        readings.where(is_answer() & F.coalesce(*columns).isNotNull())
-        .withColumn("column", F.explode(F.array(*columns)))
-        .where(F.col("column").isNotNull())
-        .withColumn("row", arcs_after(F.col("oid"), F.col("column")))
-        .select(*SCRAPE, "row", "column", "pdu_seq", *VALUE_COLUMNS)
+    uses = defaultdict(list)
+    for (module, column, kind), number in cells.items():
+        code_cell = cells.get((module, preceding_column(column), "gauge"))
+        uses[module, column].append(
+            {"module_name": module, "cell": number, "type": kind, "code_cell": code_cell}
+        )
+    use = per_column(
+        [uses[column] for column in columns],
+        "array<struct<module_name: string, cell: int, type: string, code_cell: int>>",
     )
     gathered = (
-        last_per_key(found, [*SCRAPE, "row", "column"], order=["pdu_seq"])
-        .join(config, ["module_name", "column"])
-        .groupBy(*SCRAPE, "row")
+        latest.select("*", F.inline(use))
+        .groupBy(*SCRAPE, F.col("index_arcs").alias("row"))
         .agg(F.collect_list(F.struct("cell", "type", "code_cell", *VALUE_COLUMNS)).alias("entries"))
     )
 
@@ -142,25 +144,36 @@ def _table_rows(readings: DataFrame, cells: dict[Cell, int]) -> Dimension:
     return Dimension(gathered.select(*SCRAPE, "row", rendered.alias("cells")), [*SCRAPE, "row"])
 
 
-def _take_hop(rows: DataFrame, table_rows: Dimension) -> DataFrame:
-    # A source without arcs leaves a "?" in the key, which no table row has.
-    row = "array_join(transform(sources, part -> nullif(get(parts, part).arcs, '')), '.', '?')"
-    taken = """
-        transform(takes, take -> struct(
-            coalesce(try_element_at(cells, take.cell).text, '') AS text,
-            coalesce(try_element_at(cells, take.cell).arcs, get(parts, take.replaces).arcs) AS arcs
-        ))
-    """
-    own = F.try_element_at("cells", "own_cell")
-    typed_value = F.struct(own["type"].alias("type"), own["text"].alias("text"))
+def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: Dimension) -> DataFrame:
+    """One join for all metrics; ``hops`` says for each what it does there, if anything."""
+    sources, takes = F.col("hop.sources"), F.col("hop.takes")
+    most_sources = max(len(hop.sources or ()) for hop in hops)
+    most_takes = max(len(hop.takes) for hop in hops)
+
+    def arcs_of(part: Column) -> Column:
+        # A source without arcs leaves a "?" in the key, which no table row has.
+        return F.coalesce(F.nullif(F.get("arcs", part), F.lit("")), F.lit("?"))
+
+    def text_taken(take: Column) -> Column:
+        return F.coalesce(F.try_element_at("cells", take["cell"])["text"], F.lit(""))
+
+    def arcs_taken(take: Column) -> Column:
+        found = F.try_element_at("cells", take["cell"])["arcs"]
+        return F.coalesce(found, F.get("arcs", take["replaces"]))
+
+    hop = per_column([asdict(hop) for hop in hops], _HOP)
+    row = F.array_join(transform_short(sources, most_sources, arcs_of), ".")
     return (
-        rows.withColumn("row", F.coalesce(F.expr(row), "index_arcs"))
+        rows.withColumn("hop", hop)
+        .withColumn("row", F.coalesce(row, "index_arcs"))
         .join(table_rows.join_side(), table_rows.keys, "left")
+        .withColumn("hop", hop)
         .withColumns(
             {
-                "parts": F.concat("parts", F.expr(taken)),
-                "typed_value": F.nvl2("own_cell", typed_value, "typed_value"),
+                "texts": F.concat("texts", transform_short(takes, most_takes, text_taken)),
+                "arcs": F.concat("arcs", transform_short(takes, most_takes, arcs_taken)),
+                "typed_value": F.coalesce(F.try_element_at("cells", "hop.own_cell"), "typed_value"),
             }
         )
-        .drop("row", "cells", "sources", "takes", "own_cell")
+        .drop("hop", "row", "cells")
     )

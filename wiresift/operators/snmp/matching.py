@@ -2,47 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.oids import arcs_after, enclosing_subtrees
+from wiresift.functions.columns import constant
+from wiresift.functions.oids import arcs_after, enclosing_subtree
+from wiresift.functions.snmp_text import VALUE_COLUMNS
 from wiresift.operators.relational import config_table, last_per_key, local_table
 from wiresift.operators.snmp.catalog import Catalog, Metric
 from wiresift.operators.snmp.selection import SCRAPE, is_answer
 
-METRIC_KEY = ("module_name", "metric_oid")
+# A module's name, and the OID of a table column or scalar that it reads.
+ColumnId = tuple[str, str]
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """The last answer for each OID of each scrape."""
-    return last_per_key(readings.where(is_answer()), [*SCRAPE, "oid"], order=["pdu_seq"])
+def latest_in_columns(readings: DataFrame, columns: Sequence[ColumnId]) -> DataFrame:
+    """Each scrape's last answer for every OID that is at or under one of ``columns``.
 
+    The prefix match is an equi-join on the few prefix lengths in use. It comes before the shuffle,
+    so other readings are dropped early, and the rest travel with a ``column_no`` and their
+    ``index_arcs`` in place of module and OID.
+    """
+    numbered = config_table(
+        readings.sparkSession,
+        [(*column, number) for number, column in enumerate(columns)],
+        "module_name string, column_oid string, column_no int",
+    )
+    depths = sorted({oid.count(".") + 1 for _, oid in columns})
+    prefixes = F.array(*(F.substring_index("oid", ".", depth) for depth in depths))
+    found = (
+        readings.where(is_answer() & F.col("module_name").isin(sorted(dict(columns))))
+        .withColumn("column_oid", F.explode(F.array_distinct(prefixes.cast("array<string>"))))
+        .join(numbered, ["module_name", "column_oid"])
+        .withColumn("index_arcs", arcs_after(F.col("oid"), F.col("column_oid")))
+    )
+    key = ["instance", "ts", "column_no", "index_arcs"]
+    return last_per_key(found.select(*key, "pdu_seq", *VALUE_COLUMNS), key, order=["pdu_seq"])
 
-def match_metrics(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The latest readings at or under one of ``metrics``, with its name and type.
 
-    ``index_arcs`` is the rest of the OID. Other readings are dropped before the shuffle.
-    """
-    matched = latest_readings(_with_metric_oid(readings, metrics).where("metric_oid IS NOT NULL"))
-    return describe_metrics(
-        matched, metrics, "metric string, metric_type string", lambda m: (m.metric, m.metric_type)
-    ).withColumn("index_arcs", arcs_after(F.col("oid"), F.col("metric_oid")))
+def columns_of(metrics: Sequence[Metric]) -> list[ColumnId]:
+    """The columns that ``metrics`` are read from, in their order."""
+    return [(metric.module_name, metric.oid) for metric in metrics]
 
 
-def describe_metrics(
-    matched: DataFrame, metrics: Sequence[Metric], schema: str, describe: Callable[[Metric], tuple]
-) -> DataFrame:
-    """Add to each matched reading the ``schema`` columns that ``describe`` gives for its metric.
+def as_metrics(latest: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Name the readings in the columns of ``metrics``, which must have been numbered first."""
 
-    Each step asks for what it needs when it needs it, which keeps the catalogue out of shuffles.
-    """
-    rows = [(metric.module_name, metric.oid, *describe(metric)) for metric in metrics]
-    table = config_table(
-        matched.sparkSession, rows, f"module_name string, metric_oid string, {schema}"
+    def attribute(name: str) -> Column:
+        return per_column([getattr(metric, name) for metric in metrics], "string")
+
+    return latest.where(F.col("column_no") < len(metrics)).withColumns(
+        {
+            "module_name": attribute("module_name"),
+            "oid": F.concat_ws(".", attribute("oid"), F.nullif("index_arcs", F.lit(""))),
+            "metric": attribute("metric"),
+            "metric_type": attribute("metric_type"),
+        }
     )
-    return matched.join(table, list(METRIC_KEY))
+
+
+def match_metrics(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The latest readings that belong to one of ``metrics``, with its name and type."""
+    return as_metrics(latest_in_columns(readings, columns_of(metrics)), metrics)
+
+
+def per_column(settings: Iterable[Any], data_type: str) -> Column:
+    """The one of ``settings`` at a reading's ``column_no``: no join, and nothing to shuffle."""
+    return F.get(constant(list(settings), f"array<{data_type}>"), "column_no")
 
 
 def catalog_coverage(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -50,11 +79,14 @@ def catalog_coverage(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
     A module's unmatched readings are counted in a row with an empty ``metric_oid``.
     """
-    distinct = readings.where(is_answer()).select(*SCRAPE, "oid").distinct()
+    key = ["module_name", "metric_oid"]
+    matched = enclosing_subtree(F.col("module_name"), F.col("oid"), columns_of(catalog.metrics))
     delivered = (
-        _with_metric_oid(distinct, catalog.metrics)
-        .fillna({"metric_oid": ""})
-        .groupBy(*METRIC_KEY)
+        readings.where(is_answer())
+        .select(*SCRAPE, "oid")
+        .distinct()
+        .withColumn("metric_oid", F.coalesce(matched, F.lit("")))
+        .groupBy(*key)
         .agg(
             F.count("*").alias("readings"),
             F.count_distinct("instance").alias("devices"),
@@ -66,10 +98,4 @@ def catalog_coverage(readings: DataFrame, catalog: Catalog) -> DataFrame:
         [(metric.module_name, metric.oid, metric.metric) for metric in catalog.metrics],
         "module_name string, metric_oid string, metric string",
     )
-    return listed.join(delivered, list(METRIC_KEY), "full").fillna(0, ["readings", "devices"])
-
-
-def _with_metric_oid(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    columns = [(metric.module_name, metric.oid) for metric in metrics]
-    shortest = F.coalesce(*enclosing_subtrees(F.col("module_name"), F.col("oid"), columns))
-    return readings.withColumn("metric_oid", shortest)
+    return listed.join(delivered, key, "full").fillna(0, ["readings", "devices"])

@@ -7,24 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.labels import label_key, present_labels, with_label
+from wiresift.functions.labels import present_labels, with_label, with_label_key
 from wiresift.functions.snmp_text import VALUE_COLUMNS
 from wiresift.operators.relational import Dimension, checkpoint
 from wiresift.operators.snmp.catalog import INTEGER_INDEX_TYPES, Catalog, Metric
 from wiresift.operators.snmp.indexes import decode_indexes
-from wiresift.operators.snmp.lookups import apply_lookups
+from wiresift.operators.snmp.lookups import label_readings
 from wiresift.operators.snmp.matching import match_metrics
 from wiresift.operators.snmp.selection import SCRAPE, wanted_readings
 from wiresift.operators.snmp.targets import merge_labels, with_target_labels
 from wiresift.operators.snmp.values import decode_values, decoder_of, fault
 
 
-def label_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The latest readings of ``metrics``, with the labels from their indexes and lookups."""
-    indexed = decode_indexes(match_metrics(readings, metrics), metrics)
-    return apply_lookups(indexed, readings, metrics)
-
-
 def value_samples(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per sample of the readings of ``metrics``, with its own label only."""
     decoded = decode_values(_prepared(readings, metrics), metrics)
@@ -79,15 +73,13 @@ def _labelled_samples(decoded: DataFrame, targets: Dimension | None) -> DataFram
     if targets:
         decoded = with_target_labels(decoded, targets)
     own = F.nvl2(name, with_label(labels, name, F.col("label_value")), labels)
-    samples = decoded.select("*", F.inline("samples")).withColumn("labels", present_labels(own))
+    samples = (
+        decoded.select("*", F.inline("samples"))
+        .withColumn("labels", own)
+        .withColumn("labels", present_labels(labels))
+    )
     if targets:
         samples = samples.withColumn("labels", merge_labels(labels, F.col("target_labels")))
-    return samples.select(
-        "pdu_seq",
-        *SCRAPE,
-        "metric",
-        "kind",
-        "labels",
-        label_key(labels).alias("series_key"),
-        "sample_value",
+    return with_label_key(samples, "series_key").select(
+        "pdu_seq", *SCRAPE, "metric", "kind", "labels", "series_key", "sample_value"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import any_of, first_case
-from wiresift.functions.oids import arcs_after, enclosing_subtrees
+from wiresift.functions.oids import arcs_after, enclosing_subtree
 from wiresift.functions.patterns import jvm_regex
 from wiresift.functions.text import decode_utf8
 from wiresift.operators.relational import Dimension
@@ -49,7 +49,7 @@ def select_module_readings(readings: DataFrame, modules: Sequence[Module]) -> Da
     module, oid = F.col("module_name"), F.col("oid")
     walks = [(entry.module_name, root) for entry in modules for root in entry.walk_oids]
     gets = [f"{entry.module_name} {single}" for entry in modules for single in entry.get_oids]
-    walked = F.coalesce(*enclosing_subtrees(module, oid, walks)).isNotNull()
+    walked = enclosing_subtree(module, oid, walks).isNotNull()
     asked = walked | F.concat(module, F.lit(" "), oid).isin(gets)
     listed = module.isin([entry.module_name for entry in modules])
     return readings.where(listed & is_answer() & asked & F.col("ok"))
@@ -149,8 +149,8 @@ def offer_to_modules(readings: DataFrame, modules: Sequence[Module]) -> DataFram
     for module in modules:
         name = F.lit(module.module_name)
         roots = [*module.walk_oids, *module.get_oids, *(f.oid for f in module.dynamic_filters)]
-        subtrees = enclosing_subtrees(name, F.col("oid"), [(module.module_name, r) for r in roots])
-        takers.append(F.when(F.coalesce(*subtrees).isNotNull(), name))
+        subtree = enclosing_subtree(name, F.col("oid"), [(module.module_name, r) for r in roots])
+        takers.append(F.when(subtree.isNotNull(), name))
     offered = F.array_compact(F.array(*takers).cast("array<string>"))
     return readings.withColumn("module_name", F.explode(offered))
 

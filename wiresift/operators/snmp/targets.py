@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.labels import label_key, present_labels, with_label
+from wiresift.functions.labels import present_labels, with_label, with_label_key
 from wiresift.operators.relational import Dimension, last_per_key
 from wiresift.operators.snmp.selection import SCRAPE, is_answer
 
@@ -47,17 +47,20 @@ def merge_labels(own: Column, target: Column) -> Column:
         return F.array_contains(F.map_keys(target), name)
 
     peaceful = F.map_concat(F.map_filter(own, lambda name, _: ~clashes(name)), target)
-    return F.aggregate(F.filter(F.map_keys(own), clashes), peaceful, add_renamed)
+    renamed = F.aggregate(F.filter(F.map_keys(own), clashes), peaceful, add_renamed)
+    any_clash = F.arrays_overlap(F.map_keys(own), F.map_keys(target))
+    return F.when(any_clash, renamed).otherwise(F.map_concat(own, target))
 
 
 def up_samples(scrapes: DataFrame, targets: Dimension) -> DataFrame:
     """One ``up`` sample per poll of a device: 1 if all of its modules answered, else 0."""
     polls = scrapes.groupBy("instance", "ts").agg(F.bool_and("ok").alias("ok"))
-    return with_target_labels(polls, targets).select(
+    labelled = with_target_labels(polls, targets).withColumnRenamed("target_labels", "labels")
+    return with_label_key(labelled, "series_key").select(
         "instance",
         "ts",
         F.lit("up").alias("metric"),
-        label_key(F.col("target_labels")).alias("series_key"),
+        "series_key",
         F.col("ok").cast("double").alias("sample_value"),
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,16 @@ from wiresift.functions.snmp_times import (
 )
 from wiresift.functions.text import parse_number
 from wiresift.operators.snmp.catalog import ENUM_TYPES, NUMERIC_TYPES, TIME_TYPES, Metric
-from wiresift.operators.snmp.matching import describe_metrics
+from wiresift.operators.snmp.matching import per_column
 
 # A double holds every integer up to this, so 64-bit counters wrap here instead of losing digits.
 COUNTER64_WRAP = 2**53
 
-_SETTINGS = """
-    decoder string, scale double, offset double, enum_names map<string, string>,
-    date_format struct<regex: string, template: string>,
-    extracts array<struct<suffix: string, rules: array<struct<regex: string, template: string>>>>
-"""
+_SETTINGS = """struct<
+    decoder: string, scale: double, offset: double, enum_names: map<string, string>,
+    date_regex: string, date_template: string,
+    extracts: array<struct<suffix: string, rules: array<struct<regex: string, template: string>>>>
+>"""
 _SAMPLES = """
     array<struct<
         metric: string, label_name: string, label_value: string, bit_no: int, sample_value: double>>
@@ -41,7 +42,7 @@ def decode_values(
     """Add each reading's ``kind`` and its list of ``samples``, which may be empty.
 
     A sample has a ``metric`` and a ``sample_value``, and perhaps a label of its own. Text and
-    address metrics need the columns that `apply_lookups` adds.
+    address metrics need the columns that `label_readings` adds.
     """
     decoders: dict[str, Callable[[], Column]] = {
         "number": lambda: F.array(_sample(_scaled(_number(wrap_counters)))),
@@ -53,7 +54,7 @@ def decode_values(
         "Bits": _bit_samples,
     }
     in_use = {decoder_of(metric) for metric in metrics}
-    rows = describe_metrics(matched, metrics, _SETTINGS, _settings)
+    rows = _with_settings(matched, metrics)
     if in_use & {"text", "regex"}:
         rendered = render_reading(F.struct(*VALUE_COLUMNS), F.col("metric_type"))
         is_text = F.col("decoder").isin("text", "regex")
@@ -73,7 +74,7 @@ def with_numeric_value(
 ) -> DataFrame:
     """Add the scaled ``sample_value`` of numeric readings; it is null for all other types."""
     value = F.when(F.col("decoder") == "number", _scaled(_number(wrap_counters)))
-    described = describe_metrics(matched, metrics, _SETTINGS, _settings)
+    described = _with_settings(matched, metrics)
     return described.select(*matched.columns, value.alias("sample_value"))
 
 
@@ -93,27 +94,38 @@ def fault() -> Column:
     kind = F.col("metric_type")
     return first_case(
         [
-            (F.exists("parts", lambda part: part["text"].isNull()), "bad_index_text"),
+            (F.exists("texts", F.isnull), "bad_index_text"),
             ((kind == "Bits") & F.col("bytes_value").isNull(), "not_bytes"),
             (kind.isin(*sorted(TIME_TYPES)) & (F.size("samples") == 0), "bad_time"),
         ]
     )
 
 
-def _settings(metric: Metric) -> tuple:
+def _with_settings(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    settings = per_column(map(_settings, metrics), _SETTINGS)
+    return matched.withColumn("settings", settings).select(*matched.columns, "settings.*")
+
+
+def _settings(metric: Metric) -> dict[str, Any]:
     extracts = defaultdict(list)
     for rule in metric.regex_extracts:
         extracts[rule.suffix].append(
-            (jvm_regex(rule.regex, whole=True), jvm_replacement(rule.value_template, rule.regex))
+            {
+                "regex": jvm_regex(rule.regex, whole=True),
+                "template": jvm_replacement(rule.value_template, rule.regex),
+            }
         )
-    return (
-        decoder_of(metric),
-        float(metric.value_scale or 1),
-        float(metric.value_offset),
-        {str(code): name for code, name in metric.enum_values.items()},
-        compile_date_pattern(metric.datetime_pattern) if metric.datetime_pattern else None,
-        list(extracts.items()),
-    )
+    pattern = metric.datetime_pattern
+    date_regex, date_template = compile_date_pattern(pattern) if pattern else (None, None)
+    return {
+        "decoder": decoder_of(metric),
+        "scale": metric.value_scale or 1,
+        "offset": metric.value_offset,
+        "enum_names": dict(metric.enum_values),
+        "date_regex": date_regex,
+        "date_template": date_template,
+        "extracts": [{"suffix": suffix, "rules": rules} for suffix, rules in extracts.items()],
+    }
 
 
 def _sample(
@@ -150,12 +162,12 @@ def _number(wrap_counters: bool) -> Column:
 
 
 def _time_samples() -> Column:
-    kind, octets, date_format = F.col("metric_type"), F.col("bytes_value"), F.col("date_format")
-    dated = patterned_date_seconds(octets.cast("string"), date_format.regex, date_format.template)
+    kind, octets = F.col("metric_type"), F.col("bytes_value")
+    date_format = F.col("date_regex"), F.col("date_template")
     seconds = (
         F.when(kind == "DateAndTime", packed_date_seconds(octets))
         .when(kind == "NTPTimeStamp", ntp_seconds(octets))
-        .otherwise(dated)
+        .otherwise(patterned_date_seconds(octets.cast("string"), *date_format))
     )
     return _with_values(F.array(_sample(_scaled(seconds))))
 

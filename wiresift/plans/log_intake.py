@@ -27,7 +27,7 @@ SYSLOG_MESSAGES = """
 
 def log_table(spark: SparkSession, path: str) -> StoredTable:
     """The table of normalised log records."""
-    return StoredTable(spark, path, LOG_RECORDS, ("arrival_day",))
+    return StoredTable(spark, path, LOG_RECORDS, ("arrival_day",), rebalance=False)
 
 
 def with_arrival_day(logs: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def collect_syslog(
     fields: Mapping[str, str] | None = None,
 ) -> StoredTable:
     """Append the lines of the text files in ``folder`` to a raw log table, each only once."""
-    table = StoredTable(spark, target, SYSLOG_MESSAGES, ("arrival_day",))
+    table = StoredTable(spark, target, SYSLOG_MESSAGES, ("arrival_day",), rebalance=False)
     messages = syslog_messages(read_landing_folder(spark, folder), log_type, fields)
     table.append_new(with_arrival_day(messages), keys=["file_id", "line_no"])
     return table

@@ -35,7 +35,9 @@ class SampleTables:
     """The samples and the rejected readings under one root, by UTC day of their scrape."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.samples = StoredTable(spark, f"{root}/samples", SNMP_SAMPLES, ("day",))
+        self.samples = StoredTable(
+            spark, f"{root}/samples", SNMP_SAMPLES, ("day",), rebalance=False
+        )
         self.rejects = StoredTable(spark, f"{root}/rejects", REJECTED_READINGS, ("day",))
 
     def add_samples(self, samples: DataFrame) -> None:

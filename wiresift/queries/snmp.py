@@ -11,7 +11,8 @@ from wiresift.operators.alerts import EPISODE_COLUMNS
 from wiresift.operators.snmp import matching, selection, targets
 from wiresift.operators.snmp.catalog import METRIC_TYPES, SIBLING_TYPES, TEXT_TYPES, Catalog
 from wiresift.operators.snmp.indexes import decode_indexes, index_labels
-from wiresift.operators.snmp.samples import label_readings, value_samples
+from wiresift.operators.snmp.lookups import label_readings
+from wiresift.operators.snmp.samples import value_samples
 from wiresift.operators.snmp.selection import SCRAPE
 from wiresift.operators.snmp.values import decoder_of, with_numeric_value
 from wiresift.plans import snmp_samples
@@ -122,7 +123,7 @@ def label_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the index part of each reading's OID spells."""
     metrics = [metric for metric in _metrics(spark, data_dir).matchable() if metric.index_defs]
     matched = matching.match_metrics(_readings(spark, data_dir), metrics)
-    return index_labels(decode_indexes(matched, metrics))
+    return index_labels(decode_indexes(matched, metrics), metrics)
 
 
 def join_lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +137,8 @@ def apply_metric_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched readings once overrides have dropped, renamed, retyped and rescaled metrics."""
     metrics = _catalog(spark, data_dir).with_overrides().matchable()
     matched = matching.match_metrics(_readings(spark, data_dir), metrics)
-    documented = matching.describe_metrics(
-        matched, metrics, "help_text string", lambda metric: (metric.help_text,)
-    )
-    return with_numeric_value(documented, metrics).select(
+    help_text = matching.per_column([metric.help_text for metric in metrics], "string")
+    return with_numeric_value(matched.withColumn("help_text", help_text), metrics).select(
         "pdu_seq", "instance", "ts", "metric", "metric_type", "help_text", "sample_value"
     )
 
@@ -197,8 +196,8 @@ def _samples(
     return samples.selectExpr("pdu_seq", "instance", "ts", "metric", *details, "sample_value")
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snmp_pdus")
+def _readings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "snmp_pdus", spread)
 
 
 def _readings_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

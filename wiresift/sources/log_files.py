@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.json_values import (
-    as_int,
-    as_string,
+    int_member,
     is_object,
-    member,
     parse_json,
+    parse_json_as,
     parse_json_object,
+    string_member,
 )
 from wiresift.functions.times import parse_time
 from wiresift.sources.landing import numbered_lines
@@ -47,8 +47,8 @@ def ndjson_events(files: DataFrame) -> DataFrame:
     """
     line, event = F.col("line"), F.col("event")
     lines = numbered_lines(files).where(line.rlike(r"[^ \t]"))
-    stated_time = parse_time(as_string(member(event, "@timestamp")))
-    message = as_string(member(event, "message"))
+    stated_time = parse_time(string_member(event, "@timestamp"))
+    message = string_member(event, "message")
     return lines.withColumn("event", parse_json_object(line)).select(
         "file_id",
         "line_no",
@@ -92,15 +92,15 @@ def device_logs(records: DataFrame) -> DataFrame:
     return records.select(
         "file_id",
         "record_no",
-        *(as_string(member(record, name)).alias(name) for name in ("hostname", "app_name", "msg")),
-        *(as_int(member(record, name)).alias(name) for name in ("severity_num", "facility")),
-        as_string(member(record, "timestamp")).alias("time_text"),
+        *(string_member(record, name).alias(name) for name in ("hostname", "app_name", "msg")),
+        *(int_member(record, name).alias(name) for name in ("severity_num", "facility")),
+        string_member(record, "timestamp").alias("time_text"),
     )
 
 
 def _array_elements() -> Column:
-    return F.try_variant_get(parse_json(F.col("file_body")), "$", "array<variant>")
+    return parse_json_as(F.col("file_body"), "array<variant>")["value"]
 
 
 def _nested_or_dotted(event: Column, *names: str) -> Column:
-    return F.coalesce(as_string(member(event, *names)), as_string(member(event, ".".join(names))))
+    return F.coalesce(string_member(event, *names), string_member(event, ".".join(names)))

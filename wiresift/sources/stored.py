@@ -34,13 +34,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of files with a declared schema. It expects one writer at a time."""
+    """A folder of files with a declared schema. It expects one writer at a time.
+
+    With ``rebalance``, a write shuffles so that a small partition gets one file and a large one is
+    split over many tasks. Turn it off where each task holds only a few partitions anyway.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -117,8 +122,9 @@ class StoredTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.columns)
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if self.partition_by and self.rebalance:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**self._options)
