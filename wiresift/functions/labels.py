@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from wiresift.functions.text import replace_each
 
-_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n")]
 # An escaped backslash is parked as \b meanwhile, so that it cannot start another escape.
 _UNESCAPES = [("\\\\", "\\b"), ('\\"', '"'), ("\\n", "\n"), ("\\b", "\\")]
 _ESCAPED_VALUE = r'(?:[^"\\]++|\\.)*+'
+_ESCAPE_SQL = r"""replace(replace(replace({}, '\\', '\\\\'), '"', '\\"'), '\n', '\\n')"""
+_NEEDS_ESCAPE_SQL = r"""contains({0}, '\\') OR contains({0}, '"') OR contains({0}, '\n')"""
 _FEW_LABELS = 8
-_PLAIN_PAIR = """
-    if(get(entries, {i}).value != '', concat(entries[{i}].key, '="', entries[{i}].value, '"'), NULL)
-"""
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -28,7 +26,8 @@ def no_labels() -> Column:
 
 def present_labels(labels: Column) -> Column:
     """``labels`` without null and empty values; a null map has no labels."""
-    return F.map_filter(F.coalesce(labels, no_labels()), lambda _, value: value != "")
+    present = F.map_filter(F.coalesce(labels, no_labels()), lambda _, value: value != "")
+    return F.when(~F.array_contains(F.map_values(labels), ""), labels).otherwise(present)
 
 
 def with_label(labels: Column, name: Column, value: Column) -> Column:
@@ -38,21 +37,32 @@ def with_label(labels: Column, name: Column, value: Column) -> Column:
     return F.map_concat(F.coalesce(kept, no_labels()), F.create_map(name, value))
 
 
-def with_label_key(rows: DataFrame, name: str, labels: Column | str = "labels") -> DataFrame:
-    """Add the key of a label map: its non-empty labels as ``name="value"``, sorted by name and
-    joined by commas. Backslashes, quotes and line feeds in values are escaped."""
-    entries = F.sort_array(F.map_entries(F.coalesce(labels, no_labels())))
-    # Nearly all maps are small and need no escaping. They get a compiled form without lambdas.
-    values = F.concat_ws("", "entries.value")
-    is_plain = F.size("entries") <= _FEW_LABELS
-    for character, _ in _ESCAPES:
-        is_plain &= ~values.contains(character)
-    plain_pairs = [F.expr(_PLAIN_PAIR.format(i=position)) for position in range(_FEW_LABELS)]
-    any_pairs = F.transform(
-        "entries", lambda entry: _pair(entry["key"], replace_each(entry["value"], _ESCAPES))
+def with_label_key(rows: DataFrame, key_column: str, *label_columns: str) -> DataFrame:
+    """Add the key of the map ``labels``, in which each of ``label_columns`` sets its own label.
+
+    The key lists the non-empty labels as ``name="value"``, sorted by name and joined by commas.
+    Backslashes, quotes and line feeds in values are escaped.
+    """
+    names, value = "coalesce(map_keys(labels), array())", "labels[{name}]"
+    for column in label_columns:
+        names = f"concat(array_remove({names}, '{column}'), array('{column}'))"
+        value = f"if({{name}} = '{column}', {column}, {value})"
+
+    def pair(name: str, text: str) -> str:
+        return f"""concat({name}, '="', nullif({text.format(name=name)}, ''), '"')"""
+
+    # Nearly all maps are small and need no escaping. Spelled out, their pairs need no lambda.
+    plain_pairs = ", ".join(
+        f"if(size(_names) > {i}, {pair(f'_names[{i}]', value)}, NULL)" for i in range(_FEW_LABELS)
     )
-    key = F.when(is_plain, F.concat_ws(",", *plain_pairs)).otherwise(F.concat_ws(",", any_pairs))
-    return rows.withColumn("entries", entries).withColumn(name, key).drop("entries")
+    any_pairs = f"transform(_names, _name -> {pair('_name', _ESCAPE_SQL.format(value))})"
+    is_plain = f"size(_names) <= {_FEW_LABELS} AND NOT ({_NEEDS_ESCAPE_SQL.format('_values')})"
+    key = f"if({is_plain}, concat_ws(',', {plain_pairs}), concat_ws(',', {any_pairs}))"
+    parts = {
+        "_names": F.expr(f"sort_array({names})"),
+        "_values": F.concat_ws("", F.map_values("labels"), *label_columns),
+    }
+    return rows.withColumns(parts).select(*rows.columns, F.expr(key).alias(key_column))
 
 
 def label_value(key: Column, name: str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,82 +12,61 @@ from pyspark.sql import functions as F
 from wiresift.functions.columns import first_case
 from wiresift.functions.labels import fill_template
 from wiresift.functions.times import ceil_to, micros
-from wiresift.operators.relational import union_all
+from wiresift.operators.relational import checkpoint, union_all
 from wiresift.operators.rules import Rule
-from wiresift.operators.series import Grid, matches_all, named_results, side_by_side
+from wiresift.operators.series import Grid, matches_all, one_per_row, side_by_side, sum_series
 
 ALERT_KEY = ("alertname", "series_key")
 EPISODE_KEY = (*ALERT_KEY, "active_since")
 EPISODE_COLUMNS = (*EPISODE_KEY, "severity", "fired_at", "ended_at", "outcome", "last_value")
 
+_RUN_COLUMNS = (*EPISODE_KEY, "last_eval_ts", "last_value")
 
-def true_evaluations(samples: DataFrame, rules: Sequence[Rule], grid: Grid) -> DataFrame:
-    """``alertname, series_key, eval_ts, alert_value`` wherever a rule's condition holds.
 
-    Rules that read samples in the same way share one pass over the metrics they need.
-    """
-    if not rules or len({rule.name for rule in rules}) < len(rules):
-        raise ValueError("expected one or more rules with distinct names")
-    passes = defaultdict(list)
-    for rule in rules:
-        # A sum drops labels, so its matchers cannot wait until the condition is checked.
-        early_matchers = () if rule.sum_by is None else rule.matchers
-        passes[rule.reading, rule.window, rule.sum_by, early_matchers].append(rule)
-
-    results = []
-    for (reading, window, sum_by, early_matchers), sharing in passes.items():
-        metrics = sorted({metric for rule in sharing for metric in rule.metrics})
-        points = reading(samples.where(F.col("metric").isin(metrics)), grid, window)
-        counted = F.when(matches_all(early_matchers), F.col("sample_value"))
-        operands = side_by_side(points.withColumn("sample_value", counted), metrics, sum_by)
-        values = {rule.name: _alert_value(rule, metrics) for rule in sharing}
-        results.append(named_results(operands, values))
-    return union_all(results).selectExpr(
-        "metric AS alertname", "series_key", "eval_ts", "sample_value AS alert_value"
-    )
-
-
-def active_alerts(samples: DataFrame, rules: Sequence[Rule], grid: Grid) -> DataFrame:
+def active_alerts(reports: DataFrame, rules: Sequence[Rule], grid: Grid) -> DataFrame:
     """Every true evaluation, with the start of its unbroken run and its ``state``.
 
-    An alert is ``pending`` until the run has lasted its rule's hold time, and then ``firing``.
+    An alert is ``pending`` until the run has lasted its rule's hold time, and then ``firing``. It
+    has at most one row per evaluation time, however many samples stand behind it.
     """
-    runs = _with_runs(true_evaluations(samples, rules, grid), grid)
-    since = F.min("eval_ts").over(Window.partitionBy(*ALERT_KEY, "run"))
+    in_time, at = Window.partitionBy(*ALERT_KEY).orderBy("eval_ts"), F.unix_micros("eval_ts")
+    continues = F.equal_null(F.lag(at).over(in_time), at - micros(grid.step))
     fired = F.col("eval_ts") >= _firing_time(rules, grid)
-    return runs.withColumn("active_since", since).select(
-        "series_key",
-        "eval_ts",
-        "alertname",
-        _by_rule(rules, lambda rule: rule.severity).alias("severity"),
-        "active_since",
-        F.when(fired, "firing").otherwise("pending").alias("state"),
-        "alert_value",
+    return (
+        union_all(_true_evaluations(reports, rules, grid))
+        .withColumn("run_start", F.when(~continues, F.col("eval_ts")))
+        .withColumn("active_since", F.max("run_start").over(in_time))
+        .select(
+            "series_key",
+            "eval_ts",
+            "alertname",
+            _by_rule(rules, lambda rule: rule.severity).alias("severity"),
+            "active_since",
+            F.when(fired, "firing").otherwise("pending").alias("state"),
+            "alert_value",
+        )
     )
 
 
 def alert_episodes(
-    samples: DataFrame, rules: Sequence[Rule], grid: Grid, continuing: DataFrame | None = None
+    reports: DataFrame, rules: Sequence[Rule], grid: Grid, continuing: DataFrame | None = None
 ) -> DataFrame:
     """One row per unbroken run of true evaluations, with when it fired and ended.
 
     ``continuing`` holds the episodes that were under way when the grid starts. They keep their
-    start, and so their hold time, and come back updated.
+    start, and so their hold time, and come back updated. Runs are found within each slice first,
+    so an alert that lasts is shuffled once an hour and not once per evaluation.
     """
-    hits = true_evaluations(samples, rules, grid).withColumn("active_since", F.col("eval_ts"))
+    pieces = []
+    for hits in _true_evaluations(reports, rules, grid):
+        times = dict.fromkeys(["active_since", "last_eval_ts"], F.col("eval_ts"))
+        singles = hits.withColumns(times | {"last_value": F.col("alert_value")})
+        pieces.append(_join_runs(singles, grid, "slice"))
     if continuing is not None:
-        last_seen = F.least("last_eval_ts", F.lit(grid.first - grid.step)).alias("eval_ts")
-        last_value = F.col("last_value").alias("alert_value")
-        hits = hits.unionByName(continuing.select(*EPISODE_KEY, last_seen, last_value))
-    runs = (
-        _with_runs(hits, grid)
-        .groupBy(*ALERT_KEY, "run")
-        .agg(
-            F.min("active_since").alias("active_since"),
-            F.max("eval_ts").alias("last_eval_ts"),
-            F.max_by("alert_value", "eval_ts").alias("last_value"),
-        )
-    )
+        last_seen = F.least("last_eval_ts", F.lit(grid.first - grid.step))
+        pieces.append(continuing.withColumn("last_eval_ts", last_seen).select(*_RUN_COLUMNS))
+    runs = _join_runs(union_all(pieces), grid)
+
     firing_time = _firing_time(rules, grid)
     next_time = F.timestamp_micros(F.unix_micros("last_eval_ts") + micros(grid.step))
     fired, ended = firing_time <= F.col("last_eval_ts"), next_time <= grid.end
@@ -122,21 +101,60 @@ def annotate(alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _alert_value(rule: Rule, metrics: list[str]) -> Column:
-    value = rule.condition(*(F.col("values")[metrics.index(metric)] for metric in rule.metrics))
-    if rule.matchers and rule.sum_by is None:
-        value = F.when(value.isNotNull() & matches_all(rule.matchers), value)
-    return value.cast("double")
+def _true_evaluations(reports: DataFrame, rules: Sequence[Rule], grid: Grid) -> Iterator[DataFrame]:
+    """The points where a condition holds, with ``alertname`` and ``alert_value``.
 
+    The reports are scanned once. Rules that read them in the same way then share one frame.
+    """
+    if not rules or len({rule.name for rule in rules}) < len(rules):
+        raise ValueError("expected one or more rules with distinct names")
+    passes = defaultdict(list)
+    for rule in rules:
+        # A sum drops labels, so its matchers cannot wait until the condition is checked.
+        summed_matchers = () if rule.sum_by is None else rule.matchers
+        passes[rule.reading, rule.window, rule.sum_by, summed_matchers].append(rule)
+    samples = side_by_side(
+        reports.where(grid.can_see(F.col("ts"), max(rule.window for rule in rules))),
+        metrics={name for rule in rules if not rule.reads_counters for name in rule.metrics},
+        counters={name for rule in rules if rule.reads_counters for name in rule.metrics},
+    )
+    if len(passes) > 1:
+        samples = checkpoint(samples)
 
-def _with_runs(hits: DataFrame, grid: Grid) -> DataFrame:
-    """Number unbroken runs: within one, the time less a step per earlier row stays the same.
+    for (reading, window, sum_by, summed_matchers), sharing in passes.items():
+        columns = sorted({column for rule in sharing for column in rule.columns})
+        relevant = samples.where(F.isnotnull(F.coalesce(*columns)))
+        points = reading(relevant.select("series_key", "ts", *columns), grid, window)
+        if sum_by is not None:
+            points = sum_series(points, sum_by, summed_matchers)
+        values = points.select("series_key", "slice", "eval_ts", *map(_alert_value, sharing))
+        hits = one_per_row(values, "alertname", "alert_value")
+        if sum_by is None and any(rule.matchers for rule in sharing):
+            hits = hits.where(_by_rule(sharing, lambda rule: matches_all(rule.matchers)))
+        yield hits
 
-    An alert has at most one row per evaluation time, however many samples stand behind it.
+
+def _alert_value(rule: Rule) -> Column:
+    return rule.condition(*map(F.col, rule.columns)).cast("double").alias(rule.name)
+
+
+def _join_runs(runs: DataFrame, grid: Grid, *within: str) -> DataFrame:
+    """Merge the runs of an alert that follow each other without a gap.
+
+    Along such runs, the end of each less the total length so far stays the same.
     """
-    position = F.row_number().over(Window.partitionBy(*ALERT_KEY).orderBy("eval_ts"))
-    return hits.withColumn(
-        "run", F.unix_micros("eval_ts") - position.cast("bigint") * micros(grid.step)
+    keys, end = [*ALERT_KEY, *within], F.unix_micros("last_eval_ts")
+    length = end - F.unix_micros("active_since") + micros(grid.step)
+    so_far = Window.partitionBy(*keys).orderBy("last_eval_ts")
+    return (
+        runs.withColumn("run", end - F.sum(length).over(so_far))
+        .groupBy(*keys, "run")
+        .agg(
+            F.min("active_since").alias("active_since"),
+            F.max("last_eval_ts").alias("last_eval_ts"),
+            F.max_by("last_value", "last_eval_ts").alias("last_value"),
+        )
+        .select(*_RUN_COLUMNS)
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.operators.clustering import cluster_vectors
-from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, encode_features
+from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, model_rows
 from wiresift.operators.projection import pca_project
-from wiresift.operators.relational import enrich, first_per_key
+from wiresift.operators.relational import first_per_key
 
 # Logs that agree in these columns tell of the same event.
 EVENT_KEY = ("peer_ip", "router_id", "event_type", "message")
@@ -29,37 +29,29 @@ class Scoring:
     quantile: float = 0.95
     rank_error: float = 0.001
 
+    def __post_init__(self) -> None:
+        if self.k < 1 or not 0 <= self.quantile <= 1 or self.rank_error <= 0:
+            raise ValueError("k and rank_error must be positive, and quantile between 0 and 1")
+
 
 def log_vectors(
     features: DataFrame, by: Sequence[str] = HOUR_KEY, standardize: bool = False
 ) -> DataFrame:
     """Project each log onto its window's two principal components. Context stays on the row."""
-    return pca_project(encode_features(features), MODEL_INPUTS, by, standardize)
-
-
-def flag_outliers(
-    clustered: DataFrame, by: Sequence[str], quantile: float, rank_error: float
-) -> DataFrame:
-    """Add each window's distance quantile as ``threshold``, and ``is_outlier`` for rows above it.
-
-    The quantile is one of the distances, found with a mergeable sketch instead of a sort.
-    """
-    threshold = F.percentile_approx("distance", quantile, math.ceil(1 / rank_error))
-    thresholds = clustered.groupBy(*by).agg(threshold.alias("threshold"))
-    return enrich(clustered, thresholds, by).withColumn(
-        "is_outlier", F.col("distance") > F.col("threshold")
-    )
+    return pca_project(model_rows(features), MODEL_INPUTS, by, standardize)
 
 
 def score_vectors(
     vectors: DataFrame, by: Sequence[str] = HOUR_KEY, scoring: Scoring = Scoring()
 ) -> DataFrame:
-    """Cluster each window's vectors and flag its distance outliers.
+    """Cluster each window's vectors, and flag those beyond its ``threshold`` as ``is_outlier``.
 
-    The vectors are read several times, so they should be stored or cached.
+    The threshold is one of the window's distances. A mergeable sketch finds it during the last pass
+    of the fit. The vectors are read several times, so they should be stored or cached.
     """
-    clustered = cluster_vectors(vectors, by, scoring.k, scoring.seed)
-    return flag_outliers(clustered, by, scoring.quantile, scoring.rank_error)
+    threshold = F.percentile_approx("distance", scoring.quantile, math.ceil(1 / scoring.rank_error))
+    clustered = cluster_vectors(vectors, by, scoring.k, scoring.seed, threshold=threshold)
+    return clustered.withColumn("is_outlier", F.col("distance") > F.col("threshold"))
 
 
 def distinct_events(logs: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Fitting one MLlib model per hour would take dozens of Spark jobs for each hour. Instead:
 
-1. Each window is summarised as weighted cells of a grid whose spacing is a fraction of the
-   window's own spread and widens outwards. A window of any size has a bounded number of cells.
+1. Each window is summarised as the weighted cells of a logarithmic grid, about 3% of a coordinate
+   wide. The range of the features bounds the number of cells, whatever the number of logs.
 2. Seeded restarts on that summary pick good first centres.
 3. Lloyd passes over all vectors, as Spark aggregates, move the centres until every one lies at
    the mean of its members. The first centres are nearly always close enough after one pass.
@@ -16,11 +16,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.columns import first_case
-from wiresift.operators.relational import Dimension, enrich
+from wiresift.operators.relational import Dimension
 
 logger = logging.getLogger(__name__)
 
@@ -28,25 +27,27 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 0.005
 MAX_PASSES = 50
 
-_CELLS_PER_RADIUS = 128
+_CELLS_PER_LOG_UNIT = 32
 _RESTARTS = 4
 _MAX_SUMMARY_STEPS = 100
 
 
 def fit_centers(
-    vectors: DataFrame, by: Sequence[str] = (), k: int = 3, seed: int = 42
+    vectors: DataFrame, by: Sequence[str] = (), k: int = 3, seed: int = 42, **summaries: Column
 ) -> Dimension:
     """Per window, ``centers`` as ``x, y, x, y, ...`` in ascending order.
 
     There are ``k`` non-empty clusters, or one per distinct vector if there are fewer. ``exact``
-    says that every vector coincides with its centre.
+    says that every vector coincides with its centre. ``summaries`` are aggregates over the columns
+    of `assign_clusters`, which cost no pass of their own.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     points = vectors.select(*by, "pca_x", "pca_y")
     model = Dimension(_first_centers(points, by, k, seed), by)
-    for _ in range(MAX_PASSES):
-        improved = _lloyd_pass(assign_clusters(model.attach_to(points), k), by, k)
+    for passes_left in reversed(range(MAX_PASSES)):
+        assigned = assign_clusters(model.attach_to(points), k)
+        improved = _lloyd_pass(assigned, by, k, summaries, may_move=passes_left > 0)
         model = Dimension(improved, by, moving=F.count_if(~F.col("settled")))
         if not model.totals["moving"]:
             break
@@ -62,42 +63,30 @@ def assign_clusters(vectors: DataFrame, k: int) -> DataFrame:
         F.expr(f"hypot(pca_x - get(centers, {2 * i}), pca_y - get(centers, {2 * i + 1}))")
         for i in range(k)
     ]
-    nearest = first_case((F.get("distances", i) == F.col("distance"), i) for i in range(k))
     return (
         vectors.withColumn("distances", F.array(*distances))
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn("cluster_id", nearest)
-        .withColumns(
-            {
-                "center_x": F.expr("centers[2 * cluster_id]"),
-                "center_y": F.expr("centers[2 * cluster_id + 1]"),
-            }
+        .withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+        .selectExpr(
+            "* EXCEPT (distances)",
+            "centers[2 * cluster_id] AS center_x",
+            "centers[2 * cluster_id + 1] AS center_y",
+            "distances[cluster_id] AS distance",
         )
-        .drop("distances")
     )
 
 
 def cluster_vectors(
-    vectors: DataFrame, by: Sequence[str] = (), k: int = 3, seed: int = 42
+    vectors: DataFrame, by: Sequence[str] = (), k: int = 3, seed: int = 42, **summaries: Column
 ) -> DataFrame:
-    """Cluster each window and give every vector its centre and its distance to it."""
-    described = fit_centers(vectors, by, k, seed).attach_to(vectors)
-    return assign_clusters(described, k).drop("radius", "settled")
+    """Give every vector its centre within its window, and its distance; see `fit_centers`."""
+    described = fit_centers(vectors, by, k, seed, **summaries).attach_to(vectors)
+    return assign_clusters(described, k).drop("settled")
 
 
 def _first_centers(points: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFrame:
-    spread = points.groupBy(*by).agg(
-        F.expr("sqrt(avg(pca_x * pca_x + pca_y * pca_y))").alias("radius")
-    )
-    cell = [
-        F.expr(f"floor({_CELLS_PER_RADIUS} * asinh(try_divide({name}, radius)))")
-        for name in ("pca_x", "pca_y")
-    ]
-    cells = (
-        enrich(points, spread, by)
-        .groupBy(*by, "radius", *cell)
-        .agg(F.count("*").alias("weight"), F.expr(_mean("x")), F.expr(_mean("y")))
-    )
+    cell = [F.expr(f"floor({_CELLS_PER_LOG_UNIT} * asinh(pca_{axis}))") for axis in "xy"]
+    means = [F.expr(f"{_mean(axis)} AS {axis}") for axis in "xy"]
+    cells = points.groupBy(*by, *cell).agg(F.count("*").alias("weight"), *means)
 
     @F.pandas_udf("array<double>")
     def best_centers(x: pd.Series, y: pd.Series, weight: pd.Series) -> list:
@@ -105,45 +94,59 @@ def _first_centers(points: DataFrame, by: Sequence[str], k: int, seed: int) -> D
         summary = np.column_stack([x, y])[order]
         return _fit_summary(summary, weight.to_numpy(float)[order], k, seed).ravel().tolist()
 
-    return cells.groupBy(*by, "radius").agg(best_centers("x", "y", "weight").alias("centers"))
+    return cells.groupBy(*by).agg(best_centers("x", "y", "weight").alias("centers"))
 
 
-def _mean(axis: str) -> str:
+def _mean(axis: str, members: str = "") -> str:
     """The mean of a coordinate, clamped so that equal values average to exactly themselves."""
-    return f"least(greatest(avg(pca_{axis}), min(pca_{axis})), max(pca_{axis})) AS {axis}"
+    mean, low, high = (f"{function}(pca_{axis}) {members}" for function in ("avg", "min", "max"))
+    return f"least(greatest({mean}, {low}), {high})"
 
 
-def _lloyd_pass(assigned: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def _lloyd_pass(
+    assigned: DataFrame, by: Sequence[str], k: int, summaries: dict[str, Column], may_move: bool
+) -> DataFrame:
     """Keep each window's centres if they are settled, else move them to their members' means.
 
     A window that is short of a cluster gains a centre at its farthest vector.
     """
-    clusters = assigned.groupBy(*by, "radius", "center_x", "center_y").agg(
-        F.expr(_mean("x")),
-        F.expr(_mean("y")),
-        F.expr("min(pca_x) = max(pca_x) AND min(pca_y) = max(pca_y)").alias("uniform"),
-        F.expr(
-            "struct(max(distance), max_by(pca_x, distance) AS x, max_by(pca_y, distance) AS y)"
-        ).alias("farthest"),
+    windows = assigned.groupBy(*by, "centers").agg(
+        F.array_compact(F.array(*map(_cluster_summary, range(k)))).alias("clusters"),
+        F.expr("sqrt(avg(pca_x * pca_x + pca_y * pca_y)) AS radius"),
+        F.expr("array(max_by(pca_x, distance), max_by(pca_y, distance)) AS farthest"),
+        *(summary.alias(name) for name, summary in summaries.items()),
     )
-    windows = clusters.groupBy(*by, "radius").agg(
-        F.expr("collect_list(array(center_x, center_y))").alias("current"),
-        F.expr("collect_list(array(x, y))").alias("means"),
-        F.expr("max(hypot(x - center_x, y - center_y))").alias("shift"),
-        F.expr("bool_and(uniform)").alias("exact"),
-        F.expr("max(farthest) FILTER (WHERE NOT uniform)").alias("farthest"),
-    )
-    settled = f"if(exact, shift = 0, size(means) = {k} AND shift <= {TOLERANCE}D * radius)"
+    complete, shift = f"size(clusters) = {k}", "array_max(clusters.shift)"
     centers = f"""
-        CASE WHEN settled THEN current
-             WHEN exact OR size(means) = {k} THEN means
-             ELSE array_append(means, array(farthest.x, farthest.y)) END
+        CASE WHEN settled OR NOT {may_move} THEN clusters.center
+             WHEN exact OR {complete} THEN clusters.mean
+             ELSE array_append(clusters.mean, farthest) END
     """
-    return windows.withColumn("settled", F.expr(settled)).select(
-        *by, "radius", "settled", "exact", F.flatten(F.sort_array(F.expr(centers))).alias("centers")
+    return windows.selectExpr(
+        *by,
+        *summaries,
+        "array_min(clusters.is_one_point) AS exact",
+        f"if(exact, {shift} = 0, {complete} AND {shift} <= {TOLERANCE}D * radius) AS settled",
+        f"flatten(sort_array({centers})) AS centers",
     )
 
 
+def _cluster_summary(number: int) -> Column:
+    """One cluster's centre, the mean of its members and the gap between them; null if empty."""
+    members = f"FILTER (WHERE cluster_id = {number})"
+    x, y = _mean("x", members), _mean("y", members)
+    center_x, center_y = f"get(centers, {2 * number})", f"get(centers, {2 * number + 1})"
+    same = " AND ".join(f"min(pca_{axis}) {members} = max(pca_{axis}) {members}" for axis in "xy")
+    return F.expr(f"""
+        CASE WHEN min(pca_x) {members} IS NOT NULL THEN struct(
+            array({center_x}, {center_y}) AS center,
+            array({x}, {y}) AS mean,
+            hypot({x} - {center_x}, {y} - {center_y}) AS shift,
+            {same} AS is_one_point
+        ) END
+    """)
+
+
 def _fit_summary(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of several weighted fits of a window's cells.
 

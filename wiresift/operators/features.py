@@ -45,6 +45,10 @@ ROUTER_BUCKETS = 100_000
 EVENT_TYPE_BUCKETS = 100
 
 _DOTTED_QUAD = r"\d{1,3}(?:\.\d{1,3}){3}"
+_ADDRESS_NUMBER = """
+    CASE WHEN array_max(octets) <= 255
+         THEN ((octets[0] * 256 + get(octets, 1)) * 256 + get(octets, 2)) * 256 + get(octets, 3) END
+"""
 
 
 def logs_of_hours(
@@ -148,31 +152,31 @@ def with_context(logs: DataFrame) -> DataFrame:
     )
 
 
+def encode_features(features: DataFrame) -> DataFrame:
+    """Add the peer address, router, event type and keyword flag as numbers."""
+    octets = F.split("peer_ip", r"\.").try_cast("array<bigint>")
+    numbers = {
+        "peer_ip_int": F.expr(_ADDRESS_NUMBER),
+        "router_id_hash": _stable_hash("router_id") % ROUTER_BUCKETS,
+        "event_type_hash": _stable_hash("event_type") % EVENT_TYPE_BUCKETS,
+        "has_keyword_error_int": F.col("has_keyword_error").cast("int"),
+    }
+    return features.withColumn("octets", octets).withColumns(numbers).drop("octets")
+
+
 def build_log_features(
     logs: DataFrame, zone: str = DEFAULT_ZONE, layout: str = "json"
 ) -> DataFrame:
-    """Add the local hour, the features that ``layout`` reads, and the context to each log."""
+    """Add each log's local hour, the features that ``layout`` reads, their codes and context."""
     if layout not in LAYOUTS:
         raise ValueError(f"unknown log layout {layout!r}; expected one of {sorted(LAYOUTS)}")
-    return with_context(LAYOUTS[layout](logs.withColumns(hour_labels(F.col("event_ts"), zone))))
+    features = LAYOUTS[layout](logs.withColumns(hour_labels(F.col("event_ts"), zone)))
+    return with_context(encode_features(features))
 
 
-def encode_features(features: DataFrame) -> DataFrame:
-    """The rows that the model takes, with their six numeric inputs; gaps become 0."""
-    numbers = {
-        "peer_ip_int": _address_number(F.col("octets")),
-        "router_id_hash": _stable_hash(F.col("router_id")) % ROUTER_BUCKETS,
-        "event_type_hash": _stable_hash(F.col("event_type")) % EVENT_TYPE_BUCKETS,
-        "severity_score": F.col("severity_score"),
-        "message_length": F.col("message_length"),
-        "has_keyword_error_int": F.col("has_keyword_error").cast("int"),
-    }
-    return (
-        features.where("in_model")
-        .withColumn("octets", F.split("peer_ip", r"\.").try_cast("array<bigint>"))
-        .withColumns({name: F.coalesce(number, F.lit(0)) for name, number in numbers.items()})
-        .drop("octets")
-    )
+def model_rows(features: DataFrame) -> DataFrame:
+    """The rows that the model takes, with 0 in the gaps of their six inputs."""
+    return features.where("in_model").fillna(0, MODEL_INPUTS)
 
 
 def count_nulls(features: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
@@ -212,11 +216,6 @@ def _alternatives(phrases: Sequence[str]) -> str:
     return "|".join(map(re.escape, phrases))
 
 
-def _address_number(octets: Column) -> Column:
-    number = sum(F.get(octets, position) * 256 ** (3 - position) for position in range(4))
-    return F.when(F.array_max(octets) <= 255, number)
-
-
-def _stable_hash(text: Column) -> Column:
+def _stable_hash(column: str) -> Column:
     """The first four bytes of the MD5 digest: the same in every run and every engine."""
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(column), 1, 8), 16, 10).cast("bigint")

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions import ieee
-from wiresift.operators.series import Grid, newest_samples, side_by_side
+from wiresift.operators.series import Grid, align_to_grid, counter_column, side_by_side
 
 _BITS_PER_OCTET = 8
+_TRAFFIC = ("ifHCInOctets", "ifHCOutOctets")
 
 
-def utilization_summary(samples: DataFrame, grid: Grid, busy_above: float = 0.9) -> DataFrame:
+def utilization_summary(reports: DataFrame, grid: Grid, busy_above: float = 0.9) -> DataFrame:
     """Per interface: mean and peak of its bits per second over its speed, and its busy times."""
-    is_speed = F.col("metric") == "ifSpeed"
-    points = newest_samples(samples.where(is_speed | F.col("is_counter")), grid).withColumn(
-        "sample_value", F.when(is_speed, F.col("sample_value")).otherwise(F.col("rate"))
-    )
-    inbound, outbound, speed = (F.col("values")[i] for i in range(3))
+    samples = side_by_side(reports, ["ifSpeed"], counters=_TRAFFIC)
+    rates = [counter_column(metric) for metric in _TRAFFIC]
+    inbound, outbound, speed = map(F.col, [*rates, "ifSpeed"])
     load = F.when(ieee.greater(speed, 0), _BITS_PER_OCTET * (inbound + outbound) / speed)
     return (
-        side_by_side(points, ["ifHCInOctets", "ifHCOutOctets", "ifSpeed"])
+        align_to_grid(samples, grid, as_rates=rates)
         .withColumn("load", load)
         .where(F.abs("load") < float("inf"))
         .groupBy("series_key")

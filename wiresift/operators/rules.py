@@ -20,6 +20,7 @@ from wiresift.operators.series import (
     Matcher,
     align_to_grid,
     count_changes,
+    counter_column,
     instant_rate,
 )
 
@@ -46,6 +47,16 @@ class Rule:
     matchers: tuple[Matcher, ...] = ()
     sum_by: tuple[str, ...] | None = None
 
+    @property
+    def reads_counters(self) -> bool:
+        """Whether only samples of kind counter are read, as they are for rates."""
+        return self.reading is instant_rate
+
+    @property
+    def columns(self) -> list[str]:
+        """Where `side_by_side` puts each of the metrics."""
+        return [counter_column(name) if self.reads_counters else name for name in self.metrics]
+
 
 def above(value: Column, threshold: float) -> Column:
     """``value`` where it is strictly above ``threshold``."""

@@ -1,33 +1,37 @@
 """Time-series operators.
 
-*Samples* have ``metric, series_key, ts, kind, sample_value, sample_seq``. Reading them on a grid
-of evaluation times gives *points*: ``metric, series_key, slice, eval_ts, sample_value``.
+*Reports* have ``metric, series_key, ts, kind, sample_value, sample_seq``, and may repeat. Keeping
+the first report of each gives *samples*, in one of two shapes:
 
-``slice`` is the hour that holds ``eval_ts``. Samples are shuffled by series and slice, and those
-near a slice's end are copied into the next. So no task sees more than an hour of any series, and
-the metrics of one label set already lie together when they are combined.
+- `first_reports` has one row per ``metric``, for work on any number of metrics.
+- `side_by_side` has one column per named metric. A device's metrics share labels and times, so
+  several times fewer rows are shuffled, and combining metrics later needs no join.
+
+The operators take either shape and treat every double column as a series of values. Reading samples
+on a grid of evaluation times gives *points*, which have ``eval_ts`` and its hour, ``slice``.
+Samples are shuffled by series and slice, and those near a slice's end are copied into the next. So
+no task has to sort more than an hour of any series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions import ieee
 from wiresift.functions.columns import all_of
-from wiresift.functions.labels import keep_labels, label_value, with_label, with_label_key
+from wiresift.functions.labels import keep_labels, label_value, with_label_key
 from wiresift.functions.text import non_finite_text
-from wiresift.functions.times import HOUR, ceil_to, floor_to, from_micros, micros
+from wiresift.functions.times import HOUR, ceil_to, floor_to, from_micros, in_range, micros
 
 STEP = timedelta(seconds=30)
 LOOKBACK = timedelta(minutes=5)
 
 SAMPLE_COLUMNS = ("metric", "series_key", "ts", "kind", "sample_value", "sample_seq")
-POINT_KEY = ("series_key", "slice", "eval_ts")
 
 _SLICE = micros(HOUR)
 
@@ -45,6 +49,10 @@ class Grid:
         """The first evaluation time, if there is a start."""
         return self.start and self.start + (from_micros(0) - self.start) % self.step
 
+    def can_see(self, ts: Column, window: timedelta) -> Column:
+        """Whether a sample at ``ts`` may matter to evaluations that look back ``window``."""
+        return in_range(ts, self.start and self.start - window, self.end + timedelta.resolution)
+
     def times_in(self, since: Column, until: Column) -> Column:
         """The evaluation times in ``[since, until)``, all in microseconds; null if none."""
         if self.start:
@@ -82,18 +90,14 @@ def matches_all(matchers: Sequence[Matcher]) -> Column:
 
 
 def with_series_key(reports: DataFrame) -> DataFrame:
-    """Replace ``labels`` and ``instance`` of reported samples by their ``series_key``."""
-    labels = with_label(F.col("labels"), F.lit("instance"), F.col("instance"))
-    return with_label_key(reports, "series_key", labels).drop("labels", "instance")
+    """Replace ``labels`` and ``instance`` of reports by their ``series_key``."""
+    return with_label_key(reports, "series_key", "instance").drop("labels", "instance")
 
 
-def first_reports(samples: DataFrame) -> DataFrame:
-    """One sample per series and time: the first report that has a value.
-
-    The other operators expect their samples in this form.
-    """
+def first_reports(reports: DataFrame) -> DataFrame:
+    """One sample per metric, label set and time: the first report that has a value."""
     return (
-        samples.where(F.col("sample_value").isNotNull())
+        reports.where("sample_value IS NOT NULL")
         .groupBy("metric", "series_key", "ts")
         .agg(
             F.min_by("kind", "sample_seq").alias("kind"),
@@ -105,6 +109,36 @@ def first_reports(samples: DataFrame) -> DataFrame:
     )
 
 
+def side_by_side(
+    reports: DataFrame, metrics: Collection[str] = (), counters: Collection[str] = ()
+) -> DataFrame:
+    """One row per label set and time, with each metric's first reported value in its own column.
+
+    ``counters`` have a value only where that report is of kind counter; see `counter_column`.
+    """
+    of_counter = F.expr("if(kind = 'counter', sample_value, NULL)")
+    sources = {metric: (metric, "sample_value") for metric in sorted(metrics)}
+    sources |= {counter_column(metric): (metric, of_counter) for metric in sorted(counters)}
+    metric_column, intake_order = F.col("metric"), F.col("sample_seq")
+    values = [
+        F.min_by(value, F.when(metric_column == metric, intake_order)).alias(name)
+        for name, (metric, value) in sources.items()
+    ]
+    wanted = reports.where(metric_column.isin(*metrics, *counters))
+    return wanted.where("sample_value IS NOT NULL").groupBy("series_key", "ts").agg(*values)
+
+
+def counter_column(metric: str) -> str:
+    """The column in which `side_by_side` puts one of its ``counters``."""
+    return f"{metric}:counter"
+
+
+def one_per_row(points: DataFrame, name_column: str, value_column: str) -> DataFrame:
+    """Side-by-side points as one row per value that is present, with its column's name."""
+    rows = points.unpivot(_point_key(points), _values(points), name_column, value_column)
+    return rows.where(F.isnotnull(value_column))
+
+
 def select_series(
     samples: DataFrame, selectors: Mapping[str, tuple[str, Sequence[Matcher]]]
 ) -> DataFrame:
@@ -117,113 +151,115 @@ def select_series(
     return wanted.withColumn("selector", F.explode(F.array_compact(F.array(*picks))))
 
 
-def newest_samples(samples: DataFrame, grid: Grid, window: timedelta = LOOKBACK) -> DataFrame:
-    """At each evaluation time ``t``, every series' newest sample in ``(t - window, t]``.
+def align_to_grid(
+    samples: DataFrame, grid: Grid, window: timedelta = LOOKBACK, as_rates: Collection[str] = ()
+) -> DataFrame:
+    """At each evaluation time ``t``, every series' newest value in ``(t - window, t]``.
 
     This as-of join needs no join: a sample serves the evaluation times until the next one comes or
-    it grows too old. Points also get ``sample_ts``, and the per-second ``rate`` since the sample
-    before if that is in the window too. A value that fell counts as a counter reset.
+    it grows too old. Points also get the ``sample_ts`` of their newest sample. The columns in
+    ``as_rates`` are read as by `instant_rate`.
     """
-    value, before = F.col("sample_value"), F.col("previous_value")
-    increase = F.when(ieee.greater(before, value), value).otherwise(value - before)
-    seconds = (F.col("at") - F.col("previous_at")) / 1e6
-    ordered = _in_order(samples, grid, window).withColumn("rate", increase / seconds)
-    points = _at_times(ordered, grid, F.least("next_at", F.col("at") + micros(window)))
-    return points.select(
-        "metric",
-        *POINT_KEY,
-        "sample_value",
-        F.timestamp_micros("at").alias("sample_ts"),
-        F.when(_previous_in_window(window), F.col("rate")).alias("rate"),
+    series, values, span = _series_key(samples), _values(samples), micros(window)
+    in_time = _time_order(series)
+    # Each value becomes a reading, and the time of the oldest sample that it rests on.
+    readings = {}
+    for i, value in enumerate(values):
+        reading, since = value, "at"
+        if value.strip("`") in as_rates:
+            before, since = _sample_before(value, in_time)
+            fell = f"{before} > {value} AND NOT isnan({before})"
+            reading = f"if({fell}, {value}, {value} - {before}) / ((at - {since}) / 1e6)"
+        readings |= {f"reading_{i}": reading, f"since_{i}": f"nvl2({value}, {since}, NULL)"}
+    rows = _sliced(samples, grid, window).selectExpr(
+        "series_hash",
+        *series,
+        "slice",
+        "at",
+        f"lead(at) OVER ({in_time}) AS next_at",
+        *(f"{formula} AS {name}" for name, formula in readings.items()),
+    )
+    if len(values) > 1:
+        so_far = f"OVER ({in_time} ROWS UNBOUNDED PRECEDING)"
+        rows = rows.withColumns({name: F.expr(f"last({name}, true) {so_far}") for name in readings})
+
+    expiries = ", ".join(f"since_{i} + {span}" for i in range(len(values)))
+    points = _at_times(rows, grid, until=F.expr(f"least(next_at, greatest(at, {expiries}))"))
+    return points.selectExpr(
+        *_point_key(samples),
+        "timestamp_micros(at) AS sample_ts",
+        *(
+            f"if(since_{i} > eval_at - {span}, reading_{i}, NULL) AS {value}"
+            for i, value in enumerate(values)
+        ),
     )
 
 
-def align_to_grid(samples: DataFrame, grid: Grid, window: timedelta = LOOKBACK) -> DataFrame:
-    """Every series' current value at each evaluation time, looking back at most ``window``."""
-    return newest_samples(samples, grid, window).drop("rate")
-
+def instant_rate(counters: DataFrame, grid: Grid, window: timedelta = LOOKBACK) -> DataFrame:
+    """Every series' per-second rate from its last two samples, if both are within ``window``.
 
-def instant_rate(samples: DataFrame, grid: Grid, window: timedelta = LOOKBACK) -> DataFrame:
-    """Every counter's per-second rate from its last two samples within ``window``."""
-    points = newest_samples(samples.where("is_counter"), grid, window).where("rate IS NOT NULL")
-    return points.select("metric", *POINT_KEY, F.col("rate").alias("sample_value"))
+    A value that fell counts as a counter reset.
+    """
+    return align_to_grid(counters, grid, window, as_rates=counters.columns)
 
 
 def count_changes(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
     """How often each series changed between neighbouring samples that are both within ``window``.
 
-    The count is the point's value; ``samples`` says how many samples the window holds.
-    """
-    points = _at_times(_in_order(samples, grid, window), grid, F.col("at") + micros(window))
-    changed = _previous_in_window(window) & (F.col("sample_value") != F.col("previous_value"))
-    return points.groupBy("metric", *POINT_KEY).agg(
-        F.count_if(changed).cast("double").alias("sample_value"), F.count("*").alias("samples")
-    )
-
-
-def side_by_side(
-    points: DataFrame, metrics: Sequence[str], sum_by: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per label set and time, whose array ``values`` holds each of ``metrics`` or null.
-
-    With ``sum_by``, only those labels are kept and the series that then coincide are added up.
+    The count is the point's value; ``samples`` says how many sample times the window holds.
     """
-    pick: Callable[[Column], Column] = F.max
-    if sum_by is not None:
-        points, pick = _keeping_labels(points, sum_by), F.sum
-    values = [pick(F.when(F.col("metric") == metric, F.col("sample_value"))) for metric in metrics]
-    wanted = points.where(F.col("metric").isin(*metrics))
-    return wanted.groupBy(*POINT_KEY).agg(F.array(*values).alias("values"))
-
-
-def named_results(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """Points with one ``metric`` per named result, wherever that result is not null."""
-    pairs = [column for name, value in results.items() for column in (F.lit(name), value)]
-    stacked = F.stack(F.lit(len(results)), *pairs).alias("metric", "sample_value")
-    return rows.select(*POINT_KEY, stacked).where(F.col("sample_value").isNotNull())
+    in_time, span = _time_order(_series_key(samples)), micros(window)
+    change_starts, counts = {}, []
+    for i, value in enumerate(_values(samples)):
+        before, before_at = _sample_before(value, in_time)
+        change_starts[f"since_{i}"] = F.expr(f"if({value} != {before}, {before_at}, NULL)")
+        changes = f"double(count_if(since_{i} > eval_at - {span}))"
+        counts.append(F.expr(f"if(count({value}) > 0, {changes}, NULL) AS {value}"))
+    rows = _sliced(samples, grid, window).withColumns(change_starts)
+    points = _at_times(rows, grid, until=F.col("at") + span)
+    return points.groupBy(*_point_key(samples)).agg(*counts, F.count("*").alias("samples"))
 
 
 def combine_series(points: DataFrame, operations: Mapping[str, tuple[str, str, str]]) -> DataFrame:
-    """Named ``(left metric, operator, right metric)`` results, where both have equal labels."""
-    metrics = sorted({metric for left, _, right in operations.values() for metric in (left, right)})
-    value = {metric: F.col("values")[i] for i, metric in enumerate(metrics)}
-    results = {
-        name: ieee.ARITHMETIC[op](value[left], value[right])
+    """One column per named ``(left, operator, right)`` of side-by-side points."""
+    results = [
+        ieee.ARITHMETIC[op](F.col(left), F.col(right)).alias(name)
         for name, (left, op, right) in operations.items()
-    }
-    return named_results(side_by_side(points, metrics), results)
+    ]
+    return points.select(*_point_key(points), *results)
 
 
 def filter_series(
     points: DataFrame, comparisons: Mapping[str, tuple[str, str, float]]
 ) -> DataFrame:
-    """The points that pass each named ``(metric, comparison, threshold)``, with their values."""
-    value = F.col("sample_value")
-    results = {
-        name: F.when((F.col("metric") == metric) & ieee.COMPARISONS[op](value, threshold), value)
-        for name, (metric, op, threshold) in comparisons.items()
-    }
-    wanted = points.where(F.col("metric").isin([metric for metric, *_ in comparisons.values()]))
-    return named_results(wanted, results)
+    """One column per named ``(column, comparison, threshold)``, with the values that pass it."""
+    results = [
+        F.when(ieee.COMPARISONS[op](F.col(column), threshold), F.col(column)).alias(name)
+        for name, (column, op, threshold) in comparisons.items()
+    ]
+    return points.select(*_point_key(points), *results)
 
 
 def union_series(points: DataFrame, left: str, right: str) -> DataFrame:
-    """The points of metric ``left``, and of ``right`` where ``left`` lacks those labels then."""
-    first, second = F.col("values")[0], F.col("values")[1]
-    return side_by_side(points, [left, right]).select(
-        F.nvl2(first, F.lit(left), F.lit(right)).alias("metric"),
-        *POINT_KEY,
-        F.coalesce(first, second).alias("sample_value"),
+    """Column ``left`` where it has a value, else ``right``; ``side`` names the one taken."""
+    united = points.select(
+        *_point_key(points),
+        F.nvl2(left, F.lit(left), F.lit(right)).alias("side"),
+        F.coalesce(left, right).alias("sample_value"),
     )
+    return united.where("sample_value IS NOT NULL")
 
 
-def sum_series(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum each metric per time over all labels but ``by``; ``series_count`` counts the terms."""
-    return (
-        _keeping_labels(points, by)
-        .groupBy("metric", *POINT_KEY)
-        .agg(F.sum("sample_value").alias("sample_value"), F.count("*").alias("series_count"))
-    )
+def sum_series(points: DataFrame, by: Sequence[str], matchers: Sequence[Matcher] = ()) -> DataFrame:
+    """Sum the values per time over all labels but ``by``; ``series_count`` counts the terms.
+
+    Series that fail ``matchers`` add nothing.
+    """
+    key = F.col("series_key")
+    # As a filter, the matchers would be pushed to the scan and build every key a second time.
+    terms = points.withColumns({"series_key": keep_labels(key, by), "term": matches_all(matchers)})
+    sums = [F.expr(f"sum({value}) FILTER (WHERE term) AS {value}") for value in _values(points)]
+    return terms.groupBy(*_point_key(points)).agg(*sums, F.count_if("term").alias("series_count"))
 
 
 def exposition_lines(samples: DataFrame) -> DataFrame:
@@ -235,43 +271,43 @@ def exposition_lines(samples: DataFrame) -> DataFrame:
     ).withColumn("line", F.concat_ws(" ", "series_text", spelled, F.unix_millis("ts")))
 
 
-def _in_order(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
-    """Each sample in every slice that it can affect, with its neighbours in the series."""
-    samples = samples.where(F.col("ts") <= grid.end)
-    if grid.start:
-        samples = samples.where(F.col("ts") > grid.start - window)
-    at = F.unix_micros("ts")
-    slices = F.sequence(floor_to(at, _SLICE), at + micros(window) - 1, F.lit(_SLICE))
-    sliced = samples.select(
-        "metric", "series_key", "sample_value", at.alias("at"), F.explode(slices).alias("slice")
-    )
-    # Series keys share long prefixes; sorting on a hash first spares most text comparisons.
-    series = ["series_key", "slice", "metric"]
-    in_time = Window.partitionBy("series_hash", *series).orderBy("at")
+def _series_key(rows: DataFrame) -> list[str]:
+    return ["metric", "series_key"] if "metric" in rows.columns else ["series_key"]
+
+
+def _point_key(rows: DataFrame) -> list[str]:
+    return [*_series_key(rows), "slice", "eval_ts"]
+
+
+def _values(rows: DataFrame) -> list[str]:
+    return [f"`{name}`" for name, data_type in rows.dtypes if data_type == "double"]
+
+
+def _sliced(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
+    """Each sample in every slice that it can affect, with its time in microseconds as ``at``."""
+    series, at = _series_key(samples), F.unix_micros("ts")
+    slices = F.sequence(floor_to(at, _SLICE), at + (micros(window) - 1), F.lit(_SLICE))
     return (
-        sliced.repartition("series_key", "slice")
-        .withColumn("series_hash", F.xxhash64(*series))
-        .withColumns(
-            {
-                "previous_at": F.lag("at").over(in_time),
-                "previous_value": F.lag("sample_value").over(in_time),
-                "next_at": F.lead("at").over(in_time),
-            }
-        )
+        samples.where(grid.can_see(F.col("ts"), window))
+        .select(*series, *_values(samples), at.alias("at"), F.explode(slices).alias("slice"))
+        .repartition(*series, "slice")
+        .withColumn("series_hash", F.xxhash64(*series, "slice"))
     )
 
 
-def _at_times(ordered: DataFrame, grid: Grid, until: Column) -> DataFrame:
-    """Repeat each sample for the evaluation times of its slice from its own time to ``until``."""
-    times = grid.times_in(F.greatest("at", "slice"), F.least(until, F.col("slice") + _SLICE))
-    return ordered.withColumn("eval_at", F.explode(times)).withColumn(
-        "eval_ts", F.timestamp_micros("eval_at")
-    )
+def _time_order(series: Sequence[str]) -> str:
+    # Series keys share long prefixes; sorting on a hash first spares most text comparisons.
+    return f"PARTITION BY series_hash, {', '.join(series)}, slice ORDER BY at"
 
 
-def _previous_in_window(window: timedelta) -> Column:
-    return F.col("previous_at") > F.col("eval_at") - micros(window)
+def _sample_before(value: str, in_time: str) -> tuple[str, str]:
+    """The value and time of the series' previous sample, skipping rows that hold only others."""
+    lag = f"IGNORE NULLS OVER ({in_time})"
+    return f"lag({value}) {lag}", f"lag(nvl2({value}, at, NULL)) {lag}"
 
 
-def _keeping_labels(points: DataFrame, names: Sequence[str]) -> DataFrame:
-    return points.withColumn("series_key", keep_labels(F.col("series_key"), names))
+def _at_times(rows: DataFrame, grid: Grid, until: Column) -> DataFrame:
+    """Repeat each sample for the evaluation times of its slice from its own time to ``until``."""
+    times = grid.times_in(F.greatest("at", "slice"), F.least(until, F.col("slice") + _SLICE))
+    points = rows.withColumn("eval_at", F.explode(times))
+    return points.withColumn("eval_ts", F.timestamp_micros("eval_at"))

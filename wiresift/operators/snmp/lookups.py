@@ -2,8 +2,8 @@
 
 The columns that anything refers to are gathered into *table rows*: one per scrape and index, with
 one rendered cell per column. A reading then needs one join per table row that it refers to, called
-a *hop*, however many labels it takes from that row. Joins are on scrape and index together, so a
-device with a large share of the readings still spreads over all tasks.
+a *hop*, however many labels it takes from that row, and passes through no other join. Joins are on
+scrape and index together, so a device with a large share of the readings spreads over all tasks.
 
 Each lookup appends one *part* to the ``texts`` and ``arcs`` that the indexes began.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +30,12 @@ from wiresift.operators.snmp.matching import (
     latest_in_columns,
     per_column,
 )
-from wiresift.operators.snmp.selection import SCRAPE
 
 # A module, one of its columns, and the type for which that column's values are rendered.
 Cell = tuple[str, str, str]
 
 _NO_PART = -1
+_ROW_KEY = ("instance", "ts", "module_name", "row")
 _HOP = "struct<sources: array<int>, takes: array<struct<cell: int, replaces: int>>, own_cell: int>"
 
 
@@ -67,22 +66,18 @@ def label_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     cells: dict[Cell, int] = {}
     plans = [_plan_labels(metric, cells) for metric in metrics]
     columns = list(dict.fromkeys([*columns_of(metrics), *(cell[:2] for cell in cells)]))
-    latest = latest_in_columns(readings, columns)
-    if cells:
-        latest = checkpoint(latest)
-    rows = decode_indexes(as_metrics(latest, metrics), metrics).withColumn(
+    rows = decode_indexes(latest_in_columns(readings, columns), metrics).withColumn(
         "typed_value", F.lit(None).cast("struct<type: string, text: string, arcs: string>")
     )
     if cells:
-        table_rows = _table_rows(latest, columns, cells)
-        for hops in zip_longest(*(plan.hops for plan in plans), fillvalue=_Hop()):
-            rows = _take_hop(rows, hops, table_rows)
+        rows = checkpoint(rows)
+        rows = _take_hops(rows, plans, columns, _table_rows(rows, columns, cells))
 
     names = per_column([list(plan.shown) for plan in plans], "array<string>")
     shown = per_column([list(plan.shown.values()) for plan in plans], "array<int>")
     most = max((len(plan.shown) for plan in plans), default=0)
     values = transform_short(shown, most, lambda part: F.get("texts", part))
-    return rows.withColumn("labels", F.map_from_arrays(names, values))
+    return as_metrics(rows, metrics).withColumn("labels", F.map_from_arrays(names, values))
 
 
 def _plan_labels(metric: Metric, cells: dict[Cell, int]) -> _LabelPlan:
@@ -124,8 +119,8 @@ def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, in
         "array<struct<module_name: string, cell: int, type: string, code_cell: int>>",
     )
     gathered = (
-        latest.select("*", F.inline(use))
-        .groupBy(*SCRAPE, F.col("index_arcs").alias("row"))
+        latest.select("*", F.col("index_arcs").alias("row"), F.inline(use))
+        .groupBy(_row_hash(), *_ROW_KEY)
         .agg(F.collect_list(F.struct("cell", "type", "code_cell", *VALUE_COLUMNS)).alias("entries"))
     )
 
@@ -141,11 +136,27 @@ def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, in
         )
 
     rendered = F.map_from_arrays("entries.cell", F.transform("entries", render))
-    return Dimension(gathered.select(*SCRAPE, "row", rendered.alias("cells")), [*SCRAPE, "row"])
+    keys = ["row_hash", *_ROW_KEY]
+    return Dimension(gathered.select(*keys, rendered.alias("cells")), keys)
+
+
+def _take_hops(
+    latest: DataFrame, plans: list[_LabelPlan], columns: list[ColumnId], table_rows: Dimension
+) -> DataFrame:
+    """A chain of joins that each reading enters as late as its number of hops allows."""
+    hop_count = per_column([len(plan.hops) for plan in plans], "int")
+    module_name = per_column([module for module, _ in columns], "string")
+    most = max(len(plan.hops) for plan in plans)
+    rows = latest.where(hop_count == most)
+    for left in range(most, 0, -1):
+        hops = [plan.hops[-left] if len(plan.hops) >= left else _Hop() for plan in plans]
+        rows = _take_hop(rows.withColumn("module_name", module_name), hops, table_rows)
+        rows = rows.unionByName(latest.where(hop_count == left - 1))
+    return rows
 
 
 def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: Dimension) -> DataFrame:
-    """One join for all metrics; ``hops`` says for each what it does there, if anything."""
+    """One join for all metrics; ``hops`` says for each what it does there."""
     sources, takes = F.col("hop.sources"), F.col("hop.takes")
     most_sources = max(len(hop.sources or ()) for hop in hops)
     most_takes = max(len(hop.takes) for hop in hops)
@@ -166,6 +177,7 @@ def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: Dimension) -> D
     return (
         rows.withColumn("hop", hop)
         .withColumn("row", F.coalesce(row, "index_arcs"))
+        .select("*", _row_hash())
         .join(table_rows.join_side(), table_rows.keys, "left")
         .withColumn("hop", hop)
         .withColumns(
@@ -175,5 +187,10 @@ def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: Dimension) -> D
                 "typed_value": F.coalesce(F.try_element_at("cells", "hop.own_cell"), "typed_value"),
             }
         )
-        .drop("hop", "row", "cells")
+        .drop("hop", "module_name", "row", "row_hash", "cells")
     )
+
+
+def _row_hash() -> Column:
+    """Leads the row key, so that sorting by that key hardly ever compares text."""
+    return F.xxhash64(*_ROW_KEY).alias("row_hash")

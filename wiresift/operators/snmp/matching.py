@@ -32,10 +32,11 @@ def latest_in_columns(readings: DataFrame, columns: Sequence[ColumnId]) -> DataF
         "module_name string, column_oid string, column_no int",
     )
     depths = sorted({oid.count(".") + 1 for _, oid in columns})
-    prefixes = F.array(*(F.substring_index("oid", ".", depth) for depth in depths))
+    # The added dot keeps a short OID from being its own prefix at several depths.
+    prefixes = F.array(*(F.expr(f"substring_index(oid || '.', '.', {depth})") for depth in depths))
     found = (
         readings.where(is_answer() & F.col("module_name").isin(sorted(dict(columns))))
-        .withColumn("column_oid", F.explode(F.array_distinct(prefixes.cast("array<string>"))))
+        .withColumn("column_oid", F.explode(prefixes.cast("array<string>")))
         .join(numbered, ["module_name", "column_oid"])
         .withColumn("index_arcs", arcs_after(F.col("oid"), F.col("column_oid")))
     )

@@ -20,7 +20,7 @@ from wiresift.operators.routing import (
     route_by_severity,
 )
 from wiresift.operators.rules import STANDARD_RULES, Rule
-from wiresift.operators.series import STEP, Grid, first_reports
+from wiresift.operators.series import STEP, Grid
 from wiresift.sources.stored import StoredTable
 
 EPISODES = """
@@ -63,7 +63,7 @@ def run_alert_rules(
     grid = Grid(end or latest_time(samples, "ts") or EPOCH, start, step)
     start_day = utc_day(F.col("active_since"))
     if not history.exists():
-        episodes = alert_episodes(first_reports(samples), rules, grid)
+        episodes = alert_episodes(samples, rules, grid)
         history.append(episodes.withColumn("start_day", start_day))
         return history
 
@@ -73,7 +73,7 @@ def run_alert_rules(
     if start:
         touched &= F.col("ended_at").isNull() | (F.col("ended_at") >= grid.first)
         continuing = history.read().where(touched & (F.col("active_since") < grid.first))
-    episodes = alert_episodes(first_reports(samples), rules, grid, continuing)
+    episodes = alert_episodes(samples, rules, grid, continuing)
     episodes = checkpoint(episodes.withColumn("start_day", start_day))
 
     # An episode that is still open here keeps what a run over a later range has learnt about it.

@@ -23,8 +23,8 @@ _REPORTED_LOG = """
     router_id string, event_type string, message string, host_ip string
 """
 SCORING_INPUT = f"""
-    {_REPORTED_LOG}, severity_score int, message_length int, has_keyword_error boolean,
-    in_model boolean
+    {_REPORTED_LOG}, peer_ip_int bigint, router_id_hash bigint, event_type_hash bigint,
+    severity_score int, message_length int, has_keyword_error_int int, in_model boolean
 """
 REPORTS = f"""
     {_REPORTED_LOG}, pca_x double, pca_y double, distance double, threshold double,

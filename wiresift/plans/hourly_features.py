@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from wiresift.functions.times import DEFAULT_ZONE, hour_label, hours_between, la
 from wiresift.operators.anomalies import log_vectors
 from wiresift.operators.features import (
     HOUR_KEY,
+    MODEL_INPUTS,
     build_log_features,
     count_nulls,
     logs_of_hours,
     null_profile,
 )
-from wiresift.operators.relational import cached, checkpoint_with, last_per_key
+from wiresift.operators.relational import checkpoint_with, last_per_key
 from wiresift.sources.stored import Partition, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -52,28 +54,27 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.processed = StoredTable(spark, f"{root}/processed", PROCESSED_LOGS, HOUR_KEY, "json")
-        self.vectors = StoredTable(spark, f"{root}/vectors", VECTORS, HOUR_KEY)
+        by_hour = partial(StoredTable, spark, partition_by=HOUR_KEY, rebalance=False)
+        self.processed = by_hour(f"{root}/processed", PROCESSED_LOGS, file_format="json")
+        self.vectors = by_hour(f"{root}/vectors", VECTORS)
         self.finished = StoredTable(spark, f"{root}/finished", FINISHED_HOURS)
 
     def write(self, features: DataFrame, keep_processed: bool = True) -> None:
         """Replace the hours that ``features`` cover. Without rows, nothing is written."""
         run_id = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        with cached(features):
-            counts, totals = checkpoint_with(
-                count_nulls(features), hours=F.count("*"), logs=F.sum("total_rows")
-            )
-            logger.info("processing %d logs in %d hours", totals["logs"] or 0, totals["hours"])
-            if not totals["hours"]:
-                return
-            if keep_processed:
-                self.processed.replace_partitions(features)
-            self.vectors.replace_partitions(log_vectors(features).withColumn("run_id", run_id))
-        self.finished.append(counts.withColumn("run_id", run_id))
+        # Messages are parsed once, and one shuffle arranges the rows for both tables.
+        features, totals = checkpoint_with(features.hint("rebalance", *HOUR_KEY), logs=F.count("*"))
+        logger.info("processing %d logs", totals["logs"])
+        if not totals["logs"]:
+            return
+        if keep_processed:
+            self.processed.replace_partitions(features)
+        self.vectors.replace_partitions(log_vectors(features).withColumn("run_id", run_id))
+        self.finished.append(count_nulls(features).withColumn("run_id", run_id))
 
     def null_profile(self) -> DataFrame:
         """Rows and nulls per finished hour and model input."""
-        return null_profile(self._latest_runs())
+        return null_profile(last_per_key(self.finished.read(), HOUR_KEY, order=["run_id"]))
 
     def load_vectors(self, hours: Iterable[Partition]) -> DataFrame:
         """The vectors and context of the given ``(day, hour_window)`` pairs."""
@@ -84,17 +85,17 @@ class FeatureStore:
     ) -> dict[Partition, str]:
         """Whether each hour of the range is ready to score, empty, or missing its vectors."""
         in_range = _labels_in_range(start, end, zone)
-        stored = self.vectors.read().where(in_range).groupBy(*HOUR_KEY)
-        stored = stored.agg(F.count("*").alias("vectors"), F.min("run_id").alias("written_by"))
-        complete = F.expr("written_by = run_id AND vectors = model_rows")
-        status = F.when(F.col("model_rows") < 2, EMPTY).when(complete, READY).otherwise(MISSING)
-        hours = self._latest_runs().where(in_range).join(stored, list(HOUR_KEY), "full")
-        known = hours.select(*HOUR_KEY, status).collect()
+        runs = self.finished.read().select(*HOUR_KEY, "run_id", "model_rows")
+        vectors = self.vectors.read().select(*HOUR_KEY, "run_id", F.lit(1).alias("vectors"))
+        status = F.expr(f"""
+            CASE WHEN max(model_rows) < 2 THEN '{EMPTY}'
+                 WHEN max(model_rows) = sum(vectors) THEN '{READY}' ELSE '{MISSING}' END
+        """)
+        per_run = runs.unionByName(vectors, allowMissingColumns=True).where(in_range)
+        # Run ids sort by time, so each hour is left with the status of its latest run.
+        known = sorted(per_run.groupBy("run_id", *HOUR_KEY).agg(status).collect())
         asked = hours_between(start, end, zone) if start and end else ()
-        return dict.fromkeys(asked, MISSING) | {(day, hour): state for day, hour, state in known}
-
-    def _latest_runs(self) -> DataFrame:
-        return last_per_key(self.finished.read(), HOUR_KEY, order=["run_id"])
+        return dict.fromkeys(asked, MISSING) | {(day, hour): state for _, day, hour, state in known}
 
 
 def run_feature_job(
@@ -109,7 +110,8 @@ def run_feature_job(
     """Process every local hour that overlaps ``[start, end)``, replacing only those hours."""
     store = FeatureStore(logs.sparkSession, root)
     features = build_log_features(logs_of_hours(logs, start, end, zone), zone, layout)
-    store.write(features.select(*store.processed.columns), keep_processed)
+    needed = dict.fromkeys([*store.processed.columns, *MODEL_INPUTS])
+    store.write(features.select(*needed), keep_processed)
     return store
 
 

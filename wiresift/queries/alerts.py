@@ -16,7 +16,7 @@ from wiresift.operators.alerts import (
 from wiresift.operators.notifications import without_keys
 from wiresift.operators.routing import active_periods, identify_posts, route_by_label
 from wiresift.plans.alerting import notify_from_posts, notify_from_samples, run_alert_rules
-from wiresift.queries.inputs import last_sample_time, reported_samples, samples_on_grid
+from wiresift.queries.inputs import last_sample_time, reported_samples, sample_grid
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
 from wiresift.streaming.alerts import AlertStream, NotificationStream
@@ -80,7 +80,7 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode that fired, with its rule's summary and description filled in."""
-    samples, grid = samples_on_grid(spark, data_dir)
+    samples, grid = reported_samples(spark, data_dir), sample_grid(spark, data_dir)
     fired = alert_episodes(samples, rules.STANDARD_RULES, grid).where(F.col("fired_at").isNotNull())
     return annotate(fired, rules.STANDARD_RULES).select(
         *ALERT_KEY, "fired_at", "severity", "summary", "description"
@@ -135,5 +135,5 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _active_alerts(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
-    samples, grid = samples_on_grid(spark, data_dir)
+    samples, grid = reported_samples(spark, data_dir), sample_grid(spark, data_dir)
     return active_alerts(samples, [rule], grid)

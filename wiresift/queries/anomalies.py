@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.operators.anomalies import VECTOR_COLUMNS, outliers_by_router, score_vectors
 from wiresift.operators.clustering import cluster_vectors
-from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, build_log_features, encode_features
+from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, build_log_features, model_rows
 from wiresift.operators.projection import pca_project
 from wiresift.operators.relational import checkpoint
 from wiresift.plans.anomaly_reports import report_from_raw_logs, report_table, run_scoring_job
@@ -81,6 +81,6 @@ def _bare_vectors(
     spark: SparkSession, data_dir: str, carry: str, by: Sequence[str], standardize: bool = False
 ) -> DataFrame:
     """Vectors with one column of context. Messages are parsed once for all passes of the fit."""
-    encoded = encode_features(build_log_features(indexed_logs(spark, data_dir)))
+    encoded = model_rows(build_log_features(indexed_logs(spark, data_dir)))
     inputs = checkpoint(encoded.select(carry, *by, *MODEL_INPUTS))
     return pca_project(inputs, MODEL_INPUTS, by, standardize)

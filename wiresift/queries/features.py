@@ -38,14 +38,14 @@ def hourly_text_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six numbers that the anomaly model takes for each indexed log."""
-    encoded = features.encode_features(features.build_log_features(indexed_logs(spark, data_dir)))
+    encoded = features.model_rows(features.build_log_features(indexed_logs(spark, data_dir)))
     return encoded.select("log_id", *HOUR_KEY, *MODEL_INPUTS)
 
 
 def ecs_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs built straight from the normalised raw messages."""
     logs = features.as_indexed(normalize(read_table(spark, data_dir, "raw_logs", spread=True)))
-    encoded = features.encode_features(features.build_log_features(logs, layout="ecs"))
+    encoded = features.model_rows(features.build_log_features(logs, layout="ecs"))
     return encoded.select(*_LOG_IN_HOUR, "router_id", "event_type", "peer_ip", *MODEL_INPUTS)
 
 

@@ -37,6 +37,6 @@ def last_sample_time(spark: SparkSession, data_dir: str) -> datetime:
     return latest_time(read_table(spark, data_dir, "metric_samples"), "ts") or EPOCH
 
 
-def samples_on_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
-    """The merged samples and the evaluation times that cover them."""
-    return merged_samples(spark, data_dir), Grid(end=last_sample_time(spark, data_dir))
+def sample_grid(spark: SparkSession, data_dir: str) -> Grid:
+    """The evaluation times that cover all samples."""
+    return Grid(end=last_sample_time(spark, data_dir))

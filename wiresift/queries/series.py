@@ -13,7 +13,7 @@ from wiresift.operators.interfaces import utilization_summary
 from wiresift.operators.relational import checkpoint
 from wiresift.operators.series import Matcher
 from wiresift.plans.series_store import export_text, merge_into_store, series_store
-from wiresift.queries.inputs import merged_samples, reported_samples, samples_on_grid
+from wiresift.queries.inputs import merged_samples, reported_samples, sample_grid
 from wiresift.sources.storage import fresh_folder
 from wiresift.streaming.replay import split_deliveries
 
@@ -58,52 +58,49 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' current value every 30 seconds, looking back at most five minutes."""
-    points = series.align_to_grid(*samples_on_grid(spark, data_dir))
+    points = series.align_to_grid(merged_samples(spark, data_dir), sample_grid(spark, data_dir))
     return points.select("metric", "series_key", "eval_ts", "sample_ts", "sample_value")
 
 
 def combine_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interface's total octets and its ratio of outbound discards."""
-    points = series.align_to_grid(*samples_on_grid(spark, data_dir))
-    return series.combine_series(points, OPERATIONS).selectExpr(
-        "metric AS operation", "series_key", "eval_ts", "sample_value AS result"
-    )
+    operands = {metric for left, _, right in OPERATIONS.values() for metric in (left, right)}
+    results = series.combine_series(_points(spark, data_dir, operands), OPERATIONS)
+    rows = series.one_per_row(results, "operation", "result")
+    return rows.select("operation", "series_key", "eval_ts", "result")
 
 
 def filter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points at which processors are busy, devices are down or interfaces are not running."""
-    points = series.align_to_grid(*samples_on_grid(spark, data_dir))
-    return series.filter_series(points, COMPARISONS).selectExpr(
-        "metric AS comparison", "series_key", "eval_ts", "sample_value"
-    )
+    points = _points(spark, data_dir, {metric for metric, *_ in COMPARISONS.values()})
+    passing = series.filter_series(points, COMPARISONS)
+    rows = series.one_per_row(passing, "comparison", "sample_value")
+    return rows.select("comparison", "series_key", "eval_ts", "sample_value")
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interface's inbound discards where it has any, and otherwise its outbound ones."""
-    points = series.align_to_grid(*samples_on_grid(spark, data_dir))
+    points = _points(spark, data_dir, {metric for metric, *_ in DISCARDING_SIDES.values()})
     united = series.union_series(series.filter_series(points, DISCARDING_SIDES), "left", "right")
-    return united.selectExpr("series_key", "eval_ts", "metric AS side", "sample_value")
+    return united.select("series_key", "eval_ts", "side", "sample_value")
 
 
 def count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each interface's status changed within a sliding two minutes."""
-    samples, grid = samples_on_grid(spark, data_dir)
-    statuses = samples.where(F.col("metric") == "ifOperStatus")
-    return series.count_changes(statuses, grid, timedelta(minutes=2)).selectExpr(
-        "series_key", "eval_ts", "samples", "bigint(sample_value) AS changes"
-    )
+    statuses = series.side_by_side(reported_samples(spark, data_dir), ["ifOperStatus"])
+    points = series.count_changes(statuses, sample_grid(spark, data_dir), timedelta(minutes=2))
+    return points.selectExpr("series_key", "eval_ts", "samples", "bigint(ifOperStatus) AS changes")
 
 
 def instant_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's per-second rate from its last two samples, allowing for resets."""
-    rates = series.instant_rate(*samples_on_grid(spark, data_dir))
+    rates = _rates(spark, data_dir)
     return rates.selectExpr("metric", "series_key", "eval_ts", "sample_value AS rate")
 
 
 def sum_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter rates summed per device at each evaluation time."""
-    rates = series.instant_rate(*samples_on_grid(spark, data_dir))
-    return series.sum_series(rates, by=["instance"]).select(
+    return series.sum_series(_rates(spark, data_dir), by=["instance"]).select(
         "metric",
         label_value(F.col("series_key"), "instance").alias("instance"),
         "eval_ts",
@@ -114,4 +111,14 @@ def sum_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interface_utilization_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interface's mean and peak load, from its traffic in bits per second."""
-    return utilization_summary(*samples_on_grid(spark, data_dir))
+    return utilization_summary(reported_samples(spark, data_dir), sample_grid(spark, data_dir))
+
+
+def _points(spark: SparkSession, data_dir: str, metrics: set[str]) -> DataFrame:
+    samples = series.side_by_side(reported_samples(spark, data_dir), metrics)
+    return series.align_to_grid(samples, sample_grid(spark, data_dir))
+
+
+def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    counters = merged_samples(spark, data_dir).where("is_counter")
+    return series.instant_rate(counters, sample_grid(spark, data_dir))

@@ -82,7 +82,6 @@ class AlertStream(SteppedJob):
         fresh = with_series_key(rows.where(on_time)).select(*SAMPLE_COLUMNS)
         needed = F.col("metric").isin([metric for rule in self.rules for metric in rule.metrics])
         samples = fresh.where(needed).unionByName(step.carried(self.recent_samples))
-        samples = checkpoint(first_reports(samples))
         grid = Grid(frontier - timedelta.resolution, since, self.interval)
         continuing = step.carried(self.open_episodes) if since else None
         episodes = checkpoint(alert_episodes(samples, self.rules, grid, continuing))
@@ -91,7 +90,7 @@ class AlertStream(SteppedJob):
         still_visible = F.col("ts") > frontier - max(rule.window for rule in self.rules)
         step.emit(self.changes, state_changes(episodes).where(is_new))
         step.carry(self.open_episodes, episodes.where(F.col("ended_at").isNull()))
-        step.carry(self.recent_samples, samples.where(still_visible))
+        step.carry(self.recent_samples, first_reports(samples.where(still_visible)))
         return dict(late_samples=late, newest=newest, clock=clock, frontier=micros(frontier))
 
     def holds_back(self, facts: Facts) -> bool:
