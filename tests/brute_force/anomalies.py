@@ -1,5 +1,6 @@
 """Projection by singular value decomposition, and the properties that a scoring must have."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -11,6 +12,24 @@ from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS
 XY = ["pca_x", "pca_y"]
 
 
+def encoded(logs):
+    """``logs``, whose features have no gaps, with the codes that the model takes."""
+
+    def address(text):
+        octets = [int(part) for part in text.split(".") if part]
+        return int.from_bytes(octets) if max(octets, default=0) < 256 else 0
+
+    def digest(text):
+        return int.from_bytes(hashlib.md5(text.encode()).digest()[:4])
+
+    return logs.assign(
+        peer_ip_int=logs["peer_ip"].map(address),
+        router_id_hash=logs["router_id"].map(digest) % 100_000,
+        event_type_hash=logs["event_type"].map(digest) % 100,
+        has_keyword_error_int=logs["has_keyword_error"].astype(int),
+    )
+
+
 def project(inputs, standardize=False):
     """The two projections of each row of a matrix, and the two shares of variance."""
     centred = inputs - inputs.mean(axis=0)

@@ -10,6 +10,9 @@ from wiresift.operators.relational import BROADCAST_LIMIT_SETTING
 from wiresift.session import build_session
 from wiresift.sources import schemas
 
+# Small inputs never repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -28,8 +31,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
-            # Small inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -3,9 +3,13 @@
 import math
 from datetime import UTC, datetime, timedelta
 
+import duckdb
 import pyarrow.parquet as pq
 
 from wiresift.operators.relational import local_table
+from wiresift.sources import schemas
+from wiresift.sources.stored import column_names
+from wiresift.streaming.replay import run_stream
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -20,6 +24,37 @@ def frame(spark, schema, rows):
     return local_table(spark, rows, schema).repartition(3)
 
 
+def table(spark, name, rows):
+    """One of the input tables, from dicts in which null columns may be left out."""
+    schema = schemas.BY_TABLE[name]
+    columns = column_names(schema)
+    return frame(spark, schema, [tuple(map(row.get, columns)) for row in rows])
+
+
+def save_tables(spark, folder, **tables):
+    """Write input tables into ``folder``, and return a DuckDB connection that sees them."""
+    connection = duckdb.connect()
+    for name, rows in tables.items():
+        pq.write_table(table(spark, name, rows).toArrow(), folder / f"{name}.parquet")
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return connection
+
+
+def deliver(rows, inbox, job):
+    """Add ``rows`` to a stream's folder, then start ``job`` on that stream until it is done."""
+    rows.write.mode("append").parquet(str(inbox))
+    run_stream(job(rows.sparkSession.readStream.schema(rows.schema).parquet(str(inbox))))
+
+
+class Crash(Exception):
+    """Stands for the death of a job."""
+
+
+def crash(*arguments, **options):
+    """Replaces a method at which a job is to die."""
+    raise Crash
+
+
 def records(df):
     """The rows of ``df`` as dicts, with timestamps in UTC."""
     return _as_dicts(df.toArrow())

@@ -213,6 +213,18 @@ def test_notifications_from_posts(spark, data_dir, query):
     assert_same_rows(tuples(query(spark, data_dir)), expected)
 
 
+def test_notified_alerts(spark, data_dir):
+    posts = table_records(data_dir, "alert_posts")
+    until = max(post["received_at"] for post in posts)
+    expected = [
+        (*row[:4], key, status)
+        for *row, firing, resolved in notifications_of(periods_of(posts), until, Timing())
+        for status, keys in [("firing", firing), ("resolved", resolved)]
+        for key in keys
+    ]
+    assert_same_rows(tuples(alerts.notified_alerts(spark, data_dir)), expected)
+
+
 def test_notifications_from_samples(spark, data_dir, duck):
     periods = [
         (route_of(e["severity"]), e["alertname"], e["series_key"], e["fired_at"], e["ended_at"])
@@ -280,6 +292,25 @@ def test_reports_from_raw_logs(spark, data_dir, duck):
     fits.assert_report_follows_from_its_fit(report, encoded)
 
 
+def test_reports_from_plain_text(spark, data_dir, duck):
+    texts = duck.sql(f"""
+        SELECT processed.*, message, host.ip AS host_ip
+        FROM ({features_sql.PROCESSED_TEXT_LOGS}) processed JOIN indexed_logs USING (log_id)
+        WHERE in_model
+    """).df()
+    report = anomalies.text_log_anomalies(spark, data_dir).toArrow().to_pandas()
+    fits.assert_report_follows_from_its_fit(report, fits.encoded(texts))
+
+
+def test_every_hour_is_accounted_for(spark, data_dir, encoded_logs):
+    logs_per_hour = encoded_logs.groupby(list(HOUR_KEY)).size()
+    hours = tuples(anomalies.hourly_anomaly_counts(spark, data_dir))
+    assert [hour[:2] for hour in hours] == list(logs_per_hour.index)
+    for (*_, status, found), size in zip(hours, logs_per_hour):
+        assert status == ("ready" if size > 1 else "empty")
+        assert (size > 100) <= found <= size - math.floor(0.94 * size)
+
+
 def test_outliers_by_router(spark, data_dir, encoded_logs):
     rows = records(anomalies.period_anomalies_by_router(spark, data_dir))
     ((threshold, *centers),) = {(row["threshold"], *row["centers"]) for row in rows}

@@ -24,6 +24,7 @@ QUERIES_AND_SQL = [
     (logs.collect_syslog_files, logs_sql.SYSLOG_MESSAGES),
     (logs.follow_ndjson_logs, logs_sql.NDJSON_EVENTS),
     (logs.read_json_array_logs, logs_sql.DEVICE_RECORDS),
+    (logs.unusable_log_files, logs_sql.UNUSABLE_FILES),
     (logs.export_message_text, logs_sql.EXPORTED_MESSAGE_LINES),
     (logs.export_recent_logs, logs_sql.RECENT_LOGS),
     (logs.stream_normalize_logs, logs_sql.NORMALIZED_LOGS),
@@ -49,6 +50,7 @@ QUERIES_AND_SQL = [
     (snmp.read_snmp_walks, snmp_sql.WALK_READINGS),
     (snmp.attach_target_labels, snmp_sql.UP_SAMPLES),
     (snmp.scrape_health, snmp_sql.SCRAPE_HEALTH),
+    (snmp.scrape_health_samples, snmp_sql.HEALTH_SAMPLES),
     (snmp.catalog_coverage, snmp_sql.CATALOG_COVERAGE),
     (snmp.select_module_readings, snmp_sql.SELECTED_READINGS),
     (snmp.filter_static_indexes, snmp_sql.STATICALLY_FILTERED_READINGS),

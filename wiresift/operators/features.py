@@ -33,6 +33,7 @@ MODEL_INPUTS = (
 )
 CONTEXT = ("level_text", "parsed_value", "tags_string", "tags_json", "host_json")
 PROFILED = (*FEATURES, "tags_string")
+SNAPSHOT_SPAN = timedelta(minutes=1)
 
 # Phrases that name a routing event, in order of precedence.
 EVENT_PHRASES = ("Incorrectly Advertised", "Duplicate", "High Latency", "reset")
@@ -58,9 +59,7 @@ def logs_of_hours(
     return logs.where(in_range(F.col("event_ts"), *whole_hours(start, end, zone)))
 
 
-def recent_logs(
-    logs: DataFrame, as_of: datetime, span: timedelta = timedelta(minutes=1)
-) -> DataFrame:
+def recent_logs(logs: DataFrame, as_of: datetime, span: timedelta = SNAPSHOT_SPAN) -> DataFrame:
     """The logs of ``[as_of - span, as_of)``."""
     return logs.where(in_range(F.col("event_ts"), as_of - span, as_of))
 

@@ -215,6 +215,15 @@ def without_keys(pages: DataFrame) -> DataFrame:
     return pages.select(*NOTIFICATION_COLUMNS).distinct()
 
 
+def notified_alerts(pages: DataFrame) -> DataFrame:
+    """One row per notification of an outbox and alert that it names, with the alert's ``status``."""
+    lists = F.expr("stack(2, 'firing', firing_keys, 'resolved', resolved_keys)")
+    sent = [*NOTIFICATION_KEY, "receiver"]
+    return pages.select(*sent, lists.alias("status", "keys")).select(
+        *sent, F.explode("keys").alias("alert_key"), "status"
+    )
+
+
 def _slices(first: str, last: str) -> Column:
     return F.sequence(floor_to(F.col(first), _SLICE), F.col(last), F.lit(_SLICE))
 

@@ -6,7 +6,7 @@ them today. A rule on true rates is the same rule with ``reading=instant_rate``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -177,3 +177,11 @@ STANDARD_RULES = (
     WIFI_RX_ERRORS,
     WIFI_TX_ERRORS,
 )
+
+
+def standard_rules(names: Sequence[str] | None = None) -> list[Rule]:
+    """The standard rules with the given names, or all of them."""
+    by_name = {rule.name: rule for rule in STANDARD_RULES}
+    if unknown := set(names or ()) - by_name.keys():
+        raise ValueError(f"unknown rules {sorted(unknown)}; expected some of {list(by_name)}")
+    return [by_name[name] for name in names or by_name]

@@ -11,6 +11,14 @@ from wiresift.operators.snmp.selection import SCRAPE, is_answer
 
 DEFAULT_JOB = "snmp"
 CLASH_PREFIX = "exported_"
+# The metric names under which dashboards know each figure of a scrape.
+HEALTH_METRICS = {
+    "walk_seconds": "snmp_scrape_walk_duration_seconds",
+    "packets_sent": "snmp_scrape_packets_sent",
+    "packets_retried": "snmp_scrape_packets_retried",
+    "pdus_returned": "snmp_scrape_pdus_returned",
+    "total_seconds": "snmp_scrape_duration_seconds",
+}
 
 
 def current_targets(targets: DataFrame) -> Dimension:
@@ -77,3 +85,17 @@ def scrape_health(scrapes: DataFrame, readings: DataFrame) -> DataFrame:
         "walk_seconds",
         "total_seconds",
     )
+
+
+def health_samples(health: DataFrame, targets: Dimension) -> DataFrame:
+    """The recorded figures of successful scrapes as samples, labelled with module and target."""
+    module = present_labels(F.create_map(F.lit("module"), "module_name"))
+    labelled = with_target_labels(health.where("up = 1"), targets).withColumn(
+        "labels", merge_labels(module, F.col("target_labels"))
+    )
+    figures = [F.col(name).cast("double").alias(metric) for name, metric in HEALTH_METRICS.items()]
+    return (
+        with_label_key(labelled, "series_key")
+        .unpivot(["series_key", "ts"], figures, "metric", "sample_value")
+        .where("sample_value IS NOT NULL")
+    )

@@ -69,7 +69,8 @@ class FeatureStore:
             return
         if keep_processed:
             self.processed.replace_partitions(features)
-        self.vectors.replace_partitions(log_vectors(features).withColumn("run_id", run_id))
+        hours = self.vectors.partitions_of(features) if self.vectors.exists() else ()
+        self.vectors.replace_partitions(log_vectors(features).withColumn("run_id", run_id), hours)
         self.finished.append(count_nulls(features).withColumn("run_id", run_id))
 
     def null_profile(self) -> DataFrame:

@@ -12,7 +12,7 @@ from wiresift.operators.device_records import (
     message_texts,
     repair_records,
 )
-from wiresift.operators.features import recent_logs
+from wiresift.operators.features import SNAPSHOT_SPAN, recent_logs
 from wiresift.sources import schemas
 from wiresift.sources.log_files import json_array_records, unusable_array_files
 from wiresift.sources.stored import StoredTable
@@ -39,10 +39,16 @@ _CSV_DIALECT = {
 }
 
 
-def load_device_records(files: DataFrame, skipped: str) -> DataFrame:
-    """The records of the JSON array ``files``. Unusable files are listed in table ``skipped``."""
+def list_unusable_files(files: DataFrame, skipped: str) -> StoredTable:
+    """Add the ``files`` that hold no JSON array to the table ``skipped``, each only once."""
     listing = StoredTable(files.sparkSession, skipped, SKIPPED_FILES)
     listing.append_new(unusable_array_files(files).hint("rebalance"), keys=["file_id"])
+    return listing
+
+
+def load_device_records(files: DataFrame, skipped: str) -> DataFrame:
+    """The records of the JSON array ``files``. Unusable files are listed in table ``skipped``."""
+    list_unusable_files(files, skipped)
     return json_array_records(files)
 
 
@@ -79,7 +85,7 @@ def snapshot_name(as_of: datetime) -> str:
 
 
 def export_snapshot(
-    logs: DataFrame, root: str, as_of: datetime, span: timedelta = timedelta(minutes=1)
+    logs: DataFrame, root: str, as_of: datetime, span: timedelta = SNAPSHOT_SPAN
 ) -> StoredTable:
     """Dump the indexed logs of ``[as_of - span, as_of)``, unscored, as one JSON snapshot."""
     path = f"{root}/{snapshot_name(as_of)}"

@@ -25,9 +25,14 @@ SYSLOG_MESSAGES = """
 """
 
 
-def log_table(spark: SparkSession, path: str) -> StoredTable:
+def log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> StoredTable:
     """The table of normalised log records."""
-    return StoredTable(spark, path, LOG_RECORDS, ("arrival_day",), rebalance=False)
+    return StoredTable(spark, path, LOG_RECORDS, ("arrival_day",), file_format, rebalance=False)
+
+
+def syslog_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table of unparsed syslog lines."""
+    return StoredTable(spark, path, SYSLOG_MESSAGES, ("arrival_day",), rebalance=False)
 
 
 def with_arrival_day(logs: DataFrame) -> DataFrame:
@@ -36,10 +41,14 @@ def with_arrival_day(logs: DataFrame) -> DataFrame:
 
 
 def index_logs(
-    raw: DataFrame, target: str, log_type: str = DEVICE_LOG_TYPE, source_zone: str = "UTC"
+    raw: DataFrame,
+    target: str,
+    log_type: str = DEVICE_LOG_TYPE,
+    source_zone: str = "UTC",
+    file_format: str = "parquet",
 ) -> StoredTable:
     """Normalise raw messages and append those not indexed yet to the log table at ``target``."""
-    table = log_table(raw.sparkSession, target)
+    table = log_table(raw.sparkSession, target, file_format)
     records = with_arrival_day(normalize(raw, log_type, source_zone))
     table.append_new(records, keys=["log_id"], ranged=["log_id"])
     return table
@@ -53,7 +62,7 @@ def collect_syslog(
     fields: Mapping[str, str] | None = None,
 ) -> StoredTable:
     """Append the lines of the text files in ``folder`` to a raw log table, each only once."""
-    table = StoredTable(spark, target, SYSLOG_MESSAGES, ("arrival_day",), rebalance=False)
+    table = syslog_table(spark, target)
     messages = syslog_messages(read_landing_folder(spark, folder), log_type, fields)
     table.append_new(with_arrival_day(messages), keys=["file_id", "line_no"])
     return table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.operators import rules
+from wiresift.operators import notifications, rules
 from wiresift.operators.alerts import (
     ALERT_KEY,
     EPISODE_COLUMNS,
@@ -105,6 +105,13 @@ def group_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_keys(notify_from_posts(posts, fresh_folder(spark, "outbox")).read())
 
 
+def notified_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each notification tells its receiver: every alert in it, as firing or resolved."""
+    posts = read_table(spark, data_dir, "alert_posts")
+    outbox = notify_from_posts(posts, fresh_folder(spark, "outbox"))
+    return notifications.notified_alerts(outbox.read())
+
+
 def samples_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications that each receiver would have had, replayed from the stored samples."""
     root = fresh_folder(spark, "replayed-alerts")

@@ -12,7 +12,7 @@ from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, build_log_featur
 from wiresift.operators.projection import pca_project
 from wiresift.operators.relational import checkpoint
 from wiresift.plans.anomaly_reports import report_from_raw_logs, report_table, run_scoring_job
-from wiresift.plans.hourly_features import run_feature_job
+from wiresift.plans.hourly_features import FeatureStore, run_feature_job
 from wiresift.queries.inputs import indexed_logs
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
@@ -22,8 +22,7 @@ from wiresift.streaming.replay import replay_table
 
 def hourly_log_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each hour's logs onto its two principal components and store them with context."""
-    root = fresh_folder(spark, "vectors")
-    store = run_feature_job(indexed_logs(spark, data_dir), root, keep_processed=False)
+    store = FeatureStore(spark, _stored_vectors(spark, data_dir, layout="json"))
     return store.vectors.read().select(*VECTOR_COLUMNS)
 
 
@@ -51,10 +50,17 @@ def distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job and then the scoring job, and return every hour's anomalous logs."""
-    root = fresh_folder(spark, "anomalies")
-    run_feature_job(indexed_logs(spark, data_dir), root, keep_processed=False)
-    run_scoring_job(spark, root)
-    return report_table(spark, root).read()
+    return _hourly_reports(spark, data_dir, layout="json")
+
+
+def text_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`hourly_anomaly_report` on the features of messages read as plain text."""
+    return _hourly_reports(spark, data_dir, layout="text")
+
+
+def hourly_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring job's account of each hour: whether it could be scored, and its anomalies."""
+    return run_scoring_job(spark, _stored_vectors(spark, data_dir, layout="json"))
 
 
 def raw_logs_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +83,18 @@ def stream_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.reports.read()
 
 
+def _stored_vectors(spark: SparkSession, data_dir: str, layout: str) -> str:
+    root = fresh_folder(spark, "vectors")
+    run_feature_job(indexed_logs(spark, data_dir), root, layout=layout, keep_processed=False)
+    return root
+
+
+def _hourly_reports(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    root = _stored_vectors(spark, data_dir, layout)
+    run_scoring_job(spark, root)
+    return report_table(spark, root).read()
+
+
 def _bare_vectors(
     spark: SparkSession, data_dir: str, carry: str, by: Sequence[str], standardize: bool = False
 ) -> DataFrame:

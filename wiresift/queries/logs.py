@@ -11,7 +11,7 @@ from wiresift.functions.times import DEFAULT_ZONE
 from wiresift.operators import normalize
 from wiresift.plans import log_exports, log_intake
 from wiresift.queries.inputs import last_indexed_time
-from wiresift.sources.landing import read_landing_folder, write_landing_folder
+from wiresift.sources.landing import read_all_files, write_landing_folder
 from wiresift.sources.log_files import device_logs
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_landed_files, read_table
@@ -62,10 +62,14 @@ def follow_ndjson_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_array_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed JSON array files to a folder and read them as typed device records."""
-    root = fresh_folder(spark, "json-arrays")
-    write_landing_folder(read_landed_files(spark, data_dir, "json_array"), f"{root}/landing")
-    files = read_landing_folder(spark, f"{root}/landing")
-    return device_logs(log_exports.load_device_records(files, f"{root}/skipped"))
+    files, skipped = _restored_arrays(spark, data_dir), fresh_folder(spark, "skipped")
+    return device_logs(log_exports.load_device_records(files, skipped))
+
+
+def unusable_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed JSON array files that yield no records: empty, malformed or not an array."""
+    files, skipped = _restored_arrays(spark, data_dir), fresh_folder(spark, "skipped")
+    return log_exports.list_unusable_files(files, skipped).read().drop("file_path")
 
 
 def repair_device_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +107,9 @@ def export_recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("host.ip").alias("host_ip"),
         "message",
     )
+
+
+def _restored_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "json-arrays")
+    write_landing_folder(read_landed_files(spark, data_dir, "json_array"), folder)
+    return read_all_files(spark, folder)

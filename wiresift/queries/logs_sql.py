@@ -80,6 +80,14 @@ _RECORDS = f"""
 """
 _RECORD_LEVEL = severity_name(json_int("record", "$.severity_num"), "informational")
 
+UNUSABLE_FILES = rf"""
+    SELECT file_id, {utc("landed_at")} AS landed_at,
+           CASE WHEN NOT coalesce(regexp_matches(file_body, '\S'), false) THEN 'empty'
+                WHEN parsed IS NULL THEN 'malformed' ELSE 'not_an_array' END AS reason
+    FROM (SELECT *, {strict_json("file_body")} AS parsed FROM landed_files)
+    WHERE file_format = 'json_array' AND json_type(parsed) IS DISTINCT FROM 'ARRAY'
+"""
+
 DEVICE_RECORDS = f"""
     SELECT file_id, record_no, {json_string("record", "$.hostname")} AS hostname,
            {json_string("record", "$.app_name")} AS app_name,

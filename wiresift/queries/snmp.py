@@ -16,7 +16,7 @@ from wiresift.operators.snmp.samples import value_samples
 from wiresift.operators.snmp.selection import SCRAPE
 from wiresift.operators.snmp.values import decoder_of, with_numeric_value
 from wiresift.plans import snmp_samples
-from wiresift.sources.catalog import load_catalog
+from wiresift.sources.catalog import load_catalog, read_catalog
 from wiresift.sources.landing import write_landing_folder
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_landed_files, read_table
@@ -58,8 +58,8 @@ def read_snmp_walks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walks_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that a live poll of the recorded devices would yield, for every module."""
-    root = _restored_walks(spark, data_dir)
-    tables = snmp_samples.decode_walks(spark, f"{root}/landing", _catalog(spark, data_dir), root)
+    root, catalog = _restored_walks(spark, data_dir), read_catalog(spark, data_dir)
+    tables = snmp_samples.decode_walks(spark, f"{root}/landing", catalog, root)
     return tables.samples.read().selectExpr(
         "bigint(instance) AS file_id", "module_name", "int(pdu_seq) AS line_no", *_SAMPLE
     )
@@ -77,6 +77,12 @@ def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.scrape_health(scrapes, _readings(spark, data_dir))
 
 
+def scrape_health_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost and yield of each successful scrape as labelled samples, ready to graph."""
+    labels = targets.current_targets(read_table(spark, data_dir, "snmp_targets"))
+    return targets.health_samples(scrape_health(spark, data_dir), labels)
+
+
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the catalogued readings that cannot be decoded, each with its reason."""
     rejects = snmp_samples.quarantine_readings(
@@ -99,8 +105,8 @@ def select_module_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_static_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings left once table columns are restricted to their listed rows."""
-    kept = selection.filter_static_indexes(_readings(spark, data_dir), _catalog(spark, data_dir))
-    return kept.select(*_READING)
+    catalog = read_catalog(spark, data_dir)
+    return selection.filter_static_indexes(_readings(spark, data_dir), catalog).select(*_READING)
 
 
 def filter_dynamic_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +141,7 @@ def join_lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_metric_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched readings once overrides have dropped, renamed, retyped and rescaled metrics."""
-    metrics = _catalog(spark, data_dir).with_overrides().matchable()
+    metrics = read_catalog(spark, data_dir).with_overrides().matchable()
     matched = matching.match_metrics(_readings(spark, data_dir), metrics)
     help_text = matching.per_column([metric.help_text for metric in metrics], "string")
     return with_numeric_value(matched.withColumn("help_text", help_text), metrics).select(
@@ -209,16 +215,10 @@ def _metrics(spark: SparkSession, data_dir: str) -> Catalog:
     return load_catalog(read_table(spark, data_dir, "snmp_metrics"))
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    return load_catalog(
-        read_table(spark, data_dir, "snmp_metrics"), read_table(spark, data_dir, "snmp_modules")
-    )
-
-
 def _fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog, DataFrame, DataFrame]:
     return (
         _readings(spark, data_dir),
-        _catalog(spark, data_dir),
+        read_catalog(spark, data_dir),
         read_table(spark, data_dir, "snmp_scrapes"),
         read_table(spark, data_dir, "snmp_targets"),
     )

@@ -62,12 +62,14 @@ _TARGET_LABELS = """map_concat(
     MAP {'job': coalesce(nullif(labels['job'], ''), 'snmp'), 'instance': instance}
 )"""
 
+_CURRENT_TARGETS = """(
+    SELECT * FROM snmp_targets QUALIFY target_seq = max(target_seq) OVER (PARTITION BY instance)
+)"""
+
 UP_SAMPLES = f"""
     SELECT instance, ts, 'up' AS metric, {label_key(_TARGET_LABELS)} AS series_key, sample_value
     FROM (SELECT instance, ts, min(ok::DOUBLE) AS sample_value FROM {_SCRAPES} GROUP BY ALL)
-    LEFT JOIN (
-        SELECT * FROM snmp_targets QUALIFY target_seq = max(target_seq) OVER (PARTITION BY instance)
-    ) USING (instance)
+    LEFT JOIN {_CURRENT_TARGETS} USING (instance)
 """
 
 SCRAPE_HEALTH = f"""
@@ -81,6 +83,19 @@ SCRAPE_HEALTH = f"""
     FROM {_SCRAPES} scrape
 """
 
+_MODULE_LABEL = "MAP {if(labels['module'] <> '', 'exported_module', 'module'): module_name}"
+
+HEALTH_SAMPLES = f"""
+    SELECT series_key, ts, 'snmp_scrape_' || figure AS metric, sample_value
+    FROM (
+        SELECT {label_key(f"map_concat({_MODULE_LABEL}, {_TARGET_LABELS})")} AS series_key, ts,
+               walk_seconds AS walk_duration_seconds, total_seconds AS duration_seconds,
+               packets_sent, packets_retried, pdus_returned
+        FROM ({SCRAPE_HEALTH}) LEFT JOIN {_CURRENT_TARGETS} USING (instance)
+        WHERE up = 1
+    ) UNPIVOT (sample_value FOR figure IN (COLUMNS(* EXCLUDE (series_key, ts))))
+"""
+
 CATALOG_COVERAGE = f"""
     WITH matched AS {_matched()}
     SELECT entry.module_name, entry.oid AS metric_oid, entry.metric, count(pdu_seq) AS readings,

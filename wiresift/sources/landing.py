@@ -9,15 +9,19 @@ and dated by its modification time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.sources.storage import make_folder
+from wiresift.operators.relational import local_table
+from wiresift.session import parallelism
+from wiresift.sources.storage import full_uri, make_folder
 
 _SELF_DESCRIBING_NAME = r"\A(-?\d+)_(-?\d+)(?:@(.*))?\.\w+\z"
+_FILE_WITH_METADATA = "file_name string, file_path string, file_modification_time timestamp"
 
 
 def read_landing_folder(
@@ -30,19 +34,20 @@ def read_landing_folder(
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.options(**options).text(folder, wholetext=True, recursiveFileLookup=True)
-    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    file_id, landed_at, host = (F.regexp_extract(name, _SELF_DESCRIBING_NAME, i) for i in (1, 2, 3))
-    names_host = name.rlike(_SELF_DESCRIBING_NAME) & name.contains("@")
-    return files.select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
-        F.coalesce(
-            F.timestamp_micros(landed_at.try_cast("bigint")), "_metadata.file_modification_time"
-        ).alias("landed_at"),
-        path.alias("file_path"),
-        # Spark reports the name URL-encoded, on top of the encoding of the host within it.
-        F.when(names_host, F.try_url_decode(F.try_url_decode(host))).alias("source_host"),
-        F.col("value").alias("file_body"),
-    )
+    # Spark gives a task only a few dozen files however small, and each task would write its own.
+    return _described(files.select("_metadata.*", "value")).coalesce(parallelism(spark))
+
+
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_landing_folder` with the files of zero bytes, which takes a second listing."""
+    file_system, root = FileSystem.from_uri(_arrow_uri(spark, folder))
+    empty = [
+        (quote(entry.base_name), entry.path, entry.mtime)
+        for entry in file_system.get_file_info(FileSelector(root, recursive=True))
+        if entry.size == 0 and not entry.base_name.startswith(("_", "."))
+    ]
+    blanks = local_table(spark, empty, _FILE_WITH_METADATA).withColumn("value", F.lit(""))
+    return read_landing_folder(spark, folder).unionByName(_described(blanks))
 
 
 def write_landing_folder(files: DataFrame, folder: str) -> None:
@@ -50,7 +55,8 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
 
     Each task writes its own rows. Names and contents are fixed, so a retried task does no harm.
     """
-    uri = make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    make_folder(files.sparkSession, folder)
+    uri = _arrow_uri(files.sparkSession, folder)
     name = F.format_string(
         "%d_%d%s.txt",
         "file_id",
@@ -83,5 +89,24 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _described(files: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    file_id, landed_at, host = (F.regexp_extract(name, _SELF_DESCRIBING_NAME, i) for i in (1, 2, 3))
+    stated_time = F.timestamp_micros(landed_at.try_cast("bigint"))
+    names_host = name.rlike(_SELF_DESCRIBING_NAME) & name.contains("@")
+    return files.select(
+        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("file_path")).alias("file_id"),
+        F.coalesce(stated_time, "file_modification_time").alias("landed_at"),
+        "file_path",
+        # Spark reports the name URL-encoded, on top of the encoding of the host within it.
+        F.when(names_host, F.try_url_decode(F.try_url_decode(host))).alias("source_host"),
+        F.col("value").alias("file_body"),
+    )
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return full_uri(spark, folder).replace("s3a://", "s3://", 1)
+
+
 def _split_lines(column: str) -> Column:
     return F.split(F.replace(column, F.lit("\r\n"), F.lit("\n")), "\n")

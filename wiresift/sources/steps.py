@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.sources.storage import create_marker, exists, read_marker
+from wiresift.sources.storage import create_marker, exists, read_text
 from wiresift.sources.stored import StoredTable
 
 Facts = dict[str, Any]
@@ -55,7 +56,7 @@ def next_step(spark: SparkSession, log_folder: str) -> Step:
             done = middle
         else:
             pending = middle
-    before = read_marker(spark, _marker(log_folder, done)) if done else {}
+    before = json.loads(read_text(spark, _marker(log_folder, done))) if done else {}
     return Step(spark, log_folder, pending, before)
 
 

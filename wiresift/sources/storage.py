@@ -43,19 +43,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder ``path`` if need be and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` if need be."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
-def read_marker(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The content of a small JSON file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 

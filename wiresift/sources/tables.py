@@ -1,4 +1,4 @@
-"""Readers for the input tables."""
+"""Readers for the input tables. Schemas are declared, so absent columns are typed nulls."""
 
 from __future__ import annotations
 
@@ -9,19 +9,35 @@ from wiresift.sources.storage import size_in_bytes
 
 # Spark does not split scans much finer than this, so a smaller table leaves most cores idle.
 _MIN_SCAN_BYTES_PER_CORE = 2 << 20
+# Below this, starting another task costs more than it saves.
+_MIN_BYTES_PER_TASK = 256 << 10
+
+
+def read_source(
+    spark: SparkSession, source: str, name: str, source_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Read table ``name`` from any Spark data source, with ``options`` for its connector."""
+    return spark.read.load(source, source_format, schemas.BY_TABLE[name], **options)
+
+
+def stream_source(
+    spark: SparkSession, source: str, name: str, source_format: str = "parquet", **options: str
+) -> DataFrame:
+    """`read_source` as a stream."""
+    return spark.readStream.load(source, source_format, schemas.BY_TABLE[name], **options)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema; absent columns are null.
+    """Read ``<data_dir>/<name>.parquet``.
 
     Ask for ``spread`` ahead of costly per-row work: a table too small to keep the cores busy is
-    then dealt out over all of them. Larger tables are never shuffled for it.
+    then dealt out over them. Larger tables are never shuffled for it.
     """
     path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(schemas.BY_TABLE[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and size_in_bytes(spark, path) < cores * _MIN_SCAN_BYTES_PER_CORE:
-        return table.repartition(cores, table.columns[0])
+    table, cores = read_source(spark, path, name), spark.sparkContext.defaultParallelism
+    size = size_in_bytes(spark, path) if spread else 0
+    if _MIN_BYTES_PER_TASK < size < cores * _MIN_SCAN_BYTES_PER_CORE:
+        return table.repartition(min(cores, size // _MIN_BYTES_PER_TASK + 1), table.columns[0])
     return table
 
 
@@ -29,14 +45,3 @@ def read_landed_files(spark: SparkSession, data_dir: str, file_format: str) -> D
     """The landed files of one format, one per row."""
     files = read_table(spark, data_dir, "landed_files", spread=True)
     return files.where(files["file_format"] == file_format)
-
-
-def read_logs(
-    spark: SparkSession, source: str, source_format: str = "parquet", **options: str
-) -> DataFrame:
-    """Read the log index from any Spark data source, with ``options`` for its connector.
-
-    The schema is declared, so optional fields that the source lacks come back as typed nulls.
-    """
-    reader = spark.read.format(source_format).schema(schemas.INDEXED_LOGS)
-    return reader.options(**options).load(source)

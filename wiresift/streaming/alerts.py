@@ -28,6 +28,8 @@ from wiresift.sources.steps import Facts, Step
 from wiresift.sources.stored import StoredTable
 from wiresift.streaming.stepped_job import SteppedJob
 
+LATENESS = timedelta(minutes=10)
+
 STATE_CHANGES = """
     alertname string, series_key string, change_ts timestamp, state string,
     active_since timestamp, severity string
@@ -55,7 +57,7 @@ class AlertStream(SteppedJob):
         spark: SparkSession,
         root: str,
         rules: Sequence[Rule] = STANDARD_RULES,
-        lateness: timedelta = timedelta(minutes=10),
+        lateness: timedelta = LATENESS,
         interval: timedelta = STEP,
     ) -> None:
         super().__init__(spark, root)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiresift.operators.normalize import DEVICE_LOG_TYPE, normalize
-from wiresift.plans.log_intake import log_table, with_arrival_day
-from wiresift.sources.log_files import ndjson_events
+from wiresift.plans.log_intake import log_table, syslog_table, with_arrival_day
+from wiresift.sources.log_files import ndjson_events, syslog_messages
 from wiresift.sources.stored import StoredTable
 
 NDJSON_EVENTS = """
@@ -33,6 +35,18 @@ def normalize_stream(
     return _append_to(log_table(raw.sparkSession, target), records, checkpoint)
 
 
+def follow_syslog(
+    files: DataFrame,
+    target: str,
+    checkpoint: str,
+    log_type: str = "syslog",
+    fields: Mapping[str, str] | None = None,
+) -> DataStreamWriter:
+    """Append the lines of a stream of text files, unparsed, to the raw log table at ``target``."""
+    messages = with_arrival_day(syslog_messages(files, log_type, fields))
+    return _append_to(syslog_table(files.sparkSession, target), messages, checkpoint)
+
+
 def follow_ndjson(files: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Decode a stream of NDJSON files into the event table at ``target``, bad lines included."""
     return _append_to(event_table(files.sparkSession, target), ndjson_events(files), checkpoint)

@@ -1,23 +1,34 @@
-"""Replay of a stored table through a streaming job, to backfill it or to rehearse restarts."""
+"""Running a streaming job, and replaying a table through one to backfill or rehearse restarts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wiresift.session import parallelism, setting
 from wiresift.sources.landing import read_landing_folder, write_landing_folder
 
 DEFAULT_DELIVERIES = 3
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Start a streaming job from its checkpoint, let it process what has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_stream(writer: DataStreamWriter, every: timedelta | None = None) -> None:
+    """Run a job from its checkpoint: on what has arrived, or without end at intervals ``every``."""
+    spark = SparkSession.active()
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    # By default, Spark starts one task for each file of a micro-batch just to look it up.
+    with setting(spark, _LISTING_TASKS_SETTING, parallelism(spark)):
+        writer.start().awaitTermination()
 
 
 def split_deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
@@ -40,7 +51,7 @@ def replay_table(
     """Feed ``rows`` to ``job`` through the folder ``inbox``, restarting it for each delivery."""
     for delivery in split_deliveries(rows, order, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        drain(job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)))
+        run_stream(job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)))
 
 
 def replay_files(
@@ -49,4 +60,4 @@ def replay_files(
     """Like `replay_table`, for a table of landed files that reach ``folder`` as text files."""
     for delivery in split_deliveries(files, "landed_at", deliveries):
         write_landing_folder(delivery, folder)
-        drain(job(read_landing_folder(files.sparkSession, folder, streaming=True)))
+        run_stream(job(read_landing_folder(files.sparkSession, folder, streaming=True)))

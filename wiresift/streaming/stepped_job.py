@@ -8,12 +8,14 @@ operators on each micro-batch together with the rows carried over from the one b
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiresift.sources.steps import Facts, Step, next_step
 from wiresift.sources.stored import StoredTable, no_rows
+from wiresift.streaming.replay import run_stream
 
 
 class SteppedJob(ABC):
@@ -35,6 +37,12 @@ class SteppedJob(ABC):
         writer = stream.writeStream.foreachBatch(self.process)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint")
 
+    def run(self, stream: DataFrame, every: timedelta | None = None, final: bool = False) -> None:
+        """Run the job as `run_stream` does. ``final`` says that no more input will ever come."""
+        run_stream(self.writer(stream), every)
+        if final:
+            self.finish()
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. One that is already committed changes nothing."""
         step = self._next_step()
