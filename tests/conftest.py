@@ -10,9 +10,6 @@ from wiresift.operators.relational import BROADCAST_LIMIT_SETTING
 from wiresift.session import build_session
 from wiresift.sources import schemas
 
-# Small inputs never repay the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -31,7 +28,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from wiresift.operators.relational import local_table
 from wiresift.sources import schemas
 from wiresift.sources.stored import column_names
-from wiresift.streaming.replay import run_stream
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -40,12 +39,6 @@ def save_tables(spark, folder, **tables):
     return connection
 
 
-def deliver(rows, inbox, job):
-    """Add ``rows`` to a stream's folder, then start ``job`` on that stream until it is done."""
-    rows.write.mode("append").parquet(str(inbox))
-    run_stream(job(rows.sparkSession.readStream.schema(rows.schema).parquet(str(inbox))))
-
-
 class Crash(Exception):
     """Stands for the death of a job."""
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql, at, deliver, files_under, save_tables, table, tuples
+from tests.support import assert_matches_sql, at, files_under, save_tables, table, tuples
 from wiresift.operators.alerts import EPISODE_COLUMNS, alert_episodes
 from wiresift.operators.rules import CPU_UTILIZATION, STANDARD_RULES, standard_rules
 from wiresift.operators.series import Grid, first_reports, with_series_key
@@ -15,6 +15,7 @@ from wiresift.plans.alerting import run_alert_rules
 from wiresift.plans.series_store import export_text, merge_into_store, series_store
 from wiresift.queries import alerts, alerts_sql, series, series_sql
 from wiresift.streaming.alerts import AlertStream
+from wiresift.streaming.replay import deliver
 
 MINUTE = 60
 
@@ -111,7 +112,7 @@ def test_the_stream_keeps_holds_counts_late_samples_and_lets_go(spark, tmp_path)
     deliveries = [(load[:13], 1), ([*load[13:], too_late, sample(3600, 1.0, "calm")], 3)]
     for rows, final_changes in deliveries:
         job = AlertStream(spark, str(tmp_path), [CPU_UTILIZATION])
-        deliver(table(spark, "metric_samples", rows), tmp_path / "inbox", job.writer)
+        deliver(table(spark, "metric_samples", rows), f"{tmp_path}/inbox", job.writer)
         job.process(table(spark, "metric_samples", rows), job.facts["batch_id"])
         assert tuples(job.changes.read(), "change_ts", "state") == changes[:final_changes]
     assert job.facts["late_samples"] == 1

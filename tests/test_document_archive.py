@@ -7,13 +7,14 @@ from functools import partial
 
 import pytest
 
-from tests.support import Crash, at, crash, deliver, files_under, frame, table, tuples
+from tests.support import Crash, at, crash, files_under, frame, table, tuples
 from wiresift.operators.documents import copies_beyond_horizon, validate_lines
 from wiresift.plans.cursor_table import CursorTable
 from wiresift.plans.document_archive import REMEMBERED_KEYS, DocumentArchive
 from wiresift.sources.steps import Step
 from wiresift.sources.stored import StoredTable
 from wiresift.streaming.ingest import ingest_stream
+from wiresift.streaming.replay import deliver
 
 HOUR = 3600
 
@@ -119,7 +120,7 @@ def test_a_stream_forgets_keys_after_the_horizon(spark, tmp_path):
     for number, (seconds, body) in enumerate([(0, [a, b]), (HOUR - 1, [a, c]), (HOUR, [a, c])]):
         archive = DocumentArchive(spark, str(tmp_path), horizon=timedelta(hours=1))
         job = partial(ingest_stream, archive=archive)
-        deliver(batches(spark, [body], number, seconds), tmp_path / "inbox", job)
+        deliver(batches(spark, [body], number, seconds), f"{tmp_path}/inbox", job)
     written = tuples(archive.documents(), "batch_seq", "doc_id")
     assert written == [(0, "a"), (0, "b"), (1, "c"), (2, "a")]
     assert tuples(archive.remembered_keys(), "doc_id") == [("a",), ("c",)]

@@ -4,13 +4,14 @@ import json
 
 import pytest
 
-from tests.support import Crash, at, crash, deliver, files_under, table, tuples
+from tests.support import Crash, at, crash, files_under, table, tuples
 from wiresift.operators.features import build_log_features, model_rows
 from wiresift.plans.anomaly_reports import report_table, run_scoring_job
 from wiresift.plans.hourly_features import FeatureStore, run_feature_job, run_previous_hour
 from wiresift.sources.stored import StoredTable
 from wiresift.sources.tables import read_source
 from wiresift.streaming.anomalies import HourlyAnomalyStream
+from wiresift.streaming.replay import deliver
 
 HOUR = 3600
 FIRST, SECOND, THIRD = (("2025-01-01", window) for window in ("06-07", "07-08", "08-09"))
@@ -107,7 +108,7 @@ def test_a_run_that_dies_leaves_no_finished_hour(spark, tmp_path, monkeypatch):
 def test_the_stream_scores_closed_hours_and_only_rescores_those_with_late_logs(spark, tmp_path):
     def reported_after(rows):
         job = HourlyAnomalyStream(spark, str(tmp_path))
-        deliver(table(spark, "indexed_logs", rows), tmp_path / "inbox", job.writer)
+        deliver(table(spark, "indexed_logs", rows), f"{tmp_path}/inbox", job.writer)
         return [log_id for (log_id,) in tuples(job.reports.read(), "log_id")]
 
     assert reported_after([*routine_hour(0), *routine_hour(1), *routine_hour(2)]) == [99, 199]

@@ -6,12 +6,12 @@ from functools import partial
 
 import pytest
 
-from tests.support import at, deliver, files_under, records, table, tuples
+from tests.support import at, files_under, records, table, tuples
 from wiresift.operators.normalize import PARSE_FAILURE_TAG, flatten_records, normalize
 from wiresift.plans import log_exports, log_intake
 from wiresift.sources.landing import read_all_files, read_landing_folder, write_landing_folder
 from wiresift.streaming.logs import event_table, follow_ndjson, normalize_stream
-from wiresift.streaming.replay import run_stream
+from wiresift.streaming.replay import deliver, run_stream
 
 
 def raw_logs(spark, messages, first_id=0, log_type="cisco_logs"):
@@ -62,11 +62,11 @@ def test_indexing_again_adds_only_new_logs(spark, tmp_path):
 
 def test_a_restarted_stream_neither_loses_nor_repeats_logs(spark, tmp_path):
     job = partial(normalize_stream, target=f"{tmp_path}/logs", checkpoint=f"{tmp_path}/progress")
-    deliver(raw_logs(spark, ["{}", None]), tmp_path / "inbox", job)
+    deliver(raw_logs(spark, ["{}", None]), f"{tmp_path}/inbox", job)
     # Without its commit record, Spark runs the first micro-batch again.
     for record in (tmp_path / "progress" / "commits").iterdir():
         record.unlink()
-    deliver(raw_logs(spark, ["{}"], first_id=2), tmp_path / "inbox", job)
+    deliver(raw_logs(spark, ["{}"], first_id=2), f"{tmp_path}/inbox", job)
     stored = log_intake.log_table(spark, f"{tmp_path}/logs").read()
     assert tuples(stored, "log_id") == [(0,), (1,), (2,)]
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from tests.brute_force.notifications import notifications_of, periods_of
-from tests.support import assert_same_rows, at, deliver, table, tuples
+from tests.support import assert_same_rows, at, table, tuples
 from wiresift.operators.notifications import (
     NOTIFICATION_COLUMNS,
     Notifications,
@@ -17,6 +17,7 @@ from wiresift.operators.notifications import (
 from wiresift.operators.routing import Routing, active_periods, identify_posts, route_by_label
 from wiresift.plans.alerting import notify_from_posts
 from wiresift.streaming.alerts import NotificationStream
+from wiresift.streaming.replay import deliver
 
 OUTBOX_COLUMNS = (*NOTIFICATION_COLUMNS, "firing_keys", "resolved_keys")
 TIMINGS = [
@@ -85,7 +86,7 @@ def test_the_stream_sends_the_same_wherever_it_is_cut(spark, tmp_path, timing):
     posts = [*erratic_posts(), post(9998, 8900, name="Last"), post(9999, 9000, name="Last")]
     for start, end in [(0, 300), (300, 304), (304, None)]:
         job = NotificationStream(spark, str(tmp_path), timing=timing)
-        deliver(table(spark, "alert_posts", posts[start:end]), tmp_path / "inbox", job.writer)
+        deliver(table(spark, "alert_posts", posts[start:end]), f"{tmp_path}/inbox", job.writer)
     assert_same_rows(tuples(job.outbox.read(), *OUTBOX_COLUMNS), expected_outbox(posts, timing))
     for state in (job.open_groups, job.current_posts):
         assert set(tuples(job.held(state), "alertname")) == {("Last",)}

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from tests.brute_force import snmp as decoding
-from tests.support import assert_same_rows, at, deliver, table, tuples
+from tests.support import assert_same_rows, at, table, tuples
 from wiresift.operators.snmp.catalog import (
     INDEX_TYPES,
     METRIC_TYPES,
@@ -27,6 +27,7 @@ from wiresift.operators.snmp.indexes import decode_indexes, index_labels
 from wiresift.operators.snmp.matching import match_metrics
 from wiresift.plans.snmp_samples import decode_fleet, load_walks
 from wiresift.sources.catalog import read_catalog, read_targets
+from wiresift.streaming.replay import deliver
 from wiresift.streaming.snmp import SampleStream
 
 ROW = Index("row", "gauge")
@@ -170,7 +171,7 @@ def test_the_stream_waits_for_the_rest_of_a_scrape(spark, tmp_path, small_fleet)
     start = partial(SampleStream, spark, str(tmp_path), *small_fleet)
     for rows in ([reading(1, "1.5.1.1")], [name, reading(3, "1.5.1.1")]):
         job = start()
-        deliver(table(spark, "snmp_pdus", rows), tmp_path / "inbox", job.writer)
+        deliver(table(spark, "snmp_pdus", rows), f"{tmp_path}/inbox", job.writer)
         assert job.tables.samples.read().isEmpty()
     job.finish()
     job.finish()

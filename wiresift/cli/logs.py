@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -20,8 +19,6 @@ from wiresift.streaming import logs as log_streams
 from wiresift.streaming.anomalies import HourlyAnomalyStream
 from wiresift.streaming.replay import run_stream
 
-logger = logging.getLogger(__name__)
-
 
 def index_logs(
     spark: SparkSession,
@@ -108,10 +105,7 @@ def score_hours(
     quantile: float = Scoring.quantile,
 ) -> None:
     """Write an anomaly report for each hour in a range whose vectors are stored."""
-    scoring = Scoring(k, seed, quantile)
-    hours = anomaly_reports.run_scoring_job(spark, root, start, end, zone, scoring)
-    for hour in hours.orderBy("day", "hour_window").toLocalIterator():
-        logger.info("%s %s is %s: %d anomalies", *hour)
+    anomaly_reports.run_scoring_job(spark, root, start, end, zone, Scoring(k, seed, quantile))
 
 
 def previous_hour(

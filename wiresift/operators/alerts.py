@@ -101,7 +101,9 @@ def annotate(alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _true_evaluations(reports: DataFrame, rules: Sequence[Rule], grid: Grid) -> Iterator[DataFrame]:
+def _true_evaluations(
+    reports: DataFrame, rules: Sequence[Rule], grid: Grid
+) -> Iterator[DataFrame]:
     """The points where a condition holds, with ``alertname`` and ``alert_value``.
 
     The reports are scanned once. Rules that read them in the same way then share one frame.
@@ -128,16 +130,21 @@ def _true_evaluations(reports: DataFrame, rules: Sequence[Rule], grid: Grid) ->
         if sum_by is not None:
             points = sum_series(points, sum_by, summed_matchers)
         values = points.select("series_key", "slice", "eval_ts", *map(_alert_value, sharing))
-        hits = one_per_row(values, "alertname", "alert_value")
-        if sum_by is None and any(rule.matchers for rule in sharing):
-            hits = hits.where(_by_rule(sharing, lambda rule: matches_all(rule.matchers)))
-        yield hits
+        if sum_by is None:
+            values = values.withColumns({r.name: _if_matched(r) for r in sharing if r.matchers})
+        yield one_per_row(values, "alertname", "alert_value")
 
 
 def _alert_value(rule: Rule) -> Column:
     return rule.condition(*map(F.col, rule.columns)).cast("double").alias(rule.name)
 
 
+def _if_matched(rule: Rule) -> Column:
+    """Labels cost more to test than numbers, so they are only tested where the condition holds."""
+    value = F.col(f"`{rule.name}`")
+    return F.when(value.isNotNull() & matches_all(rule.matchers), value)
+
+
 def _join_runs(runs: DataFrame, grid: Grid, *within: str) -> DataFrame:
     """Merge the runs of an alert that follow each other without a gap.
 

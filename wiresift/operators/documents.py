@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,6 +160,7 @@ def document_times(documents: DataFrame) -> DataFrame:
     return documents.select("doc_index", parse_time(F.col("doc_time")).alias("doc_ts"))
 
 
+@cache
 def _checked_lines() -> Column:
     body = F.ltrim(F.coalesce("batch_body", F.lit("")), F.lit(WHITE_SPACE))
     # Stripping is slow and hardly ever needed.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ MAX_OCTETS = 65_535
 
 # Stand-ins for a length: all remaining arcs, or as many as the last header arc says.
 _REST, _LENGTH_ARC = -1, -2
+_ARCS = r"if(index_arcs = '', array(), split(index_arcs, '\\.'))"
 _LAYOUT = "array<struct<type: string, header: int, length: int, names: map<string, string>>>"
 
 
@@ -27,18 +29,15 @@ def decode_indexes(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     Indexes consume arcs from the left; missing arcs count as 0 and spare ones are ignored. The
     text of an index that is not valid UTF-8 is null.
     """
-    arcs = F.expr(r"if(index_arcs = '', array(), split(index_arcs, '\\.'))")
-    numbers = _take(arcs, per_column([len(metric.index_defs) for metric in metrics], "int"))
-    indexed = matched.withColumn("arcs", numbers).withColumn("texts", F.col("arcs"))
+    numbers = _take(F.expr(_ARCS), per_column([len(m.index_defs) for m in metrics], "int"))
+    indexed = matched.withColumns({"arcs": numbers, "texts": numbers})
     if not any(_layout(metric) for metric in metrics):
         return indexed
-    nothing = F.array().cast("array<string>")
-    start = _state(arcs, nothing, nothing)
-    decoded = F.aggregate(per_column(map(_layout, metrics), _LAYOUT), start, _consume_index)
     return (
-        indexed.withColumn("decoded", decoded)
+        indexed.withColumn("layout", per_column(map(_layout, metrics), _LAYOUT))
+        .withColumn("decoded", _decoded_by_layout())
         .withColumns({name: F.coalesce(f"decoded.{name}", name) for name in ("texts", "arcs")})
-        .drop("decoded")
+        .drop("layout", "decoded")
     )
 
 
@@ -75,6 +74,12 @@ def _framing(index: Index) -> dict[str, Any]:
     return {"type": kind, "header": header, "length": length}
 
 
+@cache
+def _decoded_by_layout() -> Column:
+    nothing = F.array().cast("array<string>")
+    return F.aggregate("layout", _state(F.expr(_ARCS), nothing, nothing), _consume_index)
+
+
 def _consume_index(state: Column, index: Column) -> Column:
     rest, header, stated_length = state["rest"], index["header"], index["length"]
 

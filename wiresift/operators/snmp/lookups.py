@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +124,12 @@ def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, in
         .groupBy(_row_hash(), *_ROW_KEY)
         .agg(F.collect_list(F.struct("cell", "type", "code_cell", *VALUE_COLUMNS)).alias("entries"))
     )
+    keys = ["row_hash", *_ROW_KEY]
+    return Dimension(gathered.select(*keys, _rendered_cells().alias("cells")), keys)
+
 
+@cache
+def _rendered_cells() -> Column:
     def render(entry: Column) -> Column:
         siblings = F.filter("entries", lambda other: other["cell"] == entry["code_cell"])
         return let(
@@ -135,9 +141,7 @@ def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, in
             ),
         )
 
-    rendered = F.map_from_arrays("entries.cell", F.transform("entries", render))
-    keys = ["row_hash", *_ROW_KEY]
-    return Dimension(gathered.select(*keys, rendered.alias("cells")), keys)
+    return F.map_from_arrays("entries.cell", F.transform("entries", render))
 
 
 def _take_hops(

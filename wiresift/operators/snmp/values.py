@@ -1,9 +1,14 @@
-"""Decoding the value of a matched reading into its samples."""
+"""Decoding the value of a matched reading into its samples.
+
+The decoders read their settings from columns, so each is one fixed expression whatever the size of
+the catalogue. They are cached because a stream would otherwise build them for every micro-batch.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +50,7 @@ def decode_values(
     address metrics need the columns that `label_readings` adds.
     """
     decoders: dict[str, Callable[[], Column]] = {
-        "number": lambda: F.array(_sample(_scaled(_number(wrap_counters)))),
+        "number": partial(_number_samples, wrap_counters),
         "time": _time_samples,
         "text": _text_samples,
         "regex": _regex_samples,
@@ -56,9 +61,7 @@ def decode_values(
     in_use = {decoder_of(metric) for metric in metrics}
     rows = _with_settings(matched, metrics)
     if in_use & {"text", "regex"}:
-        rendered = render_reading(F.struct(*VALUE_COLUMNS), F.col("metric_type"))
-        is_text = F.col("decoder").isin("text", "regex")
-        rows = rows.withColumn("text", F.when(is_text, F.coalesce("typed_value.text", rendered)))
+        rows = rows.withColumn("text", _text())
     samples = first_case(
         (F.col("decoder") == name, build()) for name, build in decoders.items() if name in in_use
     )
@@ -89,6 +92,7 @@ def decoder_of(metric: Metric) -> str:
     return "regex" if metric.regex_extracts else "text"
 
 
+@cache
 def fault() -> Column:
     """Why a reading with decoded indexes and values must be set aside; null if it is sound."""
     kind = F.col("metric_type")
@@ -161,6 +165,12 @@ def _number(wrap_counters: bool) -> Column:
     return F.coalesce(integer.cast("double"), "float_value", F.lit(0.0))
 
 
+@cache
+def _number_samples(wrap_counters: bool) -> Column:
+    return F.array(_sample(_scaled(_number(wrap_counters))))
+
+
+@cache
 def _time_samples() -> Column:
     kind, octets = F.col("metric_type"), F.col("bytes_value")
     date_format = F.col("date_regex"), F.col("date_template")
@@ -172,11 +182,19 @@ def _time_samples() -> Column:
     return _with_values(F.array(_sample(_scaled(seconds))))
 
 
+@cache
+def _text() -> Column:
+    rendered = render_reading(F.struct(*VALUE_COLUMNS), F.col("metric_type"))
+    return F.when(F.col("decoder").isin("text", "regex"), F.coalesce("typed_value.text", rendered))
+
+
+@cache
 def _text_samples() -> Column:
     label = F.expr("if(map_contains_key(labels, metric), labels[metric], text)")
     return F.array(_sample(_scaled(F.lit(1)), label=label))
 
 
+@cache
 def _regex_samples() -> Column:
     def number(rule: Column) -> Column:
         filled = F.regexp_replace("text", rule["regex"], rule["template"])
@@ -197,15 +215,18 @@ def _enum_name(code: Column) -> Column:
     return F.coalesce(F.try_element_at("enum_names", code), code)
 
 
+@cache
 def _enum_info_samples() -> Column:
     return F.array(_sample(F.lit(1), suffix="_info", label=_enum_name(_code())))
 
 
+@cache
 def _enum_state_samples() -> Column:
     states = F.array_union(F.map_keys("enum_names"), F.array(_code()))
     return F.transform(states, lambda state: _sample(state == _code(), label=_enum_name(state)))
 
 
+@cache
 def _bit_samples() -> Column:
     def flag(entry: Column) -> Column:
         bit_no = entry["key"].cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from wiresift.functions.times import DEFAULT_ZONE
 from wiresift.operators.anomalies import Scoring, anomaly_report, log_vectors
 from wiresift.operators.features import HOUR_KEY, as_indexed, build_log_features, logs_of_hours
 from wiresift.operators.normalize import DEVICE_LOG_TYPE, normalize
-from wiresift.operators.relational import cached
+from wiresift.operators.relational import cached, local_table
 from wiresift.plans.hourly_features import MISSING, READY, FeatureStore
 from wiresift.sources.stored import StoredTable, column_names
 
@@ -30,6 +31,7 @@ REPORTS = f"""
     {_REPORTED_LOG}, pca_x double, pca_y double, distance double, threshold double,
     centers array<double>
 """
+SCORED_HOURS = "day string, hour_window string, status string, anomalies bigint"
 
 
 def report_table(spark: SparkSession, root: str) -> StoredTable:
@@ -47,8 +49,8 @@ def run_scoring_job(
 ) -> DataFrame:
     """Score the vectors that the feature job stored under ``root`` for ``[start, end)``.
 
-    Hours whose vectors are missing or empty are skipped. Returns each hour's ``status`` and its
-    number of ``anomalies``.
+    Hours whose vectors are missing or empty are skipped. Logs and returns each hour's ``status``
+    and its number of ``anomalies``.
     """
     store, reports = FeatureStore(spark, root), report_table(spark, root)
     status = store.hour_status(start, end, zone)
@@ -59,12 +61,12 @@ def run_scoring_job(
         anomaly_report(store.load_vectors(ready), scoring),
         covering=[hour for hour, state in status.items() if state != MISSING],
     )
-    hours = spark.createDataFrame(
-        [(*hour, state) for hour, state in status.items()],
-        "day string, hour_window string, status string",
-    )
-    counts = reports.read().groupBy(*HOUR_KEY).agg(F.count("*").alias("anomalies"))
-    return hours.join(counts, list(HOUR_KEY), "left").fillna({"anomalies": 0})
+    counts = reports.read_partitions(ready).groupBy(*HOUR_KEY).count().collect()
+    found = Counter({(day, window): count for day, window, count in counts})
+    for hour in sorted(ready):
+        logger.info("%s %s has %d anomalies", *hour, found[hour])
+    summary = [(*hour, state, found[hour]) for hour, state in sorted(status.items())]
+    return local_table(spark, summary, SCORED_HOURS)
 
 
 def report_from_raw_logs(

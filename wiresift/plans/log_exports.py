@@ -13,6 +13,7 @@ from wiresift.operators.device_records import (
     repair_records,
 )
 from wiresift.operators.features import SNAPSHOT_SPAN, recent_logs
+from wiresift.operators.relational import checkpoint
 from wiresift.sources import schemas
 from wiresift.sources.log_files import json_array_records, unusable_array_files
 from wiresift.sources.stored import StoredTable
@@ -54,7 +55,7 @@ def load_device_records(files: DataFrame, skipped: str) -> DataFrame:
 
 def export_repaired_logs(files: DataFrame, target: str, skipped: str) -> DataFrame:
     """Append the repaired records to ``target`` as JSON lines, and return them."""
-    repaired = repair_records(load_device_records(files, skipped))
+    repaired = checkpoint(repair_records(load_device_records(files, skipped)))
     repaired.select("record_json").write.mode("append").text(target)
     return repaired
 
@@ -63,7 +64,7 @@ def export_csv(
     files: DataFrame, target: str, skipped: str, default_ip: str = DEFAULT_HOST_IP
 ) -> DataFrame:
     """Append the records to ``target`` as fully quoted common-schema CSV, and return the rows."""
-    flat = flatten_ecs(load_device_records(files, skipped), default_ip)
+    flat = checkpoint(flatten_ecs(load_device_records(files, skipped), default_ip))
     fields = flat.select(*ECS_CSV_HEADER).toDF(*ECS_CSV_HEADER.values())
     fields.write.mode("append").csv(target, quoteAll=True, **_CSV_DIALECT)
     return flat

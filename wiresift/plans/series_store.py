@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ SAMPLES = """
     sample_seq bigint
 """
 
+# Up to here, a file per task and hour costs less than shuffling the merged samples again.
+_FEW_HOURS = 6
+
 
 def series_store(spark: SparkSession, path: str) -> StoredTable:
     """The store at ``path``, partitioned by the UTC hour of the samples."""
@@ -28,9 +33,10 @@ def merge_into_store(samples: DataFrame, path: str) -> None:
     store = series_store(samples.sparkSession, path)
     hour = utc_hour(F.col("ts"))
     samples = samples.withColumn("hour", hour).select(*store.columns)
-    if store.exists():
-        samples = samples.unionByName(store.read_partitions(store.partitions_of(samples)))
-    store.replace_partitions(first_reports(samples).withColumn("hour", hour))
+    hours = store.partitions_of(samples)
+    merged = first_reports(samples.unionByName(store.read_partitions(hours)))
+    store = replace(store, rebalance=len(hours) > _FEW_HOURS)
+    store.replace_partitions(merged.withColumn("hour", hour))
 
 
 def export_text(samples: DataFrame, folder: str) -> DataFrame:

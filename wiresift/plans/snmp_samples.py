@@ -25,6 +25,9 @@ SNMP_SAMPLES = """
     pdu_seq bigint, instance string, module_name string, ts timestamp, metric string, kind string,
     labels map<string, string>, series_key string, sample_value double, day string
 """
+UP_SAMPLES = """
+    instance string, ts timestamp, metric string, series_key string, sample_value double, day string
+"""
 REJECTED_READINGS = f"{schemas.SNMP_PDUS}, metric string, reason string, day string"
 UNREADABLE_LINES = "file_id bigint, line_no int, line string, problem string"
 
@@ -118,8 +121,10 @@ def alerts_from_readings(
     """
     labels = current_targets(targets)
     tables = _decode(readings, catalog, root, scrapes, labels)
+    polls = StoredTable(readings.sparkSession, f"{root}/up", UP_SAMPLES, ("day",), rebalance=False)
+    polls.append_new(with_day(up_samples(scrapes, labels)), keys=["instance", "ts"])
     decoded = tables.samples.read().withColumnRenamed("pdu_seq", "sample_seq")
-    up = up_samples(scrapes, labels).withColumns({"kind": F.lit("gauge"), "sample_seq": F.lit(0)})
+    up = polls.read().withColumns({"kind": F.lit("gauge"), "sample_seq": F.lit(0)})
     samples = decoded.select(*SAMPLE_COLUMNS).unionByName(up.select(*SAMPLE_COLUMNS))
     return run_alert_rules(samples, f"{root}/history", rules=rules)
 

@@ -20,7 +20,6 @@ from wiresift.queries.inputs import last_sample_time, reported_samples, sample_g
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
 from wiresift.streaming.alerts import AlertStream, NotificationStream
-from wiresift.streaming.replay import replay_table
 
 
 def alert_interface_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,25 +88,25 @@ def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted alert with the route and receiver that its severity selects."""
-    posts = identify_posts(read_table(spark, data_dir, "alert_posts"))
+    posts = identify_posts(_posts(spark, data_dir))
     return route_by_label(posts.drop("ends_at").distinct())
 
 
 def alert_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each posted alert was active."""
-    posts = identify_posts(read_table(spark, data_dir, "alert_posts"))
+    posts = identify_posts(_posts(spark, data_dir))
     return route_by_label(active_periods(posts))
 
 
 def group_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the posted alerts into a new outbox, and return its notifications."""
-    posts = read_table(spark, data_dir, "alert_posts")
+    posts = _posts(spark, data_dir)
     return without_keys(notify_from_posts(posts, fresh_folder(spark, "outbox")).read())
 
 
 def notified_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each notification tells its receiver: every alert in it, as firing or resolved."""
-    posts = read_table(spark, data_dir, "alert_posts")
+    posts = _posts(spark, data_dir)
     outbox = notify_from_posts(posts, fresh_folder(spark, "outbox"))
     return notifications.notified_alerts(outbox.read())
 
@@ -127,20 +126,21 @@ def samples_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final state changes of all standard rules, from streaming the samples with restarts."""
     job = AlertStream(spark, fresh_folder(spark, "alert-stream"))
-    samples = read_table(spark, data_dir, "metric_samples")
-    replay_table(samples, "received_at", f"{job.root}/inbox", job.writer)
-    job.finish()
+    job.replay(read_table(spark, data_dir, "metric_samples"))
     return job.changes.read()
 
 
 def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """`group_notifications` as a stream that is stopped and restarted between deliveries."""
     job = NotificationStream(spark, fresh_folder(spark, "notification-stream"))
-    posts = read_table(spark, data_dir, "alert_posts")
-    replay_table(posts, "received_at", f"{job.root}/inbox", job.writer)
+    job.replay(read_table(spark, data_dir, "alert_posts"))
     return without_keys(job.outbox.read())
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "alert_posts", spread=True)
+
+
 def _active_alerts(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
     samples, grid = reported_samples(spark, data_dir), sample_grid(spark, data_dir)
     return active_alerts(samples, [rule], grid)

@@ -17,7 +17,6 @@ from wiresift.queries.inputs import indexed_logs
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
 from wiresift.streaming.anomalies import HourlyAnomalyStream
-from wiresift.streaming.replay import replay_table
 
 
 def hourly_log_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,7 @@ def period_anomalies_by_router(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly reports after streaming the index in arrival order, with restarts."""
     job = HourlyAnomalyStream(spark, fresh_folder(spark, "anomaly-stream"))
-    logs = read_table(spark, data_dir, "indexed_logs")
-    replay_table(logs, "indexed_at", f"{job.root}/inbox", job.writer)
-    job.finish()
+    job.replay(read_table(spark, data_dir, "indexed_logs"))
     return job.reports.read()
 
 

@@ -20,7 +20,6 @@ from wiresift.sources.catalog import load_catalog, read_catalog
 from wiresift.sources.landing import write_landing_folder
 from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_landed_files, read_table
-from wiresift.streaming.replay import replay_table
 from wiresift.streaming.snmp import SampleStream
 
 _READING = ("pdu_seq", *SCRAPE, "oid")
@@ -38,8 +37,7 @@ def stream_snmp_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """`snmp_to_samples` as a stream that is stopped and restarted between deliveries."""
     readings, *static = _fleet(spark, data_dir)
     job = SampleStream(spark, fresh_folder(spark, "snmp-stream"), *static)
-    replay_table(readings, "ts", f"{job.root}/inbox", job.writer)
-    job.finish()
+    job.replay(readings)
     return job.tables.samples.read().select("pdu_seq", *_SAMPLE)
 
 
@@ -202,8 +200,8 @@ def _samples(
     return samples.selectExpr("pdu_seq", "instance", "ts", "metric", *details, "sample_value")
 
 
-def _readings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "snmp_pdus", spread)
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "snmp_pdus")
 
 
 def _readings_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ class AlertStream(SteppedJob):
     """
 
     input_schema = schemas.METRIC_SAMPLES
+    input_order = "received_at"
 
     def __init__(
         self,
@@ -107,6 +108,7 @@ class NotificationStream(SteppedJob):
     """
 
     input_schema = schemas.ALERT_POSTS
+    input_order = "received_at"
 
     def __init__(
         self,

@@ -22,6 +22,7 @@ class HourlyAnomalyStream(SteppedJob):
     """
 
     input_schema = schemas.INDEXED_LOGS
+    input_order = "indexed_at"
 
     def __init__(
         self, spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, scoring: Scoring = Scoring()

@@ -45,13 +45,18 @@ def split_deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]
     return [*deliveries, rows]
 
 
+def deliver(rows: DataFrame, inbox: str, job: StreamJob) -> None:
+    """Add ``rows`` to the folder ``inbox``, then restart ``job`` to take them as one micro-batch."""
+    rows.write.mode("append").parquet(inbox)
+    run_stream(job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)))
+
+
 def replay_table(
     rows: DataFrame, order: str, inbox: str, job: StreamJob, deliveries: int = DEFAULT_DELIVERIES
 ) -> None:
-    """Feed ``rows`` to ``job`` through the folder ``inbox``, restarting it for each delivery."""
+    """Feed ``rows`` to ``job`` in consecutive ranges of ``order``; see `deliver`."""
     for delivery in split_deliveries(rows, order, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        run_stream(job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)))
+        deliver(delivery, inbox, job)
 
 
 def replay_files(

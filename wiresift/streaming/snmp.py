@@ -24,6 +24,7 @@ class SampleStream(SteppedJob):
     """
 
     input_schema = schemas.SNMP_PDUS
+    input_order = "ts"
 
     def __init__(
         self,

@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiresift.sources.steps import Facts, Step, next_step
 from wiresift.sources.stored import StoredTable, no_rows
-from wiresift.streaming.replay import run_stream
+from wiresift.streaming.replay import DEFAULT_DELIVERIES, deliver, run_stream, split_deliveries
 
 
 class SteppedJob(ABC):
     """A streaming job that keeps its output, state and checkpoint under one root."""
 
     input_schema: str
+    # The column in whose order the input has to arrive.
+    input_order: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -32,9 +35,9 @@ class SteppedJob(ABC):
         """What the job has recorded so far, such as its clock and counters."""
         return self._next_step().before
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job over ``stream``, ready for a trigger and ``start()``."""
-        writer = stream.writeStream.foreachBatch(self.process)
+    def writer(self, stream: DataFrame, end_of_input: bool = False) -> DataStreamWriter:
+        """The job over ``stream``, ready for a trigger and ``start()``; see `process`."""
+        writer = stream.writeStream.foreachBatch(partial(self.process, end_of_input=end_of_input))
         return writer.option("checkpointLocation", f"{self.root}/checkpoint")
 
     def run(self, stream: DataFrame, every: timedelta | None = None, final: bool = False) -> None:
@@ -43,11 +46,19 @@ class SteppedJob(ABC):
         if final:
             self.finish()
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        """Take one micro-batch. One that is already committed changes nothing."""
+    def replay(self, rows: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> None:
+        """Stream a whole stored table through the job, which restarts for each delivery."""
+        parts = split_deliveries(rows, self.input_order, deliveries)
+        for part in parts:
+            job = partial(self.writer, end_of_input=part is parts[-1])
+            deliver(part, f"{self.root}/inbox", job)
+        self.finish()
+
+    def process(self, rows: DataFrame, batch_id: int, end_of_input: bool = False) -> None:
+        """Take one micro-batch, perhaps known to be the last. A repeated one changes nothing."""
         step = self._next_step()
         if batch_id > step.before.get("batch_id", -1):
-            step.commit(batch_id=batch_id, **self.advance(step, rows, end_of_input=False))
+            step.commit(batch_id=batch_id, **self.advance(step, rows, end_of_input))
 
     def finish(self) -> None:
         """Release what the stopped job still holds back, now that its input has ended."""
