@@ -211,7 +211,8 @@ def wanted(readings, catalog, scrapes):
 
 def samples(readings, catalog, scrapes=(), targets=None):
     """``(reading, metric, kind, series_key, value)`` for every sample of the whole job."""
-    listed = {t["instance"]: t["labels"] for t in sorted(targets or [], key=lambda t: t["target_seq"])}
+    entries = sorted(targets or [], key=lambda entry: entry["target_seq"])
+    listed = {entry["instance"]: entry["labels"] for entry in entries}
     for decoded in decode_all(wanted(readings, catalog, scrapes), catalog.with_overrides().metrics):
         instance, metric = decoded.reading["instance"], decoded.metric
         stated = {name: value for name, value in (listed.get(instance) or {}).items() if value}

@@ -41,15 +41,15 @@ def archived_lines(root):
 
 def test_lines_are_stripped_numbered_and_judged(spark):
     body = [
-        " ",
-        f" {envelope('')}\r",
+        "\u00a0",
+        f"\u2003{envelope('')}\r",
         "",
         envelope("a") + " x",
         envelope(7),
         '{"_index": "i", "_id": "a", "_source": []}',
         '{"_INDEX": "i", "_id": "a", "_source": {}}',
         "null",
-        r'{"_id": "a", "extra": 1, "_source": {"@timestamp": {}}, "_index": "i"}',
+        r'{"_id": "\u0061", "extra": 1, "_source": {"@timestamp": {}}, "_index": "i"}',
     ]
     lines = validate_lines(batches(spark, [body, None, [" "]]))
     assert tuples(lines, "line_no", "verdict", "doc_id") == [

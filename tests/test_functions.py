@@ -139,7 +139,7 @@ def test_doubles_are_spelled_without_exponent(check):
 
 
 def test_each_run_of_invalid_bytes_becomes_one_replacement(check):
-    cases = {b"a\xff\xfe\xfdb\xc3": "a�b�", b"~r\xef\xbf\xbd\xff": "~r��"}
+    cases = {b"a\xff\xfe\xfdb\xc3": "a\ufffdb\ufffd", b"~r\xef\xbf\xbd\xff": "~r\ufffd\ufffd"}
     check(text.decode_utf8, cases | {"é".encode(): "é", b"": ""}, "binary")
 
 

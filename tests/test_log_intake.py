@@ -113,7 +113,7 @@ def test_ndjson_is_followed_across_restarts(spark, landing, tmp_path):
 def test_unusable_files_are_listed_and_the_rest_exported(spark, landing, tmp_path):
     bodies = ["", " \n", '[{"msg": "cut"}', '{"msg": "no array"}', '[1, {"msg": "a\\nb"}, {}]']
     for number, body in enumerate(bodies):
-        (landing / f"{number}_0.json").write_text(body)
+        (landing / f"{number}_0@edge%3A1.json").write_text(body)
     files = read_all_files(spark, str(landing))
     log_exports.export_messages(files, f"{tmp_path}/text", f"{tmp_path}/skipped")
     listed = log_exports.list_unusable_files(files, f"{tmp_path}/skipped").read()

@@ -11,6 +11,7 @@ from tests.support import at, frame, tuples
 from wiresift.operators import features, normalize, series
 from wiresift.operators.relational import Dimension, drop_known
 from wiresift.queries import alerts, snmp
+from wiresift.session import setting
 from wiresift.sources.storage import shared_folder
 from wiresift.sources.tables import read_table
 
@@ -67,6 +68,15 @@ def test_a_large_dimension_joins_hot_and_other_keys(spark, nothing_fits_a_broadc
     assert tuples(joined) == tuples(facts.join(rows, "key", how), *joined.columns)
 
 
+def test_a_hot_key_is_spread_over_tasks(spark, nothing_fits_a_broadcast):
+    facts = spark.range(4000).withColumn("key", F.expr("if(id % 10 = 0, id, 0)"))
+    rows = spark.range(4000).selectExpr("id AS key")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        joined = Dimension(rows, ["key"]).attach_to(facts)
+        loads = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert loads.total() == 4000 and max(loads.values()) < 2000
+
+
 def test_known_keys_are_dropped_without_a_broadcast(spark, nothing_fits_a_broadcast):
     rows, known = (frame(spark, "key int", [(n,) for n in keys]) for keys in ([3, 4, 5], [1, 4, 4]))
     assert tuples(drop_known(rows, known, ["key"], ranged=["key"])) == [(3,), (5,)]

@@ -1,4 +1,4 @@
-"""SNMP decoding on a catalogue and readings that are made up for the tests, much of them garbled."""
+"""SNMP decoding. The catalogue and the readings, garbled ones too, are made up for the tests."""
 
 import random
 from dataclasses import replace
@@ -73,7 +73,10 @@ def varied_catalog():
         dict(metric_type="DisplayString", index_defs=[ROW], regex_extracts=volts),
     ]
     common = dict(enum_values=STATES, datetime_pattern="%m/%d/%Y", value_scale=2, value_offset=-1)
-    metrics = [Metric("lab", f"1.5.{n}", f"m-{n}", **common, **s) for n, s in enumerate(settings, 1)]
+    metrics = [
+        Metric("lab", f"1.5.{number}", f"m-{number}", **common, **own)
+        for number, own in enumerate(settings, 1)
+    ]
     module = Module(
         "lab",
         walk_oids=["1.5", "1.5.1", "1.9"],
@@ -91,7 +94,8 @@ def garbled_readings(catalog, count):
     pick = random.Random(11)
     columns = [metric.oid for metric in catalog.metrics] + [f"1.9.{n}" for n in (1, 2, 3, 4)] * 3
     for pdu_seq in pick.sample(range(count), count):
-        arcs = pick.choices([0, 1, 1, 1, 2, 2, 3, 65, 200, 300], k=pick.choice([0, 1, 1, 1, 2, 2, 7]))
+        length = pick.choice([0, 1, 1, 1, 2, 2, 7])
+        arcs = pick.choices([0, 1, 1, 1, 2, 2, 3, 65, 200, 300], k=length)
         oid = ".".join([pick.choice([*columns, "1.50"]), *map(str, arcs)])
         scrape = pick.choice(["hub", "hub", "edge", "stray"]), pick.choice([0, 300])
         yield reading(pdu_seq, oid, pick.choice(ANSWERS), *scrape)
@@ -113,8 +117,9 @@ def test_garbled_readings_decode_as_one_by_one(spark, tmp_path, nothing_fits_a_b
     stored = decode_fleet(table(spark, "snmp_pdus", readings), catalog, *fleet, str(tmp_path))
 
     samples = decoding.samples(readings, catalog, scrapes, targets)
-    actual = tuples(stored.samples.read(), "pdu_seq", "metric", "kind", "series_key", "sample_value")
-    assert_same_rows(actual, [(source["pdu_seq"], *sample) for source, *sample in samples])
+    expected = [(source["pdu_seq"], *sample) for source, *sample in samples]
+    columns = "pdu_seq", "metric", "kind", "series_key", "sample_value"
+    assert_same_rows(tuples(stored.samples.read(), *columns), expected)
     wanted = decoding.wanted(readings, catalog, scrapes)
     decoded = decoding.decode_all(wanted, catalog.with_overrides().metrics)
     faults = sorted((one.reading["pdu_seq"], one.fault) for one in decoded if one.fault)

@@ -37,7 +37,8 @@ def decode_readings(
     wrap_counters: bool = True,
 ) -> None:
     """Decode SNMP readings into a table of labelled samples and one of rejects."""
-    pdus, fleet = read_source(spark, readings, "snmp_pdus"), _fleet(spark, catalog, scrapes, targets)
+    pdus = read_source(spark, readings, "snmp_pdus")
+    fleet = _fleet(spark, catalog, scrapes, targets)
     snmp_samples.decode_fleet(pdus, *fleet, root, modules, wrap_counters)
 
 
@@ -82,7 +83,8 @@ def alert_on_readings(
     rules: Sequence[str] | None = None,
 ) -> None:
     """Go from SNMP readings and poll outcomes to samples, rejects and alert history."""
-    pdus, fleet = read_source(spark, readings, "snmp_pdus"), _fleet(spark, catalog, scrapes, targets)
+    pdus = read_source(spark, readings, "snmp_pdus")
+    fleet = _fleet(spark, catalog, scrapes, targets)
     snmp_samples.alerts_from_readings(pdus, *fleet, root, standard_rules(rules))
 
 

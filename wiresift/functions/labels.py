@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiresift.functions.columns import any_of, first_case
 from wiresift.functions.text import replace_each
 
+_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n")]
 # An escaped backslash is parked as \b meanwhile, so that it cannot start another escape.
 _UNESCAPES = [("\\\\", "\\b"), ('\\"', '"'), ("\\n", "\n"), ("\\b", "\\")]
 _ESCAPED_VALUE = r'(?:[^"\\]++|\\.)*+'
-_ESCAPE_SQL = r"""replace(replace(replace({}, '\\', '\\\\'), '"', '\\"'), '\n', '\\n')"""
-_NEEDS_ESCAPE_SQL = r"""contains({0}, '\\') OR contains({0}, '"') OR contains({0}, '\n')"""
 _FEW_LABELS = 8
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
@@ -43,26 +44,14 @@ def with_label_key(rows: DataFrame, key_column: str, *label_columns: str) -> Dat
     The key lists the non-empty labels as ``name="value"``, sorted by name and joined by commas.
     Backslashes, quotes and line feeds in values are escaped.
     """
-    names, value = "coalesce(map_keys(labels), array())", "labels[{name}]"
+    names = F.coalesce(F.map_keys("labels"), F.array())
     for column in label_columns:
-        names = f"concat(array_remove({names}, '{column}'), array('{column}'))"
-        value = f"if({{name}} = '{column}', {column}, {value})"
-
-    def pair(name: str, text: str) -> str:
-        return f"""concat({name}, '="', nullif({text.format(name=name)}, ''), '"')"""
-
-    # Nearly all maps are small and need no escaping. Spelled out, their pairs need no lambda.
-    plain_pairs = ", ".join(
-        f"if(size(_names) > {i}, {pair(f'_names[{i}]', value)}, NULL)" for i in range(_FEW_LABELS)
-    )
-    any_pairs = f"transform(_names, _name -> {pair('_name', _ESCAPE_SQL.format(value))})"
-    is_plain = f"size(_names) <= {_FEW_LABELS} AND NOT ({_NEEDS_ESCAPE_SQL.format('_values')})"
-    key = f"if({is_plain}, concat_ws(',', {plain_pairs}), concat_ws(',', {any_pairs}))"
+        names = F.concat(F.array_remove(names, column), F.array(F.lit(column)))
     parts = {
-        "_names": F.expr(f"sort_array({names})"),
-        "_values": F.concat_ws("", F.map_values("labels"), *label_columns),
+        "_names": F.sort_array(names),
+        "_all_values": F.concat_ws("", F.map_values("labels"), *label_columns),
     }
-    return rows.withColumns(parts).select(*rows.columns, F.expr(key).alias(key_column))
+    return rows.withColumns(parts).select(*rows.columns, _key(label_columns).alias(key_column))
 
 
 def label_value(key: Column, name: str) -> Column:
@@ -84,6 +73,21 @@ def fill_template(template: str, key: Column) -> Column:
     )
 
 
+@cache
+def _key(label_columns: tuple[str, ...]) -> Column:
+    def value(name: Column) -> Column:
+        own = [(name == column, F.col(column)) for column in label_columns]
+        return first_case(own, default=F.try_element_at("labels", name))
+
+    names, count = F.col("_names"), F.size("_names")
+    pairs = F.transform(names, lambda name: _pair(name, replace_each(value(name), _ESCAPES)))
+    # Nearly all maps are small and need no escaping. Spelled out, their pairs need no lambda.
+    plain = [F.when(count > i, _pair(names[i], value(names[i]))) for i in range(_FEW_LABELS)]
+    needs_escapes = any_of(F.col("_all_values").contains(special) for special, _ in _ESCAPES)
+    is_plain = (count <= _FEW_LABELS) & ~needs_escapes
+    return F.when(is_plain, F.concat_ws(",", *plain)).otherwise(F.concat_ws(",", pairs))
+
+
 def _pair(name: Column, escaped_value: Column) -> Column:
     """``name="value"``, or null for a null or empty value."""
     return F.concat(name, F.lit('="'), F.nullif(escaped_value, F.lit("")), F.lit('"'))

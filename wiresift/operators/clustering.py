@@ -63,9 +63,10 @@ def assign_clusters(vectors: DataFrame, k: int) -> DataFrame:
         F.expr(f"hypot(pca_x - get(centers, {2 * i}), pca_y - get(centers, {2 * i + 1}))")
         for i in range(k)
     ]
+    nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
     return (
         vectors.withColumn("distances", F.array(*distances))
-        .withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+        .withColumn("cluster_id", nearest)
         .selectExpr(
             "* EXCEPT (distances)",
             "centers[2 * cluster_id] AS center_x",

@@ -93,4 +93,5 @@ def _text_or(name: str, default: str) -> Column:
 
 
 def _level_name() -> Column:
-    return severity_name(int_member(F.col("record"), "severity_num"), SEVERITY_NAMES[DEFAULT_SEVERITY])
+    number = int_member(F.col("record"), "severity_num")
+    return severity_name(number, SEVERITY_NAMES[DEFAULT_SEVERITY])

@@ -216,7 +216,7 @@ def without_keys(pages: DataFrame) -> DataFrame:
 
 
 def notified_alerts(pages: DataFrame) -> DataFrame:
-    """One row per notification of an outbox and alert that it names, with the alert's ``status``."""
+    """One row per notification of an outbox and alert in it, with the alert's ``status``."""
     lists = F.expr("stack(2, 'firing', firing_keys, 'resolved', resolved_keys)")
     sent = [*NOTIFICATION_KEY, "receiver"]
     return pages.select(*sent, lists.alias("status", "keys")).select(

@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from wiresift.functions.times import from_micros
+from wiresift.session import parallelism
 from wiresift.sources.storage import shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.wiresift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
-_HOT_KEYS = 1000
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -62,6 +62,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter on columns that are costly to compute.
+
+    Spark moves a plain filter towards the scan, and so computes those columns a second time.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
+
+
 def latest_time(rows: DataFrame, column: str) -> datetime | None:
     """The greatest timestamp in ``column``, or None without rows."""
     return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0])
@@ -87,9 +95,9 @@ def last_per_key(
 class Dimension:
     """A table with one row per key that describes the rows of much larger ones.
 
-    It is computed once and measured. Within the broadcast limit it is broadcast. Beyond that, only
-    the rows of the most frequent keys are, and all other keys meet in an ordinary shuffle, so a
-    hot key never lands in one task. Without keys, its single row describes every fact.
+    It is computed once and measured. Within the broadcast limit it is broadcast. Beyond that it is
+    shuffled, and each hot key is salted over as many tasks as its share of the facts calls for.
+    Without keys, its single row describes every fact.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> None:
@@ -101,20 +109,28 @@ class Dimension:
         """Whether there are no rows."""
         return self.totals["size"] == 0
 
-    def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts`` to these rows; ``how`` is inner, left, left_semi or left_anti."""
+    def attach_to(
+        self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``facts`` to these rows; ``how`` is inner, left, left_semi or left_anti.
+
+        Hot keys are counted in ``like``, if there is a cheaper frame whose keys are as frequent.
+        """
         if not self.keys:
             return self._attach_single_row(facts)
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        frequent = facts.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-        hot_keys = Dimension(frequent.select(*self.keys), self.keys).join_side()
-        hot_rows = Dimension(self.rows.join(hot_keys, self.keys, "left_semi"), self.keys)
-        hot = facts.join(hot_keys, self.keys, "left_semi")
-        others = facts.join(hot_keys, self.keys, "left_anti")
-        return hot.join(hot_rows.join_side(), self.keys, how).unionByName(
-            others.join(self.join_side(), self.keys, how)
+        hot_keys = self._hot_keys(facts if like is None else like).join_side()
+        ways = F.coalesce("_ways", F.lit(1))
+        plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+        salted = facts.join(hot_keys, self.keys, "left").withColumn(
+            "_salt", F.pmod(F.xxhash64(*plain), ways)
+        )
+        copies = self.rows.join(hot_keys, self.keys, "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
         )
+        joined = salted.join(copies.drop("_ways").hint("merge"), [*self.keys, "_salt"], how)
+        return joined.drop("_ways", "_salt")
 
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small. For joins on keys that spread well."""
@@ -124,6 +140,13 @@ class Dimension:
     def _is_small(self) -> bool:
         return self.totals["size"] <= _broadcast_limit(self.rows.sparkSession)
 
+    def _hot_keys(self, facts: DataFrame) -> Dimension:
+        """The keys with more than one task's share of ``facts``, which are fewer than the tasks."""
+        counts, totals = checkpoint_with(facts.groupBy(*self.keys).count(), facts=F.sum("count"))
+        share = (totals["facts"] or 1) / parallelism(facts.sparkSession)
+        ways = F.ceil(F.col("count") / share).alias("_ways")
+        return Dimension(counts.select(*self.keys, ways).where("_ways > 1"), self.keys)
+
     def _attach_single_row(self, facts: DataFrame) -> DataFrame:
         described = facts.withColumn("_row", self.rows.select(F.struct("*")).scalar())
         return described.where(F.lit(not self.is_empty)).select(*facts.columns, "_row.*")

@@ -160,29 +160,8 @@ def align_to_grid(
     it grows too old. Points also get the ``sample_ts`` of their newest sample. The columns in
     ``as_rates`` are read as by `instant_rate`.
     """
-    series, values, span = _series_key(samples), _values(samples), micros(window)
-    in_time = _time_order(series)
-    # Each value becomes a reading, and the time of the oldest sample that it rests on.
-    readings = {}
-    for i, value in enumerate(values):
-        reading, since = value, "at"
-        if value.strip("`") in as_rates:
-            before, since = _sample_before(value, in_time)
-            fell = f"{before} > {value} AND NOT isnan({before})"
-            reading = f"if({fell}, {value}, {value} - {before}) / ((at - {since}) / 1e6)"
-        readings |= {f"reading_{i}": reading, f"since_{i}": f"nvl2({value}, {since}, NULL)"}
-    rows = _sliced(samples, grid, window).selectExpr(
-        "series_hash",
-        *series,
-        "slice",
-        "at",
-        f"lead(at) OVER ({in_time}) AS next_at",
-        *(f"{formula} AS {name}" for name, formula in readings.items()),
-    )
-    if len(values) > 1:
-        so_far = f"OVER ({in_time} ROWS UNBOUNDED PRECEDING)"
-        rows = rows.withColumns({name: F.expr(f"last({name}, true) {so_far}") for name in readings})
-
+    values, span = _values(samples), micros(window)
+    rows = _latest_readings(_sliced(samples, grid, window), {_quoted(name) for name in as_rates})
     expiries = ", ".join(f"since_{i} + {span}" for i in range(len(values)))
     points = _at_times(rows, grid, until=F.expr(f"least(next_at, greatest(at, {expiries}))"))
     return points.selectExpr(
@@ -280,7 +259,11 @@ def _point_key(rows: DataFrame) -> list[str]:
 
 
 def _values(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, data_type in rows.dtypes if data_type == "double"]
+    return [_quoted(name) for name, data_type in rows.dtypes if data_type == "double"]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"
 
 
 def _sliced(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
@@ -295,6 +278,29 @@ def _sliced(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
     )
 
 
+def _latest_readings(sliced: DataFrame, as_rates: Collection[str]) -> DataFrame:
+    """Add the next row's time as ``next_at``, and for the i-th value its ``reading_i`` so far with
+    ``since_i``, the time of the oldest sample on which that reading rests."""
+    values, in_time = _values(sliced), _time_order(_series_key(sliced))
+    readings = {}
+    for i, value in enumerate(values):
+        reading, since = _rate(value, in_time) if value in as_rates else (value, "at")
+        readings[f"reading_{i}"] = F.expr(reading)
+        readings[f"since_{i}"] = F.expr(f"nvl2({value}, {since}, NULL)")
+    rows = sliced.withColumns({"next_at": F.expr(f"lead(at) OVER ({in_time})"), **readings})
+    if len(values) == 1:
+        return rows
+    so_far = f"OVER ({in_time} ROWS UNBOUNDED PRECEDING)"
+    return rows.withColumns({name: F.expr(f"last({name}, true) {so_far}") for name in readings})
+
+
+def _rate(value: str, in_time: str) -> tuple[str, str]:
+    """A counter's increase per second since its previous sample, and that sample's time."""
+    before, before_at = _sample_before(value, in_time)
+    increase = f"if({before} > {value} AND NOT isnan({before}), {value}, {value} - {before})"
+    return f"{increase} / ((at - {before_at}) / 1e6)", before_at
+
+
 def _time_order(series: Sequence[str]) -> str:
     # Series keys share long prefixes; sorting on a hash first spares most text comparisons.
     return f"PARTITION BY series_hash, {', '.join(series)}, slice ORDER BY at"

@@ -41,6 +41,11 @@ def decode_indexes(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     )
 
 
+def has_unreadable_index() -> Column:
+    """Whether `decode_indexes` left one of a reading's indexes without a text."""
+    return F.expr("exists(texts, text -> text IS NULL)")
+
+
 def index_labels(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per reading and index, with ``label_name`` and ``label_value``."""
     names = per_column([[i.label_name for i in m.index_defs] for m in metrics], "array<string>")

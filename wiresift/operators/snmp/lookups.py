@@ -37,6 +37,7 @@ Cell = tuple[str, str, str]
 
 _NO_PART = -1
 _ROW_KEY = ("instance", "ts", "module_name", "row")
+_CELL = "struct<type: string, text: string, arcs: string>"
 _HOP = "struct<sources: array<int>, takes: array<struct<cell: int, replaces: int>>, own_cell: int>"
 
 
@@ -57,22 +58,26 @@ class _LabelPlan:
     shown: dict[str, int]
 
 
-def label_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The latest readings of ``metrics``, with the ``labels`` from their indexes and lookups.
+def gather_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The latest readings of ``metrics`` and of the columns they refer to, with decoded indexes.
+
+    The result is stored, because labelling reads it several times.
+    """
+    _, _, columns = _plan(metrics)
+    return checkpoint(decode_indexes(latest_in_columns(readings, columns), metrics))
+
+
+def label_readings(gathered: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The gathered readings of ``metrics``, with the ``labels`` from their indexes and lookups.
 
     Lookups run in order, so one can use the result of another, and a miss gives an empty label.
     A reading whose type is given by the preceding column also gets ``typed_value``: its resolved
     ``type`` and its ``text``.
     """
-    cells: dict[Cell, int] = {}
-    plans = [_plan_labels(metric, cells) for metric in metrics]
-    columns = list(dict.fromkeys([*columns_of(metrics), *(cell[:2] for cell in cells)]))
-    rows = decode_indexes(latest_in_columns(readings, columns), metrics).withColumn(
-        "typed_value", F.lit(None).cast("struct<type: string, text: string, arcs: string>")
-    )
+    plans, cells, columns = _plan(metrics)
+    rows = gathered.withColumn("typed_value", F.lit(None).cast(_CELL))
     if cells:
-        rows = checkpoint(rows)
-        rows = _take_hops(rows, plans, columns, _table_rows(rows, columns, cells))
+        rows = _take_hops(rows, plans, columns, _table_rows(gathered, columns, cells))
 
     names = per_column([list(plan.shown) for plan in plans], "array<string>")
     shown = per_column([list(plan.shown.values()) for plan in plans], "array<int>")
@@ -81,6 +86,13 @@ def label_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     return as_metrics(rows, metrics).withColumn("labels", F.map_from_arrays(names, values))
 
 
+def _plan(metrics: Sequence[Metric]) -> tuple[list[_LabelPlan], dict[Cell, int], list[ColumnId]]:
+    """Each metric's plan, the numbered cells that they need, and all columns to read."""
+    cells: dict[Cell, int] = {}
+    plans = [_plan_labels(metric, cells) for metric in metrics]
+    return plans, cells, list(dict.fromkeys([*columns_of(metrics), *(cell[:2] for cell in cells)]))
+
+
 def _plan_labels(metric: Metric, cells: dict[Cell, int]) -> _LabelPlan:
     """Number the parts: the indexes, then one per lookup. Needed cells are added to ``cells``."""
 

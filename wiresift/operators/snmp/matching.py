@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.columns import constant
+from wiresift.functions.columns import any_of, constant
 from wiresift.functions.oids import arcs_after, enclosing_subtree
 from wiresift.functions.snmp_text import VALUE_COLUMNS
-from wiresift.operators.relational import config_table, last_per_key, local_table
+from wiresift.operators.relational import config_table, local_table
 from wiresift.operators.snmp.catalog import Catalog, Metric
 from wiresift.operators.snmp.selection import SCRAPE, is_answer
 
 # A module's name, and the OID of a table column or scalar that it reads.
 ColumnId = tuple[str, str]
 
+_READING_KEY = ("instance", "ts", "column_no", "index_arcs")
+# Up to this many prefixes are worth testing one by one, which lets the scan skip data.
+_MAX_PUSHED_PREFIXES = 16
+
 
 def latest_in_columns(readings: DataFrame, columns: Sequence[ColumnId]) -> DataFrame:
     """Each scrape's last answer for every OID that is at or under one of ``columns``.
 
-    The prefix match is an equi-join on the few prefix lengths in use. It comes before the shuffle,
-    so other readings are dropped early, and the rest travel with a ``column_no`` and their
-    ``index_arcs`` in place of module and OID.
+    Other readings are dropped before the shuffle, and the rest travel with a ``column_no`` and
+    their ``index_arcs`` in place of module and OID. Each value is an aggregate of its own, so that
+    Spark drops unused ones and, if only numbers remain, hashes instead of sorting.
     """
-    numbered = config_table(
-        readings.sparkSession,
-        [(*column, number) for number, column in enumerate(columns)],
-        "module_name string, column_oid string, column_no int",
-    )
-    depths = sorted({oid.count(".") + 1 for _, oid in columns})
-    # The added dot keeps a short OID from being its own prefix at several depths.
-    prefixes = F.array(*(F.expr(f"substring_index(oid || '.', '.', {depth})") for depth in depths))
-    found = (
-        readings.where(is_answer() & F.col("module_name").isin(sorted(dict(columns))))
-        .withColumn("column_oid", F.explode(prefixes.cast("array<string>")))
-        .join(numbered, ["module_name", "column_oid"])
-        .withColumn("index_arcs", arcs_after(F.col("oid"), F.col("column_oid")))
+    values = {name: name for name in VALUE_COLUMNS}
+    values["is_counter64"] = F.expr("wire_type = 'Counter64'")
+    return (
+        _in_columns(readings.where(is_answer()), columns)
+        .groupBy(F.xxhash64(*_READING_KEY).alias("key_hash"), *_READING_KEY)
+        .agg(
+            F.max("pdu_seq").alias("pdu_seq"),
+            *(F.max_by(value, "pdu_seq").alias(name) for name, value in values.items()),
+        )
+        .drop("key_hash")
     )
-    key = ["instance", "ts", "column_no", "index_arcs"]
-    return last_per_key(found.select(*key, "pdu_seq", *VALUE_COLUMNS), key, order=["pdu_seq"])
 
 
 def columns_of(metrics: Sequence[Metric]) -> list[ColumnId]:
@@ -100,3 +100,26 @@ def catalog_coverage(readings: DataFrame, catalog: Catalog) -> DataFrame:
         "module_name string, metric_oid string, metric string",
     )
     return listed.join(delivered, key, "full").fillna(0, ["readings", "devices"])
+
+
+def _in_columns(readings: DataFrame, columns: Sequence[ColumnId]) -> DataFrame:
+    """A prefix match as an equi-join, on the few prefix lengths that each module uses."""
+    depths = defaultdict(set)
+    for module_name, oid in columns:
+        depths[module_name].add(oid.count(".") + 1)
+    by_module = constant({name: sorted(depths[name]) for name in depths}, "map<string, array<int>>")
+    numbered = config_table(
+        readings.sparkSession,
+        [(*column, number) for number, column in enumerate(columns)],
+        "module_name string, column_oid string, column_no int",
+    )
+    if len(columns) <= _MAX_PUSHED_PREFIXES:
+        readings = readings.where(any_of(F.startswith("oid", F.lit(oid)) for _, oid in columns))
+    return (
+        readings.where(F.col("module_name").isin(list(depths)))
+        .withColumn("depth", F.explode(F.try_element_at(by_module, "module_name")))
+        # The added dot keeps a short OID from being its own prefix at several depths.
+        .withColumn("column_oid", F.expr("substring_index(oid || '.', '.', depth)"))
+        .join(numbered, ["module_name", "column_oid"])
+        .withColumn("index_arcs", arcs_after(F.col("oid"), F.col("column_oid")))
+    )

@@ -8,35 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.labels import present_labels, with_label, with_label_key
-from wiresift.functions.snmp_text import VALUE_COLUMNS
-from wiresift.operators.relational import Dimension, checkpoint
-from wiresift.operators.snmp.catalog import INTEGER_INDEX_TYPES, Catalog, Metric
-from wiresift.operators.snmp.indexes import decode_indexes
-from wiresift.operators.snmp.lookups import label_readings
-from wiresift.operators.snmp.matching import match_metrics
+from wiresift.operators.relational import Dimension, filter_in_place
+from wiresift.operators.snmp.catalog import Catalog, Metric
+from wiresift.operators.snmp.indexes import decode_indexes, has_unreadable_index
+from wiresift.operators.snmp.lookups import gather_readings, label_readings
+from wiresift.operators.snmp.matching import as_metrics, match_metrics, per_column
 from wiresift.operators.snmp.selection import SCRAPE, wanted_readings
 from wiresift.operators.snmp.targets import merge_labels, with_target_labels
-from wiresift.operators.snmp.values import decode_values, decoder_of, fault
+from wiresift.operators.snmp.values import decode_values, decoder_of, with_fault
+
+# Index types that can hold invalid text, or state an impossible length.
+_FALLIBLE_INDEX_TYPES = frozenset({"DisplayString", "OctetString", "InetAddress", "LldpPortId"})
 
 
 def value_samples(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """One row per sample of the readings of ``metrics``, with its own label only."""
-    decoded = decode_values(_prepared(readings, metrics), metrics)
-    context = [name for name in decoded.columns if name not in ("metric", "samples")]
-    # A plain inline would make Spark add a filter that decodes every reading a second time.
-    return decoded.select(*context, F.inline_outer("samples")).where("metric IS NOT NULL")
+    """One row per sample of the readings of ``metrics``, with its own label only.
+
+    Readings are joined to other columns only if their values can depend on those.
+    """
+    if any(decoder_of(metric) in ("text", "regex") for metric in metrics):
+        return decode_values(label_readings(gather_readings(readings, metrics), metrics), metrics)
+    return decode_values(match_metrics(readings, metrics), metrics)
 
 
 def faulty_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """The readings of ``metrics`` that cannot be decoded, each with its ``reason``."""
-    at_risk = [
-        metric
-        for metric in metrics
-        if decoder_of(metric) in ("time", "Bits")
-        or any(index.index_type not in INTEGER_INDEX_TYPES for index in metric.index_defs)
-    ]
-    decoded = decode_values(_prepared(readings, at_risk), at_risk)
-    return decoded.withColumn("reason", fault()).where("reason IS NOT NULL")
+    at_risk = list(filter(_can_fail, metrics))
+    return _rejects(decode_indexes(match_metrics(readings, at_risk), at_risk), at_risk)
 
 
 def decode_scrapes(
@@ -52,34 +50,29 @@ def decode_scrapes(
     scrape counts as successful and samples get no target labels.
     """
     metrics = catalog.with_overrides().matchable()
-    labelled = label_readings(wanted_readings(readings, catalog, faults), metrics)
-    decoded = decode_values(labelled, metrics, wrap_counters).withColumn("reason", fault())
-    original = F.struct("oid", "metric", "reason", *VALUE_COLUMNS)
-    reject = F.when(F.col("reason").isNotNull(), original).alias("reject")
-    decoded = checkpoint(decoded.select("pdu_seq", *SCRAPE, "kind", "labels", "samples", reject))
-    rejects = decoded.where("reject IS NOT NULL").select("pdu_seq", *SCRAPE, "reject.*")
-    return _labelled_samples(decoded.where("reject IS NULL"), targets), rejects
+    gathered = gather_readings(wanted_readings(readings, catalog, faults), metrics)
+    labelled = filter_in_place(label_readings(gathered, metrics), ~has_unreadable_index())
+    samples = _with_own_label(decode_values(labelled, metrics, wrap_counters))
+    if targets:
+        merged = merge_labels(F.col("labels"), F.col("target_labels"))
+        samples = with_target_labels(samples, targets, like=gathered).withColumn("labels", merged)
+    samples = with_label_key(samples, "series_key").select(
+        "pdu_seq", *SCRAPE, "metric", "kind", "labels", "series_key", "sample_value"
+    )
+    return samples, _rejects(as_metrics(gathered, metrics), metrics)
 
 
-def _prepared(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Matched readings, joined to other columns only if their values can depend on them."""
-    if any(decoder_of(metric) in ("text", "regex") for metric in metrics):
-        return label_readings(readings, metrics)
-    return decode_indexes(match_metrics(readings, metrics), metrics)
+def _can_fail(metric: Metric) -> bool:
+    fallible_index = any(index.index_type in _FALLIBLE_INDEX_TYPES for index in metric.index_defs)
+    return fallible_index or decoder_of(metric) in ("time", "Bits")
 
 
-def _labelled_samples(decoded: DataFrame, targets: Dimension | None) -> DataFrame:
+def _rejects(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    at_risk = indexed.where(per_column(map(_can_fail, metrics), "boolean"))
+    return filter_in_place(with_fault(at_risk, metrics), F.isnotnull("reason"))
+
+
+def _with_own_label(samples: DataFrame) -> DataFrame:
     labels, name = F.col("labels"), F.col("label_name")
-    if targets:
-        decoded = with_target_labels(decoded, targets)
     own = F.nvl2(name, with_label(labels, name, F.col("label_value")), labels)
-    samples = (
-        decoded.select("*", F.inline("samples"))
-        .withColumn("labels", own)
-        .withColumn("labels", present_labels(labels))
-    )
-    if targets:
-        samples = samples.withColumn("labels", merge_labels(labels, F.col("target_labels")))
-    return with_label_key(samples, "series_key").select(
-        "pdu_seq", *SCRAPE, "metric", "kind", "labels", "series_key", "sample_value"
-    )
+    return samples.withColumn("labels", own).withColumn("labels", present_labels(labels))

@@ -84,7 +84,7 @@ def filter_dynamic_indexes(
     `with_outcomes`), and of several filters on one target the last counts. Only the readings of
     target columns are shuffled.
     """
-    filters = [(module.module_name, entry) for module in modules for entry in module.dynamic_filters]
+    filters = [(one.module_name, entry) for one in modules for entry in one.dynamic_filters]
     # The outermost target decides first, and for one target the last filter.
     targets = sorted(
         (len(target), -number, module_name, target, entry.oid)

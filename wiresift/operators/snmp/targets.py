@@ -32,10 +32,12 @@ def current_targets(targets: DataFrame) -> Dimension:
     return Dimension(listed.select("instance", completed.alias("target_labels")), ["instance"])
 
 
-def with_target_labels(rows: DataFrame, targets: Dimension) -> DataFrame:
+def with_target_labels(
+    rows: DataFrame, targets: Dimension, like: DataFrame | None = None
+) -> DataFrame:
     """Add each row's ``target_labels``. An unlisted instance has only a job and its own name."""
     unlisted = F.create_map(F.lit("job"), F.lit(DEFAULT_JOB), F.lit("instance"), "instance")
-    return targets.attach_to(rows, "left").withColumn(
+    return targets.attach_to(rows, "left", like).withColumn(
         "target_labels", F.coalesce("target_labels", unlisted)
     )
 

@@ -25,6 +25,7 @@ from wiresift.functions.snmp_times import (
 )
 from wiresift.functions.text import parse_number
 from wiresift.operators.snmp.catalog import ENUM_TYPES, NUMERIC_TYPES, TIME_TYPES, Metric
+from wiresift.operators.snmp.indexes import has_unreadable_index
 from wiresift.operators.snmp.matching import per_column
 
 # A double holds every integer up to this, so 64-bit counters wrap here instead of losing digits.
@@ -44,10 +45,10 @@ _SAMPLES = """
 def decode_values(
     matched: DataFrame, metrics: Sequence[Metric], wrap_counters: bool = True
 ) -> DataFrame:
-    """Add each reading's ``kind`` and its list of ``samples``, which may be empty.
+    """One row per sample of each reading, which may have none or several.
 
-    A sample has a ``metric`` and a ``sample_value``, and perhaps a label of its own. Text and
-    address metrics need the columns that `label_readings` adds.
+    A sample has a ``metric``, a ``kind`` and a ``sample_value``, and perhaps a label of its own.
+    Text and address metrics need the columns that `label_readings` adds.
     """
     decoders: dict[str, Callable[[], Column]] = {
         "number": partial(_number_samples, wrap_counters),
@@ -66,9 +67,9 @@ def decode_values(
         (F.col("decoder") == name, build()) for name, build in decoders.items() if name in in_use
     )
     return rows.select(
-        *matched.columns,
+        *(name for name in matched.columns if name != "metric"),
         F.when(F.col("metric_type") == "counter", "counter").otherwise("gauge").alias("kind"),
-        samples.cast(_SAMPLES).alias("samples"),
+        F.inline(samples.cast(_SAMPLES)),
     )
 
 
@@ -92,17 +93,16 @@ def decoder_of(metric: Metric) -> str:
     return "regex" if metric.regex_extracts else "text"
 
 
-@cache
-def fault() -> Column:
-    """Why a reading with decoded indexes and values must be set aside; null if it is sound."""
-    kind = F.col("metric_type")
-    return first_case(
-        [
-            (F.exists("texts", F.isnull), "bad_index_text"),
-            ((kind == "Bits") & F.col("bytes_value").isNull(), "not_bytes"),
-            (kind.isin(*sorted(TIME_TYPES)) & (F.size("samples") == 0), "bad_time"),
-        ]
-    )
+def with_fault(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Add the ``reason`` why a reading with decoded indexes must be set aside; null if sound."""
+    decoder = F.col("decoder")
+    reasons = [
+        (has_unreadable_index(), "bad_index_text"),
+        ((decoder == "Bits") & F.isnull("bytes_value"), "not_bytes"),
+        ((decoder == "time") & F.isnull(_seconds()), "bad_time"),
+    ]
+    described = _with_settings(indexed, metrics)
+    return described.select(*indexed.columns, first_case(reasons).alias("reason"))
 
 
 def _with_settings(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
@@ -161,7 +161,7 @@ def _number(wrap_counters: bool) -> Column:
     integer = F.col("int_value")
     if wrap_counters:
         wrapped = F.pmod(integer, F.lit(COUNTER64_WRAP))
-        integer = F.when(F.col("wire_type") == "Counter64", wrapped).otherwise(integer)
+        integer = F.when(F.col("is_counter64"), wrapped).otherwise(integer)
     return F.coalesce(integer.cast("double"), "float_value", F.lit(0.0))
 
 
@@ -171,15 +171,19 @@ def _number_samples(wrap_counters: bool) -> Column:
 
 
 @cache
-def _time_samples() -> Column:
+def _seconds() -> Column:
     kind, octets = F.col("metric_type"), F.col("bytes_value")
     date_format = F.col("date_regex"), F.col("date_template")
-    seconds = (
+    return (
         F.when(kind == "DateAndTime", packed_date_seconds(octets))
         .when(kind == "NTPTimeStamp", ntp_seconds(octets))
         .otherwise(patterned_date_seconds(octets.cast("string"), *date_format))
     )
-    return _with_values(F.array(_sample(_scaled(seconds))))
+
+
+@cache
+def _time_samples() -> Column:
+    return _with_values(F.array(_sample(_scaled(_seconds()))))
 
 
 @cache

@@ -7,7 +7,6 @@ from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiresift.functions.times import DEFAULT_ZONE
 from wiresift.operators.anomalies import Scoring, anomaly_report, log_vectors

@@ -137,7 +137,8 @@ FINAL_STATE_CHANGES = f"""
     {_alert_tables(list(_RULES), "received_at <= metric_samples.ts + INTERVAL 10 MINUTE")}
     SELECT * FROM (
         SELECT alertname, series_key, unnest([active_since, fired_at, ended_at]) AS change_ts,
-               unnest(['pending', 'firing', if(fired_at IS NULL, 'cancelled', 'resolved')]) AS state,
+               unnest(['pending', 'firing', if(fired_at IS NULL, 'cancelled', 'resolved')])
+                   AS state,
                active_since, severity
         FROM episodes
     )

@@ -52,7 +52,8 @@ PREVIOUS_HOUR_LOGS = f"""
 
 PROCESSED_TEXT_LOGS = f"""
     SELECT log_id, {_HOUR}, event_ts, regexp_extract(text, '^Router[0-9]+') AS router_id,
-           regexp_extract(text, 'Incorrectly Advertised|Duplicate|High Latency|reset') AS event_type,
+           regexp_extract(text, 'Incorrectly Advertised|Duplicate|High Latency|reset')
+               AS event_type,
            CASE log_meta.level WHEN 'INFO' THEN 1 WHEN 'WARN' THEN 2 WHEN 'ERROR' THEN 3 ELSE 0 END
                AS severity_score,
            {_SIGNALS}, text IS NOT NULL AS in_model

@@ -26,7 +26,8 @@ NORMALIZED_LOGS = rf"""
     SELECT log_id, log_type, host_ip, coalesce({valid_time(_STATED_TIME)}, received_at) AS event_ts,
            payload ->> 'hostname' AS host_name, payload ->> 'app_name' AS product,
            if(log_type = 'cisco_logs', (payload ->> 'msg'), message) AS message,
-           CASE WHEN payload IS NOT NULL THEN {severity_name("number", "unknown")} END AS level_name,
+           CASE WHEN payload IS NOT NULL THEN {severity_name("number", "unknown")} END
+               AS level_name,
            CASE WHEN payload IS NOT NULL THEN coalesce(number, -1) END AS level_num,
            tried AND parsed IS NULL AS parse_failed, message AS raw_message
     FROM (

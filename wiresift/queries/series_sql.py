@@ -31,7 +31,8 @@ def series_tables(condition: str = "true") -> str:
     ),
     rates AS (
         SELECT metric, series_key, instance, job, eval_ts,
-               if(v[1] < v[2] AND NOT isnan(v[2]), v[1], v[1] - v[2]) / ((t[1] - t[2]) / 1e6) AS rate
+               if(v[1] < v[2] AND NOT isnan(v[2]), v[1], v[1] - v[2])
+                   / ((t[1] - t[2]) / 1e6) AS rate
         FROM (
             SELECT metric, series_key, instance, job, eval_ts, arg_max(sample_value, ts, 2) AS v,
                    max(epoch_us(ts), 2) AS t

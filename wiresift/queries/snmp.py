@@ -11,7 +11,7 @@ from wiresift.operators.alerts import EPISODE_COLUMNS
 from wiresift.operators.snmp import matching, selection, targets
 from wiresift.operators.snmp.catalog import METRIC_TYPES, SIBLING_TYPES, TEXT_TYPES, Catalog
 from wiresift.operators.snmp.indexes import decode_indexes, index_labels
-from wiresift.operators.snmp.lookups import label_readings
+from wiresift.operators.snmp.lookups import gather_readings, label_readings
 from wiresift.operators.snmp.samples import value_samples
 from wiresift.operators.snmp.selection import SCRAPE
 from wiresift.operators.snmp.values import decoder_of, with_numeric_value
@@ -132,7 +132,8 @@ def label_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's labels after lookups in other columns of its scrape."""
-    labelled = label_readings(_readings(spark, data_dir), _metrics(spark, data_dir).matchable())
+    metrics = _metrics(spark, data_dir).matchable()
+    labelled = label_readings(gather_readings(_readings(spark, data_dir), metrics), metrics)
     labels = labelled.select("pdu_seq", "metric", F.explode_outer("labels").alias(*_OWN_LABEL))
     return labels.where("label_name IS NOT NULL")
 

@@ -38,7 +38,8 @@ WALK_READINGS = rf"""
            MAP {{'2': 'Integer', '65': 'Counter32', '66': 'Gauge32', '67': 'TimeTicks',
                  '70': 'Counter64', '6': 'ObjectIdentifier', '64': 'IPAddress',
                  '4': 'OctetString', '4x': 'OctetString'}}[tag] AS wire_type,
-           CASE WHEN tag IN ('2', '65', '66', '67', '70') AND regexp_full_match(bare, '-?\d{{1,20}}')
+           CASE WHEN tag IN ('2', '65', '66', '67', '70')
+                     AND regexp_full_match(bare, '-?\d{{1,20}}')
                 THEN try_cast(bare AS DECIMAL(20, 0)) END AS int_value,
            CASE WHEN tag IN ('6', '64') THEN content END AS text_value,
            CASE WHEN tag = '4' THEN encode(content)

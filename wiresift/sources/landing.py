@@ -42,7 +42,7 @@ def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
     """`read_landing_folder` with the files of zero bytes, which takes a second listing."""
     file_system, root = FileSystem.from_uri(_arrow_uri(spark, folder))
     empty = [
-        (quote(entry.base_name), entry.path, entry.mtime)
+        (quote(entry.base_name, safe="@"), entry.path, entry.mtime)
         for entry in file_system.get_file_info(FileSelector(root, recursive=True))
         if entry.size == 0 and not entry.base_name.startswith(("_", "."))
     ]

@@ -34,6 +34,7 @@ def parse_walk_lines(files: DataFrame) -> DataFrame:
     wire_types = INTEGER_TAGS | TEXT_TAGS | OCTET_TAGS
     integer = F.regexp_extract(value, _INTEGER_WITH_COMMENT, 1).try_cast("decimal(20, 0)")
     is_hex = (tag == "4x") & value.rlike(r"\A(?:\p{XDigit}{2})*+\z")
+    octets = F.when(tag == "4", value.cast("binary")).when(is_hex, F.unhex(value))
     problems = [
         (F.size(parts) < 3, "missing_field"),
         (~F.col("oid").rlike(r"\A\d++(?:\.\d++)*+\z"), "bad_oid"),
@@ -56,7 +57,7 @@ def parse_walk_lines(files: DataFrame) -> DataFrame:
                 "wire_type": first_case((tag == code, name) for code, name in wire_types.items()),
                 "int_value": F.when(tag.isin(*INTEGER_TAGS), integer),
                 "text_value": F.when(tag.isin(*TEXT_TAGS), value),
-                "bytes_value": F.when(tag == "4", value.cast("binary")).when(is_hex, F.unhex(value)),
+                "bytes_value": octets,
             }
         )
         .withColumn("problem", first_case(problems))

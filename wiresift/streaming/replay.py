@@ -46,7 +46,7 @@ def split_deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]
 
 
 def deliver(rows: DataFrame, inbox: str, job: StreamJob) -> None:
-    """Add ``rows`` to the folder ``inbox``, then restart ``job`` to take them as one micro-batch."""
+    """Add ``rows`` to the folder ``inbox``, and restart ``job`` for that one micro-batch."""
     rows.write.mode("append").parquet(inbox)
     run_stream(job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)))
 
