@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sets of test tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,23 @@ def duck(data_dir):
     return connection
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir):
+    """Starts the queries of a module's selected tests together, since each leaves cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+            for query in (item.callspec.params["query"] for item in tests)
+        }
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """What the test's ``query`` parameter returns for the test tables, as an Arrow table."""
+    return running_queries[query].result()
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(spark):
     """Make every measured table count as too large to broadcast."""

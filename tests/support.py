@@ -4,6 +4,8 @@ import math
 from datetime import UTC, datetime, timedelta
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wiresift.operators.relational import local_table
@@ -48,9 +50,9 @@ def crash(*arguments, **options):
     raise Crash
 
 
-def records(df):
-    """The rows of ``df`` as dicts, with timestamps in UTC."""
-    return _as_dicts(df.toArrow())
+def records(rows):
+    """The rows of a DataFrame or an Arrow table as dicts, with timestamps in UTC."""
+    return _as_dicts(rows if isinstance(rows, pa.Table) else rows.toArrow())
 
 
 def sql_records(duck, sql):
@@ -93,23 +95,26 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(df, duck, sql):
-    """``df`` has the columns and rows that DuckDB gives for ``sql``."""
-    result = duck.sql(sql).to_arrow_table()
-    assert sorted(df.columns) == sorted(result.column_names), df.columns
-    expected = [tuple(map(_plain, row.values())) for row in result.to_pylist()]
-    assert_same_rows(tuples(df, *result.column_names), expected)
-
-
-def _as_dicts(table):
-    rows = table.to_pylist(maps_as_pydicts="strict")
-    return [{name: _plain(value) for name, value in row.items()} for row in rows]
-
-
-def _plain(value):
-    if isinstance(value, datetime):
-        return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
-    return value
+def assert_matches_sql(actual, duck, sql):
+    """The Arrow table ``actual`` has the columns and rows that DuckDB gives for ``sql``."""
+    expected = duck.sql(sql).to_arrow_table()
+    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert actual.num_rows == expected.num_rows
+    fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in fields]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in fields:
+        got, wanted = actual[field.name], expected[field.name].cast(field.type)
+        if pa.types.is_floating(field.type):
+            np.testing.assert_allclose(got, wanted, rtol=1e-12, atol=1e-12, err_msg=field.name)
+            got, wanted = got.is_null(), wanted.is_null()
+        assert got.equals(wanted), field.name + got.combine_chunks().diff(wanted.combine_chunks())
+
+
+def _as_dicts(rows):
+    in_utc = pa.timestamp("us", "UTC")
+    fields = [f.with_type(in_utc) if pa.types.is_timestamp(f.type) else f for f in rows.schema]
+    return rows.cast(pa.schema(fields)).to_pylist(maps_as_pydicts="strict")
 
 
 def _sort_key(row):

@@ -71,7 +71,7 @@ def irregular(spark, tmp_path_factory):
 )
 def test_irregular_samples_match_sql(spark, irregular, query, sql):
     folder, duck = irregular
-    assert_matches_sql(query(spark, folder), duck, sql)
+    assert_matches_sql(query(spark, folder).toArrow(), duck, sql)
 
 
 def test_an_alert_fires_exactly_when_its_hold_is_met(spark):

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -40,6 +41,10 @@ from wiresift.sources.catalog import load_catalog
 from wiresift.sources.tables import read_table
 
 
+def checks(*queries):
+    return pytest.mark.parametrize("query", queries)
+
+
 @pytest.fixture(scope="module")
 def catalog(spark, data_dir):
     tables = (read_table(spark, data_dir, name) for name in ("snmp_metrics", "snmp_modules"))
@@ -73,22 +78,30 @@ def encoded_logs(duck):
 @pytest.fixture(scope="module")
 def original_record(data_dir):
     bodies = {row["file_id"]: row["file_body"] for row in table_records(data_dir, "landed_files")}
-    return lambda row: json.loads(bodies[row["file_id"]])[row["record_no"] - 1]
+    parse = cache(json.loads)
+    return lambda row: parse(bodies[row["file_id"]])[row["record_no"] - 1]
+
+
+@pytest.fixture(scope="module")
+def outbox(data_dir):
+    posts = table_records(data_dir, "alert_posts")
+    until = max(post["received_at"] for post in posts)
+    return list(notifications_of(periods_of(posts), until, Timing()))
 
 
-def test_repaired_records_keep_their_other_members(spark, data_dir, duck, original_record):
-    repaired = logs.repair_device_logs(spark, data_dir)
-    assert_matches_sql(repaired.drop("record_json"), duck, logs_sql.REPAIRED_FIELDS)
-    for row in records(repaired):
+@checks(logs.repair_device_logs)
+def test_repaired_records_keep_their_other_members(result, duck, original_record):
+    assert_matches_sql(result.drop_columns("record_json"), duck, logs_sql.REPAIRED_FIELDS)
+    for row in records(result):
         changes = {"timestamp": row["time_text"], "severity": row["severity"]}
         assert json.loads(row["record_json"]) == original_record(row) | changes
         assert "\n" not in row["record_json"]
 
 
-def test_csv_rows_embed_the_enriched_record(spark, data_dir, duck, original_record):
-    flat = logs.export_ecs_csv(spark, data_dir)
-    assert_matches_sql(flat.drop("full_json"), duck, logs_sql.ECS_FIELDS)
-    for row in records(flat):
+@checks(logs.export_ecs_csv)
+def test_csv_rows_embed_the_enriched_record(result, duck, original_record):
+    assert_matches_sql(result.drop_columns("full_json"), duck, logs_sql.ECS_FIELDS)
+    for row in records(result):
         record = original_record(row)
         present = {name: value for name, value in record.items() if value is not None}
         assert json.loads(row["full_json"]) == record | {
@@ -101,10 +114,10 @@ def test_csv_rows_embed_the_enriched_record(spark, data_dir, duck, original_reco
         }
 
 
-def test_exposition_lines_read_back_to_their_samples(spark, data_dir, duck):
-    lines = series.export_samples_text(spark, data_dir)
-    assert_matches_sql(lines.drop("line"), duck, series_sql.EXPOSED_SERIES)
-    for row in records(lines):
+@checks(series.export_samples_text)
+def test_exposition_lines_read_back_to_their_samples(result, duck):
+    assert_matches_sql(result.drop_columns("line"), duck, series_sql.EXPOSED_SERIES)
+    for row in records(result):
         text, value, millis = row["line"].rsplit(" ", 2)
         assert text == row["series_text"] and "\n" not in text
         assert repr(float(value)) == repr(row["sample_value"])
@@ -116,62 +129,67 @@ def test_exposition_lines_read_back_to_their_samples(spark, data_dir, duck):
     ("query", "attribute"),
     [(snmp.label_table_rows, "index_labels"), (snmp.join_lookup_labels, "labels")],
 )
-def test_reading_labels(spark, data_dir, decoded, query, attribute):
+def test_reading_labels(result, decoded, attribute):
     expected = [
         (one.reading["pdu_seq"], one.metric.metric, name, value)
         for one in decoded
         for name, value in getattr(one, attribute).items()
     ]
-    assert_same_rows(tuples(query(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_text_samples(spark, data_dir, decoded):
+@checks(snmp.text_samples)
+def test_text_samples(result, decoded):
     expected = [
         (*_identity(one), name, name, text, value)
         for one in decoded
         if one.metric.metric_type in TEXT_TYPES and not one.metric.regex_extracts
         for name, text, value in one.samples
     ]
-    assert_same_rows(tuples(snmp.text_samples(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_sibling_typed_samples(spark, data_dir, decoded):
+@checks(snmp.resolve_sibling_types)
+def test_sibling_typed_samples(result, decoded):
     expected = [
         (*_identity(one), name, one.resolved_type, name, text, value)
         for one in decoded
         if one.metric.metric_type in SIBLING_TYPES and not one.metric.regex_extracts
         for name, text, value in one.samples
     ]
-    assert_same_rows(tuples(snmp.resolve_sibling_types(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_regex_samples(spark, data_dir, decoded):
+@checks(snmp.regex_samples)
+def test_regex_samples(result, decoded):
     expected = [
         (*_identity(one), name, value)
         for one in decoded
         if one.metric.metric_type in TEXT_TYPES | SIBLING_TYPES and one.metric.regex_extracts
         for name, _, value in one.samples
     ]
-    assert_same_rows(tuples(snmp.regex_samples(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_rejected_readings(spark, data_dir, decoded):
+@checks(snmp.rejected_readings)
+def test_rejected_readings(result, decoded):
     columns = ["pdu_seq", "instance", "module_name", "ts", "oid"]
     expected = [
         (*(one.reading[name] for name in columns), one.metric.metric, one.fault)
         for one in decoded
         if one.fault
     ]
-    assert_same_rows(tuples(snmp.rejected_readings(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-@pytest.mark.parametrize("query", [snmp.snmp_to_samples, snmp.stream_snmp_samples])
-def test_fleet_samples(spark, data_dir, fleet_samples, query):
+@checks(snmp.snmp_to_samples, snmp.stream_snmp_samples)
+def test_fleet_samples(result, fleet_samples):
     expected = [(reading["pdu_seq"], reading["ts"], *sample) for reading, *sample in fleet_samples]
-    assert_same_rows(tuples(query(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_walk_samples(spark, data_dir, duck, catalog):
+@checks(snmp.walks_to_samples)
+def test_walk_samples(result, duck, catalog):
     walked = f"""
         SELECT walk.*, file_id AS instance, module_name, landed_at AS ts, line_no AS pdu_seq,
                NULL AS float_value
@@ -181,10 +199,11 @@ def test_walk_samples(spark, data_dir, duck, catalog):
         (reading["file_id"], reading["module_name"], reading["line_no"], reading["ts"], *sample)
         for reading, *sample in decoding.samples(sql_records(duck, walked), catalog)
     ]
-    assert_same_rows(tuples(snmp.walks_to_samples(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_alerts_from_readings(spark, data_dir, duck, fleet_samples):
+@checks(snmp.snmp_to_alerts)
+def test_alerts_from_readings(result, duck, fleet_samples):
     up = sql_records(duck, snmp_sql.UP_SAMPLES)
     rows = [(reading["pdu_seq"], reading["ts"], *sample) for reading, *sample in fleet_samples]
     rows += [(0, row["ts"], "up", "gauge", row["series_key"], row["sample_value"]) for row in up]
@@ -202,30 +221,27 @@ def test_alerts_from_readings(spark, data_dir, duck, fleet_samples):
         }
     )
     connection = duckdb.connect().register("metric_samples", samples)
-    assert_matches_sql(snmp.snmp_to_alerts(spark, data_dir), connection, alerts_sql.ALERT_EPISODES)
+    assert_matches_sql(result, connection, alerts_sql.ALERT_EPISODES)
 
 
-@pytest.mark.parametrize("query", [alerts.group_notifications, alerts.stream_notifications])
-def test_notifications_from_posts(spark, data_dir, query):
-    posts = table_records(data_dir, "alert_posts")
-    until = max(post["received_at"] for post in posts)
-    expected = [row[:-2] for row in notifications_of(periods_of(posts), until, Timing())]
-    assert_same_rows(tuples(query(spark, data_dir)), expected)
+@checks(alerts.group_notifications, alerts.stream_notifications)
+def test_notifications_from_posts(result, outbox):
+    assert_same_rows(tuples(result), [row[:-2] for row in outbox])
 
 
-def test_notified_alerts(spark, data_dir):
-    posts = table_records(data_dir, "alert_posts")
-    until = max(post["received_at"] for post in posts)
+@checks(alerts.notified_alerts)
+def test_notified_alerts(result, outbox):
     expected = [
         (*row[:4], key, status)
-        for *row, firing, resolved in notifications_of(periods_of(posts), until, Timing())
+        for *row, firing, resolved in outbox
         for status, keys in [("firing", firing), ("resolved", resolved)]
         for key in keys
     ]
-    assert_same_rows(tuples(alerts.notified_alerts(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_notifications_from_samples(spark, data_dir, duck):
+@checks(alerts.samples_to_notifications)
+def test_notifications_from_samples(result, duck):
     periods = [
         (route_of(e["severity"]), e["alertname"], e["series_key"], e["fired_at"], e["ended_at"])
         for e in sql_records(duck, alerts_sql.ALERT_EPISODES)
@@ -233,11 +249,12 @@ def test_notifications_from_samples(spark, data_dir, duck):
     ]
     until = sql_records(duck, "SELECT max(ts) AS ts FROM metric_samples")[0]["ts"]
     expected = [row[:-2] for row in notifications_of(periods, until, Timing())]
-    assert_same_rows(tuples(alerts.samples_to_notifications(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_hourly_vectors(spark, data_dir, encoded_logs):
-    actual = _by_log(anomalies.hourly_log_vectors(spark, data_dir))
+@checks(anomalies.hourly_log_vectors)
+def test_hourly_vectors(result, encoded_logs):
+    actual = _by_log(result)
     expected = fits.hourly_vectors(encoded_logs)
     context = [*HOUR_KEY, "peer_ip", "router_id", "event_type", "message", "host_ip"]
     assert actual[context].fillna("-").equals(expected[context].fillna("-"))
@@ -245,15 +262,17 @@ def test_hourly_vectors(spark, data_dir, encoded_logs):
         fits.assert_close_vectors(actual.loc[hour.index, XY].to_numpy(), hour[XY].to_numpy())
 
 
-def test_standardized_vectors(spark, data_dir, encoded_logs):
-    actual = _by_log(anomalies.standardized_log_vectors(spark, data_dir))
+@checks(anomalies.standardized_log_vectors)
+def test_standardized_vectors(result, encoded_logs):
+    actual = _by_log(result)
     points, shares = fits.project(encoded_logs[list(MODEL_INPUTS)].to_numpy(float), True)
     np.testing.assert_allclose(actual[XY], points, atol=1e-9)
     np.testing.assert_allclose(actual[["share_x", "share_y"]].drop_duplicates(), [shares])
 
 
-def test_hourly_clusters(spark, data_dir, encoded_logs):
-    actual = _by_log(anomalies.cluster_log_vectors(spark, data_dir))
+@checks(anomalies.cluster_log_vectors)
+def test_hourly_clusters(result, encoded_logs):
+    actual = _by_log(result)
     expected = fits.hourly_vectors(encoded_logs)
     assert actual.index.equals(expected.index)
     for _, hour in actual.groupby(list(HOUR_KEY)):
@@ -263,9 +282,10 @@ def test_hourly_clusters(spark, data_dir, encoded_logs):
         assert list(hour["cluster_id"]) == list(np.unique(centers, axis=0, return_inverse=True)[1])
 
 
-def test_hourly_outliers(spark, data_dir, encoded_logs):
+@checks(anomalies.distance_outliers)
+def test_hourly_outliers(result, encoded_logs):
     expected = fits.hourly_vectors(encoded_logs)
-    actual = _by_log(anomalies.distance_outliers(spark, data_dir))
+    actual = _by_log(result)
     assert actual.index.equals(expected.index)
     offsets = expected[XY].to_numpy() - actual[["center_x", "center_y"]].to_numpy()
     np.testing.assert_allclose(actual["distance"], np.linalg.norm(offsets, axis=1), atol=1e-3)
@@ -275,44 +295,46 @@ def test_hourly_outliers(spark, data_dir, encoded_logs):
         fits.assert_95th_percentile(hour["distance"].to_numpy(), threshold)
 
 
-@pytest.mark.parametrize(
-    "query", [anomalies.hourly_anomaly_report, anomalies.stream_hourly_anomalies]
-)
-def test_hourly_reports(spark, data_dir, encoded_logs, query):
-    report = query(spark, data_dir).toArrow().to_pandas()
+@checks(anomalies.hourly_anomaly_report, anomalies.stream_hourly_anomalies)
+def test_hourly_reports(result, encoded_logs):
+    report = result.to_pandas()
     fits.assert_report_follows_from_its_fit(report, encoded_logs)
 
 
-def test_reports_from_raw_logs(spark, data_dir, duck):
+@checks(anomalies.raw_logs_to_anomalies)
+def test_reports_from_raw_logs(result, duck):
     encoded = duck.sql(f"""
         SELECT features.*, message, host_ip FROM ({features_sql.NORMALIZED_FEATURES}) features
         JOIN ({logs_sql.NORMALIZED_LOGS}) USING (log_id)
     """).df()
-    report = anomalies.raw_logs_to_anomalies(spark, data_dir).toArrow().to_pandas()
+    report = result.to_pandas()
     fits.assert_report_follows_from_its_fit(report, encoded)
 
 
-def test_reports_from_plain_text(spark, data_dir, duck):
+@checks(anomalies.text_log_anomalies)
+def test_reports_from_plain_text(result, duck):
     texts = duck.sql(f"""
         SELECT processed.*, message, host.ip AS host_ip
         FROM ({features_sql.PROCESSED_TEXT_LOGS}) processed JOIN indexed_logs USING (log_id)
         WHERE in_model
     """).df()
-    report = anomalies.text_log_anomalies(spark, data_dir).toArrow().to_pandas()
+    report = result.to_pandas()
     fits.assert_report_follows_from_its_fit(report, fits.encoded(texts))
 
 
-def test_every_hour_is_accounted_for(spark, data_dir, encoded_logs):
+@checks(anomalies.hourly_anomaly_counts)
+def test_every_hour_is_accounted_for(result, encoded_logs):
     logs_per_hour = encoded_logs.groupby(list(HOUR_KEY)).size()
-    hours = tuples(anomalies.hourly_anomaly_counts(spark, data_dir))
+    hours = tuples(result)
     assert [hour[:2] for hour in hours] == list(logs_per_hour.index)
     for (*_, status, found), size in zip(hours, logs_per_hour):
         assert status == ("ready" if size > 1 else "empty")
         assert (size > 100) <= found <= size - math.floor(0.94 * size)
 
 
-def test_outliers_by_router(spark, data_dir, encoded_logs):
-    rows = records(anomalies.period_anomalies_by_router(spark, data_dir))
+@checks(anomalies.period_anomalies_by_router)
+def test_outliers_by_router(result, encoded_logs):
+    rows = records(result)
     ((threshold, *centers),) = {(row["threshold"], *row["centers"]) for row in rows}
     points, _ = fits.project(encoded_logs[list(MODEL_INPUTS)].to_numpy(float))
     distances = fits.distances_to(points, centers).min(axis=1)
@@ -329,5 +351,5 @@ def _identity(one):
     return one.reading["pdu_seq"], one.reading["instance"], one.reading["ts"]
 
 
-def _by_log(df):
-    return df.toArrow().to_pandas().set_index("log_id").sort_index()
+def _by_log(rows):
+    return rows.to_pandas().set_index("log_id").sort_index()

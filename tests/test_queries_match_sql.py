@@ -92,5 +92,5 @@ QUERIES_AND_SQL = [
 @pytest.mark.parametrize(
     ("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL]
 )
-def test_query_matches_sql(spark, data_dir, duck, query, sql):
-    assert_matches_sql(query(spark, data_dir), duck, sql)
+def test_query_matches_sql(result, duck, sql):
+    assert_matches_sql(result, duck, sql)

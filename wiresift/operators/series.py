@@ -98,7 +98,7 @@ def first_reports(reports: DataFrame) -> DataFrame:
     """One sample per metric, label set and time: the first report that has a value."""
     return (
         reports.where("sample_value IS NOT NULL")
-        .groupBy("metric", "series_key", "ts")
+        .groupBy("ts", "series_key", "metric")
         .agg(
             F.min_by("kind", "sample_seq").alias("kind"),
             F.min_by("sample_value", "sample_seq").alias("sample_value"),

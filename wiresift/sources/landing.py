@@ -1,4 +1,4 @@
-"""Landing folders: many modest text files, each read whole as one row.
+"""Landing folders: many modest UTF-8 files, each read whole as one row.
 
 Reading a file whole gives its lines numbers that do not depend on how the input is divided, and
 lets a broken file be set aside whole. A file named ``<file_id>_<epoch micros>[@<host>].<suffix>``
@@ -21,6 +21,7 @@ from wiresift.session import parallelism
 from wiresift.sources.storage import full_uri, make_folder
 
 _SELF_DESCRIBING_NAME = r"\A(-?\d+)_(-?\d+)(?:@(.*))?\.\w+\z"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_WITH_METADATA = "file_name string, file_path string, file_modification_time timestamp"
 
 
@@ -33,9 +34,10 @@ def read_landing_folder(
     of zero bytes.
     """
     reader = spark.readStream if streaming else spark.read
-    files = reader.options(**options).text(folder, wholetext=True, recursiveFileLookup=True)
+    # The binary source opens a small file several times faster than the text source does.
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, **options)
     # Spark gives a task only a few dozen files however small, and each task would write its own.
-    return _described(files.select("_metadata.*", "value")).coalesce(parallelism(spark))
+    return _described(files.select("_metadata.*", "content")).coalesce(parallelism(spark))
 
 
 def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +48,7 @@ def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in file_system.get_file_info(FileSelector(root, recursive=True))
         if entry.size == 0 and not entry.base_name.startswith(("_", "."))
     ]
-    blanks = local_table(spark, empty, _FILE_WITH_METADATA).withColumn("value", F.lit(""))
+    blanks = local_table(spark, empty, _FILE_WITH_METADATA).withColumn("content", F.lit(""))
     return read_landing_folder(spark, folder).unionByName(_described(blanks))
 
 
@@ -100,7 +102,7 @@ def _described(files: DataFrame) -> DataFrame:
         "file_path",
         # Spark reports the name URL-encoded, on top of the encoding of the host within it.
         F.when(names_host, F.try_url_decode(F.try_url_decode(host))).alias("source_host"),
-        F.col("value").alias("file_body"),
+        F.col("content").cast("string").alias("file_body"),
     )
 
 

@@ -20,7 +20,7 @@ from wiresift.operators.routing import (
     route_by_label,
 )
 from wiresift.operators.rules import STANDARD_RULES, Rule
-from wiresift.operators.series import SAMPLE_COLUMNS, STEP, Grid, first_reports, with_series_key
+from wiresift.operators.series import SAMPLE_COLUMNS, STEP, Grid, with_series_key
 from wiresift.plans.alerting import EPISODES, outbox_table
 from wiresift.plans.series_store import SAMPLES
 from wiresift.sources import schemas
@@ -93,7 +93,7 @@ class AlertStream(SteppedJob):
         still_visible = F.col("ts") > frontier - max(rule.window for rule in self.rules)
         step.emit(self.changes, state_changes(episodes).where(is_new))
         step.carry(self.open_episodes, episodes.where(F.col("ended_at").isNull()))
-        step.carry(self.recent_samples, first_reports(samples.where(still_visible)))
+        step.carry(self.recent_samples, samples.where(still_visible))
         return dict(late_samples=late, newest=newest, clock=clock, frontier=micros(frontier))
 
     def holds_back(self, facts: Facts) -> bool:
