@@ -6,6 +6,7 @@ import pytest
 from tests.brute_force import anomalies as fits
 from tests.brute_force.anomalies import XY
 from tests.support import frame
+from wiresift.operators import clustering
 from wiresift.operators.anomalies import Scoring, outliers_by_router, score_vectors
 from wiresift.operators.projection import pca_project
 
@@ -75,6 +76,22 @@ def test_every_window_gets_a_settled_clustering_and_a_threshold(spark, k):
         assert list(rows["is_outlier"]) == list(distances > threshold)
 
 
+def test_first_centres_are_settled_at_the_scale_of_addresses(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    knots = np.repeat([[-3e9, 0.0], [-1e9, 0.0], [2e9, 0.0]], 50, axis=0)
+    points = np.random.default_rng(2).normal(knots, [1e7, 1e4])
+    model = clustering.fit_centers(windows_frame(spark, {"hour": points}, XY), ["window"])
+    assert model.totals["moving"] == 0
+
+
+def test_the_two_members_of_a_cluster_tie(spark):
+    knots = np.repeat([[-1e9, 0.0], [0.0, 0.0]], 10, axis=0)
+    pairs = np.random.default_rng(1).normal([3e9, 0], [2e8, 3e4], size=(12, 2, 2))
+    windows = {f"hour {number}": np.vstack([knots, pair]) for number, pair in enumerate(pairs)}
+    vectors = pca_project(windows_frame(spark, windows, "ab"), list("ab"), by=["window"])
+    assert score_vectors(vectors, ["window"]).where("is_outlier").isEmpty()
+
+
 def test_too_few_distinct_vectors_give_no_router_report(spark):
     vectors = windows_frame(spark, {"edge": VECTOR_WINDOWS["three_points"]}, XY)
     assert outliers_by_router(vectors.withColumnRenamed("window", "router_id")).isEmpty()

@@ -2,8 +2,8 @@
 
 Fitting one MLlib model per hour would take dozens of Spark jobs for each hour. Instead:
 
-1. Each window is summarised as the weighted cells of a logarithmic grid, about 3% of a coordinate
-   wide. The range of the features bounds the number of cells, whatever the number of logs.
+1. Each window is summarised as the weighted cells of a logarithmic grid, finest along the first
+   component. The range of the features bounds the number of cells, however many logs there are.
 2. Seeded restarts on that summary pick good first centres.
 3. Lloyd passes over all vectors, as Spark aggregates, move the centres until every one lies at
    the mean of its members. The first centres are nearly always close enough after one pass.
@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 0.005
 MAX_PASSES = 50
 
-_CELLS_PER_LOG_UNIT = 32
+_CELLS_PER_LOG_UNIT = {"pca_x": 256, "pca_y": 16}
 _RESTARTS = 4
 _MAX_SUMMARY_STEPS = 100
 
@@ -85,7 +85,10 @@ def cluster_vectors(
 
 
 def _first_centers(points: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFrame:
-    cell = [F.expr(f"floor({_CELLS_PER_LOG_UNIT} * asinh(pca_{axis}))") for axis in "xy"]
+    cell = [
+        F.expr(f"floor({count} * sign({axis}) * log1p(abs({axis})))")
+        for axis, count in _CELLS_PER_LOG_UNIT.items()
+    ]
     means = [F.expr(f"{_mean(axis)} AS {axis}") for axis in "xy"]
     cells = points.groupBy(*by, *cell).agg(F.count("*").alias("weight"), *means)
 

@@ -13,31 +13,37 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wiresift.operators.relational import enrich
 
 # An axis with at most this share of the total variance is rounding noise.
 NEGLIGIBLE_SHARE = 1e-12
 
-_AXES = "axis_x array<double>, axis_y array<double>, share_x double, share_y double"
+_SHARES = ("share_x", "share_y")
+_AXES = """
+    axis_x array<double>, axis_y array<double>, spread_x double, spread_y double,
+    share_x double, share_y double
+"""
 
 
 def fit_axes(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), standardize: bool = False
 ) -> DataFrame:
-    """Per window of two or more rows: ``means``, the two leading axes and their variance shares."""
+    """Per window of two or more rows: ``means``, and the two leading axes, each with the standard
+    deviation along it and its share of the variance."""
     pairs = combinations_with_replacement(columns, 2)
     moments = rows.groupBy(*by).agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, columns)).alias("means"),
         F.array(*(F.covar_samp(left, right) for left, right in pairs)).alias("covariances"),
     )
-    width = len(columns)
+    width, fields = len(columns), StructType.fromDDL(_AXES).names
 
     @F.pandas_udf(_AXES)
     def axes_of(triangles: pd.Series) -> pd.DataFrame:
         fits = [_leading_axes(_symmetric(triangle, width), standardize) for triangle in triangles]
-        return pd.DataFrame(fits, columns=["axis_x", "axis_y", "share_x", "share_y"])
+        return pd.DataFrame(fits, columns=fields)
 
     fitted = moments.where("size > 1").select(*by, "means", axes_of("covariances").alias("axes"))
     return fitted.select(*by, "means", "axes.*")
@@ -55,9 +61,11 @@ def pca_project(
     projections = {}
     for axis in ("x", "y"):
         terms = [f"(`{name}` - means[{i}]) * axis_{axis}[{i}]" for i, name in enumerate(columns)]
-        # Starting from zero turns a negative zero into a plain one.
-        projections[f"pca_{axis}"] = F.expr(" + ".join(["0D", *terms]))
-    return described.withColumns(projections).drop("means", "axis_x", "axis_y")
+        # Adding and removing a ballast clears the last bits. The midpoint of two vectors is then
+        # exact, so rounding alone cannot make one of them an outlier.
+        ballast = f"16 * spread_{axis}"
+        projections[f"pca_{axis}"] = F.expr(f"{' + '.join(terms)} + {ballast} - {ballast}")
+    return described.withColumns(projections).select(*rows.columns, *projections, *_SHARES)
 
 
 def _symmetric(upper_triangle: np.ndarray, width: int) -> np.ndarray:
@@ -67,7 +75,7 @@ def _symmetric(upper_triangle: np.ndarray, width: int) -> np.ndarray:
 
 
 def _leading_axes(covariance: np.ndarray, standardize: bool) -> tuple:
-    """The weights that project a centred row onto each of two axes, then the axes' shares.
+    """The weights that project a centred row onto each of two axes, then spreads and shares.
 
     Feature variances differ by up to eighteen orders of magnitude. Taking the singular vectors of
     a square root of the covariance, built from the well-scaled correlations, keeps the second axis
@@ -86,4 +94,4 @@ def _leading_axes(covariance: np.ndarray, standardize: bool) -> tuple:
         axis * np.sign(axis[np.abs(axis).argmax()]) * scale * (share > 0)
         for axis, share in zip(axes, shares)
     ]
-    return *weights, *shares
+    return *weights, *spreads[:2], *shares
