@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import at, save_tables, tuples
+from tests.support import at, files_under, save_tables, tuples
 from wiresift.cli.main import COMMANDS, build_parser, main
 
 
@@ -49,3 +49,12 @@ def test_logs_are_indexed_with_the_given_type_and_zone(spark, tmp_path):
     options = ["--log-type", "lab", "--source-zone", "Asia/Dhaka", "--target-format", "orc"]
     main(["index-logs", f"{tmp_path}/raw_logs.parquet", f"{tmp_path}/logs", *options])
     assert tuples(spark.read.orc(f"{tmp_path}/logs"), "event_ts") == [(at(0),)]
+
+
+def test_the_series_store_is_input_to_other_commands(spark, tmp_path):
+    report = dict(sample_seq=1, ts=at(0), instance="edge", metric="up", sample_value=1.0)
+    save_tables(spark, tmp_path, metric_samples=[report])
+    main(["merge-samples", f"{tmp_path}/metric_samples.parquet", f"{tmp_path}/store"])
+    main(["export-samples", f"{tmp_path}/store", f"{tmp_path}/text"])
+    exported = b"".join(files_under(tmp_path / "text").values())
+    assert exported == b'up{instance="edge"} 1.0 1735689600000\n'

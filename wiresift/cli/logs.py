@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from wiresift.functions.times import DEFAULT_ZONE, last_complete_hour
 from wiresift.operators.anomalies import Scoring
 from wiresift.operators.device_records import DEFAULT_HOST_IP
-from wiresift.operators.features import SNAPSHOT_SPAN
+from wiresift.operators.features import SNAPSHOT_SPAN, as_indexed
 from wiresift.operators.normalize import DEVICE_LOG_TYPE
 from wiresift.plans import anomaly_reports, hourly_features, log_exports, log_intake
 from wiresift.sources.landing import read_all_files, read_landing_folder
@@ -88,9 +88,13 @@ def build_features(
 ) -> None:
     """Store the processed logs and vectors of each local hour in a range.
 
-    The layout says how to read messages: json, text or ecs.
+    Messages in the index are read as json or as plain text. With layout ecs, the index is instead
+    a log table that index-logs wrote.
     """
-    logs = read_source(spark, index, "indexed_logs", index_format, **dict(index_options))
+    if layout == "ecs":
+        logs = as_indexed(log_intake.log_table(spark, index, index_format).read())
+    else:
+        logs = read_source(spark, index, "indexed_logs", index_format, **dict(index_options))
     hourly_features.run_feature_job(logs, root, start, end, zone, layout)
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.operators.notifications import Timing
 from wiresift.operators.routing import Routing
 from wiresift.operators.rules import standard_rules
-from wiresift.operators.series import STEP, first_reports, with_series_key
+from wiresift.operators.series import STEP, first_reports
 from wiresift.operators.snmp.catalog import Catalog
 from wiresift.plans import alerting, series_store, snmp_samples
+from wiresift.plans.series_store import read_reports
 from wiresift.sources.catalog import read_catalog, read_targets
 from wiresift.sources.tables import read_source, stream_source
 from wiresift.streaming.alerts import LATENESS, AlertStream, NotificationStream
@@ -51,12 +52,12 @@ def decode_walks(
 
 def merge_samples(spark: SparkSession, samples: str, store: str) -> None:
     """Merge a load of samples into the series store."""
-    series_store.merge_into_store(_reports(spark, samples), store)
+    series_store.merge_into_store(read_reports(spark, samples), store)
 
 
 def export_samples(spark: SparkSession, samples: str, folder: str) -> None:
     """Export samples as exposition text, replacing an earlier export."""
-    series_store.export_text(first_reports(_reports(spark, samples)), folder)
+    series_store.export_text(first_reports(read_reports(spark, samples)), folder)
 
 
 def evaluate_rules(
@@ -69,7 +70,7 @@ def evaluate_rules(
     step: timedelta = STEP,
 ) -> None:
     """Evaluate alert rules over a time range and upsert their episodes into the history."""
-    reports = _reports(spark, samples)
+    reports = read_reports(spark, samples)
     alerting.run_alert_rules(reports, history, start, end, standard_rules(rules), step)
 
 
@@ -112,7 +113,7 @@ def notify_from_samples(
     rules: Sequence[str] | None = None,
 ) -> None:
     """Replay stored samples through rules, routing and grouping."""
-    reports = _reports(spark, samples)
+    reports = read_reports(spark, samples)
     alerting.notify_from_samples(reports, history, outbox, end, standard_rules(rules))
 
 
@@ -163,10 +164,6 @@ def stream_notifications(
     job.run(stream_source(spark, posts, "alert_posts"), every)
 
 
-def _reports(spark: SparkSession, samples: str) -> DataFrame:
-    return with_series_key(read_source(spark, samples, "metric_samples"))
-
-
 def _fleet(
     spark: SparkSession, catalog: str, scrapes: str, targets: str
 ) -> tuple[Catalog, DataFrame, DataFrame]:

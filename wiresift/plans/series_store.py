@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.functions.times import utc_hour
-from wiresift.operators.series import exposition_lines, first_reports
+from wiresift.operators.series import exposition_lines, first_reports, with_series_key
+from wiresift.sources import schemas
 from wiresift.sources.stored import StoredTable
 
 SAMPLES = """
@@ -25,6 +26,18 @@ def series_store(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, f"{SAMPLES}, hour string", ("hour",))
 
 
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports in an intake table, in a table of decoded SNMP samples or in a series store."""
+    reader = spark.read.schema(f"{schemas.METRIC_SAMPLES}, pdu_seq bigint, series_key string")
+    keyed = with_series_key(reader.parquet(path).withColumnRenamed("series_key", "stored_key"))
+    return keyed.withColumns(
+        {
+            "series_key": F.coalesce("stored_key", "series_key"),
+            "sample_seq": F.coalesce("sample_seq", "pdu_seq", F.lit(0)),
+        }
+    )
+
+
 def merge_into_store(samples: DataFrame, path: str) -> None:
     """Merge a load of samples into the store, rewriting only the hours that it touches.
 
