@@ -79,39 +79,19 @@ def copies_beyond_horizon(
     last write on. No task ever holds all lines of a hot key.
     """
     arrival, span = F.unix_micros("received_at"), micros(horizon)
-    order = ["received_at", *POSITION]
-    line = F.struct(*order, *(name for name in lines.columns if name not in order))
-    rank = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*order))
-
-    def keep_if_due(kept: Column, candidate: Column) -> Column:
-        last_write = F.element_at(kept, -1)["received_at"]
-        due = F.unix_micros(candidate["received_at"]) >= F.unix_micros(last_write) + span
-        return F.when(due, F.concat(kept, F.array(candidate))).otherwise(kept)
-
     due_times = remembered.select(*DOCUMENT_KEY, (arrival + span).alias("due"))
     written = []
     while True:
         undecided = enrich(lines, due_times, DOCUMENT_KEY, "inner" if written else "left")
-        earliest = (
-            undecided.where(F.col("due").isNull() | (arrival >= F.col("due")))
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= lines_per_pass)
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        due = undecided.where(F.col("due").isNull() | (arrival >= F.col("due")))
+        settled, totals = checkpoint_with(
+            _settle_earliest(due, lines_per_pass, span), unfinished=F.count_if("has_more")
         )
-        settled = earliest.select(
-            *DOCUMENT_KEY,
-            F.aggregate("lines", F.slice("lines", 1, 1), keep_if_due).alias("kept"),
-            (F.size("lines") == lines_per_pass).alias("has_more"),
-        )
-        settled, totals = checkpoint_with(settled, unfinished=F.count_if("has_more"))
         written.append(settled.select(F.inline("kept")))
         if not totals["unfinished"]:
             return union_all(written)
-        last_write = F.unix_micros(F.element_at("kept", -1)["received_at"])
-        due_times = settled.where("has_more").select(
-            *DOCUMENT_KEY, (last_write + span).alias("due")
-        )
+        next_due = _due_after(F.col("kept"), span).alias("due")
+        due_times = settled.where("has_more").select(*DOCUMENT_KEY, next_due)
 
 
 def receipts(checked: DataFrame, written: DataFrame) -> DataFrame:
@@ -160,6 +140,33 @@ def document_times(documents: DataFrame) -> DataFrame:
     return documents.select("doc_index", parse_time(F.col("doc_time")).alias("doc_ts"))
 
 
+def _settle_earliest(lines: DataFrame, count: int, span: int) -> DataFrame:
+    """Per key, which of its earliest ``count`` lines are ``kept``, and whether it ``has_more``."""
+    order = ["received_at", *POSITION]
+    line = F.struct(*order, *(name for name in lines.columns if name not in order))
+    rank = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*order))
+
+    def keep_if_due(kept: Column, candidate: Column) -> Column:
+        is_due = F.unix_micros(candidate["received_at"]) >= _due_after(kept, span)
+        return F.when(is_due, F.concat(kept, F.array(candidate))).otherwise(kept)
+
+    return (
+        lines.withColumn("rank", rank)
+        .where(F.col("rank") <= count)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .select(
+            *DOCUMENT_KEY,
+            F.aggregate("lines", F.slice("lines", 1, 1), keep_if_due).alias("kept"),
+            (F.size("lines") == count).alias("has_more"),
+        )
+    )
+
+
+def _due_after(kept: Column, span: int) -> Column:
+    return F.unix_micros(F.element_at(kept, -1)["received_at"]) + span
+
+
 @cache
 def _checked_lines() -> Column:
     body = F.ltrim(F.coalesce("batch_body", F.lit("")), F.lit(WHITE_SPACE))

@@ -70,6 +70,7 @@ def share(part: Column, whole: Column) -> Column:
 
 _ANY_SNMP_JOB = Matcher("job", "=~", "snmp.*")
 
+# The standard rules. Receivers match on their names, severities and texts.
 INTERFACE_UTILIZATION = Rule(
     name="InterfaceUtilizationHigh",
     severity="pending_ai",

@@ -16,12 +16,15 @@ from wiresift.functions.oids import arcs_after, enclosing_subtree
 from wiresift.functions.patterns import jvm_regex
 from wiresift.functions.text import decode_utf8
 from wiresift.operators.relational import Dimension
-from wiresift.operators.snmp.catalog import Catalog, Module
+from wiresift.operators.snmp.catalog import Catalog, DynamicFilter, Module
 
 SCRAPE = ("instance", "module_name", "ts")
 # Replies that say that a device has no such reading.
 NO_SUCH_REPLIES = ("NoSuchObject", "NoSuchInstance")
 
+# Dynamic filters with the names of their modules. A filter is known by its position in this list.
+_Filters = list[tuple[str, DynamicFilter]]
+
 
 def is_answer() -> Column:
     """Whether a reading is anything but a no-such reply."""
@@ -85,52 +88,13 @@ def filter_dynamic_indexes(
     target columns are shuffled.
     """
     filters = [(one.module_name, entry) for one in modules for entry in one.dynamic_filters]
-    # The outermost target decides first, and for one target the last filter.
-    targets = sorted(
-        (len(target), -number, module_name, target, entry.oid)
-        for number, (module_name, entry) in enumerate(filters)
-        for target in entry.targets
-    )
-    if not targets:
+    if not filters:
         return readings
-
-    def row_of(number: int, index: Column) -> Column:
-        return F.concat(F.lit(f"{number} "), index)
-
-    needed_row = first_case(
-        (
-            _in_column(module_name, target) & ~_walk_failed(filter_oid),
-            row_of(-negated_number, arcs_after(F.col("oid"), F.lit(target))),
-        )
-        for _, negated_number, module_name, target, filter_oid in targets
-    )
-    text = F.coalesce(
-        F.col("int_value").cast("string"),
-        "text_value",
-        decode_utf8(F.col("bytes_value")),
-        F.lit(""),
-    )
-    allowed_rows = [
-        F.when(
-            _in_column(module_name, entry.oid)
-            & any_of(F.col("text").rlike(jvm_regex(regex)) for regex in entry.regexes),
-            row_of(number, F.substring_index("oid", ".", -1)),
-        )
-        for number, (module_name, entry) in enumerate(filters)
-    ]
-    allowed = (
-        evidence.where(any_of(_in_column(module_name, entry.oid) for module_name, entry in filters))
-        .withColumn("text", text)
-        .select(*SCRAPE, F.explode(F.array(*allowed_rows)).alias("row"))
-        .where(F.col("row").isNotNull())
-        .distinct()
-        .withColumn("allowed", F.lit(True))
-    )
-    is_target = any_of(_in_column(module_name, target) for *_, module_name, target, _ in targets)
+    is_target = any_of(_in_column(name, oid) for name, entry in filters for oid in entry.targets)
     kept = (
         readings.where(is_target)
-        .withColumn("row", needed_row)
-        .join(allowed, [*SCRAPE, "row"], "left")
+        .withColumn("row", _needed_row(filters))
+        .join(_allowed_rows(evidence, filters), [*SCRAPE, "row"], "left")
         .where(F.col("row").isNull() | F.col("allowed"))
     )
     return readings.where(~is_target).unionByName(kept.drop("row", "allowed"))
@@ -155,6 +119,43 @@ def offer_to_modules(readings: DataFrame, modules: Sequence[Module]) -> DataFram
     return readings.withColumn("module_name", F.explode(offered))
 
 
+def _needed_row(filters: _Filters) -> Column:
+    """The filter that decides on a reading, with the reading's index; null if none does."""
+    last_first = reversed(list(enumerate(filters)))
+    choices = [(target, number) for number, (_, entry) in last_first for target in entry.targets]
+    cases = []
+    # Where targets nest, the outer one decides.
+    for target, number in sorted(choices, key=lambda choice: len(choice[0])):
+        module_name, entry = filters[number]
+        applies = _in_column(module_name, target) & ~_walk_failed(entry.oid)
+        cases.append((applies, _filter_row(number, arcs_after(F.col("oid"), F.lit(target)))))
+    return first_case(cases)
+
+
+def _allowed_rows(evidence: DataFrame, filters: _Filters) -> DataFrame:
+    """Per scrape, each filter with each index at which its column holds a match."""
+    number_text, octet_text = F.col("int_value").cast("string"), decode_utf8(F.col("bytes_value"))
+    rows = [
+        F.when(
+            _in_column(module_name, entry.oid)
+            & any_of(F.col("text").rlike(jvm_regex(regex)) for regex in entry.regexes),
+            _filter_row(number, F.substring_index("oid", ".", -1)),
+        )
+        for number, (module_name, entry) in enumerate(filters)
+    ]
+    return (
+        evidence.where(any_of(_in_column(module_name, entry.oid) for module_name, entry in filters))
+        .withColumn("text", F.coalesce(number_text, "text_value", octet_text, F.lit("")))
+        .select(*SCRAPE, F.explode(F.array(*rows)).alias("row"), F.lit(True).alias("allowed"))
+        .where(F.col("row").isNotNull())
+        .distinct()
+    )
+
+
+def _filter_row(filter_number: int, index: Column) -> Column:
+    return F.concat(F.lit(f"{filter_number} "), index)
+
+
 def _in_column(module_name: str, column: str) -> Column:
     return (F.col("module_name") == module_name) & F.col("oid").startswith(f"{column}.")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.functions.times import EPOCH, utc_day
@@ -61,30 +61,17 @@ def run_alert_rules(
     """
     history = history_table(samples.sparkSession, history_path)
     grid = Grid(end or latest_time(samples, "ts") or EPOCH, start, step)
-    start_day = utc_day(F.col("active_since"))
     if not history.exists():
-        episodes = alert_episodes(samples, rules, grid)
-        history.append(episodes.withColumn("start_day", start_day))
+        history.append(_with_start_day(alert_episodes(samples, rules, grid)))
         return history
 
-    of_these_rules = F.col("alertname").isin([rule.name for rule in rules])
-    touched = of_these_rules & (F.col("active_since") <= grid.end)
-    continuing = None
+    in_range = F.col("active_since") <= grid.end
     if start:
-        touched &= F.col("ended_at").isNull() | (F.col("ended_at") >= grid.first)
-        continuing = history.read().where(touched & (F.col("active_since") < grid.first))
-    episodes = alert_episodes(samples, rules, grid, continuing)
-    episodes = checkpoint(episodes.withColumn("start_day", start_day))
-
-    # An episode that is still open here keeps what a run over a later range has learnt about it.
-    key, earlier = list(EPISODE_KEY), history.read().where(touched)
-    followed_further = earlier.where(F.coalesce("ended_at", "last_eval_ts") > grid.end).join(
-        episodes.where(F.col("ended_at").isNull()), key, "left_semi"
-    )
-    days = history.partitions_of(episodes.unionByName(earlier))
-    untouched = history.read_partitions(days).where(~touched)
-    updated = episodes.join(followed_further, key, "left_anti")
-    history.replace_partitions(union_all([untouched, followed_further, updated]), covering=days)
+        in_range &= F.col("ended_at").isNull() | (F.col("ended_at") >= grid.first)
+    superseded = F.col("alertname").isin([rule.name for rule in rules]) & in_range
+    under_way = history.read().where(superseded & (F.col("active_since") < grid.first))
+    episodes = alert_episodes(samples, rules, grid, under_way if start else None)
+    _upsert_episodes(history, checkpoint(_with_start_day(episodes)), superseded, grid.end)
     return history
 
 
@@ -115,6 +102,27 @@ def notify_from_samples(
     return _fill_outbox(periods, outbox_path, end, timing)
 
 
+def _with_start_day(episodes: DataFrame) -> DataFrame:
+    return episodes.withColumn("start_day", utc_day(F.col("active_since")))
+
+
+def _upsert_episodes(
+    history: StoredTable, episodes: DataFrame, superseded: Column, end: datetime
+) -> None:
+    """Put ``episodes`` in place of the ``superseded`` ones, rewriting only the days concerned.
+
+    An episode that is still open at ``end`` keeps what a run over a later range learnt about it.
+    """
+    key, earlier = list(EPISODE_KEY), history.read().where(superseded)
+    followed_further = earlier.where(F.coalesce("ended_at", "last_eval_ts") > end).join(
+        episodes.where(F.col("ended_at").isNull()), key, "left_semi"
+    )
+    days = history.partitions_of(episodes.unionByName(earlier))
+    untouched = history.read_partitions(days).where(~superseded)
+    updated = episodes.join(followed_further, key, "left_anti")
+    history.replace_partitions(union_all([untouched, followed_further, updated]), covering=days)
+
+
 def _fill_outbox(periods: DataFrame, path: str, until: datetime, timing: Timing) -> StoredTable:
     outbox = outbox_table(periods.sparkSession, path)
     outbox.append_new(Notifications(periods, until, timing).pages(), [*NOTIFICATION_KEY, "page"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.functions.times import from_micros, in_range, micros
@@ -70,21 +70,12 @@ class AlertStream(SteppedJob):
         self.open_episodes = self._state_table("episodes", EPISODES)
 
     def advance(self, step: Step, rows: DataFrame, end_of_input: bool) -> Facts:
-        sampled, arrived = F.unix_micros("ts"), F.unix_micros("received_at")
-        on_time = arrived - sampled <= micros(self.lateness)
-        late, newest, clock = rows.agg(
-            F.count_if(~on_time) + step.before.get("late_samples", 0),
-            F.greatest(F.max(F.when(on_time, sampled)), F.lit(step.before.get("newest", 0))),
-            F.greatest(F.max(arrived), F.lit(step.before.get("clock", 0))),
-        ).first()
-        # A sample from a clock that runs ahead must not make times final before their turn.
-        clock = max(clock, newest) if end_of_input else clock
-        frontier = from_micros(min(newest, clock)) - self.lateness
-        since = from_micros(step.before.get("frontier"))
-
-        fresh = with_series_key(rows.where(on_time)).select(*SAMPLE_COLUMNS)
+        progress = self._progress(step.before, rows, end_of_input)
+        since, frontier = (from_micros(facts.get("frontier")) for facts in (step.before, progress))
         needed = F.col("metric").isin([metric for rule in self.rules for metric in rule.metrics])
-        samples = fresh.where(needed).unionByName(step.carried(self.recent_samples))
+        fresh = with_series_key(rows.where(needed & self._is_on_time())).select(*SAMPLE_COLUMNS)
+        samples = fresh.unionByName(step.carried(self.recent_samples))
+
         grid = Grid(frontier - timedelta.resolution, since, self.interval)
         continuing = step.carried(self.open_episodes) if since else None
         episodes = checkpoint(alert_episodes(samples, self.rules, grid, continuing))
@@ -93,12 +84,33 @@ class AlertStream(SteppedJob):
         still_visible = F.col("ts") > frontier - max(rule.window for rule in self.rules)
         step.emit(self.changes, state_changes(episodes).where(is_new))
         step.carry(self.open_episodes, episodes.where(F.col("ended_at").isNull()))
-        step.carry(self.recent_samples, samples.where(still_visible))
-        return dict(late_samples=late, newest=newest, clock=clock, frontier=micros(frontier))
+        step.carry(self.recent_samples, samples.where(still_visible).hint("rebalance"))
+        return progress
 
     def holds_back(self, facts: Facts) -> bool:
         return facts.get("newest", 0) > facts.get("clock", 0)
 
+    def _is_on_time(self) -> Column:
+        return F.unix_micros("received_at") - F.unix_micros("ts") <= micros(self.lateness)
+
+    def _progress(self, before: Facts, rows: DataFrame, end_of_input: bool) -> Facts:
+        """The newest sample time, the latest arrival, and the time before which all is final."""
+        on_time = self._is_on_time()
+        late, newest, clock = rows.agg(
+            F.count_if(~on_time),
+            F.max(F.when(on_time, F.unix_micros("ts"))),
+            F.max(F.unix_micros("received_at")),
+        ).first()
+        newest = max(newest or 0, before.get("newest", 0))
+        clock = max(clock or 0, before.get("clock", 0), newest if end_of_input else 0)
+        return {
+            "late_samples": before.get("late_samples", 0) + late,
+            "newest": newest,
+            "clock": clock,
+            # A sample from a clock that runs ahead must not make times final before their turn.
+            "frontier": min(newest, clock) - micros(self.lateness),
+        }
+
 
 class NotificationStream(SteppedJob):
     """Routes and groups posted alerts, which come in order of arrival, into an outbox.

@@ -21,6 +21,7 @@ class SampleStream(SteppedJob):
 
     Filters and lookups must see a scrape whole, and it may be split over micro-batches. So the
     readings of the latest poll time are held back until a later one shows that they are complete.
+    Scrape outcomes and targets are read once, when the job is made.
     """
 
     input_schema = schemas.SNMP_PDUS
