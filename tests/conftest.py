@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from wiresift.operators.relational import BROADCAST_LIMIT_SETTING
+from wiresift.relational import BROADCAST_LIMIT_SETTING
 from wiresift.session import build_session
 from wiresift.sources import schemas
 

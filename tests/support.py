@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wiresift.operators.relational import local_table
+from wiresift.relational import local_table
 from wiresift.sources import schemas
 from wiresift.sources.stored import column_names
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, tuples
 from wiresift.operators import features, normalize, series
-from wiresift.operators.relational import Dimension, drop_known
 from wiresift.queries import alerts, snmp
+from wiresift.relational import Dimension, drop_known
 from wiresift.session import setting
-from wiresift.sources.storage import shared_folder
 from wiresift.sources.tables import read_table
+from wiresift.storage import shared_folder
 
 
 @pytest.fixture

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wiresift.functions.columns import first_case
 from wiresift.functions.labels import fill_template
 from wiresift.functions.times import ceil_to, micros
-from wiresift.operators.relational import checkpoint, union_all
 from wiresift.operators.rules import Rule
 from wiresift.operators.series import Grid, matches_all, one_per_row, side_by_side, sum_series
+from wiresift.relational import checkpoint, union_all
 
 ALERT_KEY = ("alertname", "series_key")
 EPISODE_KEY = (*ALERT_KEY, "active_since")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wiresift.operators.clustering import cluster_vectors
 from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, model_rows
 from wiresift.operators.projection import pca_project
-from wiresift.operators.relational import first_per_key
+from wiresift.relational import first_per_key
 
 # Logs that agree in these columns tell of the same event.
 EVENT_KEY = ("peer_ip", "router_id", "event_type", "message")

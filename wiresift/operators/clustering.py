@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.operators.relational import Dimension
+from wiresift.relational import Dimension
 
 logger = logging.getLogger(__name__)
 

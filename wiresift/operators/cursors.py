@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wiresift.functions.times import parse_time
 from wiresift.operators.documents import document_times
-from wiresift.operators.relational import Dimension, last_per_key
+from wiresift.relational import Dimension, last_per_key
 
 
 def latest_cursors(updates: DataFrame) -> DataFrame:

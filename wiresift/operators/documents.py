@@ -12,7 +12,7 @@ from wiresift.functions.columns import let
 from wiresift.functions.json_values import parse_json_as
 from wiresift.functions.text import WHITE_SPACE, strip
 from wiresift.functions.times import micros, parse_time, utc_hour
-from wiresift.operators.relational import checkpoint_with, enrich, first_per_key, union_all
+from wiresift.relational import checkpoint_with, enrich, first_per_key, union_all
 
 DOCUMENT_KEY = ("doc_index", "doc_id")
 POSITION = ("batch_seq", "line_no")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiresift.functions.times import ceil_to, floor_to, micros
-from wiresift.operators.relational import Dimension, checkpoint, enrich
+from wiresift.relational import Dimension, checkpoint, enrich
 
 GROUP = ("route", "receiver", "alertname")
 NOTIFICATION_KEY = ("route", "alertname", "notify_ts")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiresift.operators.relational import enrich
+from wiresift.relational import enrich
 
 # An axis with at most this share of the total variance is rounding noise.
 NEGLIGIBLE_SHARE = 1e-12

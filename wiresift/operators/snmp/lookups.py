@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from wiresift.functions.columns import let, transform_short
 from wiresift.functions.oids import preceding_column
 from wiresift.functions.snmp_text import VALUE_COLUMNS, render_reading, resolve_type
-from wiresift.operators.relational import Dimension, checkpoint
 from wiresift.operators.snmp.catalog import SIBLING_TYPES, Metric
 from wiresift.operators.snmp.indexes import decode_indexes
 from wiresift.operators.snmp.matching import (
@@ -31,6 +30,7 @@ from wiresift.operators.snmp.matching import (
     latest_in_columns,
     per_column,
 )
+from wiresift.relational import Dimension, checkpoint
 
 # A module, one of its columns, and the type for which that column's values are rendered.
 Cell = tuple[str, str, str]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wiresift.functions.columns import any_of, constant
 from wiresift.functions.oids import arcs_after, enclosing_subtree
 from wiresift.functions.snmp_text import VALUE_COLUMNS
-from wiresift.operators.relational import config_table, local_table
 from wiresift.operators.snmp.catalog import Catalog, Metric
 from wiresift.operators.snmp.selection import SCRAPE, is_answer
+from wiresift.relational import config_table, local_table
 
 # A module's name, and the OID of a table column or scalar that it reads.
 ColumnId = tuple[str, str]

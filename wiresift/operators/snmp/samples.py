@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.labels import present_labels, with_label, with_label_key
-from wiresift.operators.relational import Dimension, filter_in_place
 from wiresift.operators.snmp.catalog import Catalog, Metric
 from wiresift.operators.snmp.indexes import decode_indexes, has_unreadable_index
 from wiresift.operators.snmp.lookups import gather_readings, label_readings
@@ -16,6 +15,7 @@ from wiresift.operators.snmp.matching import as_metrics, match_metrics, per_colu
 from wiresift.operators.snmp.selection import SCRAPE, wanted_readings
 from wiresift.operators.snmp.targets import merge_labels, with_target_labels
 from wiresift.operators.snmp.values import decode_values, decoder_of, with_fault
+from wiresift.relational import Dimension, filter_in_place
 
 # Index types that can hold invalid text, or state an impossible length.
 _FALLIBLE_INDEX_TYPES = frozenset({"DisplayString", "OctetString", "InetAddress", "LldpPortId"})

@@ -15,8 +15,8 @@ from wiresift.functions.columns import any_of, first_case
 from wiresift.functions.oids import arcs_after, enclosing_subtree
 from wiresift.functions.patterns import jvm_regex
 from wiresift.functions.text import decode_utf8
-from wiresift.operators.relational import Dimension
 from wiresift.operators.snmp.catalog import Catalog, DynamicFilter, Module
+from wiresift.relational import Dimension
 
 SCRAPE = ("instance", "module_name", "ts")
 # Replies that say that a device has no such reading.

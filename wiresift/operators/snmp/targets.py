@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.labels import present_labels, with_label, with_label_key
-from wiresift.operators.relational import Dimension, last_per_key
 from wiresift.operators.snmp.selection import SCRAPE, is_answer
+from wiresift.relational import Dimension, last_per_key
 
 DEFAULT_JOB = "snmp"
 CLASH_PREFIX = "exported_"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wiresift.functions.times import EPOCH, utc_day
 from wiresift.operators.alerts import EPISODE_KEY, alert_episodes
 from wiresift.operators.notifications import NOTIFICATION_KEY, Notifications, Timing
-from wiresift.operators.relational import checkpoint, latest_time, union_all
 from wiresift.operators.routing import (
     Routing,
     active_periods,
@@ -21,6 +20,7 @@ from wiresift.operators.routing import (
 )
 from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import STEP, Grid
+from wiresift.relational import checkpoint, latest_time, union_all
 from wiresift.sources.stored import StoredTable
 
 EPISODES = """

@@ -12,8 +12,8 @@ from wiresift.functions.times import DEFAULT_ZONE
 from wiresift.operators.anomalies import Scoring, anomaly_report, log_vectors
 from wiresift.operators.features import HOUR_KEY, as_indexed, build_log_features, logs_of_hours
 from wiresift.operators.normalize import DEVICE_LOG_TYPE, normalize
-from wiresift.operators.relational import cached, local_table
 from wiresift.plans.hourly_features import MISSING, READY, FeatureStore
+from wiresift.relational import cached, local_table
 from wiresift.sources.stored import StoredTable, column_names
 
 logger = logging.getLogger(__name__)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wiresift.operators import documents
 from wiresift.operators.documents import DOCUMENT_KEY
-from wiresift.operators.relational import cached, checkpoint, drop_known, latest_time
+from wiresift.relational import cached, checkpoint, drop_known, latest_time
 from wiresift.sources.steps import Step, next_step
 from wiresift.sources.stored import StoredTable
 

@@ -23,7 +23,7 @@ from wiresift.operators.features import (
     logs_of_hours,
     null_profile,
 )
-from wiresift.operators.relational import checkpoint_with, last_per_key
+from wiresift.relational import checkpoint_with, last_per_key
 from wiresift.sources.stored import Partition, StoredTable
 
 logger = logging.getLogger(__name__)

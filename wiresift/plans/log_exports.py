@@ -13,7 +13,7 @@ from wiresift.operators.device_records import (
     repair_records,
 )
 from wiresift.operators.features import SNAPSHOT_SPAN, recent_logs
-from wiresift.operators.relational import checkpoint
+from wiresift.relational import checkpoint
 from wiresift.sources import schemas
 from wiresift.sources.log_files import json_array_records, unusable_array_files
 from wiresift.sources.stored import StoredTable

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.functions.times import utc_day
-from wiresift.operators.relational import Dimension, checkpoint
 from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import SAMPLE_COLUMNS
 from wiresift.operators.snmp.catalog import Catalog
@@ -16,6 +15,7 @@ from wiresift.operators.snmp.samples import decode_scrapes, faulty_readings
 from wiresift.operators.snmp.selection import SCRAPE, offer_to_modules, scrape_faults
 from wiresift.operators.snmp.targets import current_targets, up_samples
 from wiresift.plans.alerting import run_alert_rules
+from wiresift.relational import Dimension, checkpoint
 from wiresift.sources import schemas
 from wiresift.sources.landing import read_landing_folder
 from wiresift.sources.stored import StoredTable

@@ -17,8 +17,8 @@ from wiresift.operators.notifications import without_keys
 from wiresift.operators.routing import active_periods, identify_posts, route_by_label
 from wiresift.plans.alerting import notify_from_posts, notify_from_samples, run_alert_rules
 from wiresift.queries.inputs import last_sample_time, reported_samples, sample_grid
-from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
+from wiresift.storage import fresh_folder
 from wiresift.streaming.alerts import AlertStream, NotificationStream
 
 

@@ -10,12 +10,12 @@ from wiresift.operators.anomalies import VECTOR_COLUMNS, outliers_by_router, sco
 from wiresift.operators.clustering import cluster_vectors
 from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, build_log_features, model_rows
 from wiresift.operators.projection import pca_project
-from wiresift.operators.relational import checkpoint
 from wiresift.plans.anomaly_reports import report_from_raw_logs, report_table, run_scoring_job
 from wiresift.plans.hourly_features import FeatureStore, run_feature_job
 from wiresift.queries.inputs import indexed_logs
-from wiresift.sources.storage import fresh_folder
+from wiresift.relational import checkpoint
 from wiresift.sources.tables import read_table
+from wiresift.storage import fresh_folder
 from wiresift.streaming.anomalies import HourlyAnomalyStream
 
 

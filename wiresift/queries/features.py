@@ -10,8 +10,8 @@ from wiresift.operators.features import CONTEXT, FEATURES, HOUR_KEY, MODEL_INPUT
 from wiresift.operators.normalize import normalize
 from wiresift.plans.hourly_features import run_feature_job, run_previous_hour
 from wiresift.queries.inputs import indexed_logs, last_indexed_time
-from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
+from wiresift.storage import fresh_folder
 
 _LOG_IN_HOUR = ("log_id", *HOUR_KEY, "event_ts")
 

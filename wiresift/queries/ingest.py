@@ -13,8 +13,8 @@ from wiresift.operators.cursors import lag_behind_archive, latest_cursors
 from wiresift.operators.documents import DOCUMENT_KEY, POSITION
 from wiresift.plans.cursor_table import CursorTable
 from wiresift.plans.document_archive import DocumentArchive
-from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_table
+from wiresift.storage import fresh_folder
 from wiresift.streaming.ingest import cursor_stream, ingest_stream
 from wiresift.streaming.replay import replay_table, split_deliveries
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.functions.times import EPOCH
-from wiresift.operators.relational import latest_time
 from wiresift.operators.series import Grid, first_reports, with_series_key
+from wiresift.relational import latest_time
 from wiresift.sources.tables import read_table
 
 

@@ -13,8 +13,8 @@ from wiresift.plans import log_exports, log_intake
 from wiresift.queries.inputs import last_indexed_time
 from wiresift.sources.landing import read_all_files, write_landing_folder
 from wiresift.sources.log_files import device_logs
-from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_landed_files, read_table
+from wiresift.storage import fresh_folder
 from wiresift.streaming.logs import event_table, follow_ndjson, normalize_stream
 from wiresift.streaming.replay import replay_files, replay_table
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wiresift.functions.labels import label_value
 from wiresift.operators import series
 from wiresift.operators.interfaces import utilization_summary
-from wiresift.operators.relational import checkpoint
 from wiresift.operators.series import Matcher
 from wiresift.plans.series_store import export_text, merge_into_store, series_store
 from wiresift.queries.inputs import merged_samples, reported_samples, sample_grid
-from wiresift.sources.storage import fresh_folder
+from wiresift.relational import checkpoint
+from wiresift.storage import fresh_folder
 from wiresift.streaming.replay import split_deliveries
 
 SELECTORS = {

@@ -18,8 +18,8 @@ from wiresift.operators.snmp.values import decoder_of, with_numeric_value
 from wiresift.plans import snmp_samples
 from wiresift.sources.catalog import load_catalog, read_catalog
 from wiresift.sources.landing import write_landing_folder
-from wiresift.sources.storage import fresh_folder
 from wiresift.sources.tables import read_landed_files, read_table
+from wiresift.storage import fresh_folder
 from wiresift.streaming.snmp import SampleStream
 
 _READING = ("pdu_seq", *SCRAPE, "oid")

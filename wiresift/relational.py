@@ -16,7 +16,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from wiresift.functions.times import from_micros
 from wiresift.session import parallelism
-from wiresift.sources.storage import shared_folder
+from wiresift.storage import shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.wiresift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20

@@ -7,7 +7,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.operators.relational import local_table
 from wiresift.operators.snmp.catalog import (
     Catalog,
     CatalogError,
@@ -20,9 +19,10 @@ from wiresift.operators.snmp.catalog import (
     RegexRule,
     StaticFilter,
 )
+from wiresift.relational import local_table
 from wiresift.sources import schemas
-from wiresift.sources.storage import read_text
 from wiresift.sources.tables import read_source, read_table
+from wiresift.storage import read_text
 
 MAX_CATALOG_ROWS = 100_000
 

@@ -16,9 +16,9 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.operators.relational import local_table
+from wiresift.relational import local_table
 from wiresift.session import parallelism
-from wiresift.sources.storage import full_uri, make_folder
+from wiresift.storage import full_uri, make_folder
 
 _SELF_DESCRIBING_NAME = r"\A(-?\d+)_(-?\d+)(?:@(.*))?\.\w+\z"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"

@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.sources.storage import create_marker, exists, read_text
 from wiresift.sources.stored import StoredTable
+from wiresift.storage import create_marker, exists, read_text
 
 Facts = dict[str, Any]
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiresift.operators.relational import checkpoint, drop_known
-from wiresift.sources.storage import exists
+from wiresift.relational import checkpoint, drop_known
+from wiresift.storage import exists
 
 # The values of a table's leading partition columns.
 Partition = tuple[str, ...]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.sources import schemas
-from wiresift.sources.storage import size_in_bytes
+from wiresift.storage import size_in_bytes
 
 # Spark does not split scans much finer than this, so a smaller table leaves most cores idle.
 _MIN_SCAN_BYTES_PER_CORE = 2 << 20

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wiresift.functions.times import from_micros, in_range, micros
 from wiresift.operators.alerts import alert_episodes, state_changes
 from wiresift.operators.notifications import Notifications, Timing, resume_periods
-from wiresift.operators.relational import checkpoint, checkpoint_with, last_per_key
 from wiresift.operators.routing import (
     POSTED_ALERT,
     Routing,
@@ -23,6 +22,7 @@ from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import SAMPLE_COLUMNS, STEP, Grid, with_series_key
 from wiresift.plans.alerting import EPISODES, outbox_table
 from wiresift.plans.series_store import SAMPLES
+from wiresift.relational import checkpoint, checkpoint_with, last_per_key
 from wiresift.sources import schemas
 from wiresift.sources.steps import Facts, Step
 from wiresift.sources.stored import StoredTable
