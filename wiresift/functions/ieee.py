@@ -6,6 +6,7 @@ Alert rules need the usual floating-point behaviour instead.
 
 from __future__ import annotations
 
+import math
 import operator
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ def divide(left: Column, right: Column) -> Column:
 
 def greater(left: Column | float, right: Column | float) -> Column:
     """``left > right``; false if either is NaN."""
-    return (F.lit(left) > right) & ~F.isnan(F.lit(left))
+    return F.nanvl(F.lit(left), F.lit(-math.inf)) > right
 
 
 def equal(left: Column, right: Column | float) -> Column:
