@@ -31,6 +31,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+class TemporaryFolder:
+    """A new folder under the shared one, which only the object that made it can remove."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.path = fresh_folder(spark, name)
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
