@@ -166,12 +166,13 @@ def drop_known(
     not shuffled when the keys of ``rows`` are within the broadcast limit. ``rows`` are read more
     than once, so they should be stored or cached.
     """
-    ranges = [F.array(F.min(name), F.max(name)) for name in ranged]
-    size, *bounds = rows.agg(_size_of(keys), *ranges).first()
-    for name, (low, high) in zip(ranged, bounds):
-        known = known.where(F.col(name).between(low, high))
+    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in ranged]
+    # Through Arrow, times come back with their zone and so mean the same when they are sent again.
+    (bounds,) = rows.agg(_size_of(keys).alias("_size"), *ranges).toArrow().to_pylist()
+    for name in ranged:
+        known = known.where(F.col(name).between(*bounds[name]))
     known = known.select(*keys)
-    if size <= _broadcast_limit(rows.sparkSession):
+    if bounds["_size"] <= _broadcast_limit(rows.sparkSession):
         known = known.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
     return rows.join(known, list(keys), "left_anti")
 

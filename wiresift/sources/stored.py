@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from wiresift.storage import exists
 # The values of a table's leading partition columns.
 Partition = tuple[str, ...]
 
+_PARALLEL_LOOKUPS = 8
 _FORMAT_OPTIONS = {
     # By default JSON times stop at milliseconds, and a CR ends a line of text.
     "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
@@ -62,11 +65,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All stored rows; none if the table does not exist yet."""
-        return self._load([self.path])
+        return self._load([self.path] if self.exists() else [])
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of ``partitions``, without listing the folders of any others."""
-        return self._load([self._folder_of(partition) for partition in partitions])
+        stored = self._stored(partitions)
+        # Only the log of a streaming sink knows which of its files count.
+        if stored and exists(self.spark, f"{self.path}/_spark_metadata"):
+            leading = F.concat_ws("/", *self.partition_by[: len(stored[0])])
+            return self.read().where(leading.isin(["/".join(part) for part in stored]))
+        return self._load(list(map(self._folder_of, stored)))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` would be written to."""
@@ -92,7 +100,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the others in ``covering``."""
-        stored = [part for part in covering if exists(self.spark, self._folder_of(part))]
+        stored = self._stored(covering)
         filled = Observation()
         rows = self._arranged(rows)
         blank = rows.drop(*self.partition_by).limit(0)
@@ -104,6 +112,16 @@ class StoredTable:
             for part in set(stored) - set(map(tuple, filled.get["parts"])):
                 blank.write.format(self.file_format).mode("overwrite").save(self._folder_of(part))
 
+    def replace_rows(self, rows: DataFrame, covered: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that agree with a row of ``covered``.
+
+        ``covered`` has some of the table's columns, the partition columns among them. Only its
+        partitions are rewritten, and ``rows`` must lie within those.
+        """
+        parts = self.partitions_of(covered)
+        others = self.read_partitions(parts).join(covered, covered.columns, "left_anti")
+        self.replace_partitions(others.unionByName(rows.select(*self.columns)), covering=parts)
+
     @property
     def _options(self) -> dict[str, str]:
         return _FORMAT_OPTIONS.get(self.file_format, {})
@@ -112,8 +130,13 @@ class StoredTable:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return "/".join([self.path, *levels])
 
+    def _stored(self, partitions: Iterable[Partition]) -> list[Partition]:
+        partitions = list(partitions) if self.exists() else []
+        with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
+            found = pool.map(lambda part: exists(self.spark, self._folder_of(part)), partitions)
+            return list(compress(partitions, found))
+
     def _load(self, folders: list[str]) -> DataFrame:
-        folders = [folder for folder in folders if exists(self.spark, folder)]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)

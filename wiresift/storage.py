@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -50,12 +51,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` if need be."""
     file_system, location = _resolve(spark, path)
@@ -68,6 +63,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system and path under which Python tasks reach ``path``."""
+    return FileSystem.from_uri(full_uri(spark, path).replace("s3a://", "s3://", 1))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -79,14 +79,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+    """`create_file` with JSON content."""
+    create_file(spark, path, json.dumps(content))
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     file_system, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     if file_system.exists(location):
         raise FileExistsError(f"{path} already exists; is another run writing here?")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     if not file_system.rename(draft, location):
