@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from wiresift.relational import BROADCAST_LIMIT_SETTING
-from wiresift.session import build_session
+from wiresift.session import RECOMMENDED_SETTINGS, build_session
 from wiresift.sources import schemas
 
 
@@ -69,6 +69,16 @@ def result(running_queries, query):
     return running_queries[query].result()
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session without the library's recommended settings, or any that its operators have made."""
+    session = spark.newSession()
+    for name in [*RECOMMENDED_SETTINGS, "spark.sql.variant.allowDuplicateKeys"]:
+        if session.conf.isModifiable(name):
+            session.conf.unset(name)
+    return session
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(spark):
     """Make every measured table count as too large to broadcast."""

@@ -101,7 +101,7 @@ def assert_matches_sql(actual, duck, sql):
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in fields]
+    order = [(field.name, "ascending") for field in fields if not pa.types.is_nested(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in fields:
         got, wanted = actual[field.name], expected[field.name].cast(field.type)

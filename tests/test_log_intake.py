@@ -1,17 +1,24 @@
 """Taking in and exporting device logs. All messages, broken ones too, are made up for the tests."""
 
 import csv
+import gzip
 import json
+import os
+import re
 from functools import partial
 
 import pytest
 
 from tests.support import at, files_under, records, table, tuples
+from wiresift.operators.device_records import flatten_ecs, repair_records
 from wiresift.operators.normalize import PARSE_FAILURE_TAG, flatten_records, normalize
 from wiresift.plans import log_exports, log_intake
-from wiresift.sources.landing import read_all_files, read_landing_folder, write_landing_folder
-from wiresift.streaming.logs import event_table, follow_ndjson, normalize_stream
-from wiresift.streaming.replay import deliver, run_stream
+from wiresift.sources.json_arrays import json_array_records, unusable_array_files
+from wiresift.sources.landing import read_whole_files
+from wiresift.streaming.logs import normalize_stream
+from wiresift.streaming.replay import deliver
+
+DAY = 86_400
 
 
 def raw_logs(spark, messages, first_id=0, log_type="cisco_logs"):
@@ -71,61 +78,70 @@ def test_a_restarted_stream_neither_loses_nor_repeats_logs(spark, tmp_path):
     assert tuples(stored, "log_id") == [(0,), (1,), (2,)]
 
 
-def test_landed_files_survive_the_trip_through_a_folder(spark, landing):
-    hosts = [None, "", "edge 1/a+b%20@é.example:514"]
-    rows = [(n - 1, at(n + 0.000001), host, f"body {n}\r\n°") for n, host in enumerate(hosts)]
-    columns = "file_id", "landed_at", "source_host", "file_body"
-    files = table(spark, "landed_files", [dict(zip(columns, row)) for row in rows])
-    write_landing_folder(files, str(landing))
-    assert tuples(read_landing_folder(spark, str(landing)), *columns) == rows
-
-
-def test_syslog_lines_are_numbered_and_collected_once(spark, landing, tmp_path):
-    collect = partial(log_intake.collect_syslog, spark, str(landing), f"{tmp_path}/messages")
-    (landing / "a.log").write_bytes(b"same\r\n\n  \nsame\rstill")
-    collect()
-    (landing / "b.log").write_bytes(b"same\n")
-    stored = collect("relay", {"site": "north"}).read()
-    assert tuples(stored, "log_type", "line_no", "message", "fields") == [
-        ("relay", 1, "same", {"site": "north"}),
-        ("syslog", 1, "same", {}),
-        ("syslog", 3, "  ", {}),
-        ("syslog", 4, "same\rstill", {}),
-    ]
-
-
-def test_ndjson_is_followed_across_restarts(spark, landing, tmp_path):
-    deliveries = {
-        "1_0@relay.json": '{"host.name": "dotted", "host": {"name": "nested"}}\n \t\n{"cut',
-        "2_0@relay.json": '{"host": {"name": 5}, "log.level": "info", "message": "hello"}\r\n',
-    }
-    for name, body in deliveries.items():
-        (landing / name).write_bytes(body.encode())
-        files = read_landing_folder(spark, str(landing), streaming=True)
-        run_stream(follow_ndjson(files, f"{tmp_path}/events", f"{tmp_path}/progress"))
-    assert tuples(event_table(spark, f"{tmp_path}/events").read().drop("event_ts")) == [
-        (1, 1, "nested", None, None, False),
-        (1, 3, "relay", None, '{"cut', True),
-        (2, 1, "relay", "info", "hello", False),
-    ]
+def test_repeated_member_names_parse_in_any_session(plain_session):
+    raw = raw_logs(plain_session, ['{"hostname": "first", "hostname": "last"}'])
+    assert tuples(flatten_records(normalize(raw)), "host_name", "parse_failed") == [("last", False)]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_an_hour_is_read_from_its_day_and_the_strays(spark, tmp_path, capsys, streamed):
+    def log(log_id, event_day, arrival_day):
+        message = json.dumps({"timestamp": at(DAY * event_day + 5).isoformat()})
+        arrival = at(DAY * arrival_day + 9)
+        return dict(log_id=log_id, received_at=arrival, log_type="cisco_logs", message=message)
+
+    raw = table(spark, "raw_logs", [log(0, 0, 0), log(1, 0, 3), log(2, 0, 400), log(3, 1, 1)])
+    target = f"{tmp_path}/logs"
+    if streamed:
+        job = partial(normalize_stream, target=target, checkpoint=f"{tmp_path}/progress")
+        deliver(raw, f"{tmp_path}/inbox", job)
+    else:
+        log_intake.index_logs(raw, target)
+    hour = log_intake.read_events(log_intake.log_table(spark, target), at(0), at(3600))
+    assert tuples(hour, "log_id", "event_day") == list(enumerate(["2025-01-01"] * 2 + ["stray"]))
+    hour.explain("formatted")
+    assert re.search(r"PartitionFilters: .*IN \(2025-01-01,stray\)", capsys.readouterr().out)
+    assert streamed or not any("2025-01-02" in path for path in hour.inputFiles())
 
 
 def test_unusable_files_are_listed_and_the_rest_exported(spark, landing, tmp_path):
     bodies = ["", " \n", '[{"msg": "cut"}', '{"msg": "no array"}', '[1, {"msg": "a\\nb"}, {}]']
     for number, body in enumerate(bodies):
-        (landing / f"{number}_0@edge%3A1.json").write_text(body)
-    files = read_all_files(spark, str(landing))
+        (landing / f"{number}.json").write_text(body)
+    files = read_whole_files(spark, str(landing))
     log_exports.export_messages(files, f"{tmp_path}/text", f"{tmp_path}/skipped")
     listed = log_exports.list_unusable_files(files, f"{tmp_path}/skipped").read()
     reasons = ["empty", "empty", "malformed", "not_an_array"]
-    assert tuples(listed, "file_id", "reason") == list(enumerate(reasons))
+    expected = [(f"{number}.json", reason) for number, reason in enumerate(reasons)]
+    assert tuples(listed, "file_path", "reason") == expected
     assert b"".join(files_under(tmp_path / "text").values()) == b"a\nb\n"
 
 
+def test_a_very_large_array_yields_every_record(spark, landing):
+    body = json.dumps([{"msg": "x" * 10_000}] * 16_000)
+    (landing / "whole.json").write_text(body)
+    with gzip.open(landing / "cut.json.gz", "wt", compresslevel=1) as cut_off:
+        cut_off.write(body[:-1])
+    files = read_whole_files(spark, str(landing))
+    assert len(body) > 150 << 20 and json_array_records(files).count() == 16_000
+    unusable = tuples(unusable_array_files(files), "file_path", "reason")
+    assert unusable == [("cut.json.gz", "malformed")]
+
+
+def test_untouched_members_keep_their_spelling(plain_session):
+    record = r'''{"severity_num": 3.0, "big": 1e400, "n": 1, "n": [ 1.10,
+        {"a b": " \u00e9"} ], "q\"": -0}'''
+    files = table(plain_session, "landed_files", [dict(landed_at=at(0), file_body=f"[{record}]")])
+    kept = r'''{"severity_num":3.0,"big":1e400,"n":[1.10,{"a b":" \u00e9"}],"q\"":-0,'''
+    added = '"timestamp":"2025-01-01T00:00:00","severity":"informational"}'
+    assert tuples(repair_records(json_array_records(files)), "record_json") == [(kept + added,)]
+    assert tuples(flatten_ecs(json_array_records(files)), "level_num") == [("3.0",)]
+
+
 def test_csv_is_fully_quoted_and_reads_back(spark, landing, tmp_path):
     message = ' "quoted", back\\slash\\" é\r\nnext '
-    (landing / "1_0.json").write_text(json.dumps([{"msg": message, "hostname": ""}, {}]))
-    files, target = read_landing_folder(spark, str(landing)), tmp_path / "csv"
+    (landing / "logs.json").write_text(json.dumps([{"msg": message, "hostname": ""}, {}]))
+    files, target = read_whole_files(spark, str(landing)), tmp_path / "csv"
     export = partial(log_exports.export_csv, files, str(target), f"{tmp_path}/skipped")
     rows = tuples(export(), *log_exports.ECS_CSV_HEADER)
     first_export = files_under(target)
@@ -147,8 +163,9 @@ def test_repaired_times_keep_their_clock_reading(spark, landing, tmp_path):
         "2025-02-30T00:00:00": "1970-01-01T00:00:01.500000",
         1735786800: "1970-01-01T00:00:01.500000",
     }
-    (landing / "1_1500000.json").write_text(json.dumps([{"timestamp": time} for time in repairs]))
-    files = read_landing_folder(spark, str(landing))
+    (landing / "logs.json").write_text(json.dumps([{"timestamp": time} for time in repairs]))
+    os.utime(landing / "logs.json", (0, 1.5))
+    files = read_whole_files(spark, str(landing))
     log_exports.export_repaired_logs(files, f"{tmp_path}/export", f"{tmp_path}/skipped")
     lines = b"".join(files_under(tmp_path / "export").values()).splitlines()
     expected = [{"timestamp": time, "severity": "informational"} for time in repairs.values()]

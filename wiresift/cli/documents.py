@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
+from wiresift.operators.index_documents import IndexFields, documents_of_index
 from wiresift.plans.cursor_table import CursorTable
 from wiresift.plans.document_archive import DocumentArchive
+from wiresift.plans.log_intake import DocumentIndex
 from wiresift.sources.tables import read_source, stream_source
 from wiresift.streaming.ingest import cursor_stream, ingest_stream
 from wiresift.streaming.replay import run_stream
@@ -18,6 +21,25 @@ def ingest(spark: SparkSession, batches: str, root: str, horizon: timedelta | No
     DocumentArchive(spark, root, horizon).ingest(read_source(spark, batches, "ingest_batches"))
 
 
+def index_documents(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    source_format: str = "archive",
+    fields: Sequence[tuple[str, str]] = (),
+) -> None:
+    """Load documents into a log index for the hourly jobs, setting undated ones aside.
+
+    The source is an archive that ingest wrote, or an index table in any Spark format with _index,
+    _id and a column per field. Fields rename time, host, message, level, value and tags.
+    """
+    if source_format == "archive":
+        documents = DocumentArchive(spark, source).documents()
+    else:
+        documents = documents_of_index(spark.read.load(source, source_format))
+    DocumentIndex(spark, root).load(documents, IndexFields(**dict(fields)))
+
+
 def upsert_cursors(spark: SparkSession, updates: str, root: str) -> None:
     """Apply bookmark writes to the cursor table."""
     CursorTable(spark, root).upsert(read_source(spark, updates, "cursor_updates"))
@@ -49,4 +71,4 @@ def stream_cursors(
     run_stream(cursor_stream(stream_source(spark, updates, "cursor_updates"), table), every)
 
 
-COMMANDS = (ingest, upsert_cursors, show_cursor, stream_documents, stream_cursors)
+COMMANDS = (ingest, index_documents, upsert_cursors, show_cursor, stream_documents, stream_cursors)

@@ -5,12 +5,21 @@ Member names are case-sensitive and may contain dots; several names reach into n
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import let
 
 
+def allow_repeated_names(rows: DataFrame) -> None:
+    """Let the session of ``rows`` parse an object that repeats a name; its last value counts.
+
+    Such an object is valid JSON, but Spark refuses it by default and offers no option per call. So
+    every operator that parses JSON calls this. The setting changes no result of any other input.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json_as(text: Column, data_type: str) -> Column:
     """Null unless ``text`` is exactly one standard JSON value; else a struct whose ``value`` is
     that value as ``data_type``, or null if it does not fit the type.
@@ -45,16 +54,6 @@ def opens_object(text: Column) -> Column:
     return text.startswith("{") | text.rlike(r"\A\s*\{")
 
 
-def is_object(value: Column) -> Column:
-    """Whether ``value`` is a JSON object. Never null."""
-    return F.try_variant_get(value, "$", "struct<any_member: variant>").isNotNull()
-
-
-def member(value: Column, *names: str) -> Column:
-    """A member as a variant."""
-    return F.try_variant_get(value, _path(names), "variant")
-
-
 def text_member(value: Column, *names: str) -> Column:
     """A string member decoded, any other as JSON text; null if it is missing or null."""
     return F.try_variant_get(value, _path(names), "string")
@@ -68,18 +67,9 @@ def string_member(value: Column, *names: str) -> Column:
 
 def int_member(value: Column, *names: str) -> Column:
     """A member that is a 32-bit JSON integer; null for any other, ``"3"`` and ``3.0`` included."""
-    is_integer = F.schema_of_variant(member(value, *names)) == "BIGINT"
+    is_integer = F.schema_of_variant(F.try_variant_get(value, _path(names), "variant")) == "BIGINT"
     return F.when(is_integer, F.try_variant_get(value, _path(names), "int"))
 
 
-def with_members(value: Column, members: dict[str, Column]) -> Column:
-    """The JSON object ``value`` as one line of text, with ``members`` set or overwritten."""
-    kept = F.map_filter(value.cast("map<string, variant>"), lambda name, _: ~name.isin(*members))
-    added = F.map_from_arrays(
-        F.lit(list(members)), F.array(*(column.cast("variant") for column in members.values()))
-    )
-    return F.to_json(F.map_concat(kept, added))
-
-
 def _path(names: tuple[str, ...]) -> str:
     return "$" + "".join(f'["{name}"]' for name in names)

@@ -1,17 +1,11 @@
-"""Repair and flattening of device records, as `json_array_records` gives them."""
+"""Typing, repair and flattening of device records, as `json_array_records` gives them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.json_values import (
-    int_member,
-    member,
-    string_member,
-    text_member,
-    with_members,
-)
+from wiresift.functions.json_texts import int_of, json_of, object_text, quoted, string_of, text_of
 from wiresift.functions.severity import SEVERITY_NAMES, severity_name
 from wiresift.functions.times import canonical_time_text, parse_time, utc_text
 
@@ -19,25 +13,38 @@ DEFAULT_HOST_IP = "192.0.2.1"
 DEFAULT_SEVERITY = 6
 
 
+def device_logs(records: DataFrame) -> DataFrame:
+    """The six standard fields of each device record; a member of the wrong JSON type is null."""
+    record = F.col("record")
+    return records.select(
+        "file_id",
+        "record_no",
+        *(string_of(record, name).alias(name) for name in ("hostname", "app_name", "msg")),
+        *(int_of(record, name).alias(name) for name in ("severity_num", "facility")),
+        string_of(record, "timestamp").alias("time_text"),
+    )
+
+
 def repair_records(records: DataFrame) -> DataFrame:
     """Respell each record's time in ISO form and name its severity, keeping all other members.
 
     A missing or invalid time is replaced by the file's landing time, in UTC.
     """
-    stated = text_member(F.col("record"), "timestamp")
-    checked = records.withColumn("time_replaced", parse_time(stated).isNull())
+    stated = F.col("time_text")
+    checked = records.withColumn("time_text", string_of(F.col("record"), "timestamp"))
+    checked = checked.withColumn("time_replaced", parse_time(stated).isNull())
     chosen = F.when(F.col("time_replaced"), utc_text(F.col("landed_at"))).otherwise(stated)
     repaired = checked.withColumn("time_text", chosen).withColumns(
         {"time_text": canonical_time_text(F.col("time_text")), "severity": _level_name()}
     )
-    changes = {"timestamp": F.col("time_text"), "severity": F.col("severity")}
+    changes = {"timestamp": quoted(F.col("time_text")), "severity": quoted(F.col("severity"))}
     return repaired.select(
         "file_id",
         "record_no",
         "time_text",
         "time_replaced",
         "severity",
-        with_members(F.col("record"), changes).alias("record_json"),
+        object_text(F.col("record"), changes).alias("record_json"),
     )
 
 
@@ -46,8 +53,9 @@ def flatten_ecs(records: DataFrame, default_ip: str = DEFAULT_HOST_IP) -> DataFr
 
     ``full_json`` is the record plus its common-schema members, except the host address.
     """
-    instant = F.coalesce(parse_time(text_member(F.col("record"), "timestamp")), "landed_at")
-    flat = records.withColumns(
+    record = F.col("record")
+    instant = F.coalesce(parse_time(F.col("time_text")), "landed_at")
+    flat = records.withColumn("time_text", string_of(record, "timestamp")).withColumns(
         {
             "time_text": F.translate(F.substring(utc_text(instant), 1, 19), " ", "T"),
             "host_ip": _text_or("host_ip", default_ip),
@@ -58,16 +66,13 @@ def flatten_ecs(records: DataFrame, default_ip: str = DEFAULT_HOST_IP) -> DataFr
             "message": _text_or("msg", "unknown"),
         }
     )
-    severity = member(F.col("record"), "severity_num")
     added = {
-        "@timestamp": F.col("time_text"),
-        "log.level": F.col("level_name"),
-        "log.level_num": F.nvl2(
-            severity.cast("string"), severity, F.lit(DEFAULT_SEVERITY).cast("variant")
-        ),
-        "host.name": F.col("host_name"),
-        "observer.product": F.col("product"),
-        "message": F.col("message"),
+        "@timestamp": quoted(F.col("time_text")),
+        "log.level": quoted(F.col("level_name")),
+        "log.level_num": F.coalesce(json_of(record, "severity_num"), "level_num"),
+        "host.name": quoted(F.col("host_name")),
+        "observer.product": quoted(F.col("product")),
+        "message": quoted(F.col("message")),
     }
     return flat.select(
         "file_id",
@@ -79,19 +84,19 @@ def flatten_ecs(records: DataFrame, default_ip: str = DEFAULT_HOST_IP) -> DataFr
         "level_num",
         "product",
         F.replace("message", F.lit("\n"), F.lit(" ")).alias("message"),
-        with_members(F.col("record"), added).alias("full_json"),
+        object_text(record, added).alias("full_json"),
     )
 
 
 def message_texts(records: DataFrame) -> DataFrame:
     """The bare ``msg`` of every record in which it is a string."""
-    return records.select(string_member(F.col("record"), "msg").alias("msg")).dropna()
+    return records.select(string_of(F.col("record"), "msg").alias("msg")).dropna()
 
 
 def _text_or(name: str, default: str) -> Column:
-    return F.coalesce(text_member(F.col("record"), name), F.lit(default))
+    return F.coalesce(text_of(F.col("record"), name), F.lit(default))
 
 
 def _level_name() -> Column:
-    number = int_member(F.col("record"), "severity_num")
+    number = int_of(F.col("record"), "severity_num")
     return severity_name(number, SEVERITY_NAMES[DEFAULT_SEVERITY])

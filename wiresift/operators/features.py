@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import all_of, first_case
-from wiresift.functions.json_values import int_member, parse_json_object, text_member
+from wiresift.functions.json_values import (
+    allow_repeated_names,
+    int_member,
+    parse_json_object,
+    text_member,
+)
 from wiresift.functions.text import parse_number
 from wiresift.functions.times import DEFAULT_ZONE, hour_labels, in_range, whole_hours
 
@@ -87,6 +92,7 @@ def text_signals(text: Column, keywords: Sequence[str] = ERROR_KEYWORDS) -> dict
 
 def json_features(logs: DataFrame) -> DataFrame:
     """Features of logs whose message is a JSON device record."""
+    allow_repeated_names(logs)
     record, text = F.col("record"), F.col("text")
     return (
         logs.withColumn("record", parse_json_object(F.col("message")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.json_values import (
+    allow_repeated_names,
     int_member,
     opens_object,
     parse_json,
@@ -27,6 +28,7 @@ def parse_payloads(raw: DataFrame, log_type: str = DEVICE_LOG_TYPE) -> DataFrame
 
     Only messages of ``log_type`` with a pair of braces on one line are tried.
     """
+    allow_repeated_names(raw)
     message, parsed = F.col("message"), F.col("parsed")
     candidate = (F.col("log_type") == log_type) & message.rlike(_BRACES_ON_ONE_LINE)
     return (

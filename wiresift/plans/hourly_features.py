@@ -86,8 +86,10 @@ class FeatureStore:
     ) -> dict[Partition, str]:
         """Whether each hour of the range is ready to score, empty, or missing its vectors."""
         in_range = _labels_in_range(start, end, zone)
+        asked = list(hours_between(start, end, zone)) if start and end else None
+        stored = self.vectors.read() if asked is None else self.load_vectors(asked)
         runs = self.finished.read().select(*HOUR_KEY, "run_id", "model_rows")
-        vectors = self.vectors.read().select(*HOUR_KEY, "run_id", F.lit(1).alias("vectors"))
+        vectors = stored.select(*HOUR_KEY, "run_id", F.lit(1).alias("vectors"))
         status = F.expr(f"""
             CASE WHEN max(model_rows) < 2 THEN '{EMPTY}'
                  WHEN max(model_rows) = sum(vectors) THEN '{READY}' ELSE '{MISSING}' END
@@ -95,8 +97,8 @@ class FeatureStore:
         per_run = runs.unionByName(vectors, allowMissingColumns=True).where(in_range)
         # Run ids sort by time, so each hour is left with the status of its latest run.
         known = sorted(per_run.groupBy("run_id", *HOUR_KEY).agg(status).collect())
-        asked = hours_between(start, end, zone) if start and end else ()
-        return dict.fromkeys(asked, MISSING) | {(day, hour): state for _, day, hour, state in known}
+        found = {(day, hour): state for _, day, hour, state in known}
+        return dict.fromkeys(asked or (), MISSING) | found
 
 
 def run_feature_job(

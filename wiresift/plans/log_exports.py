@@ -15,7 +15,7 @@ from wiresift.operators.device_records import (
 from wiresift.operators.features import SNAPSHOT_SPAN, recent_logs
 from wiresift.relational import checkpoint
 from wiresift.sources import schemas
-from wiresift.sources.log_files import json_array_records, unusable_array_files
+from wiresift.sources.json_arrays import json_array_records, unusable_array_files
 from wiresift.sources.stored import StoredTable
 
 # The header of the common-schema CSV, by the column that fills each field.

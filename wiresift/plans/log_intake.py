@@ -1,43 +1,55 @@
-"""Jobs that bring device messages into the log tables."""
+"""Jobs that bring device messages and archived documents into log tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.functions.times import utc_day
+from wiresift.functions.times import in_range, micros, utc_day
+from wiresift.operators.documents import DOCUMENT_KEY
+from wiresift.operators.index_documents import IndexFields, logs_of_documents
 from wiresift.operators.normalize import DEVICE_LOG_TYPE, normalize
-from wiresift.sources.landing import read_landing_folder
-from wiresift.sources.log_files import syslog_messages
+from wiresift.relational import checkpoint
+from wiresift.sources import schemas
 from wiresift.sources.stored import StoredTable
 
 LOG_RECORDS = """
     log_id bigint, received_at timestamp, event_ts timestamp, log_type string,
     host struct<ip: string, name: string>, observer struct<product: string>,
     log struct<level: string, level_num: int>, message string, raw_message string,
-    tags array<string>, arrival_day string
-"""
-SYSLOG_MESSAGES = """
-    file_id bigint, line_no int, received_at timestamp, log_type string, source_host string,
-    message string, fields map<string, string>, arrival_day string
+    tags array<string>, event_day string
 """
+DOCUMENT_LOGS = f"{schemas.INDEXED_LOGS}, doc_index string, doc_id string"
+
+# Logs that are dated further than this from their arrival share one partition, so that wrong device
+# clocks scatter no small files over the calendar.
+CLOCK_TOLERANCE = timedelta(days=30)
+STRAY_DAY = "stray"
 
 
 def log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> StoredTable:
     """The table of normalised log records."""
-    return StoredTable(spark, path, LOG_RECORDS, ("arrival_day",), file_format, rebalance=False)
+    return StoredTable(spark, path, LOG_RECORDS, ("event_day",), file_format, rebalance=False)
 
 
-def syslog_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table of unparsed syslog lines."""
-    return StoredTable(spark, path, SYSLOG_MESSAGES, ("arrival_day",), rebalance=False)
+def with_event_day(logs: DataFrame, arrival: str = "received_at") -> DataFrame:
+    """Add the partition column: the UTC day of the event, or `STRAY_DAY`."""
+    plausible = F.abs(F.unix_micros("event_ts") - F.unix_micros(arrival)) <= micros(CLOCK_TOLERANCE)
+    day = F.when(plausible, utc_day(F.col("event_ts"))).otherwise(STRAY_DAY)
+    return logs.withColumn("event_day", day)
 
 
-def with_arrival_day(logs: DataFrame) -> DataFrame:
-    """Add the partition column. Arrival decides it, so wrong device clocks scatter no files."""
-    return logs.withColumn("arrival_day", utc_day(F.col("received_at")))
+def read_events(table: StoredTable, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The logs of ``[start, end)``, however late they came. Only their days' folders are listed."""
+    wanted = in_range(F.col("event_ts"), start, end)
+    if not (start and end):
+        return table.read().where(wanted)
+    first, last = (time.astimezone(UTC).date() for time in (start, end - timedelta.resolution))
+    days = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)] + [STRAY_DAY]
+    listed = table.read_partitions((day,) for day in days)
+    return listed.where(F.col("event_day").isin(days) & wanted)
 
 
 def index_logs(
@@ -49,20 +61,23 @@ def index_logs(
 ) -> StoredTable:
     """Normalise raw messages and append those not indexed yet to the log table at ``target``."""
     table = log_table(raw.sparkSession, target, file_format)
-    records = with_arrival_day(normalize(raw, log_type, source_zone))
+    records = with_event_day(normalize(raw, log_type, source_zone))
     table.append_new(records, keys=["log_id"], ranged=["log_id"])
     return table
 
 
-def collect_syslog(
-    spark: SparkSession,
-    folder: str,
-    target: str,
-    log_type: str = "syslog",
-    fields: Mapping[str, str] | None = None,
-) -> StoredTable:
-    """Append the lines of the text files in ``folder`` to a raw log table, each only once."""
-    table = syslog_table(spark, target)
-    messages = syslog_messages(read_landing_folder(spark, folder), log_type, fields)
-    table.append_new(with_arrival_day(messages), keys=["file_id", "line_no"])
-    return table
+class DocumentIndex:
+    """Search-index documents as ``logs`` for the hourly jobs, apart from the ``undated`` ones."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.logs = StoredTable(
+            spark, f"{root}/logs", f"{DOCUMENT_LOGS}, event_day string", ("event_day",)
+        )
+        self.undated = StoredTable(spark, f"{root}/undated", f"{DOCUMENT_LOGS}, line string")
+
+    def load(self, documents: DataFrame, fields: IndexFields = IndexFields()) -> None:
+        """Add the ``documents`` that are not here yet; see `logs_of_documents`."""
+        logs = checkpoint(logs_of_documents(documents, fields))
+        dated = with_event_day(logs.where("event_ts IS NOT NULL"), arrival="indexed_at")
+        self.logs.append_new(dated, DOCUMENT_KEY)
+        self.undated.append_new(logs.where("event_ts IS NULL"), DOCUMENT_KEY)

@@ -64,7 +64,7 @@ def hourly_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_logs_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly anomaly reports straight from the raw device messages."""
-    raw = read_table(spark, data_dir, "raw_logs", spread=True)
+    raw = read_table(spark, data_dir, "raw_logs")
     return report_from_raw_logs(raw, fresh_folder(spark, "raw-anomalies")).read()
 
 

@@ -44,7 +44,7 @@ def encode_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecs_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs built straight from the normalised raw messages."""
-    logs = features.as_indexed(normalize(read_table(spark, data_dir, "raw_logs", spread=True)))
+    logs = features.as_indexed(normalize(read_table(spark, data_dir, "raw_logs")))
     encoded = features.model_rows(features.build_log_features(logs, layout="ecs"))
     return encoded.select(*_LOG_IN_HOUR, "router_id", "event_type", "peer_ip", *MODEL_INPUTS)
 

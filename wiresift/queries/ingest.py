@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiresift.functions.times import DEFAULT_ZONE, hour_labels
 from wiresift.operators import documents
 from wiresift.operators.cursors import lag_behind_archive, latest_cursors
 from wiresift.operators.documents import DOCUMENT_KEY, POSITION
 from wiresift.plans.cursor_table import CursorTable
 from wiresift.plans.document_archive import DocumentArchive
+from wiresift.plans.log_intake import DocumentIndex
 from wiresift.sources.tables import read_table
 from wiresift.storage import fresh_folder
 from wiresift.streaming.ingest import cursor_stream, ingest_stream
@@ -36,6 +38,26 @@ def archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _filled_archive(spark, data_dir).documents().select(*_ARCHIVED_LINE)
 
 
+def archive_to_log_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived documents into a log index, and return them with the undated ones."""
+    index = DocumentIndex(spark, fresh_folder(spark, "document-index"))
+    index.load(_filled_archive(spark, data_dir).documents())
+    logs = index.logs.read().unionByName(index.undated.read(), allowMissingColumns=True)
+    return logs.withColumns(hour_labels(F.col("event_ts"), DEFAULT_ZONE)).selectExpr(
+        *DOCUMENT_KEY,
+        "indexed_at",
+        "event_ts",
+        "day",
+        "hour_window",
+        "message",
+        "level_text",
+        "value_text",
+        "host.ip AS host_ip",
+        "host.name AS host_name",
+        "tags",
+    )
+
+
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the first half of the batches, then offer all of them to a second run."""
     root, batches = fresh_folder(spark, "resumed-archive"), _batches(spark, data_dir)
@@ -89,7 +111,7 @@ def stream_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingest_batches", spread=True)
+    return read_table(spark, data_dir, "ingest_batches")
 
 
 def _accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

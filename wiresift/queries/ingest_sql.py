@@ -45,6 +45,22 @@ ARCHIVED_DOCUMENTS = f"""
     SELECT doc_index, doc_id, batch_seq, line_no, folder, line FROM accepted WHERE copy_no = 1
 """
 
+DOCUMENT_LOGS = f"""
+    SELECT * EXCLUDE (source, clock), strftime(clock, '%Y-%m-%d') AS day,
+           strftime(clock, '%H-') || strftime(clock + INTERVAL 1 HOUR, '%H') AS hour_window,
+           source ->> 'message' AS message, source ->> 'level' AS level_text,
+           source ->> 'value' AS value_text, source ->> '$.host.ip' AS host_ip,
+           source ->> '$.host.name' AS host_name,
+           CASE WHEN json_type(source, 'tags') = 'ARRAY' THEN source ->> '$.tags[*]'
+                WHEN (source ->> 'tags') IS NOT NULL THEN [source ->> 'tags'] END AS tags
+    FROM (
+        SELECT doc_index, doc_id, {utc("received_at")} AS indexed_at, line -> '_source' AS source,
+               {valid_time(json_string("source", '$."@timestamp"'))} AS event_ts,
+               timezone('Asia/Dhaka', timezone('UTC', event_ts)) AS clock
+        FROM ({ARCHIVED_DOCUMENTS}) JOIN ingest_batches USING (batch_seq)
+    )
+"""
+
 RESUMED_ARCHIVE = f"""
     SELECT *, if(batch_seq <= (SELECT (min(batch_seq) + max(batch_seq)) // 2 FROM ingest_batches),
                  1, 2) AS run_no

@@ -14,7 +14,7 @@ from wiresift.sources.tables import read_table
 
 def indexed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log index, ready for per-row parsing."""
-    return read_table(spark, data_dir, "indexed_logs", spread=True)
+    return read_table(spark, data_dir, "indexed_logs")
 
 
 def last_indexed_time(spark: SparkSession, data_dir: str) -> datetime:
@@ -24,7 +24,7 @@ def last_indexed_time(spark: SparkSession, data_dir: str) -> datetime:
 
 def reported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports of samples with their series key, repeats and nulls included."""
-    return with_series_key(read_table(spark, data_dir, "metric_samples", spread=True))
+    return with_series_key(read_table(spark, data_dir, "metric_samples"))
 
 
 def merged_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from wiresift.functions.times import DEFAULT_ZONE
 from wiresift.operators import normalize
+from wiresift.operators.device_records import device_logs
 from wiresift.plans import log_exports, log_intake
 from wiresift.queries.inputs import last_indexed_time
-from wiresift.sources.landing import read_all_files, write_landing_folder
-from wiresift.sources.log_files import device_logs
+from wiresift.sources.landing import read_whole_files, write_landing_folder
 from wiresift.sources.tables import read_landed_files, read_table
 from wiresift.storage import fresh_folder
-from wiresift.streaming.logs import event_table, follow_ndjson, normalize_stream
-from wiresift.streaming.replay import replay_files, replay_table
+from wiresift.streaming.logs import ndjson_follower, normalize_stream, syslog_follower
+from wiresift.streaming.replay import replay_table, split_deliveries
 
 
 def normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the raw messages as normalised records and return the log table, flattened."""
-    raw = read_table(spark, data_dir, "raw_logs", spread=True)
+    raw = read_table(spark, data_dir, "raw_logs")
     table = log_intake.index_logs(raw, fresh_folder(spark, "log-index"))
     return normalize.flatten_records(table.read())
 
@@ -36,7 +36,7 @@ def stream_normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw message's event time, for device clocks on UTC and on local time, and its origin."""
-    return normalize.parse_payloads(read_table(spark, data_dir, "raw_logs", spread=True)).select(
+    return normalize.parse_payloads(read_table(spark, data_dir, "raw_logs")).select(
         "log_id",
         normalize.event_time_origin().alias("origin"),
         normalize.event_time().alias("event_ts"),
@@ -48,16 +48,22 @@ def collect_syslog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed syslog files to a folder and collect their lines into a raw log table."""
     root = fresh_folder(spark, "syslog")
     write_landing_folder(read_landed_files(spark, data_dir, "syslog"), f"{root}/landing")
-    table = log_intake.collect_syslog(spark, f"{root}/landing", f"{root}/messages")
-    return table.read().drop("fields", "arrival_day")
+    follower = syslog_follower(spark, f"{root}/landing", f"{root}/messages", whole_files=True)
+    follower.poll()
+    messages = follower.output.read().drop("fields", "arrival_day")
+    return messages.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def follow_ndjson_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a folder as the landed NDJSON files reach it, and return the decoded events."""
     root = fresh_folder(spark, "ndjson")
-    job = partial(follow_ndjson, target=f"{root}/events", checkpoint=f"{root}/checkpoint")
-    replay_files(read_landed_files(spark, data_dir, "ndjson"), f"{root}/landing", job)
-    return event_table(spark, f"{root}/events").read()
+    files = read_landed_files(spark, data_dir, "ndjson")
+    for delivery in split_deliveries(files, "landed_at"):
+        write_landing_folder(delivery, f"{root}/landing")
+        follower = ndjson_follower(spark, f"{root}/landing", f"{root}/events", whole_files=True)
+        follower.poll()
+    events = follower.output.read().drop("byte_offset", "received_at", "stated_ts")
+    return events.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def read_json_array_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +118,4 @@ def export_recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _restored_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "json-arrays")
     write_landing_folder(read_landed_files(spark, data_dir, "json_array"), folder)
-    return read_all_files(spark, folder)
+    return read_whole_files(spark, folder)

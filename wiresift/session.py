@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a member name is read with the last value instead of refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One micro-batch of the larger jobs generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,114 +1,200 @@
-"""Landing folders: many modest UTF-8 files, each read whole as one row.
+"""Landing folders: UTF-8 files of any name and size, plain or compressed.
 
-Reading a file whole gives its lines numbers that do not depend on how the input is divided, and
-lets a broken file be set aside whole. A file named ``<file_id>_<epoch micros>[@<host>].<suffix>``
-carries its own id, landing time and sender. Any other file is identified by a hash of its path
-and dated by its modification time.
+Nothing is read into a file's name. A file is identified by its path, size and modification time and
+dated by that time, unless the folder's manifest states its id, landing time or sender. Spark's own
+text source cannot number lines and passes over empty and hidden files, so tasks read the bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wiresift.relational import local_table
+from wiresift.relational import checkpoint
 from wiresift.session import parallelism
-from wiresift.storage import full_uri, make_folder
+from wiresift.sources.stored import StoredTable
+from wiresift.sources.text_file import TextFile
+from wiresift.storage import arrow_location, make_folder
+
+# A large file is read by several tasks, in ranges of about this many bytes.
+RANGE_BYTES_SETTING = "spark.wiresift.fileRangeBytes"
+DEFAULT_RANGE_BYTES = 64 << 20
+FILE_COLUMNS = ("file_id", "landed_at", "file_path", "source_host")
+MANIFEST = "file_path string, file_id bigint, landed_at timestamp, source_host string"
+
+_LISTING = "file_path string, size bigint, modified_ns bigint"
+_BOOKKEEPING = re.compile(r"_manifest/.*|(.*/)?(_SUCCESS|\.[^/]*\.crc)", re.DOTALL)
+
+Row = dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder as tasks reach it. A file's ``file_path`` is relative to it."""
+
+    file_system: FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        """The folder that Spark knows as ``path``."""
+        return cls(*arrow_location(spark, path))
+
+    def open(self, row: Row) -> TextFile:
+        """The file of a row of `list_files`."""
+        return TextFile(self.file_system, f"{self.root}/{row['file_path']}", row["size"])
+
+    def visit(
+        self, files: DataFrame, function: Callable[[TextFile, Row], Iterable[Row]], added: str
+    ) -> DataFrame:
+        """Each row of ``files`` once per result of ``function``, with its columns ``added``."""
+        fields = StructType([*files.schema, *StructType.fromDDL(added)])
+        schema = to_arrow_schema(fields)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    for result in function(self.open(row), row):
+                        yield pa.RecordBatch.from_pylist([row | result], schema)
+
+        return files.mapInArrow(run, fields)
+
+
+def manifest_of(spark: SparkSession, folder: str) -> StoredTable:
+    """What is stated about the files of ``folder``. Null values leave the defaults."""
+    return StoredTable(spark, f"{folder}/_manifest/files", MANIFEST)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's path, ``size`` and ``modified_ns``, and the columns of its manifest entry."""
+    place, schema = Folder.at(spark, folder), to_arrow_schema(StructType.fromDDL(_LISTING))
+
+    def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = place.file_system.get_file_info(FileSelector(place.root, recursive=True))
+        files = [
+            {"file_path": path, "size": entry.size, "modified_ns": entry.mtime_ns}
+            for entry in entries
+            for path in [entry.path[len(place.root) + 1 :]]
+            if entry.is_file and not _BOOKKEEPING.fullmatch(path)
+        ]
+        yield pa.RecordBatch.from_pylist(files, schema)
+
+    stated = manifest_of(spark, folder).read().dropDuplicates(["file_path"])
+    listed = spark.range(1, numPartitions=1).mapInArrow(walk, _LISTING)
+    modified_at = F.expr("timestamp_micros(modified_ns div 1000)")
+    return listed.join(stated, "file_path", "left").withColumn(
+        "landed_at", F.coalesce("landed_at", modified_at)
+    )
 
-_SELF_DESCRIBING_NAME = r"\A(-?\d+)_(-?\d+)(?:@(.*))?\.\w+\z"
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_WITH_METADATA = "file_name string, file_path string, file_modification_time timestamp"
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`FILE_COLUMNS` and ``file_body``, for formats that are valid or not only as a whole."""
+    bodies = Folder.at(spark, folder).visit(
+        _identified_files(spark, folder), lambda file, _: [{"body": file.read()}], "body binary"
+    )
+    return bodies.select(*FILE_COLUMNS, F.col("body").cast("string").alias("file_body"))
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, streaming: bool = False, **options: str
-) -> DataFrame:
-    """One row per file: ``file_id, landed_at, file_path, source_host, file_body``.
 
-    ``options`` go to Spark's file source, for instance ``pathGlobFilter``. Spark passes over files
-    of zero bytes.
-    """
-    reader = spark.readStream if streaming else spark.read
-    # The binary source opens a small file several times faster than the text source does.
-    files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, **options)
-    # Spark gives a task only a few dozen files however small, and each task would write its own.
-    return _described(files.select("_metadata.*", "content")).coalesce(parallelism(spark))
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`lines_in` all files of ``folder``. The last line of a file needs no ending."""
+    place, every = Folder.at(spark, folder), range_bytes(spark)
+    files = place.visit(
+        _identified_files(spark, folder),
+        lambda file, _: [{"cuts": file.cuts(0, every, finished_only=False), "lines_read": 0}],
+        "cuts array<bigint>, lines_read bigint",
+    )
+    return lines_in(place, numbered_ranges(place, files))
 
 
-def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_landing_folder` with the files of zero bytes, which takes a second listing."""
-    file_system, root = FileSystem.from_uri(_arrow_uri(spark, folder))
-    empty = [
-        (quote(entry.base_name, safe="@"), entry.path, entry.mtime)
-        for entry in file_system.get_file_info(FileSelector(root, recursive=True))
-        if entry.size == 0 and not entry.base_name.startswith(("_", "."))
-    ]
-    blanks = local_table(spark, empty, _FILE_WITH_METADATA).withColumn("content", F.lit(""))
-    return read_landing_folder(spark, folder).unionByName(_described(blanks))
+def range_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads at a time."""
+    return int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
 
 
-def write_landing_folder(files: DataFrame, folder: str) -> None:
-    """Restore a table of landed files to a folder, one self-describing file per row.
+def numbered_ranges(folder: Folder, files: DataFrame) -> DataFrame:
+    """The ranges between the ``cuts`` of ``files``, with their ``n_lines`` and ``lines_before``.
 
-    Each task writes its own rows. Names and contents are fixed, so a retried task does no harm.
+    ``lines_read`` counts a file's lines before its first cut. The result is stored.
     """
-    make_folder(files.sparkSession, folder)
-    uri = _arrow_uri(files.sparkSession, folder)
-    name = F.format_string(
-        "%d_%d%s.txt",
-        "file_id",
-        F.unix_micros("landed_at"),
-        F.coalesce(F.concat(F.lit("@"), F.url_encode("source_host")), F.lit("")),
-    )
-    body = F.coalesce("file_body", F.lit("")).cast("binary")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_name, content in zip(batch["name"].to_pylist(), batch["body"]):
-                with file_system.open_output_stream(f"{root}/{file_name}") as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["name"])
+    def count(file: TextFile, row: Row) -> Iterator[Row]:
+        blocks = file.line_blocks(row["start"], row["stop"])
+        yield {"n_lines": sum(block.count(b"\n", 0, -1) + 1 for block in blocks)}
 
-    written = files.select(name.alias("name"), body.alias("body")).mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    bounds = F.expr("inline(arrays_zip(cuts, slice(cuts, 2, size(cuts))))").alias("start", "stop")
+    ranges = files.select(*FILE_COLUMNS, "size", "lines_read", bounds).where("stop IS NOT NULL")
+    counted = folder.visit(_dealt_out(ranges), count, "n_lines bigint")
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start"))
+    before = F.col("lines_read") + so_far - F.col("n_lines")
+    return checkpoint(_dealt_out(counted.withColumn("lines_before", before)))
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_body`` by one row per non-empty ``line`` with its ``line_no``, from 1.
+def lines_in(folder: Folder, ranges: DataFrame) -> DataFrame:
+    """`FILE_COLUMNS`, ``line_no`` from 1, ``byte_offset`` and ``line`` for each non-empty line.
 
     Lines end at LF or CRLF, and empty lines use up a number.
     """
-    context = [name for name in files.columns if name != "file_body"]
-    lines = files.select(*context, F.posexplode(_split_lines("file_body")).alias("index", "line"))
-    return lines.where(F.col("line") != "").select(
-        *context, (F.col("index") + 1).alias("line_no"), "line"
+
+    def split(file: TextFile, row: Row) -> Iterator[Row]:
+        number, offset = row["lines_before"] + 1, row["start"]
+        for block in file.line_blocks(row["start"], row["stop"]):
+            raw = block.removesuffix(b"\n").split(b"\n")
+            yield {
+                "first_no": number,
+                "offsets": list(accumulate((len(line) + 1 for line in raw), initial=offset)),
+                "text": block,
+            }
+            number, offset = number + len(raw), offset + len(block)
+        if (number - 1, offset) != (row["lines_before"] + row["n_lines"], row["stop"]):
+            raise OSError(f"{row['file_path']} was replaced while it was being read")
+
+    blocks = folder.visit(ranges, split, "first_no bigint, offsets array<bigint>, text binary")
+    pieces = F.split(F.replace(F.col("text").cast("string"), F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = blocks.select("*", F.posexplode(pieces).alias("index", "line")).where("line != ''")
+    return lines.selectExpr(
+        *FILE_COLUMNS, "first_no + index AS line_no", "offsets[index] AS byte_offset", "line"
     )
 
 
-def _described(files: DataFrame) -> DataFrame:
-    name = F.col("file_name")
-    file_id, landed_at, host = (F.regexp_extract(name, _SELF_DESCRIBING_NAME, i) for i in (1, 2, 3))
-    stated_time = F.timestamp_micros(landed_at.try_cast("bigint"))
-    names_host = name.rlike(_SELF_DESCRIBING_NAME) & name.contains("@")
-    return files.select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("file_path")).alias("file_id"),
-        F.coalesce(stated_time, "file_modification_time").alias("landed_at"),
-        "file_path",
-        # Spark reports the name URL-encoded, on top of the encoding of the host within it.
-        F.when(names_host, F.try_url_decode(F.try_url_decode(host))).alias("source_host"),
-        F.col("content").cast("string").alias("file_body"),
-    )
+def write_landing_folder(files: DataFrame, folder: str) -> None:
+    """Restore a table of landed files to a folder: their manifest, and then one file per row.
+
+    Each task writes its own rows. Names and contents are fixed, so a retried task does no harm.
+    """
+    spark = files.sparkSession
+    named = files.withColumn("file_path", F.format_string("%d.txt", "file_id"))
+    make_folder(spark, folder)
+    manifest_of(spark, folder).append(named)
+    place = Folder.at(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["file_path"].to_pylist(), batch["body"]):
+                with place.file_system.open_output_stream(f"{place.root}/{path}") as stream:
+                    stream.write(content.as_buffer())
+            yield batch.select(["file_path"])
+
+    body = F.coalesce("file_body", F.lit("")).cast("binary").alias("body")
+    written = named.select("file_path", body).mapInArrow(write, "file_path string")
+    written.write.format("noop").mode("append").save()
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return full_uri(spark, folder).replace("s3a://", "s3://", 1)
+def _identified_files(spark: SparkSession, folder: str) -> DataFrame:
+    file_id = F.coalesce("file_id", F.xxhash64("file_path", "size", "modified_ns"))
+    files = checkpoint(list_files(spark, folder).withColumn("file_id", file_id))
+    return files.repartitionByRange(parallelism(spark), "file_path")
 
 
-def _split_lines(column: str) -> Column:
-    return F.split(F.replace(column, F.lit("\r\n"), F.lit("\n")), "\n")
+def _dealt_out(ranges: DataFrame) -> DataFrame:
+    """Spread rows that are small but stand for much work, which Spark would leave to one task."""
+    return ranges.repartition(parallelism(ranges.sparkSession), "file_path", "start")

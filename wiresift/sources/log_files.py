@@ -1,8 +1,4 @@
-"""Decoders for landed log files: syslog text, NDJSON and JSON arrays.
-
-Each takes one row per file, as `read_landing_folder` or a table of landed files gives them, and
-works on batch and streaming input alike.
-"""
+"""Decoders for the lines of log files, as `landing.lines_in` gives them: syslog text and NDJSON."""
 
 from __future__ import annotations
 
@@ -11,24 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.json_values import (
-    int_member,
-    is_object,
-    parse_json,
-    parse_json_as,
-    parse_json_object,
-    string_member,
-)
+from wiresift.functions.json_values import allow_repeated_names, parse_json_object, string_member
 from wiresift.functions.times import parse_time
-from wiresift.sources.landing import numbered_lines
 
 
 def syslog_messages(
-    files: DataFrame, log_type: str = "syslog", fields: Mapping[str, str] | None = None
+    lines: DataFrame, log_type: str = "syslog", fields: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Every non-empty line as an unparsed message, with a type tag and constant ``fields``."""
+    """Every line as an unparsed message, with a type tag and constant ``fields``."""
     constants = [F.lit(text) for pair in (fields or {}).items() for text in pair]
-    return numbered_lines(files).select(
+    return lines.select(
         "file_id",
         "line_no",
         F.col("landed_at").alias("received_at"),
@@ -39,68 +27,29 @@ def syslog_messages(
     )
 
 
-def ndjson_events(files: DataFrame) -> DataFrame:
+def ndjson_events(lines: DataFrame) -> DataFrame:
     """One event per non-blank line, whose string members override the file's time and host.
 
-    ``"host.name"`` means the same as the nested form. A line that is not one JSON object is kept
-    as the event's message, with ``decode_failed`` set.
+    ``stated_ts`` is the line's own time, if it has a valid one. ``"host.name"`` means the same as
+    the nested form. A line that is not one JSON object is kept as the event's message, with
+    ``decode_failed`` set.
     """
+    allow_repeated_names(lines)
     line, event = F.col("line"), F.col("event")
-    lines = numbered_lines(files).where(line.rlike(r"[^ \t]"))
-    stated_time = parse_time(string_member(event, "@timestamp"))
-    message = string_member(event, "message")
-    return lines.withColumn("event", parse_json_object(line)).select(
+    parsed = lines.where(line.rlike(r"[^ \t]")).withColumn("event", parse_json_object(line))
+    return parsed.withColumn("stated_ts", parse_time(string_member(event, "@timestamp"))).select(
         "file_id",
         "line_no",
-        F.coalesce(stated_time, "landed_at").alias("event_ts"),
+        "byte_offset",
+        F.col("landed_at").alias("received_at"),
+        "stated_ts",
+        F.coalesce("stated_ts", "landed_at").alias("event_ts"),
         F.coalesce(_nested_or_dotted(event, "host", "name"), "source_host").alias("host_name"),
         _nested_or_dotted(event, "log", "level").alias("level_name"),
-        F.when(event.isNull(), line).otherwise(message).alias("message"),
+        F.when(event.isNull(), line).otherwise(string_member(event, "message")).alias("message"),
         event.isNull().alias("decode_failed"),
     )
 
 
-def json_array_records(files: DataFrame) -> DataFrame:
-    """Every object of the files that hold one JSON array, as a variant ``record``.
-
-    ``record_no`` is the position among all elements, from 1.
-    """
-    elements = files.select(
-        "file_id", "landed_at", F.posexplode(_array_elements()).alias("index", "record")
-    )
-    return elements.where(is_object(F.col("record"))).select(
-        "file_id", "landed_at", (F.col("index") + 1).alias("record_no"), "record"
-    )
-
-
-def unusable_array_files(files: DataFrame) -> DataFrame:
-    """The files that hold no JSON array, with a ``reason``: empty, malformed or not_an_array."""
-    body = F.col("file_body")
-    reason = (
-        F.when(body.isNull() | ~body.rlike(r"\S"), "empty")
-        .when(parse_json(body).isNull(), "malformed")
-        .otherwise("not_an_array")
-    )
-    return files.where(_array_elements().isNull()).select(
-        "file_id", "file_path", "landed_at", reason.alias("reason")
-    )
-
-
-def device_logs(records: DataFrame) -> DataFrame:
-    """The six standard fields of each device record; a member of the wrong JSON type is null."""
-    record = F.col("record")
-    return records.select(
-        "file_id",
-        "record_no",
-        *(string_member(record, name).alias(name) for name in ("hostname", "app_name", "msg")),
-        *(int_member(record, name).alias(name) for name in ("severity_num", "facility")),
-        string_member(record, "timestamp").alias("time_text"),
-    )
-
-
-def _array_elements() -> Column:
-    return parse_json_as(F.col("file_body"), "array<variant>")["value"]
-
-
 def _nested_or_dotted(event: Column, *names: str) -> Column:
     return F.coalesce(string_member(event, *names), string_member(event, ".".join(names)))

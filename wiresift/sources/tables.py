@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.sources import schemas
-from wiresift.storage import size_in_bytes
-
-# Spark does not split scans much finer than this, so a smaller table leaves most cores idle.
-_MIN_SCAN_BYTES_PER_CORE = 2 << 20
-# Below this, starting another task costs more than it saves.
-_MIN_BYTES_PER_TASK = 256 << 10
 
 
 def read_source(
@@ -27,21 +21,12 @@ def stream_source(
     return spark.readStream.load(source, source_format, schemas.BY_TABLE[name], **options)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
-
-    Ask for ``spread`` ahead of costly per-row work: a table too small to keep the cores busy is
-    then dealt out over them. Larger tables are never shuffled for it.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table, cores = read_source(spark, path, name), spark.sparkContext.defaultParallelism
-    size = size_in_bytes(spark, path) if spread else 0
-    if _MIN_BYTES_PER_TASK < size < cores * _MIN_SCAN_BYTES_PER_CORE:
-        return table.repartition(min(cores, size // _MIN_BYTES_PER_TASK + 1), table.columns[0])
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_source(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_landed_files(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     """The landed files of one format, one per row."""
-    files = read_table(spark, data_dir, "landed_files", spread=True)
+    files = read_table(spark, data_dir, "landed_files")
     return files.where(files["file_format"] == file_format)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import first_case
-from wiresift.sources.landing import numbered_lines
 
 # Wire types by their ASN.1 tag number; a trailing x marks a value in hex.
 INTEGER_TAGS = {
@@ -23,7 +22,7 @@ _INTEGER_WITH_COMMENT = r"\A *(-?\d{1,20}) *(?:#|\z)"
 _DIRECTIVE_SETTING = r"(?:\A|,)(?:initial|value)=([^,]*)"
 
 
-def parse_walk_lines(files: DataFrame) -> DataFrame:
+def parse_walk_lines(lines: DataFrame) -> DataFrame:
     """One row per line that is neither blank nor a comment: a reading, or a ``problem``.
 
     A tag such as ``2:numeric`` is a directive for a device simulator. Its ``initial`` or ``value``
@@ -42,7 +41,7 @@ def parse_walk_lines(files: DataFrame) -> DataFrame:
         (F.expr("int_value IS NULL AND text_value IS NULL AND bytes_value IS NULL"), "bad_value"),
     ]
     return (
-        numbered_lines(files.select("file_id", "landed_at", "file_body"))
+        lines.select("file_id", "landed_at", F.col("line_no").cast("int"), "line")
         .where(line.rlike(r"\S") & ~line.startswith("#"))
         .withColumn("parts", F.split(line, r"\|", 3))
         .withColumns(

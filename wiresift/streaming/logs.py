@@ -1,28 +1,30 @@
-"""Stateless log streams. Spark's file sink makes each row appear exactly once across restarts."""
+"""Continuous intake of logs, from a stream of raw messages or from a folder of log files."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wiresift.functions.times import utc_day
 from wiresift.operators.normalize import DEVICE_LOG_TYPE, normalize
-from wiresift.plans.log_intake import log_table, syslog_table, with_arrival_day
+from wiresift.plans.log_intake import log_table, with_event_day
 from wiresift.sources.log_files import ndjson_events, syslog_messages
 from wiresift.sources.stored import StoredTable
+from wiresift.streaming.files import FileFollower
 
+SYSLOG_MESSAGES = """
+    file_id bigint, line_no bigint, received_at timestamp, log_type string, source_host string,
+    message string, fields map<string, string>, arrival_day string
+"""
 NDJSON_EVENTS = """
-    file_id bigint, line_no int, event_ts timestamp, host_name string, level_name string,
-    message string, decode_failed boolean
+    file_id bigint, line_no bigint, byte_offset bigint, received_at timestamp, stated_ts timestamp,
+    event_ts timestamp, host_name string, level_name string, message string, decode_failed boolean
 """
 
 
-def event_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table of events decoded from NDJSON files."""
-    return StoredTable(spark, path, NDJSON_EVENTS)
-
-
 def normalize_stream(
     raw: DataFrame,
     target: str,
@@ -30,28 +32,37 @@ def normalize_stream(
     log_type: str = DEVICE_LOG_TYPE,
     source_zone: str = "UTC",
 ) -> DataStreamWriter:
-    """Normalise a stream of raw messages into the log table at ``target``."""
-    records = with_arrival_day(normalize(raw, log_type, source_zone))
-    return _append_to(log_table(raw.sparkSession, target), records, checkpoint)
+    """Normalise a stream of raw messages into the log table at ``target``.
+
+    Spark's file sink makes each row appear exactly once across restarts.
+    """
+    table = log_table(raw.sparkSession, target)
+    records = with_event_day(normalize(raw, log_type, source_zone))
+    writer = records.writeStream.format(table.file_format).partitionBy(*table.partition_by)
+    return writer.options(path=table.path, checkpointLocation=checkpoint)
 
 
-def follow_syslog(
-    files: DataFrame,
+def syslog_follower(
+    spark: SparkSession,
+    folder: str,
     target: str,
-    checkpoint: str,
     log_type: str = "syslog",
     fields: Mapping[str, str] | None = None,
-) -> DataStreamWriter:
-    """Append the lines of a stream of text files, unparsed, to the raw log table at ``target``."""
-    messages = with_arrival_day(syslog_messages(files, log_type, fields))
-    return _append_to(syslog_table(files.sparkSession, target), messages, checkpoint)
+    whole_files: bool = False,
+) -> FileFollower:
+    """Appends the lines of the files in ``folder``, unparsed, to the table at ``target``."""
 
+    def decode(lines: DataFrame) -> DataFrame:
+        messages = syslog_messages(lines, log_type, fields)
+        return messages.withColumn("arrival_day", utc_day(F.col("received_at")))
 
-def follow_ndjson(files: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
-    """Decode a stream of NDJSON files into the event table at ``target``, bad lines included."""
-    return _append_to(event_table(files.sparkSession, target), ndjson_events(files), checkpoint)
+    table = StoredTable(spark, target, SYSLOG_MESSAGES, ("arrival_day",), rebalance=False)
+    return FileFollower(folder, table, decode, whole_files)
 
 
-def _append_to(table: StoredTable, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
-    writer = rows.writeStream.format(table.file_format).partitionBy(*table.partition_by)
-    return writer.options(path=table.path, checkpointLocation=checkpoint)
+def ndjson_follower(
+    spark: SparkSession, folder: str, target: str, whole_files: bool = False
+) -> FileFollower:
+    """Decodes the NDJSON files in ``folder`` into the table at ``target``, bad lines included."""
+    table = StoredTable(spark, target, NDJSON_EVENTS)
+    return FileFollower(folder, table, ndjson_events, whole_files)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiresift.session import parallelism, setting
-from wiresift.sources.landing import read_landing_folder, write_landing_folder
 
 DEFAULT_DELIVERIES = 3
 
@@ -31,7 +30,9 @@ def run_stream(writer: DataStreamWriter, every: timedelta | None = None) -> None
         writer.start().awaitTermination()
 
 
-def split_deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+def split_deliveries(
+    rows: DataFrame, order: str, count: int = DEFAULT_DELIVERIES
+) -> list[DataFrame]:
     """Cut ``rows`` into up to ``count`` similar-sized consecutive ranges of column ``order``."""
     as_time = dict(rows.dtypes)[order] == "timestamp"
     position = F.unix_micros(order) if as_time else F.col(order)
@@ -57,12 +58,3 @@ def replay_table(
     """Feed ``rows`` to ``job`` in consecutive ranges of ``order``; see `deliver`."""
     for delivery in split_deliveries(rows, order, deliveries):
         deliver(delivery, inbox, job)
-
-
-def replay_files(
-    files: DataFrame, folder: str, job: StreamJob, deliveries: int = DEFAULT_DELIVERIES
-) -> None:
-    """Like `replay_table`, for a table of landed files that reach ``folder`` as text files."""
-    for delivery in split_deliveries(files, "landed_at", deliveries):
-        write_landing_folder(delivery, folder)
-        run_stream(job(read_landing_folder(files.sparkSession, folder, streaming=True)))
