@@ -76,12 +76,25 @@ def test_every_window_gets_a_settled_clustering_and_a_threshold(spark, k):
         assert list(rows["is_outlier"]) == list(distances > threshold)
 
 
-def test_first_centres_are_settled_at_the_scale_of_addresses(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+def test_first_centres_are_settled_at_the_scale_of_addresses(spark):
     knots = np.repeat([[-3e9, 0.0], [-1e9, 0.0], [2e9, 0.0]], 50, axis=0)
     points = np.random.default_rng(2).normal(knots, [1e7, 1e4])
-    model = clustering.fit_centers(windows_frame(spark, {"hour": points}, XY), ["window"])
-    assert model.totals["moving"] == 0
+    vectors = windows_frame(spark, {"hour": points}, XY)
+    assert clustering.fit_centers(vectors, ["window"], max_passes=1).totals["moving"] == 0
+
+
+def test_centres_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.fit_centers(windows_frame(spark, VECTOR_WINDOWS, XY), ["window"], max_passes=1)
+
+
+@pytest.mark.parametrize("by", [["window"], []])
+def test_the_exact_threshold_is_the_distance_of_the_wanted_rank(spark, by):
+    vectors = windows_frame(spark, VECTOR_WINDOWS, XY)
+    scored = score_vectors(vectors, by, Scoring(rank_error=0))
+    for rows in by_window(scored).values() if by else [scored.toPandas()]:
+        wanted_rank = -(-95 * len(rows) // 100)
+        assert set(rows["threshold"]) == {sorted(rows["distance"])[wanted_rank - 1]}
 
 
 def test_the_two_members_of_a_cluster_tie(spark):

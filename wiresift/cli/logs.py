@@ -7,16 +7,17 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from wiresift.functions.times import DEFAULT_ZONE, last_complete_hour
+from wiresift.functions.times import DEFAULT_ZONE, last_complete_hour, whole_hours
 from wiresift.operators.anomalies import Scoring
 from wiresift.operators.device_records import DEFAULT_HOST_IP
 from wiresift.operators.features import SNAPSHOT_SPAN, as_indexed
 from wiresift.operators.normalize import DEVICE_LOG_TYPE
 from wiresift.plans import anomaly_reports, hourly_features, log_exports, log_intake
-from wiresift.sources.landing import read_all_files, read_landing_folder
+from wiresift.sources.landing import read_whole_files
 from wiresift.sources.tables import read_source, stream_source
 from wiresift.streaming import logs as log_streams
 from wiresift.streaming.anomalies import HourlyAnomalyStream
+from wiresift.streaming.files import FileFollower
 from wiresift.streaming.replay import run_stream
 
 
@@ -40,25 +41,26 @@ def collect_syslog(
     log_type: str = "syslog",
     fields: Sequence[tuple[str, str]] = (),
 ) -> None:
-    """Append the new lines of landed text files, unparsed, to a raw log table."""
-    log_intake.collect_syslog(spark, folder, target, log_type, dict(fields))
+    """Append the new lines of complete text files, unparsed, to a raw log table."""
+    arguments = spark, folder, target, log_type, dict(fields)
+    log_streams.syslog_follower(*arguments, whole_files=True).poll()
 
 
 def repair_logs(spark: SparkSession, folder: str, target: str, skipped: str) -> None:
     """Export JSON array files as JSON lines with repaired times and named severities."""
-    log_exports.export_repaired_logs(read_all_files(spark, folder), target, skipped)
+    log_exports.export_repaired_logs(read_whole_files(spark, folder), target, skipped)
 
 
 def export_csv(
     spark: SparkSession, folder: str, target: str, skipped: str, default_ip: str = DEFAULT_HOST_IP
 ) -> None:
     """Export JSON array files as eight-column common-schema CSV."""
-    log_exports.export_csv(read_all_files(spark, folder), target, skipped, default_ip)
+    log_exports.export_csv(read_whole_files(spark, folder), target, skipped, default_ip)
 
 
 def export_messages(spark: SparkSession, folder: str, target: str, skipped: str) -> None:
     """Export the bare messages of JSON array files as plain text."""
-    log_exports.export_messages(read_all_files(spark, folder), target, skipped)
+    log_exports.export_messages(read_whole_files(spark, folder), target, skipped)
 
 
 def export_snapshot(
@@ -92,7 +94,8 @@ def build_features(
     a log table that index-logs wrote.
     """
     if layout == "ecs":
-        logs = as_indexed(log_intake.log_table(spark, index, index_format).read())
+        table = log_intake.log_table(spark, index, index_format)
+        logs = as_indexed(log_intake.read_events(table, *whole_hours(start, end, zone)))
     else:
         logs = read_source(spark, index, "indexed_logs", index_format, **dict(index_options))
     hourly_features.run_feature_job(logs, root, start, end, zone, layout)
@@ -107,9 +110,12 @@ def score_hours(
     k: int = Scoring.k,
     seed: int = Scoring.seed,
     quantile: float = Scoring.quantile,
+    rank_error: float = Scoring.rank_error,
+    max_passes: int = Scoring.max_passes,
 ) -> None:
     """Write an anomaly report for each hour in a range whose vectors are stored."""
-    anomaly_reports.run_scoring_job(spark, root, start, end, zone, Scoring(k, seed, quantile))
+    scoring = Scoring(k, seed, quantile, rank_error, max_passes)
+    anomaly_reports.run_scoring_job(spark, root, start, end, zone, scoring)
 
 
 def previous_hour(
@@ -158,22 +164,26 @@ def stream_syslog(
     spark: SparkSession,
     folder: str,
     target: str,
-    checkpoint: str,
     log_type: str = "syslog",
     fields: Sequence[tuple[str, str]] = (),
     every: timedelta | None = None,
 ) -> None:
-    """Append the lines of text files to a raw log table as the files land."""
-    files = read_landing_folder(spark, folder, streaming=True)
-    run_stream(log_streams.follow_syslog(files, target, checkpoint, log_type, dict(fields)), every)
+    """Append the finished lines of log files to a raw log table as they grow and rotate."""
+    _follow(log_streams.syslog_follower(spark, folder, target, log_type, dict(fields)), every)
 
 
 def stream_ndjson(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    whole_files: bool = False,
+    every: timedelta | None = None,
 ) -> None:
-    """Decode NDJSON log files into an event table as they land."""
-    files = read_landing_folder(spark, folder, streaming=True)
-    run_stream(log_streams.follow_ndjson(files, target, checkpoint), every)
+    """Decode NDJSON log files into an event table as they land, grow and rotate.
+
+    With whole-files, files arrive complete, and their last line needs no ending.
+    """
+    _follow(log_streams.ndjson_follower(spark, folder, target, whole_files), every)
 
 
 def stream_anomalies(
@@ -189,6 +199,13 @@ def stream_anomalies(
     job.run(stream_source(spark, index, "indexed_logs"), every, final)
 
 
+def _follow(follower: FileFollower, every: timedelta | None) -> None:
+    if every:
+        run_stream(follower.writer(), every)
+    else:
+        follower.poll()
+
+
 COMMANDS = (
     index_logs,
     collect_syslog,

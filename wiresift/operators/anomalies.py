@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.operators.clustering import cluster_vectors
+from wiresift.operators.clustering import MAX_PASSES, cluster_vectors
 from wiresift.operators.features import HOUR_KEY, MODEL_INPUTS, model_rows
 from wiresift.operators.projection import pca_project
-from wiresift.relational import first_per_key
+from wiresift.operators.quantiles import exact_quantiles
+from wiresift.relational import enrich, first_per_key
 
 # Logs that agree in these columns tell of the same event.
 EVENT_KEY = ("peer_ip", "router_id", "event_type", "message")
@@ -22,16 +23,20 @@ REPORT_COLUMNS = (*VECTOR_COLUMNS, "distance", "threshold", "centers")
 
 @dataclass(frozen=True)
 class Scoring:
-    """How vectors are scored: ``k`` clusters, and the distance quantile that outliers exceed."""
+    """How vectors are scored: ``k`` clusters, and the distance quantile that outliers exceed.
+
+    That quantile may be off by the share ``rank_error`` of the vectors; 0 makes it exact.
+    """
 
     k: int = 3
     seed: int = 42
     quantile: float = 0.95
     rank_error: float = 0.001
+    max_passes: int = MAX_PASSES
 
     def __post_init__(self) -> None:
-        if self.k < 1 or not 0 <= self.quantile <= 1 or self.rank_error <= 0:
-            raise ValueError("k and rank_error must be positive, and quantile between 0 and 1")
+        if self.k < 1 or not 0 <= self.quantile <= 1 or not 0 <= self.rank_error <= 1:
+            raise ValueError("k must be positive, and quantile and rank_error between 0 and 1")
 
 
 def log_vectors(
@@ -47,10 +52,18 @@ def score_vectors(
     """Cluster each window's vectors, and flag those beyond its ``threshold`` as ``is_outlier``.
 
     The threshold is one of the window's distances. A mergeable sketch finds it during the last pass
-    of the fit. The vectors are read several times, so they should be stored or cached.
+    of the fit, unless it is to be exact. The vectors are read several times, so they should be
+    stored or cached.
     """
-    threshold = F.percentile_approx("distance", scoring.quantile, math.ceil(1 / scoring.rank_error))
-    clustered = cluster_vectors(vectors, by, scoring.k, scoring.seed, threshold=threshold)
+    fit = vectors, by, scoring.k, scoring.seed, scoring.max_passes
+    if scoring.rank_error:
+        accuracy = math.ceil(1 / scoring.rank_error)
+        sketch = F.percentile_approx("distance", scoring.quantile, accuracy)
+        clustered = cluster_vectors(*fit, threshold=sketch)
+    else:
+        clustered = cluster_vectors(*fit)
+        quantiles = exact_quantiles(clustered, "distance", scoring.quantile, by)
+        clustered = enrich(clustered, quantiles.withColumnRenamed("quantile", "threshold"), by)
     return clustered.withColumn("is_outlier", F.col("distance") > F.col("threshold"))
 
 

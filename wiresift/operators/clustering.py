@@ -11,7 +11,6 @@ Fitting one MLlib model per hour would take dozens of Spark jobs for each hour.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 
 from wiresift.relational import Dimension
 
-logger = logging.getLogger(__name__)
-
 # A centre is settled within this fraction of the window's root mean square vector length.
 TOLERANCE = 0.005
 MAX_PASSES = 50
@@ -33,27 +30,30 @@ _MAX_SUMMARY_STEPS = 100
 
 
 def fit_centers(
-    vectors: DataFrame, by: Sequence[str] = (), k: int = 3, seed: int = 42, **summaries: Column
+    vectors: DataFrame,
+    by: Sequence[str] = (),
+    k: int = 3,
+    seed: int = 42,
+    max_passes: int = MAX_PASSES,
+    **summaries: Column,
 ) -> Dimension:
     """Per window, ``centers`` as ``x, y, x, y, ...`` in ascending order.
 
     There are ``k`` non-empty clusters, or one per distinct vector if there are fewer. ``exact``
     says that every vector coincides with its centre. ``summaries`` are aggregates over the columns
-    of `assign_clusters`, which cost no pass of their own.
+    of `assign_clusters`, which cost no pass of their own. Centres that have not settled after
+    ``max_passes`` are an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     points = vectors.select(*by, "pca_x", "pca_y")
     model = Dimension(_first_centers(points, by, k, seed), by)
-    for passes_left in reversed(range(MAX_PASSES)):
-        assigned = assign_clusters(model.attach_to(points), k)
-        improved = _lloyd_pass(assigned, by, k, summaries, may_move=passes_left > 0)
+    for _ in range(max_passes):
+        improved = _lloyd_pass(assign_clusters(model.attach_to(points), k), by, k, summaries)
         model = Dimension(improved, by, moving=F.count_if(~F.col("settled")))
         if not model.totals["moving"]:
-            break
-    else:
-        logger.warning("k-means has not settled in %d windows", model.totals["moving"])
-    return model
+            return model
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes; raise max_passes")
 
 
 def assign_clusters(vectors: DataFrame, k: int) -> DataFrame:
@@ -77,10 +77,15 @@ def assign_clusters(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def cluster_vectors(
-    vectors: DataFrame, by: Sequence[str] = (), k: int = 3, seed: int = 42, **summaries: Column
+    vectors: DataFrame,
+    by: Sequence[str] = (),
+    k: int = 3,
+    seed: int = 42,
+    max_passes: int = MAX_PASSES,
+    **summaries: Column,
 ) -> DataFrame:
     """Give every vector its centre within its window, and its distance; see `fit_centers`."""
-    described = fit_centers(vectors, by, k, seed, **summaries).attach_to(vectors)
+    described = fit_centers(vectors, by, k, seed, max_passes, **summaries).attach_to(vectors)
     return assign_clusters(described, k).drop("settled")
 
 
@@ -108,7 +113,7 @@ def _mean(axis: str, members: str = "") -> str:
 
 
 def _lloyd_pass(
-    assigned: DataFrame, by: Sequence[str], k: int, summaries: dict[str, Column], may_move: bool
+    assigned: DataFrame, by: Sequence[str], k: int, summaries: dict[str, Column]
 ) -> DataFrame:
     """Keep each window's centres if they are settled, else move them to their members' means.
 
@@ -122,7 +127,7 @@ def _lloyd_pass(
     )
     complete, shift = f"size(clusters) = {k}", "array_max(clusters.shift)"
     centers = f"""
-        CASE WHEN settled OR NOT {may_move} THEN clusters.center
+        CASE WHEN settled THEN clusters.center
              WHEN exact OR {complete} THEN clusters.mean
              ELSE array_append(clusters.mean, farthest) END
     """
