@@ -6,13 +6,20 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Crash, at, crash, files_under, frame, table, tuples
-from wiresift.operators.documents import copies_beyond_horizon, validate_lines
+from wiresift.operators.documents import validate_lines
+from wiresift.operators.horizon import copies_beyond_horizon
+from wiresift.operators.index_documents import IndexFields, documents_of_index
 from wiresift.plans.cursor_table import CursorTable
 from wiresift.plans.document_archive import REMEMBERED_KEYS, DocumentArchive
+from wiresift.plans.hourly_features import run_feature_job
+from wiresift.plans.log_intake import DocumentIndex
+from wiresift.sources.key_index import KeyIndex
 from wiresift.sources.steps import Step
 from wiresift.sources.stored import StoredTable
+from wiresift.sources.tables import read_source
 from wiresift.streaming.ingest import ingest_stream
 from wiresift.streaming.replay import deliver
 
@@ -97,10 +104,10 @@ def test_a_run_that_dies_can_be_repeated(spark, tmp_path, monkeypatch, dies_at):
     assert [line for _, line in archived_lines(tmp_path)] == [a, b]
 
 
-def test_a_hot_key_is_settled_in_several_passes(spark):
+def test_a_hot_key_over_many_hours_takes_one_scan(spark):
     pick = random.Random(3)
     rows = [
-        ("logs", pick.choice(["hot", "hot", f"id{n % 9}"]), at(600 * pick.randrange(20)), n // 3, n)
+        ("logs", pick.choice(["hot", "hot", f"id{n % 9}"]), at(600 * pick.randrange(99)), n // 3, n)
         for n in range(150)
     ]
     last_write, expected = {"hot": at(-1800)}, []
@@ -111,8 +118,57 @@ def test_a_hot_key_is_settled_in_several_passes(spark):
 
     lines = frame(spark, f"{REMEMBERED_KEYS}, batch_seq bigint, line_no int", rows)
     remembered = frame(spark, REMEMBERED_KEYS, [("logs", "hot", at(-1800))])
-    written = copies_beyond_horizon(lines, remembered, timedelta(hours=1), lines_per_pass=8)
+    scanned = spark.sparkContext.accumulator(0)
+    counted = lines.withColumn("line_no", F.udf(lambda n: scanned.add(1) or n, "int")("line_no"))
+    written = copies_beyond_horizon(counted, remembered, timedelta(hours=1), hot_arrivals=8)
     assert tuples(written, "line_no") == sorted(expected)
+    assert scanned.value == len(rows)
+
+
+def test_known_keys_are_looked_up_in_few_tables_however_many_runs_there_were(spark, tmp_path):
+    opened = []
+
+    def rows_of_run(run):
+        opened.append(run)
+        return spark.range(10 * run, 10 * run + 10)
+
+    index = KeyIndex(spark, str(tmp_path), "id bigint", rows_of_run)
+    offered = spark.range(5, 99, 10)
+    for run in range(1, 9):
+        index.merge(run - 1)
+        opened.clear()
+        unknown = [(n,) for n in range(5, 99, 10) if not 1 <= n // 10 <= run]
+        assert tuples(index.drop_known(offered, run)) == unknown and opened == [run]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_archived_documents_become_logs_for_the_hourly_job(spark, tmp_path):
+    dated = {"@timestamp": "2025-01-01T06:00:00+06:00"}
+    lines = [
+        envelope("a", **dated, host={"ip": 7}, tags=[1, None, "x"], value=3.0, message={"b": [1]}),
+        envelope("b", **dated, host='{"ip": "text"}', tags="[1]", level=None),
+        envelope("c", **{"@timestamp": 1735689600}),
+    ]
+    archive, index = DocumentArchive(spark, f"{tmp_path}/a"), DocumentIndex(spark, f"{tmp_path}/i")
+    archive.ingest(batches(spark, [lines]))
+    for _ in range(2):
+        index.load(archive.documents())
+    columns = "doc_id", "event_ts", "host.ip", "tags", "value_text", "message"
+    assert tuples(index.logs.read(), *columns) == [
+        ("a", at(0), "7", ["1", None, "x"], "3.0", '{"b":[1]}'),
+        ("b", at(0), None, ["[1]"], None, None),
+    ]
+    assert tuples(index.undated.read(), "line") == [(lines[2],)]
+    store = run_feature_job(read_source(spark, index.logs.path, "indexed_logs"), f"{tmp_path}/f")
+    assert len(set(tuples(store.processed.read(), "log_id"))) == 2
+
+
+def test_an_index_table_is_read_under_its_own_field_names(spark, tmp_path):
+    schema = "_index string, _id int, `@time` timestamp, `log.level` string"
+    rows = frame(spark, schema, [("i", 1, at(0.25), "WARN")])
+    index = DocumentIndex(spark, str(tmp_path))
+    index.load(documents_of_index(rows), IndexFields(time="@time", level="log.level"))
+    assert tuples(index.logs.read(), "event_ts", "level_text") == [(at(0.25), "WARN")]
 
 
 def test_a_stream_forgets_keys_after_the_horizon(spark, tmp_path):

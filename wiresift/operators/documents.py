@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import let
-from wiresift.functions.json_values import parse_json_as
+from wiresift.functions.json_values import allow_repeated_names, parse_json_as
 from wiresift.functions.text import WHITE_SPACE, strip
-from wiresift.functions.times import micros, parse_time, utc_hour
-from wiresift.relational import checkpoint_with, enrich, first_per_key, union_all
+from wiresift.functions.times import parse_time, utc_hour
+from wiresift.relational import first_per_key
 
 DOCUMENT_KEY = ("doc_index", "doc_id")
 POSITION = ("batch_seq", "line_no")
 
-# The most that Spark trims from a ranked window before the shuffle, by default.
-LINES_PER_PASS = 1000
-
 # Only JSON strings convert to binary, and only objects to structs.
 _ENVELOPE = "struct<_index: binary, _id: binary, _source: struct<`@timestamp`: string>>"
 
 
 def validate_lines(batches: DataFrame) -> DataFrame:
     """One row per non-blank line, marked ``valid``, ``invalid_json`` or ``invalid_envelope``."""
+    allow_repeated_names(batches)
     return batches.select("batch_seq", F.inline(_checked_lines())).drop("doc_time")
 
 
@@ -35,6 +32,7 @@ def check_batches(batches: DataFrame) -> DataFrame:
     An accepted batch keeps its ``lines``. One that is empty or has a bad line gets an ``error``
     and ``error_line`` instead, and keeps its body as ``rejected_body``.
     """
+    allow_repeated_names(batches)
     lines, first_bad = F.col("lines"), F.col("first_bad")
     accepted = F.col("error").isNull()
     return (
@@ -65,35 +63,6 @@ def first_copies(lines: DataFrame) -> DataFrame:
     return first_per_key(lines, DOCUMENT_KEY, POSITION)
 
 
-def copies_beyond_horizon(
-    lines: DataFrame,
-    remembered: DataFrame,
-    horizon: timedelta,
-    lines_per_pass: int = LINES_PER_PASS,
-) -> DataFrame:
-    """The lines that arrive at least ``horizon`` after their key was last written.
-
-    ``remembered`` holds the ``received_at`` of each key's last write so far. Skipped lines do not
-    extend the horizon, so each write depends on the one before. A pass settles the earliest
-    ``lines_per_pass`` lines of every key, and keys with more go through another pass from their
-    last write on. No task ever holds all lines of a hot key.
-    """
-    arrival, span = F.unix_micros("received_at"), micros(horizon)
-    due_times = remembered.select(*DOCUMENT_KEY, (arrival + span).alias("due"))
-    written = []
-    while True:
-        undecided = enrich(lines, due_times, DOCUMENT_KEY, "inner" if written else "left")
-        due = undecided.where(F.col("due").isNull() | (arrival >= F.col("due")))
-        settled, totals = checkpoint_with(
-            _settle_earliest(due, lines_per_pass, span), unfinished=F.count_if("has_more")
-        )
-        written.append(settled.select(F.inline("kept")))
-        if not totals["unfinished"]:
-            return union_all(written)
-        next_due = _due_after(F.col("kept"), span).alias("due")
-        due_times = settled.where("has_more").select(*DOCUMENT_KEY, next_due)
-
-
 def receipts(checked: DataFrame, written: DataFrame) -> DataFrame:
     """One receipt per checked batch, given the lines that were ``written``."""
     counts = written.groupBy("batch_seq").agg(F.count("*").alias("new_lines"))
@@ -140,33 +109,6 @@ def document_times(documents: DataFrame) -> DataFrame:
     return documents.select("doc_index", parse_time(F.col("doc_time")).alias("doc_ts"))
 
 
-def _settle_earliest(lines: DataFrame, count: int, span: int) -> DataFrame:
-    """Per key, which of its earliest ``count`` lines are ``kept``, and whether it ``has_more``."""
-    order = ["received_at", *POSITION]
-    line = F.struct(*order, *(name for name in lines.columns if name not in order))
-    rank = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*order))
-
-    def keep_if_due(kept: Column, candidate: Column) -> Column:
-        is_due = F.unix_micros(candidate["received_at"]) >= _due_after(kept, span)
-        return F.when(is_due, F.concat(kept, F.array(candidate))).otherwise(kept)
-
-    return (
-        lines.withColumn("rank", rank)
-        .where(F.col("rank") <= count)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        .select(
-            *DOCUMENT_KEY,
-            F.aggregate("lines", F.slice("lines", 1, 1), keep_if_due).alias("kept"),
-            (F.size("lines") == count).alias("has_more"),
-        )
-    )
-
-
-def _due_after(kept: Column, span: int) -> Column:
-    return F.unix_micros(F.element_at(kept, -1)["received_at"]) + span
-
-
 @cache
 def _checked_lines() -> Column:
     body = F.ltrim(F.coalesce("batch_body", F.lit("")), F.lit(WHITE_SPACE))

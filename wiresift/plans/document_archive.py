@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.operators import documents
-from wiresift.operators.documents import DOCUMENT_KEY
-from wiresift.relational import cached, checkpoint, drop_known, latest_time
+from wiresift.operators.horizon import copies_beyond_horizon
+from wiresift.relational import cached, checkpoint, latest_time
+from wiresift.sources.key_index import KeyIndex
 from wiresift.sources.steps import Step, next_step
 from wiresift.sources.stored import StoredTable
 
@@ -50,13 +51,18 @@ class DocumentArchive:
         self._documents = StoredTable(spark, f"{root}/documents", DOCUMENTS)
         self._receipts = StoredTable(spark, f"{root}/receipts", RECEIPTS)
         self._remembered = StoredTable(spark, f"{root}/remembered", REMEMBERED_KEYS)
+        self._known_documents = KeyIndex(
+            spark, f"{root}/known/documents", "doc_index string, doc_id string", self._documents_of
+        )
+        self._known_batches = KeyIndex(
+            spark, f"{root}/known/batches", "batch_seq bigint", self._receipts_of
+        )
 
     def ingest(self, batches: DataFrame) -> None:
         """Ingest the batches that have no receipt yet. Offering a batch again changes nothing."""
         self._write_files()
         run = self._next_run()
-        if run.number > 1:
-            batches = drop_known(batches, self.receipts(), ["batch_seq"], ranged=["batch_seq"])
+        batches = self._known_batches.drop_known(batches, run.number - 1)
         with cached(documents.check_batches(batches)) as checked:
             clock = latest_time(checked, "received_at")
             if clock is None:
@@ -70,6 +76,8 @@ class DocumentArchive:
         if self.horizon:
             keys = self.remembered_keys().unionByName(written.select(*self._remembered.columns))
             run.carry(self._remembered, keys.where(F.col("received_at") > clock - self.horizon))
+        self._known_batches.merge(run.number - 1)
+        self._known_documents.merge(run.number - 1)
         run.commit()
         self._write_files()
 
@@ -92,11 +100,11 @@ class DocumentArchive:
 
     def _new_lines(self, run: Step, lines: DataFrame) -> DataFrame:
         if self.horizon:
-            return documents.copies_beyond_horizon(lines, self.remembered_keys(), self.horizon)
+            return copies_beyond_horizon(lines, self.remembered_keys(), self.horizon)
         first = documents.first_copies(lines)
         if run.number == 1:
             return first
-        return drop_known(checkpoint(first), self.documents(), DOCUMENT_KEY)
+        return self._known_documents.drop_known(checkpoint(first), run.number - 1)
 
     def _write_files(self) -> None:
         """Write the files of the last committed run, unless that has been done."""
@@ -112,5 +120,8 @@ class DocumentArchive:
     def _documents_of(self, run_no: int) -> DataFrame:
         return self._documents.part("step", run_no).read()
 
+    def _receipts_of(self, run_no: int) -> DataFrame:
+        return self._receipts.part("step", run_no).read()
+
     def _committed(self, table: StoredTable) -> DataFrame:
         return table.read().where(F.col("run_no") < self._next_run().number)
