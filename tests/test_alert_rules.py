@@ -8,9 +8,10 @@ from datetime import timedelta
 import pytest
 
 from tests.support import assert_matches_sql, at, files_under, save_tables, table, tuples
-from wiresift.operators.alerts import EPISODE_COLUMNS, alert_episodes
+from wiresift.operators import series as operators
+from wiresift.operators.alerts import EPISODE_COLUMNS, alert_episodes, annotate
 from wiresift.operators.rules import CPU_UTILIZATION, STANDARD_RULES, standard_rules
-from wiresift.operators.series import Grid, first_reports, with_series_key
+from wiresift.operators.series import Grid, Matcher, first_reports, with_series_key
 from wiresift.plans.alerting import run_alert_rules
 from wiresift.plans.series_store import export_text, merge_into_store, series_store
 from wiresift.queries import alerts, alerts_sql, series, series_sql
@@ -99,6 +100,88 @@ def test_ranges_and_reruns_give_the_history_of_one_run(spark, tmp_path):
     assert tuples(history.read(), *EPISODE_COLUMNS) == tuples(at_once, *EPISODE_COLUMNS)
 
 
+def test_evaluating_again_after_late_samples_splits_and_merges_episodes(spark, tmp_path):
+    def steady(instance, last_minute=35):
+        return [sample(MINUTE * n, 91 + n / 10, instance) for n in range(last_minute + 1)]
+
+    known = [*steady("split"), *steady("merged"), *steady("cut"), sample(330, 0.0, "merged")]
+    known += [sample(630, 0.0, "brief"), *steady("at_end"), sample(630, 95.0, "at_end")]
+    late = [
+        sample(330, 0.0, "split"),
+        sample(330, 95.0, "merged", sample_seq=0),
+        sample(300, 0.0, "cut", sample_seq=0),
+        sample(590, 95.0, "brief"),
+        sample(600, 0.0, "at_end", sample_seq=0),
+    ]
+    before, after = reports(spark, known), reports(spark, known + late)
+    for samples, start, end in [(before, 0, 1800), (after, 300, 600), (after, 1800, 2100)]:
+        history = run_alert_rules(samples, f"{tmp_path}/h", at(start), at(end), [CPU_UTILIZATION])
+    at_once = alert_episodes(after, [CPU_UTILIZATION], Grid(at(2100)))
+    assert tuples(history.read(), *EPISODE_COLUMNS) == tuples(at_once, *EPISODE_COLUMNS)
+    split = ('instance="split"', at(360), at(960), "firing")
+    assert split in tuples(history.read(), "series_key", "active_since", "fired_at", "outcome")
+
+
+def test_each_standard_rule_fires_just_beyond_its_threshold(spark):
+    def levels(instance, job="snmp", **values):
+        """Samples every ten seconds; a pair is a counter's start and its increase per sample."""
+        for metric, value in values.items():
+            for n in range(70):
+                level = value[n % len(value)] if isinstance(value, list) else value
+                kind = "counter" if isinstance(value, tuple) else "gauge"
+                level = value[0] + n * value[1] if kind == "counter" else level
+                yield sample(10 * n, float(level), instance, metric, kind=kind, labels={"job": job})
+
+    octets = dict(ifHCInOctets=500, ifHCOutOctets=500)
+    wifi = dict(unifiVapRxPackets=(7, 100), unifiVapTxPackets=(7, 100))
+    rows = [
+        *levels("over", **octets, ifSpeed=1000, ifInErrors=20, ifOutErrors=5, hrProcessorLoad=91),
+        *levels("over", ifInDiscards=5, ifOutDiscards=10, ifOperStatus=[1, 2], up=0, **wifi),
+        *levels("over", unifiVapRxDropped=(0, 20), unifiVapRxErrors=(0, 5)),
+        *levels("over", unifiVapTxDropped=(0, 5), unifiVapTxErrors=(0, 5)),
+        *levels("at", **octets, ifSpeed=1112, ifInErrors=15, ifOutErrors=5, hrProcessorLoad=90),
+        *levels("at", ifInDiscards=5, ifOutDiscards=5, ifOperStatus=[1, 1, 1, 2, 2], up=1, **wifi),
+        *levels("at", unifiVapRxDropped=(0, 10), unifiVapRxErrors=(0, 10)),
+        *levels("at", unifiVapTxDropped=(0, 5), unifiVapTxErrors=(0, 0)),
+        *levels("other", job="node", up=0),
+    ]
+    episodes = alert_episodes(reports(spark, rows), STANDARD_RULES, Grid(at(660)))
+    episodes = annotate(episodes, STANDARD_RULES)
+    assert tuples(episodes, "alertname", "active_since", "fired_at", "last_value", "summary") == [
+        ("CPUUtilizationHigh", at(0), at(600), 91, "High CPU Utilization"),
+        ("DroppedPacketsHigh", at(0), at(300), 0.02, "High Dropped Packets"),
+        ("InterfaceFlapping", at(60), at(180), 11, "Interface Flapping Detected"),
+        ("InterfaceUtilizationHigh", at(0), at(300), 1, "High Interface Utilization"),
+        ("PacketErrorsHigh", at(0), at(300), 0.025, "High Packet Errors"),
+        ("SNMPDeviceDown", at(0), at(600), 0, "SNMP Device over is Down"),
+        ("SNMPDown", at(0), at(300), 0, "SNMP device down."),
+        ("SNMPUbiquitiRxErrorRate", at(30), at(330), 0.25, "High input error rate."),
+        ("SNMPUbiquitiTxErrorRate", at(30), at(330), 0.1, "High output error rate."),
+    ]
+
+
+def test_series_are_selected_filtered_united_and_summed_as_worked_out_by_hand(spark):
+    cells = {("in", "a", "1"): 2, ("in", "a", "2"): 5, ("out", "a", "2"): 7, ("out", "b", "1"): 9}
+    rows = [
+        sample(0, float(value), host, metric, labels={'o"dd': "x", "port": port})
+        for (metric, host, port), value in cells.items()
+    ]
+    samples = reports(spark, rows)
+    points = operators.align_to_grid(operators.side_by_side(samples, ["in", "out"]), Grid(at(0)))
+
+    selectors = {"second": ("in", [Matcher("port", "=~", "2|3"), Matcher("site", "=", "")])}
+    assert tuples(operators.select_series(samples, selectors), "sample_value") == [(5.0,)]
+    high = operators.filter_series(points, {"high": ("in", ">", 2)})
+    assert tuples(high, "high") == [(5.0,), (None,), (None,)]
+    united = operators.union_series(points, "in", "out")
+    assert tuples(united, "side", "sample_value") == [("in", 2.0), ("in", 5.0), ("out", 9.0)]
+    assert tuples(operators.sum_series(points, ["port"]), "series_key", "in", "out") == [
+        ('port="1"', 2.0, 9.0),
+        ('port="2"', 5.0, 7.0),
+    ]
+    assert (7.0,) in tuples(operators.sum_series(points, ["instance"]), "in")
+
+
 def test_unknown_rules_are_refused():
     assert standard_rules(["CPUUtilizationHigh"]) == [CPU_UTILIZATION]
     with pytest.raises(ValueError, match="unknown rules"):

@@ -7,19 +7,17 @@ import pytest
 
 from tests.brute_force.notifications import notifications_of, periods_of
 from tests.support import assert_same_rows, at, table, tuples
-from wiresift.operators.notifications import (
-    NOTIFICATION_COLUMNS,
-    Notifications,
-    Timing,
-    notified_alerts,
-    without_keys,
-)
+from wiresift.operators.group_sessions import find_sessions, independent_pieces
+from wiresift.operators.notifications import Notifications, Timing, notified_alerts, without_keys
 from wiresift.operators.routing import Routing, active_periods, identify_posts, route_by_label
 from wiresift.plans.alerting import notify_from_posts
 from wiresift.streaming.alerts import NotificationStream
 from wiresift.streaming.replay import deliver
 
-OUTBOX_COLUMNS = (*NOTIFICATION_COLUMNS, "firing_keys", "resolved_keys")
+OUTBOX_COLUMNS = (
+    *("route", "alertname", "notify_ts", "receiver", "reason", "firing", "added", "resolved"),
+    *("firing_keys", "resolved_keys"),
+)
 TIMINGS = [
     Timing(repeat=timedelta(seconds=100)),
     Timing(wait=timedelta(seconds=45), interval=timedelta(seconds=20), repeat=timedelta(minutes=1)),
@@ -56,7 +54,12 @@ def expected_outbox(posts, timing):
 
 def test_the_first_matching_route_wins(spark):
     routing = Routing((("major", "pager"), ("major", "unreached")), default_receiver="inbox")
-    rows = [post(0, 0, severity="major"), post(1, 0, note='x",severity="major'), post(2, 0)]
+    odd_names = {'a"b': "1", 'c="d': "2"}
+    rows = [
+        post(0, 0, severity="major", **odd_names),
+        post(1, 0, note='x",severity="major'),
+        post(2, 0),
+    ]
     routed = route_by_label(identify_posts(table(spark, "alert_posts", rows)), routing)
     assert tuples(routed, "post_seq", "route", "receiver") == [
         (0, "major", "pager"),
@@ -100,3 +103,34 @@ def test_a_storm_is_dealt_out_over_pages(spark, nothing_fits_a_broadcast):
     assert max(len(keys) for (keys,) in tuples(pages, "firing_keys")) < 100
     expected = sorted((f'instance="d{n}"',) for n in range(500))
     assert tuples(notified_alerts(pages), "alert_key") == expected
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_alerts_are_grouped_by_the_chosen_labels(spark, tmp_path, streamed):
+    posts = [
+        post(0, 0, name="Fan", instance="a"),
+        post(1, 3, name="Heat", instance="a"),
+        post(2, 5, name="Fan", instance="b"),
+        post(3, 60, name="Fan", instance="b"),
+    ]
+    routing = Routing(by=("instance",))
+    if streamed:
+        job = NotificationStream(spark, str(tmp_path), routing)
+        job.replay(table(spark, "alert_posts", posts), deliveries=2)
+        outbox = job.outbox
+    else:
+        outbox = notify_from_posts(table(spark, "alert_posts", posts), f"{tmp_path}/out", routing)
+    assert tuples(outbox.read(), "group_key", "notify_ts", "firing_keys") == [
+        ('instance="a"', at(10), ['Fan{instance="a"}', 'Heat{instance="a"}']),
+        ('instance="b"', at(15), ['Fan{instance="b"}']),
+    ]
+
+
+def test_two_million_brief_periods_of_one_group_reach_the_walk_as_few_rows(spark):
+    start = "id * 1000 + id div 500000 * 60000000"
+    starts = spark.range(2_000_000).selectExpr("'Hot' AS name", f"{start} AS start")
+    spans = starts.selectExpr("*", "start + 1 AS stop")
+    cells = independent_pieces(spans, ["name"], gap=30_000_000)
+    assert tuples(cells.groupBy("piece").count()) == [(piece, 50) for piece in range(4)]
+    sessions = find_sessions(spans, ["name"], wait=10_000_000, interval=30_000_000)
+    assert tuples(sessions, "opened_at") == [(piece * 560_000_000,) for piece in range(4)]

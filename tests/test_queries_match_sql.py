@@ -39,6 +39,7 @@ QUERIES_AND_SQL = [
     (features.late_logs_by_hour, features_sql.LATE_LOGS),
     (ingest.ingest_receipts, ingest_sql.RECEIPTS),
     (ingest.archive_documents, ingest_sql.ARCHIVED_DOCUMENTS),
+    (ingest.archive_to_log_index, ingest_sql.DOCUMENT_LOGS),
     (ingest.resume_ingest, ingest_sql.RESUMED_ARCHIVE),
     (ingest.validate_batch_lines, ingest_sql.VALIDATED_LINES),
     (ingest.skipped_documents, ingest_sql.SKIPPED_DOCUMENTS),
@@ -83,6 +84,7 @@ QUERIES_AND_SQL = [
     (alerts.alert_wifi_tx_errors, alerts_sql.WIFI_TX_ALERTS),
     (alerts.annotate_alerts, alerts_sql.ANNOTATED_ALERTS),
     (alerts.evaluate_alert_rules, alerts_sql.ALERT_EPISODES),
+    (alerts.continue_alert_history, alerts_sql.CONTINUED_EPISODES),
     (alerts.route_alerts, alerts_sql.ROUTED_POSTS),
     (alerts.alert_intervals, alerts_sql.ACTIVE_PERIODS),
     (alerts.stream_alerts, alerts_sql.FINAL_STATE_CHANGES),

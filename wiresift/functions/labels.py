@@ -16,6 +16,8 @@ _ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n")]
 # An escaped backslash is parked as \b meanwhile, so that it cannot start another escape.
 _UNESCAPES = [("\\\\", "\\b"), ('\\"', '"'), ("\\n", "\n"), ("\\b", "\\")]
 _ESCAPED_VALUE = r'(?:[^"\\]++|\\.)*+'
+# Names are not escaped, so one ends only at the first equals sign that a quote follows.
+_NAME = r'(?:[^=]++|=(?!"))*+'
 _FEW_LABELS = 8
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
@@ -54,6 +56,13 @@ def with_label_key(rows: DataFrame, key_column: str, *label_columns: str) -> Dat
     return rows.withColumns(parts).select(*rows.columns, _key(label_columns).alias(key_column))
 
 
+def key_of_labels(labels: Column, names: Iterable[str]) -> Column:
+    """The key of just the labels ``names`` of the map ``labels``."""
+    values = {name: F.try_element_at(labels, F.lit(name)) for name in sorted(set(names))}
+    pairs = [_pair(F.lit(name), replace_each(value, _ESCAPES)) for name, value in values.items()]
+    return F.concat_ws(",", *pairs)
+
+
 def label_value(key: Column, name: str) -> Column:
     """The unescaped value of label ``name`` in a label key, or ``''`` if it is absent."""
     return replace_each(_escaped_value(key, name), _UNESCAPES)
@@ -94,5 +103,5 @@ def _pair(name: Column, escaped_value: Column) -> Column:
 
 
 def _escaped_value(key: Column, name: str) -> Column:
-    earlier_pairs = rf'\A(?:[^"]*+"{_ESCAPED_VALUE}",)*?'
+    earlier_pairs = rf'\A(?:{_NAME}="{_ESCAPED_VALUE}",)*?'
     return F.regexp_extract(key, rf'{earlier_pairs}\Q{name}\E="({_ESCAPED_VALUE})"', 1)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,27 +50,32 @@ def active_alerts(reports: DataFrame, rules: Sequence[Rule], grid: Grid) -> Data
 
 
 def alert_episodes(
-    reports: DataFrame, rules: Sequence[Rule], grid: Grid, continuing: DataFrame | None = None
+    reports: DataFrame,
+    rules: Sequence[Rule],
+    grid: Grid,
+    adjoining: DataFrame | None = None,
+    evaluated_until: Mapping[str, datetime] | None = None,
 ) -> DataFrame:
     """One row per unbroken run of true evaluations, with when it fired and ended.
 
-    ``continuing`` holds the episodes that were under way when the grid starts. They keep their
-    start, and so their hold time, and come back updated. Runs are found within each slice first,
-    so an alert that lasts is shuffled once an hour and not once per evaluation.
+    ``adjoining`` holds runs that are known from before and after the grid; see `outside_of`. Where
+    they touch a new run they join it, so an episode keeps its start and its hold time. A run is
+    open if it reaches the grid's end, or the later time up to which its rule was
+    ``evaluated_until``. Runs are found within each slice first, so an alert that lasts is shuffled
+    once an hour and not once per evaluation.
     """
-    pieces = []
+    pieces = [] if adjoining is None else [adjoining.select(*_RUN_COLUMNS)]
     for hits in _true_evaluations(reports, rules, grid):
         times = dict.fromkeys(["active_since", "last_eval_ts"], F.col("eval_ts"))
         singles = hits.withColumns(times | {"last_value": F.col("alert_value")})
         pieces.append(_join_runs(singles, grid, "slice"))
-    if continuing is not None:
-        last_seen = F.least("last_eval_ts", F.lit(grid.first - grid.step))
-        pieces.append(continuing.withColumn("last_eval_ts", last_seen).select(*_RUN_COLUMNS))
     runs = _join_runs(union_all(pieces), grid)
 
     firing_time = _firing_time(rules, grid)
     next_time = F.timestamp_micros(F.unix_micros("last_eval_ts") + micros(grid.step))
-    fired, ended = firing_time <= F.col("last_eval_ts"), next_time <= grid.end
+    reached = evaluated_until or {}
+    until = _by_rule(rules, lambda rule: max(grid.end, reached.get(rule.name, grid.end)))
+    fired, ended = firing_time <= F.col("last_eval_ts"), next_time <= until
     outcomes = [(ended & fired, "resolved"), (ended, "cancelled"), (fired, "firing")]
     return runs.withColumns(
         {
@@ -81,6 +87,30 @@ def alert_episodes(
     ).select(*EPISODE_COLUMNS, "last_eval_ts")
 
 
+def outside_of(
+    episodes: DataFrame, grid: Grid, reports: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
+    """The parts of stored ``episodes`` that lie before and after ``grid``, as runs.
+
+    A part that is cut off at the grid's start gets its last value from ``reports``.
+    """
+    after = grid.last + grid.step
+    tails = episodes.where(F.col("last_eval_ts") >= after).withColumn(
+        "active_since", F.greatest("active_since", F.lit(after))
+    )
+    if grid.first is None:
+        return tails
+    before = grid.first - grid.step
+    heads, is_cut = episodes.where(F.col("active_since") <= before), F.col("last_eval_ts") > before
+    if not heads.where(is_cut).isEmpty():
+        hits = union_all(_true_evaluations(reports, rules, Grid(before, before, grid.step)))
+        value = F.coalesce(F.when(is_cut, F.col("alert_value")), "last_value")
+        heads = heads.join(hits, list(ALERT_KEY), "left").withColumns(
+            {"last_value": value, "last_eval_ts": F.least("last_eval_ts", F.lit(before))}
+        )
+    return tails.unionByName(heads.select(*tails.columns))
+
+
 def state_changes(episodes: DataFrame) -> DataFrame:
     """One row per change of an episode: to pending, to firing, and to resolved or cancelled."""
     changes = F.expr(

@@ -1,35 +1,31 @@
 """Grouped notifications from the periods during which alerts were active.
 
-Alerts are grouped by route and name. A group opens when one of its alerts starts, ticks after a
-wait and then at a fixed interval, and closes at the first tick without an active alert. A tick
+Alerts are grouped as `assign_groups` says. A group opens when one of its alerts starts, ticks after
+a wait and then at a fixed interval, and closes at the first tick without an active alert. A tick
 notifies if the active alerts changed, or if nothing was sent for the repeat time.
 
 One group may hold most alerts, so no step gathers a group's alerts in one place. Only its opening
-times depend on each other, and those follow from a per-second outline of when it was busy.
+times depend on each other; see `group_sessions`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import groupby, islice
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiresift.functions.times import ceil_to, floor_to, micros
+from wiresift.operators.group_sessions import find_sessions
 from wiresift.relational import Dimension, checkpoint, enrich
 
-GROUP = ("route", "receiver", "alertname")
-NOTIFICATION_KEY = ("route", "alertname", "notify_ts")
+GROUP = ("route", "receiver", "alertname", "group_key")
+NOTIFICATION_KEY = ("route", "alertname", "group_key", "notify_ts")
 NOTIFICATION_COLUMNS = (*NOTIFICATION_KEY, "receiver", "reason", "firing", "added", "resolved")
 KEYS_PER_PAGE = 1000
 
-_SECOND = micros(timedelta(seconds=1))
 _SLICE = micros(timedelta(minutes=10))
-_SESSIONS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +60,8 @@ class Notifications:
                 F.least(F.unix_micros("active_to"), F.lit(self._until)).alias("stop"),
             )
         )
-        self._sessions = _by_slice(self._find_sessions(spans), "opened_at", "closed_at")
+        sessions = find_sessions(spans, GROUP, self._wait, self._interval)
+        self._sessions = _by_slice(sessions, "opened_at", "closed_at")
         self._sightings = self._snap_to_ticks(spans)
         self._sent = _by_slice(self._notifying_ticks(), "tick", "tick")
 
@@ -122,29 +119,6 @@ class Notifications:
             once_ticked(F.col("last_sent") - self._wait).alias("resume_from"),
         )
 
-    def _find_sessions(self, spans: DataFrame) -> DataFrame:
-        # Spans that start within one second and outlast it overlap, so they merge without loss.
-        second = floor_to(F.col("start"), _SECOND)
-        own_start_if_brief = F.when(F.col("stop") < second + _SECOND, F.col("start"))
-        outline = spans.groupBy(*GROUP, second, own_start_if_brief).agg(
-            F.min("start").alias("start"), F.max("stop").alias("stop")
-        )
-        wait, interval = self._wait, self._interval
-
-        def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-            sessions = _sessions(rows, wait, interval)
-            while found := list(islice(sessions, _SESSIONS_PER_BATCH)):
-                yield pd.DataFrame(found)
-
-        schema = ", ".join(f"{name} string" for name in GROUP) + ", opened_at long, closed_at long"
-        return (
-            outline.select(*GROUP, "start", "stop")
-            .repartition(*GROUP)
-            .sortWithinPartitions(*GROUP, "start")
-            .mapInPandas(walk, schema)
-        )
-
     def _snap_to_ticks(self, spans: DataFrame) -> DataFrame:
         """For each span that some tick sees: the first such tick, and the first one after it."""
         placed = self._sessions.attach_to(
@@ -234,17 +208,3 @@ def _by_slice(rows: DataFrame, first: str, last: str) -> Dimension:
     sliced = rows.withColumn("slice", F.explode(_slices(first, last)))
     keys = [*GROUP, "slice"]
     return Dimension(sliced.groupBy(*keys).agg(F.collect_list(entry).alias("entries")), keys)
-
-
-def _sessions(spans: Iterable[tuple], wait: int, interval: int) -> Iterator[tuple]:
-    """``(*group, opened_at, closed_at)`` from ``(*group, start, stop)`` in order of start."""
-    for group, busy in groupby(spans, key=lambda span: span[:-2]):
-        opened_at = idle_tick = None
-        for *_, start, stop in busy:
-            if opened_at is None or idle_tick < start:
-                if opened_at is not None:
-                    yield *group, opened_at, idle_tick
-                opened_at, idle_tick = start, start + wait
-            if idle_tick < stop:
-                idle_tick = stop + (idle_tick - stop) % interval
-        yield *group, opened_at, idle_tick

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiresift.functions.columns import first_case
-from wiresift.functions.labels import label_value, with_label_key
+from wiresift.functions.labels import key_of_labels, with_label_key
 from wiresift.functions.times import floor_to, micros
 
-POSTED_ALERT = ("alertname", "alert_key")
+POSTED_ALERT = ("alertname", "alert_key", "severity", "group_key")
 DEFAULT_ROUTE = "default"
 # How long an alert that was posted without an end time stays active.
 RESOLVE_TIMEOUT = timedelta(minutes=5)
@@ -23,7 +23,10 @@ _SLICE = micros(timedelta(minutes=10))
 
 @dataclass(frozen=True)
 class Routing:
-    """Ordered ``(severity, receiver)`` routes, and the receiver of alerts that fit none."""
+    """Ordered ``(severity, receiver)`` routes, and the receiver of alerts that fit none.
+
+    Within a route, alerts that agree in the labels ``by`` are notified together.
+    """
 
     routes: tuple[tuple[str, str], ...] = (
         ("pending_ai", "analysis"),
@@ -32,6 +35,12 @@ class Routing:
         ("auto_remediate", "automation"),
     )
     default_receiver: str = "analysis"
+    by: tuple[str, ...] = ("alertname",)
+
+    @property
+    def group_labels(self) -> list[str]:
+        """``by`` without the alert's name, which has a column of its own."""
+        return [name for name in self.by if name != "alertname"]
 
 
 def route_by_severity(
@@ -47,22 +56,42 @@ def route_by_severity(
 
 
 def route_by_label(alerts: DataFrame, routing: Routing = Routing()) -> DataFrame:
-    """`route_by_severity` on the ``severity`` label within ``alert_key``."""
-    return route_by_severity(alerts, label_value(F.col("alert_key"), "severity"), routing)
+    """`route_by_severity` on the ``severity`` label of identified posts, or of their periods."""
+    return route_by_severity(alerts, F.col("severity"), routing).drop("severity")
 
 
-def identify_posts(posts: DataFrame, timeout: timedelta = RESOLVE_TIMEOUT) -> DataFrame:
-    """Give each post its ``alert_key``, and an ``ends_at`` of ``timeout`` later if it has none."""
+def identify_posts(
+    posts: DataFrame, timeout: timedelta = RESOLVE_TIMEOUT, routing: Routing = Routing()
+) -> DataFrame:
+    """Give each post its ``alert_key``, and an ``ends_at`` of ``timeout`` later if it has none.
+
+    The labels that routing needs are read from the map here: ``severity``, and as ``group_key``
+    those that the notifications are grouped by.
+    """
     expiry = F.timestamp_micros(F.unix_micros("received_at") + micros(timeout))
     return with_label_key(posts, "alert_key").select(
         "post_seq",
         "received_at",
         "alertname",
         "alert_key",
+        F.nullif(F.try_element_at("labels", F.lit("severity")), F.lit("")).alias("severity"),
+        key_of_labels(F.col("labels"), routing.group_labels).alias("group_key"),
         F.coalesce("ends_at", expiry).alias("ends_at"),
     )
 
 
+def assign_groups(periods: DataFrame, routing: Routing) -> DataFrame:
+    """Route the periods of identified alerts, ready to be grouped into notifications.
+
+    Groups that span alert names have an empty ``alertname``, and list alerts as ``name{labels}``.
+    """
+    routed = route_by_label(periods, routing)
+    if "alertname" in routing.by:
+        return routed
+    named = F.concat("alertname", F.lit("{"), "alert_key", F.lit("}"))
+    return routed.withColumns({"alert_key": named, "alertname": F.lit("")})
+
+
 def active_periods(posts: DataFrame) -> DataFrame:
     """Merge identified posts into each alert's maximal periods ``[active_from, active_to)``.
 

@@ -49,6 +49,11 @@ class Grid:
         """The first evaluation time, if there is a start."""
         return self.start and self.start + (from_micros(0) - self.start) % self.step
 
+    @property
+    def last(self) -> datetime:
+        """The last evaluation time."""
+        return self.end - (self.end - from_micros(0)) % self.step
+
     def can_see(self, ts: Column, window: timedelta) -> Column:
         """Whether a sample at ``ts`` may matter to evaluations that look back ``window``."""
         return in_range(ts, self.start and self.start - window, self.end + timedelta.resolution)

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.functions.times import EPOCH, utc_day
-from wiresift.operators.alerts import EPISODE_KEY, alert_episodes
+from wiresift.functions.labels import keep_labels
+from wiresift.functions.times import EPOCH, from_micros, micros, utc_day
+from wiresift.operators.alerts import alert_episodes, outside_of
 from wiresift.operators.notifications import NOTIFICATION_KEY, Notifications, Timing
-from wiresift.operators.routing import (
-    Routing,
-    active_periods,
-    identify_posts,
-    route_by_label,
-    route_by_severity,
-)
+from wiresift.operators.routing import Routing, active_periods, assign_groups, identify_posts
 from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import STEP, Grid
-from wiresift.relational import checkpoint, latest_time, union_all
+from wiresift.relational import checkpoint, latest_time
+from wiresift.sources.steps import next_step
 from wiresift.sources.stored import StoredTable
 
 EPISODES = """
@@ -29,9 +26,9 @@ EPISODES = """
     last_eval_ts timestamp
 """
 OUTBOX = """
-    route string, alertname string, notify_ts timestamp, receiver string, reason string,
-    firing bigint, added bigint, resolved bigint, page int, firing_keys array<string>,
-    resolved_keys array<string>
+    route string, alertname string, group_key string, notify_ts timestamp, receiver string,
+    reason string, firing bigint, added bigint, resolved bigint, page int,
+    firing_keys array<string>, resolved_keys array<string>
 """
 
 
@@ -55,23 +52,24 @@ def run_alert_rules(
 ) -> StoredTable:
     """Evaluate ``rules`` from ``start`` to ``end`` and upsert the episodes into the history.
 
-    The range includes both bounds and defaults to that of the samples. Episodes that were under
-    way at ``start`` continue with their hold time, and evaluating a range again replaces what was
-    found for it before.
+    The range includes both bounds and defaults to that of the samples. What is found replaces what
+    was known about the range and joins up with what is known either side of it. So ranges may be
+    evaluated in any order, and again after late samples, and the history is that of a single run.
     """
-    history = history_table(samples.sparkSession, history_path)
+    spark = samples.sparkSession
+    history = history_table(spark, history_path)
     grid = Grid(end or latest_time(samples, "ts") or EPOCH, start, step)
-    if not history.exists():
-        history.append(_with_start_day(alert_episodes(samples, rules, grid)))
+    if start and grid.first > grid.last:
         return history
-
-    in_range = F.col("active_since") <= grid.end
-    if start:
-        in_range &= F.col("ended_at").isNull() | (F.col("ended_at") >= grid.first)
-    superseded = F.col("alertname").isin([rule.name for rule in rules]) & in_range
-    under_way = history.read().where(superseded & (F.col("active_since") < grid.first))
-    episodes = alert_episodes(samples, rules, grid, under_way if start else None)
-    _upsert_episodes(history, checkpoint(_with_start_day(episodes)), superseded, grid.end)
+    reach = next_step(spark, f"{history_path}/_evaluated_until")
+    if history.exists():
+        until = {name: from_micros(time) for name, time in reach.before.items()}
+        _replace_range(history, samples, rules, grid, until)
+    else:
+        history.append(_with_start_day(alert_episodes(samples, rules, grid)))
+    reached = micros(grid.last)
+    if further := [r.name for r in rules if reach.before.get(r.name, -math.inf) < reached]:
+        reach.commit(**dict.fromkeys(further, reached))
     return history
 
 
@@ -79,7 +77,7 @@ def notify_from_posts(
     posts: DataFrame, outbox_path: str, routing: Routing = Routing(), timing: Timing = Timing()
 ) -> StoredTable:
     """Add the notifications that ``posts`` cause before the latest of them to the outbox."""
-    periods = route_by_label(active_periods(identify_posts(posts)), routing)
+    periods = assign_groups(active_periods(identify_posts(posts, routing=routing)), routing)
     return _fill_outbox(periods, outbox_path, latest_time(posts, "received_at") or EPOCH, timing)
 
 
@@ -96,34 +94,39 @@ def notify_from_samples(
     end = end or latest_time(samples, "ts") or EPOCH
     history = run_alert_rules(samples, history_path, end=end, rules=rules)
     fired = history.read().where(F.col("fired_at").isNotNull())
-    periods = route_by_severity(fired, F.col("severity"), routing).withColumnsRenamed(
+    periods = fired.withColumnsRenamed(
         {"series_key": "alert_key", "fired_at": "active_from", "ended_at": "active_to"}
-    )
-    return _fill_outbox(periods, outbox_path, end, timing)
+    ).withColumn("group_key", keep_labels(F.col("alert_key"), routing.group_labels))
+    return _fill_outbox(assign_groups(periods, routing), outbox_path, end, timing)
 
 
 def _with_start_day(episodes: DataFrame) -> DataFrame:
     return episodes.withColumn("start_day", utc_day(F.col("active_since")))
 
 
-def _upsert_episodes(
-    history: StoredTable, episodes: DataFrame, superseded: Column, end: datetime
+def _replace_range(
+    history: StoredTable,
+    samples: DataFrame,
+    rules: Sequence[Rule],
+    grid: Grid,
+    evaluated_until: Mapping[str, datetime],
 ) -> None:
-    """Put ``episodes`` in place of the ``superseded`` ones, rewriting only the days concerned.
-
-    An episode that is still open at ``end`` keeps what a run over a later range learnt about it.
-    """
-    key, earlier = list(EPISODE_KEY), history.read().where(superseded)
-    followed_further = earlier.where(F.coalesce("ended_at", "last_eval_ts") > end).join(
-        episodes.where(F.col("ended_at").isNull()), key, "left_semi"
-    )
+    """Rebuild the episodes that overlap or touch ``grid``, rewriting only the days concerned."""
+    touching = F.col("active_since") <= grid.last + grid.step
+    if grid.first:
+        touching &= F.col("ended_at").isNull() | (F.col("ended_at") >= grid.first)
+    superseded = F.col("alertname").isin([rule.name for rule in rules]) & touching
+    earlier = checkpoint(history.read().where(superseded))
+    adjoining = outside_of(earlier, grid, samples, rules)
+    episodes = alert_episodes(samples, rules, grid, adjoining, evaluated_until)
+    episodes = checkpoint(_with_start_day(episodes))
     days = history.partitions_of(episodes.unionByName(earlier))
     untouched = history.read_partitions(days).where(~superseded)
-    updated = episodes.join(followed_further, key, "left_anti")
-    history.replace_partitions(union_all([untouched, followed_further, updated]), covering=days)
+    history.replace_partitions(untouched.unionByName(episodes), covering=days)
 
 
 def _fill_outbox(periods: DataFrame, path: str, until: datetime, timing: Timing) -> StoredTable:
     outbox = outbox_table(periods.sparkSession, path)
-    outbox.append_new(Notifications(periods, until, timing).pages(), [*NOTIFICATION_KEY, "page"])
+    pages = Notifications(periods, until, timing).pages()
+    outbox.append_new(pages, [*NOTIFICATION_KEY, "page"], ranged=["notify_ts"])
     return outbox

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiresift.functions.times import from_micros
 from wiresift.operators import notifications, rules
 from wiresift.operators.alerts import (
     ALERT_KEY,
     EPISODE_COLUMNS,
+    EPISODE_KEY,
     active_alerts,
     alert_episodes,
     annotate,
 )
 from wiresift.operators.notifications import without_keys
 from wiresift.operators.routing import active_periods, identify_posts, route_by_label
+from wiresift.operators.series import STEP, Grid
 from wiresift.plans.alerting import notify_from_posts, notify_from_samples, run_alert_rules
 from wiresift.queries.inputs import last_sample_time, reported_samples, sample_grid
+from wiresift.relational import checkpoint
+from wiresift.sources.stored import StoredTable
 from wiresift.sources.tables import read_table
 from wiresift.storage import fresh_folder
 from wiresift.streaming.alerts import AlertStream, NotificationStream
@@ -77,6 +82,17 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select(*EPISODE_COLUMNS)
 
 
+def continue_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`evaluate_alert_rules` in two runs, with each episode's ``first_outcome`` after the first."""
+    samples, path = reported_samples(spark, data_dir), fresh_folder(spark, "alert-history")
+    earliest, latest = samples.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+    middle = Grid(from_micros(((earliest or 0) + (latest or 0)) // 2)).last
+    first = run_alert_rules(samples, path, end=middle).read()
+    first = checkpoint(first.select(*EPISODE_KEY, F.col("outcome").alias("first_outcome")))
+    history = run_alert_rules(samples, path, middle + STEP, from_micros(latest))
+    return history.read().select(*EPISODE_COLUMNS).join(first, list(EPISODE_KEY), "left")
+
+
 def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode that fired, with its rule's summary and description filled in."""
     samples, grid = reported_samples(spark, data_dir), sample_grid(spark, data_dir)
@@ -89,26 +105,26 @@ def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted alert with the route and receiver that its severity selects."""
     posts = identify_posts(_posts(spark, data_dir))
-    return route_by_label(posts.drop("ends_at").distinct())
+    return route_by_label(posts.drop("ends_at", "group_key").distinct())
 
 
 def alert_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each posted alert was active."""
     posts = identify_posts(_posts(spark, data_dir))
-    return route_by_label(active_periods(posts))
+    return route_by_label(active_periods(posts)).drop("group_key")
 
 
 def group_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the posted alerts into a new outbox, and return its notifications."""
     posts = _posts(spark, data_dir)
-    return without_keys(notify_from_posts(posts, fresh_folder(spark, "outbox")).read())
+    return _notifications(notify_from_posts(posts, fresh_folder(spark, "outbox")))
 
 
 def notified_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each notification tells its receiver: every alert in it, as firing or resolved."""
     posts = _posts(spark, data_dir)
     outbox = notify_from_posts(posts, fresh_folder(spark, "outbox"))
-    return notifications.notified_alerts(outbox.read())
+    return notifications.notified_alerts(outbox.read()).drop("group_key")
 
 
 def samples_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +136,7 @@ def samples_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/outbox",
         end=last_sample_time(spark, data_dir),
     )
-    return without_keys(outbox.read())
+    return _notifications(outbox)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +150,15 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """`group_notifications` as a stream that is stopped and restarted between deliveries."""
     job = NotificationStream(spark, fresh_folder(spark, "notification-stream"))
     job.replay(read_table(spark, data_dir, "alert_posts"))
-    return without_keys(job.outbox.read())
+    return _notifications(job.outbox)
+
+
+def _notifications(outbox: StoredTable) -> DataFrame:
+    return without_keys(outbox.read()).drop("group_key")
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_posts", spread=True)
+    return read_table(spark, data_dir, "alert_posts")
 
 
 def _active_alerts(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:

@@ -103,6 +103,17 @@ ALERT_EPISODES = f"""
     FROM episodes
 """
 
+CONTINUED_EPISODES = f"""
+    SELECT episode.*,
+           CASE WHEN active_since > middle THEN NULL WHEN ended_at <= middle THEN outcome
+                WHEN fired_at <= middle THEN 'firing' ELSE 'pending' END AS first_outcome
+    FROM ({ALERT_EPISODES}) episode, (
+        SELECT make_timestamp((epoch_us(min(ts)) + epoch_us(max(ts))) // 60000000 * 30000000)
+            AS middle
+        FROM metric_samples
+    )
+"""
+
 ANNOTATED_ALERTS = f"""
     {_alert_tables(list(_RULES))},
     texts(alertname, summary, description) AS (VALUES

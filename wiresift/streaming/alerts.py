@@ -15,8 +15,8 @@ from wiresift.operators.routing import (
     POSTED_ALERT,
     Routing,
     active_periods,
+    assign_groups,
     identify_posts,
-    route_by_label,
 )
 from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import SAMPLE_COLUMNS, STEP, Grid, with_series_key
@@ -35,10 +35,12 @@ STATE_CHANGES = """
     active_since timestamp, severity string
 """
 IDENTIFIED_POSTS = """
-    post_seq bigint, received_at timestamp, alertname string, alert_key string, ends_at timestamp
+    post_seq bigint, received_at timestamp, alertname string, alert_key string, severity string,
+    group_key string, ends_at timestamp
 """
 OPEN_GROUPS = """
-    route string, receiver string, alertname string, seen_at timestamp, resume_from timestamp
+    route string, receiver string, alertname string, group_key string, seen_at timestamp,
+    resume_from timestamp
 """
 
 
@@ -138,14 +140,15 @@ class NotificationStream(SteppedJob):
 
     def advance(self, step: Step, rows: DataFrame, end_of_input: bool) -> Facts:
         since = from_micros(step.before.get("clock"))
+        arrived = identify_posts(rows, routing=self.routing)
         posts, facts = checkpoint_with(
-            identify_posts(rows).unionByName(step.carried(self.current_posts)),
+            arrived.unionByName(step.carried(self.current_posts)),
             clock=F.greatest(
                 F.unix_micros(F.max("received_at")), F.lit(step.before.get("clock", 0))
             ),
         )
         clock = from_micros(facts["clock"])
-        periods = route_by_label(active_periods(posts), self.routing)
+        periods = assign_groups(active_periods(posts), self.routing)
         if since:
             periods = resume_periods(periods, step.carried(self.open_groups), since)
         sent = Notifications(periods, clock, self.timing)
