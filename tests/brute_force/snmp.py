@@ -222,3 +222,25 @@ def samples(readings, catalog, scrapes=(), targets=None):
             labels = decoded.labels if own is None else {**decoded.labels, metric.metric: own}
             labels = {f"exported_{k}" if k in target else k: v for k, v in labels.items() if v}
             yield decoded.reading, name, kind, key_of(labels | target), value
+
+
+def page_lines(readings, catalog, scrapes):
+    """``(instance, ts, line_no, metric, line_text, value)`` for every successful poll's page."""
+    failed = {(scrape["instance"], scrape["ts"]) for scrape in scrapes if not scrape["ok"]}
+    decoded = decode_all(wanted(readings, catalog, scrapes), catalog.with_overrides().metrics)
+    metric_of = {one.reading["pdu_seq"]: one.metric for one in decoded}
+    pages = defaultdict(dict)
+    in_order = sorted(samples(readings, catalog, scrapes), key=lambda sample: sample[0]["pdu_seq"])
+    for reading, name, kind, key, value in in_order:
+        metric, page = metric_of[reading["pdu_seq"]], pages[reading["instance"], reading["ts"]]
+        text = (metric.help_text or "").replace("\\", "\\\\").replace("\n", "\\n")
+        if metric.metric_type in ("EnumAsInfo", "EnumAsStateSet", "Bits"):
+            text += f" ({metric.metric_type})"
+        elif metric.regex_extracts and re.search("String|Address|Lldp", metric.metric_type):
+            text += " (regex extracted)"
+        page.setdefault((name, 0, ""), (f"# HELP {name} {text}", None))
+        page.setdefault((name, 1, ""), (f"# TYPE {name} {kind}", None))
+        page.setdefault((name, 2, key), (f"{name}{{{key}}}" if key else name, float(value)))
+    for poll in pages.keys() - failed:
+        for number, place in enumerate(sorted(pages[poll]), 1):
+            yield *poll, number, place[0], *pages[poll][place]

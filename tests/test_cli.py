@@ -14,7 +14,8 @@ from wiresift.cli.main import COMMANDS, build_parser, main
 def test_every_command_gets_exactly_its_parameters(command):
     signature = inspect.signature(command)
     required = [name for name, one in signature.parameters.items() if one.default is one.empty]
-    options = vars(build_parser().parse_args([command.__name__.replace("_", "-"), *required[1:]]))
+    values = ["2025-01-01" for _ in required[1:]]
+    options = vars(build_parser().parse_args([command.__name__.replace("_", "-"), *values]))
     assert options.pop("command") is command
     assert ["spark", *options] == list(signature.parameters)
 

@@ -177,3 +177,34 @@ def test_templates_refer_to_groups_by_number_or_name(check):
     template = patterns.jvm_replacement("${whole}.${2}0$9", regex)
     cases = {"4 and 25 \r": "4.250", "4 and 25 \n": "4 and 25 \n"}
     check(lambda value: F.regexp_replace(value, patterns.jvm_regex(regex, True), template), cases)
+
+
+@pytest.mark.parametrize(
+    ("pattern", "cases"),
+    [
+        ("%e/%m/%y", {" 2/01/70": 86400, "31/12/69": -86400, "1/01/68": 3092601600}),
+        ("%B %e %Y %T %z", {"May  1 1970 01:30:05 +0130": 10368005, "Jan 2 1970 01:30:05 Z": None}),
+        ("%A %F %l %p", {"Friday 1970-01-02 12 AM": 86400, "Friday 1970-01-01  1 pm": 46800}),
+        ("%Y.%j %%", {"1972.366 %": 94608000, "1970.366 %": None, "1970.000 %": None}),
+    ],
+)
+def test_more_date_directives(check, pattern, cases):
+    compiled = [F.lit(part) for part in snmp_times.compile_date_pattern(pattern)]
+    check(lambda value: snmp_times.patterned_date_seconds(value, *compiled), cases)
+
+
+def test_poller_regexes_mean_the_same_on_the_jvm(plain_session):
+    cases = [
+        ("([[:digit:]]+)", "42", "d"),
+        ("[[:^alpha:]&&[.]+", "4&[", "a"),
+        (r"\pL\p{Greek}\p{^Lu}\z", "éλx", "éλX"),
+        (r"(?<n>a)(?P<m_2>b)", "ab", "a"),
+        (r"{(\d+)}x{2}", "{7}xx", "7xx"),
+        (r"(?i)é[]x]$\n?", "É]", "É]\n"),
+        (r"\Q(a", "(a", "a"),
+    ]
+    assert not any(patterns.regex_fault(regex) for regex, _, _ in cases)
+    respelled = [(patterns.jvm_regex(regex, whole=True), *texts) for regex, *texts in cases]
+    rows = frame(plain_session, "regex string, fits string, unfit string", respelled)
+    assert records(rows.where("NOT fits RLIKE regex OR unfit RLIKE regex")) == []
+    assert all(map(patterns.regex_fault, ["(", "a)(b", "[[:bogus:]]", r"\p{Bogus}", "(?U)a*"]))

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from functools import cache
 
 import duckdb
@@ -188,6 +189,12 @@ def test_fleet_samples(result, fleet_samples):
     assert_same_rows(tuples(result), expected)
 
 
+@checks(snmp.export_poll_pages)
+def test_poll_pages(result, data_dir, catalog):
+    readings, scrapes = (table_records(data_dir, name) for name in ("snmp_pdus", "snmp_scrapes"))
+    assert_same_rows(tuples(result), list(decoding.page_lines(readings, catalog, scrapes)))
+
+
 @checks(snmp.walks_to_samples)
 def test_walk_samples(result, duck, catalog):
     walked = f"""
@@ -323,13 +330,15 @@ def test_reports_from_plain_text(result, duck):
 
 
 @checks(anomalies.hourly_anomaly_counts)
-def test_every_hour_is_accounted_for(result, encoded_logs):
+def test_every_hour_is_accounted_for(spark, data_dir, result, encoded_logs):
+    reported = Counter(tuples(anomalies.hourly_anomaly_report(spark, data_dir), *HOUR_KEY))
     logs_per_hour = encoded_logs.groupby(list(HOUR_KEY)).size()
     hours = tuples(result)
     assert [hour[:2] for hour in hours] == list(logs_per_hour.index)
-    for (*_, status, found), size in zip(hours, logs_per_hour):
+    for (*hour, status, found), size in zip(hours, logs_per_hour):
         assert status == ("ready" if size > 1 else "empty")
         assert (size > 100) <= found <= size - math.floor(0.94 * size)
+        assert found == reported[tuple(hour)]
 
 
 @checks(anomalies.period_anomalies_by_router)

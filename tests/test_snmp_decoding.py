@@ -1,9 +1,9 @@
 """SNMP decoding. The catalogue and the readings, garbled ones too, are made up for the tests."""
 
+import json
 import random
-from dataclasses import replace
+from dataclasses import asdict, replace
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
@@ -25,8 +25,12 @@ from wiresift.operators.snmp.catalog import (
 )
 from wiresift.operators.snmp.indexes import decode_indexes, index_labels
 from wiresift.operators.snmp.matching import match_metrics
-from wiresift.plans.snmp_samples import decode_fleet, load_walks
+from wiresift.operators.snmp.samples import faulty_readings
+from wiresift.operators.snmp.selection import filter_static_indexes
+from wiresift.plans.poll_pages import PollPages
+from wiresift.plans.snmp_samples import decode_again, decode_fleet, load_walks
 from wiresift.sources.catalog import read_catalog, read_targets
+from wiresift.sources.catalog_yaml import format_catalog, parse_catalog
 from wiresift.streaming.replay import deliver
 from wiresift.streaming.snmp import SampleStream
 
@@ -135,6 +139,7 @@ def test_index_labels_by_type(spark):
         ("OctetString", ".0", ""),
         ("DisplayString", ".2.195.169", "é"),
         ("DisplayString", ".1.195", None),
+        ("OctetString", ".65536.171", "0xAB" + "00" * 65_535),
         ("DisplayString", ".4000000000.65", None),
         ("InetAddress", ".1.4.192.0.2.1", "192.0.2.1"),
         ("InetAddress", ".9.2.10.11.12", "0x09020A0B"),
@@ -173,9 +178,9 @@ def test_decoding_again_adds_nothing_twice(spark, tmp_path, small_fleet):
 
 def test_the_stream_waits_for_the_rest_of_a_scrape(spark, tmp_path, small_fleet):
     name = reading(2, "1.9.1.1", ("OctetString", "bytes_value", b"uplink"))
-    start = partial(SampleStream, spark, str(tmp_path), *small_fleet)
+    catalog, scrapes, targets = small_fleet
     for rows in ([reading(1, "1.5.1.1")], [name, reading(3, "1.5.1.1")]):
-        job = start()
+        job = SampleStream(spark, str(tmp_path), catalog, lambda: scrapes, lambda: targets)
         deliver(table(spark, "snmp_pdus", rows), f"{tmp_path}/inbox", job.writer)
         assert job.tables.samples.read().isEmpty()
     job.finish()
@@ -185,6 +190,94 @@ def test_the_stream_waits_for_the_rest_of_a_scrape(spark, tmp_path, small_fleet)
     assert job.held(job.open_scrapes).isEmpty()
 
 
+def test_a_running_stream_sees_scrapes_that_fail_later(spark, tmp_path, small_fleet):
+    (catalog, _, targets), outcomes = small_fleet, []
+    sources = lambda: table(spark, "snmp_scrapes", outcomes), lambda: targets
+    job = SampleStream(spark, str(tmp_path), catalog, *sources)
+    outcomes.append(dict(instance="edge", module_name="lab", ts=at(0), ok=False))
+    readings = [reading(1, "1.5.1.1"), reading(2, "1.5.1.1", instance="hub")]
+    job.process(table(spark, "snmp_pdus", readings), batch_id=0, end_of_input=True)
+    assert tuples(job.tables.samples.read(), "pdu_seq") == [(2,)]
+
+
+def test_an_impossible_length_has_a_reason_of_its_own(spark):
+    metrics = [Metric("lab", "1.1", "m", "gauge", index_defs=[Index("key", "OctetString")])]
+    readings = table(spark, "snmp_pdus", [reading(1, "1.1.65536"), reading(2, "1.1.4000000000")])
+    rejects = faulty_readings(readings, metrics)
+    assert tuples(rejects, "pdu_seq", "reason") == [(2, "index_too_long")]
+
+
+def test_many_and_nested_restricted_columns_take_one_join(spark, capsys):
+    filters = [StaticFilter([f"1.{n}" for n in range(1500)], ["1", "2.1", "2.2"])]
+    filters.append(StaticFilter(["1.7.2"], ["2"]))
+    catalog = Catalog(modules=[Module("lab", static_filters=filters)])
+    kept, dropped = ["1.1499.1", "1.1500.9", "1.6.2.1", "1.7", "1.7.2.2"], ["1.0.10", "1.7.2.1"]
+    readings = table(spark, "snmp_pdus", [reading(0, oid) for oid in kept + dropped])
+    filtered = filter_static_indexes(readings, catalog)
+    filtered.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert tuples(filtered, "oid") == [(oid,) for oid in kept]
+
+
+def test_an_edited_catalogue_replaces_only_the_given_scrapes(spark, tmp_path, small_fleet):
+    pytest.importorskip("yaml")
+    edited = parse_catalog("""
+        modules:
+          lab:
+            walk: [1]
+            metrics:
+            - {name: octets, oid: 1.5.1, type: counter, indexes: [{labelname: row, type: gauge}]}
+            - {name: flags, oid: 1.5.2, type: Bits}
+            filters: {static: [{targets: [octets], indices: [1]}]}
+            overrides:
+              octets: {scale: 8}
+              flags: {type: DisplayString, regex_extracts: {Set: [{regex: '([[:digit:]])'}]}}
+    """)
+    catalog, *fleet = small_fleet
+    readings = [reading(n, oid) for n, oid in enumerate(["1.5.1.1", "1.5.1.2", "1.5.2.0"])]
+    others = [reading(3, "1.5.1.2", instance="hub")]
+    everything = table(spark, "snmp_pdus", readings + others)
+    stored = decode_fleet(everything, catalog, *fleet, str(tmp_path))
+    expected = [(0, "changed", 1.0, 8.0), (1, "removed", 1.0, None), (2, "added", None, 1.0)]
+    for changed in (expected, []):
+        changes = decode_again(table(spark, "snmp_pdus", readings), edited, *fleet, str(tmp_path))
+        assert tuples(changes, "pdu_seq", "change", "old_value", "new_value") == changed
+        assert tuples(stored.samples.read(), "pdu_seq", "sample_value") == [(0, 8), (2, 1), (3, 1)]
+        assert stored.rejects.read().isEmpty()
+
+
+def test_a_catalogue_survives_being_written_as_yaml(spark):
+    pytest.importorskip("yaml")
+    catalogs = varied_catalog(), parse_catalog(format_catalog(varied_catalog()))
+    written, read_back = (json.loads(json.dumps(asdict(catalog))) for catalog in catalogs)
+    assert written == read_back
+    with pytest.raises(CatalogError, match="unsupported directive"):
+        parse_catalog("modules: {lab: {overrides: {date: {datetime_pattern: '%Q'}}}}")
+
+
+def test_pages_are_fetched_by_poll_and_replaced_by_a_rerun(spark, tmp_path):
+    metrics = [
+        Metric("lab", "1.1", "octets", "counter", "In\\out\nbytes", index_defs=[ROW]),
+        Metric("lab", "1.2", "load", "gauge"),
+    ]
+    catalog, pages = Catalog(metrics, [Module("lab", ["1"])]), PollPages(spark, f"{tmp_path}/pages")
+    edge = [reading(n, oid) for n, oid in enumerate(["1.1.2", "1.1.10", "1.2.0"])]
+    hub = [reading(3, "1.2.0", instance="hub")]
+    pages.export(table(spark, "snmp_pdus", edge + hub), catalog, table(spark, "snmp_scrapes", []))
+    assert pages.fetch("hub", at(0)) == "# HELP load \n# TYPE load gauge\nload 1.0\n"
+
+    failure = dict(instance="hub", module_name="other", ts=at(0), ok=False)
+    failed = table(spark, "snmp_scrapes", [failure])
+    pages.export(table(spark, "snmp_pdus", hub), catalog, failed)
+    assert pages.fetch("hub", at(0)) == ""
+    assert pages.fetch("edge", at(0)).splitlines()[3:] == [
+        r"# HELP octets In\\out\nbytes",
+        "# TYPE octets counter",
+        'octets{row="10"} 1.0',
+        'octets{row="2"} 1.0',
+    ]
+
+
 def test_walk_files_keep_their_unreadable_lines(spark, tmp_path):
     lines = [
         "# comment",
@@ -220,7 +313,7 @@ def test_walk_files_keep_their_unreadable_lines(spark, tmp_path):
         (dict(datetime_pattern="%Q"), "unsupported directive"),
     ],
 )
-def test_a_bad_catalogue_is_refused(change, complaint):
+def test_a_bad_catalogue_is_refused(spark, change, complaint):
     with pytest.raises(CatalogError, match=complaint):
         Catalog([replace(Metric("lab", "1.1", "m", "gauge"), **change)])
 

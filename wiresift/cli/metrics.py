@@ -18,8 +18,10 @@ from wiresift.operators.rules import standard_rules
 from wiresift.operators.series import STEP, first_reports
 from wiresift.operators.snmp.catalog import Catalog
 from wiresift.plans import alerting, series_store, snmp_samples
+from wiresift.plans.poll_pages import PollPages
 from wiresift.plans.series_store import read_reports
 from wiresift.sources.catalog import read_catalog, read_targets
+from wiresift.sources.catalog_yaml import format_catalog
 from wiresift.sources.tables import read_source, stream_source
 from wiresift.streaming.alerts import LATENESS, AlertStream, NotificationStream
 from wiresift.streaming.snmp import SampleStream
@@ -50,6 +52,42 @@ def decode_walks(
     snmp_samples.decode_walks(spark, folder, read_catalog(spark, catalog).only(modules), root)
 
 
+def change_catalog(
+    spark: SparkSession,
+    readings: str,
+    catalog: str,
+    scrapes: str,
+    targets: str,
+    root: str,
+    more_catalogs: Sequence[str] = (),
+) -> None:
+    """Decode stored readings again under an edited catalogue, and record what changed."""
+    edited = read_catalog(spark, catalog, *more_catalogs)
+    pdus = read_source(spark, readings, "snmp_pdus")
+    fleet = read_source(spark, scrapes, "snmp_scrapes"), read_targets(spark, targets)
+    changes = snmp_samples.decode_again(pdus, edited, *fleet, root)
+    changes.write.mode("append").parquet(f"{root}/changes")
+
+
+def export_pages(
+    spark: SparkSession, readings: str, catalog: str, scrapes: str, pages: str
+) -> None:
+    """Store each successful poll as a metrics page with help and type lines."""
+    pdus = read_source(spark, readings, "snmp_pdus")
+    outcomes = read_source(spark, scrapes, "snmp_scrapes")
+    PollPages(spark, pages).export(pdus, read_catalog(spark, catalog), outcomes)
+
+
+def show_page(spark: SparkSession, pages: str, instance: str, ts: datetime) -> None:
+    """Print the metrics page of one poll."""
+    print(PollPages(spark, pages).fetch(instance, ts), end="")
+
+
+def show_catalog(spark: SparkSession, catalog: str) -> None:
+    """Validate a catalogue and print it as YAML, ready for editing."""
+    print(format_catalog(read_catalog(spark, catalog)), end="")
+
+
 def merge_samples(spark: SparkSession, samples: str, store: str) -> None:
     """Merge a load of samples into the series store."""
     series_store.merge_into_store(read_reports(spark, samples), store)
@@ -95,12 +133,14 @@ def notify(
     outbox: str,
     routes: Sequence[tuple[str, str]] = Routing.routes,
     default_receiver: str = Routing.default_receiver,
+    by: Sequence[str] = Routing.by,
     wait: timedelta = Timing.wait,
     interval: timedelta = Timing.interval,
     repeat: timedelta = Timing.repeat,
 ) -> None:
     """Route and group posted alerts into an outbox. Each route is severity=receiver."""
-    routing, timing = Routing(tuple(routes), default_receiver), Timing(wait, interval, repeat)
+    routing = Routing(tuple(routes), default_receiver, tuple(by))
+    timing = Timing(wait, interval, repeat)
     alerting.notify_from_posts(read_source(spark, posts, "alert_posts"), outbox, routing, timing)
 
 
@@ -128,7 +168,13 @@ def stream_readings(
     final: bool = False,
 ) -> None:
     """Decode SNMP readings as their scrapes complete."""
-    job = SampleStream(spark, root, *_fleet(spark, catalog, scrapes, targets))
+    job = SampleStream(
+        spark,
+        root,
+        read_catalog(spark, catalog),
+        lambda: read_source(spark, scrapes, "snmp_scrapes"),
+        lambda: read_targets(spark, targets),
+    )
     job.run(stream_source(spark, readings, "snmp_pdus"), every, final)
 
 
@@ -153,13 +199,15 @@ def stream_notifications(
     root: str,
     routes: Sequence[tuple[str, str]] = Routing.routes,
     default_receiver: str = Routing.default_receiver,
+    by: Sequence[str] = Routing.by,
     wait: timedelta = Timing.wait,
     interval: timedelta = Timing.interval,
     repeat: timedelta = Timing.repeat,
     every: timedelta | None = None,
 ) -> None:
     """Route and group posted alerts into an outbox as they arrive."""
-    routing, timing = Routing(tuple(routes), default_receiver), Timing(wait, interval, repeat)
+    routing = Routing(tuple(routes), default_receiver, tuple(by))
+    timing = Timing(wait, interval, repeat)
     job = NotificationStream(spark, root, routing, timing)
     job.run(stream_source(spark, posts, "alert_posts"), every)
 
@@ -174,6 +222,10 @@ def _fleet(
 COMMANDS = (
     decode_readings,
     decode_walks,
+    change_catalog,
+    export_pages,
+    show_page,
+    show_catalog,
     merge_samples,
     export_samples,
     evaluate_rules,

@@ -1,17 +1,34 @@
-"""Catalogue regexes and value templates, respelled for the JVM's regex engine."""
+"""Catalogue regexes, which pollers write in RE2 syntax, respelled for the JVM's regex engine."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
+
+# The JVM's names for the POSIX character classes.
+_POSIX_NAMES = "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit"
+_POSIX_CLASSES = {name.lower(): rf"\p{{{name}}}" for name in _POSIX_NAMES.split()} | {"word": r"\w"}
+
+_ESCAPE = r"\\Q.*?(?:\\E|\Z)|\\[pPx]\{[^}]*\}|\\."
+_POSIX = r"\[:\^?\w+:\]"
+_TOKEN = re.compile(
+    rf"{_ESCAPE}|\[\^?+\]?+(?:{_ESCAPE}|{_POSIX}|[^\]])*+\]"
+    r"|\(\?P?<\w+>|\(\?[a-zA-Z-]*[:)]?|\{\d+(?:,\d*)?\}|.",
+    re.DOTALL,
+)
+_IN_CLASS = re.compile(rf"{_ESCAPE}|{_POSIX}|[\[\]&]", re.DOTALL)
+_CAPTURING = re.compile(r"\((?:\?P?<(\w+)>)?")
 _GROUP_REFERENCE = re.compile(r"\$(?:\{(\w+)\}|(\d+|\w+))|\$?(.)", re.DOTALL)
-_NAMED_GROUP = re.compile(r"(\\.)|\(\?P<\w+>", re.DOTALL)
 
 
 def jvm_regex(regex: str, whole: bool = False) -> str:
-    """``regex`` with a dot that excludes only LF; with ``whole``, it must match all of the text."""
-    unnamed = _NAMED_GROUP.sub(lambda found: found[1] or "(", regex)
-    return rf"(?d)\A(?:{unnamed})\z" if whole else f"(?d){unnamed}"
+    """``regex`` with the same meaning on the JVM; with ``whole``, it must match all of the text."""
+    respelled = "".join(_respelled_tokens(regex))
+    return rf"(?d)\A(?:{respelled})\z" if whole else f"(?d){respelled}"
 
 
 def jvm_replacement(template: str, regex: str) -> str:
@@ -19,13 +36,62 @@ def jvm_replacement(template: str, regex: str) -> str:
 
     A reference to a group that does not exist stands for nothing.
     """
-    groups = re.compile(regex)
+    groups = filter(None, map(_CAPTURING.fullmatch, _TOKEN.findall(regex)))
+    numbers = {"0": 0}
+    for number, group in enumerate(groups, 1):
+        numbers |= {str(number): number, group[1]: number}
 
     def respell(found: re.Match) -> str:
         if found[3] is not None:
             return "\\" + found[3]
-        name = found[1] or found[2]
-        number = int(name) if name.isdigit() else groups.groupindex.get(name, -1)
-        return f"${number}" if 0 <= number <= groups.groups else ""
+        number = numbers.get(found[1] or found[2])
+        return "" if number is None else f"${number}"
 
     return _GROUP_REFERENCE.sub(respell, template)
+
+
+def regex_fault(regex: str) -> str | None:
+    """Why the engine that is to run ``regex`` cannot, or None if it can."""
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(jvm_regex(regex))
+    except (IllegalArgumentException, Py4JJavaError, ValueError) as error:
+        return str(error).splitlines()[0]
+    return None
+
+
+def _respelled_tokens(regex: str) -> Iterator[str]:
+    by_line = False
+    for token in _TOKEN.findall(regex):
+        if _CAPTURING.fullmatch(token):
+            yield "("
+        elif token.startswith("(?"):
+            switched_on, _, switched_off = token.partition("-")
+            if "U" in switched_on:
+                raise ValueError("the flag U is not supported; write *? and +? instead")
+            by_line = "m" in switched_on or (by_line and "m" not in switched_off)
+            yield token.replace("i", "iu")
+        elif token.startswith("[") and len(token) > 1:
+            yield f"[{_IN_CLASS.sub(lambda found: _in_class(found[0]), token[1:-1])}]"
+        elif token == "$" and not by_line:
+            yield r"\z"
+        else:
+            yield r"\{" if token == "{" else _escape(token)
+
+
+def _in_class(token: str) -> str:
+    if len(token) == 1:
+        return "\\" + token
+    if token.startswith("\\"):
+        return _escape(token)
+    if not (members := _POSIX_CLASSES.get(token.strip("[:^]"))):
+        raise ValueError(f"unknown character class {token}")
+    return f"[^{members}]" if "^" in token else members
+
+
+def _escape(token: str) -> str:
+    if unicode_class := re.fullmatch(r"\\([pP])\{(\^?)(\w+)\}", token):
+        letter, negated, name = unicode_class.groups()
+        return rf"\{letter.swapcase() if negated else letter}{{Is{name}}}"
+    if token.startswith(r"\Q") and not token.endswith(r"\E"):
+        return token + r"\E"
+    return r"\x0B" if token == r"\v" else token

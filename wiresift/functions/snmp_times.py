@@ -13,22 +13,40 @@ from wiresift.functions.snmp_text import unsigned
 
 # Seconds from the NTP epoch, 1900, to 1970.
 NTP_EPOCH_OFFSET = 2_208_988_800
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+MONTHS = "January February March April May June July August September October November December"
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 
+_SHORT_MONTHS = [name[:3] for name in MONTHS.split()]
 _FIELD_DEFAULTS = dict(year="1900", month="1", day="1", hour="0", minute="0", second="0")
+_FIELD_DEFAULTS |= dict(half="", year_day="1", zone="")
 # Each date pattern directive, with the field that it fills and the text that it accepts.
 _DIRECTIVES = {
     "%Y": ("year", r"\d{4}"),
+    "%y": ("year", r"\d\d"),
     "%m": ("month", r"\d\d"),
-    "%b": ("month", "|".join(MONTHS)),
+    "%b": ("month", "|".join(_SHORT_MONTHS)),
+    "%B": ("month", MONTHS.replace(" ", "|")),
     "%d": ("day", r"\d\d"),
+    "%e": ("day", r" ?\d\d?"),
+    "%j": ("year_day", r"(?!000)\d{3}"),
     "%H": ("hour", r"\d\d"),
+    "%k": ("hour", r" ?\d\d?"),
+    "%I": ("hour", "0[1-9]|1[0-2]"),
+    "%l": ("hour", " ?(?:1[0-2]|0?[1-9])"),
+    "%p": ("half", "[AP]M|[ap]m"),
     "%M": ("minute", r"\d\d"),
     "%S": ("second", r"\d\d"),
-    "%a": (None, "|".join(WEEKDAYS)),
+    "%f": (None, r"\d{1,9}"),
+    "%z": ("zone", r"Z|[+-](?:0\d|1[0-7]):?[0-5]\d"),
+    "%Z": (None, "UTC|GMT"),
+    "%a": (None, "|".join(name[:3] for name in WEEKDAYS.split())),
+    "%A": (None, WEEKDAYS.replace(" ", "|")),
+    "%n": (None, r"\s+"),
+    "%t": (None, r"\s+"),
     "%%": (None, "%"),
 }
+# Directives that stand for others.
+_SHORTHANDS = {"%D": "%m/%d/%y", "%F": "%Y-%m-%d", "%R": "%H:%M", "%T": "%H:%M:%S", "%h": "%b"}
 
 
 def packed_date_seconds(octets: Column) -> Column:
@@ -49,22 +67,35 @@ def ntp_seconds(octets: Column) -> Column:
 
 
 def patterned_date_seconds(text: Column, regex: Column, template: Column) -> Column:
-    """UTC date ``text`` in a pattern that `compile_date_pattern` turned into these two columns."""
-
-    def from_fields(fields: Column) -> Column:
-        numbers = [fields[i].try_cast("int") for i in range(len(_FIELD_DEFAULTS))]
-        numbers[1] = F.coalesce(numbers[1], F.find_in_set(fields[1], F.lit(",".join(MONTHS))))
-        return _epoch_seconds(numbers)
-
-    fields = F.split(F.regexp_replace(text, regex, template), " ")
+    """Date ``text`` in a pattern that `compile_date_pattern` turned into these two columns.
+
+    It is in UTC unless it states an offset. A year of two digits lies from 1969 to 2068.
+    """
+
+    def from_fields(listed: Column) -> Column:
+        texts = {name: listed[position] for position, name in enumerate(_FIELD_DEFAULTS)}
+        year, month, day, hour, minute, second, _, year_day, _ = (
+            field.try_cast("int") for field in texts.values()
+        )
+        year = F.when(F.length(texts["year"]) == 2, (year + 31) % 100 + 1969).otherwise(year)
+        by_name = F.find_in_set(F.substring(texts["month"], 1, 3), F.lit(",".join(_SHORT_MONTHS)))
+        afternoon = (F.upper(texts["half"]) == "PM").cast("int")
+        hour = F.when(texts["half"] == "", hour).otherwise(hour % 12 + 12 * afternoon)
+        zone = F.coalesce(F.nullif(texts["zone"], F.lit("")), F.lit("UTC"))
+        clock = _epoch_seconds([year, F.coalesce(month, by_name), day, hour, minute, second], zone)
+        is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+        return F.when(year_day <= 365 + is_leap.cast("int"), clock + (year_day - 1) * 86_400)
+
+    fields = F.split(F.regexp_replace(text, regex, template), ",")
     return F.when(F.rlike(text, regex), let(fields, from_fields))
 
 
 def compile_date_pattern(pattern: str) -> tuple[str, str]:
-    """A regex for the whole of a ``strptime``-style pattern, and a replacement that lists year,
-    month, day, hour, minute and second. Spark's own parser cannot skip a weekday."""
+    """A regex for the whole of a ``strptime``-style pattern, and a replacement that lists the
+    date's fields. Spark's own parser cannot skip a weekday."""
     fields, regex, groups = dict(_FIELD_DEFAULTS), "", 0
-    for token in re.findall(r"%.?|[^%]+", pattern, re.DOTALL):
+    spelled_out = re.sub("%.", lambda found: _SHORTHANDS.get(found[0], found[0]), pattern)
+    for token in re.findall(r"%.?|[^%]+", spelled_out, re.DOTALL):
         if not token.startswith("%"):
             regex += re.escape(token)
         elif token in _DIRECTIVES:
@@ -74,10 +105,10 @@ def compile_date_pattern(pattern: str) -> tuple[str, str]:
                 fields[field] = f"${groups}"
         else:
             raise ValueError(f"unsupported directive {token!r} in date pattern {pattern!r}")
-    return rf"\A{regex}\z", " ".join(fields.values())
+    return rf"\A{regex}\z", ",".join(fields.values())
 
 
-def _epoch_seconds(fields: Sequence[Column]) -> Column:
+def _epoch_seconds(fields: Sequence[Column], zone: Column | str = "UTC") -> Column:
     year, *_, second = fields
-    instant = F.try_make_timestamp(*(field.cast("int") for field in fields), F.lit("UTC"))
+    instant = F.try_make_timestamp(*(field.cast("int") for field in fields), F.lit(zone))
     return F.when((year > 0) & (second < 60), F.unix_seconds(instant))

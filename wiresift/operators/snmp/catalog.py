@@ -9,6 +9,7 @@ import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from wiresift.functions.patterns import regex_fault
 from wiresift.functions.snmp_text import ADDRESS_WIDTHS, CODED_TYPES
 from wiresift.functions.snmp_times import compile_date_pattern
 
@@ -105,6 +106,8 @@ class Override:
     new_help: str | None = None
     value_scale: float = 0.0
     value_offset: float = 0.0
+    regex_extracts: Sequence[RegexRule] | None = None
+    datetime_pattern: str | None = None
 
 
 @dataclass(frozen=True)
@@ -180,6 +183,8 @@ def _overridden(metric: Metric, overrides: Sequence[Override]) -> Metric | None:
         help_text=last.new_help or metric.help_text,
         value_scale=last.value_scale,
         value_offset=last.value_offset,
+        regex_extracts=(metric if last.regex_extracts is None else last).regex_extracts,
+        datetime_pattern=last.datetime_pattern or metric.datetime_pattern,
     )
 
 
@@ -188,28 +193,34 @@ def _metric_faults(metric: Metric) -> Iterator[str]:
     yield from _unknown("type", [metric.metric_type], METRIC_TYPES)
     yield from _unknown("index type", [i.index_type for i in metric.index_defs], INDEX_TYPES)
     yield from _unknown("lookup type", [s.lookup_type for s in seeking], METRIC_TYPES | INDEX_TYPES)
-    yield from _bad_regexes([rule.regex for rule in metric.regex_extracts])
-    for oid in [metric.oid, *(lookup.oid for lookup in seeking)]:
-        if not re.fullmatch(r"\d+(\.\d+)*", oid or ""):
-            yield f"malformed OID {oid!r}"
-    try:
-        compile_date_pattern(metric.datetime_pattern or "")
-    except ValueError as error:
-        yield str(error)
+    yield from _bad_oids([metric.oid, *(lookup.oid for lookup in seeking)])
+    yield from _bad_patterns(metric)
 
 
 def _module_faults(module: Module) -> Iterator[str]:
+    filters = [*module.static_filters, *module.dynamic_filters]
     yield from _unknown("type", [o.new_type for o in module.overrides if o.new_type], METRIC_TYPES)
+    yield from _bad_oids([target for entry in filters for target in entry.targets])
     yield from _bad_regexes([regex for entry in module.dynamic_filters for regex in entry.regexes])
+    for override in module.overrides:
+        yield from _bad_patterns(override)
 
 
 def _unknown(what: str, names: Sequence[str | None], known: Collection[str]) -> Iterator[str]:
     return (f"unknown {what} {name!r}" for name in names if name not in known)
 
 
+def _bad_oids(oids: Sequence[str | None]) -> Iterator[str]:
+    return (f"malformed OID {oid!r}" for oid in oids if not re.fullmatch(r"\d+(\.\d+)*", oid or ""))
+
+
+def _bad_patterns(entry: Metric | Override) -> Iterator[str]:
+    yield from _bad_regexes([rule.regex for rule in entry.regex_extracts or ()])
+    try:
+        compile_date_pattern(entry.datetime_pattern or "")
+    except ValueError as error:
+        yield str(error)
+
+
 def _bad_regexes(regexes: Sequence[str]) -> Iterator[str]:
-    for regex in regexes:
-        try:
-            re.compile(regex)
-        except re.error as error:
-            yield f"bad regex {regex!r} ({error})"
+    return (f"bad regex {regex!r} ({fault})" for regex in regexes if (fault := regex_fault(regex)))

@@ -14,8 +14,8 @@ from wiresift.functions.snmp_text import ADDRESS_WIDTHS, render_octets, resolve_
 from wiresift.operators.snmp.catalog import INTEGER_INDEX_TYPES, SIBLING_TYPES, Index, Metric
 from wiresift.operators.snmp.matching import per_column
 
-# The longest octet string that SNMP allows. A length arc beyond it cannot be honoured.
-MAX_OCTETS = 65_535
+# A length arc can ask for gigabytes of padding. Beyond this, the label would not fit a row.
+MAX_OCTETS = 1 << 24
 
 # Stand-ins for a length: all remaining arcs, or as many as the last header arc says.
 _REST, _LENGTH_ARC = -1, -2
@@ -27,7 +27,7 @@ def decode_indexes(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Add two lists with an entry per index: its text in ``texts``, and its arcs in ``arcs``.
 
     Indexes consume arcs from the left; missing arcs count as 0 and spare ones are ignored. The
-    text of an index that is not valid UTF-8 is null.
+    text of an index that is not valid UTF-8 is null. One of over `MAX_OCTETS` has no arcs either.
     """
     numbers = _take(F.expr(_ARCS), per_column([len(m.index_defs) for m in metrics], "int"))
     indexed = matched.withColumns({"arcs": numbers, "texts": numbers})
@@ -46,6 +46,11 @@ def has_unreadable_index() -> Column:
     return F.expr("exists(texts, text -> text IS NULL)")
 
 
+def has_overlong_index() -> Column:
+    """Whether one of a reading's indexes states a length that cannot be spelled out."""
+    return F.expr("exists(arcs, listed -> listed IS NULL)")
+
+
 def index_labels(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per reading and index, with ``label_name`` and ``label_value``."""
     names = per_column([[i.label_name for i in m.index_defs] for m in metrics], "array<string>")
@@ -101,34 +106,37 @@ def _consume_index(state: Column, index: Column) -> Column:
                 (length_arc <= MAX_OCTETS, length_arc),
             ]
         )
-        return let(_take(rest, header + length), lambda used: advance(kind, used))
+        return let(header + length, lambda count: advance(kind, count))
 
-    def advance(kind: Column, used: Column) -> Column:
+    def advance(kind: Column, count: Column) -> Column:
+        present, missing = F.slice(rest, 1, count), F.greatest(count - F.size(rest), F.lit(0))
+        padded = F.concat(F.array_join(present, "."), F.repeat(F.lit(".0"), missing))
         return _state(
-            F.slice(rest, F.size(F.coalesce(used, rest)) + 1, F.size(rest)),
-            F.concat(state["texts"], F.array(_index_text(used, kind, index))),
-            F.concat(state["arcs"], F.array(F.array_join(used, "."))),
+            F.slice(rest, F.coalesce(count, F.size(rest)) + 1, F.size(rest)),
+            F.concat(state["texts"], F.array(_index_text(present, missing, kind, index))),
+            F.concat(state["arcs"], F.array(F.ltrim(padded, F.lit(".")))),
         )
 
     return let(resolve_type(index["type"], arc(0)), with_type)
 
 
-def _index_text(used: Column, kind: Column, index: Column) -> Column:
-    # An index with an unknown type code is shown in full, header and all.
-    unknown_code = (kind == "OctetString") & (index["type"] != "OctetString")
-    body = F.when(unknown_code, used).otherwise(F.slice(used, index["header"] + 1, F.size(used)))
+def _index_text(present: Column, missing: Column, kind: Column, index: Column) -> Column:
     # An arc's last eight digits fix it modulo 256, however large it is.
     pairs = F.transform(
-        body, lambda arc: F.lpad(F.hex(F.substring(arc, -8, 8).cast("int") % 256), 2, "0")
+        present, lambda arc: F.lpad(F.hex(F.substring(arc, -8, 8).cast("int") % 256), 2, "0")
     )
+    whole = F.unhex(F.concat(F.array_join(pairs, ""), F.repeat(F.lit("00"), missing)))
+    # An index with an unknown type code is shown in full, header and all.
+    unknown_code = (kind == "OctetString") & (index["type"] != "OctetString")
+    body = F.substr(whole, F.when(unknown_code, 1).otherwise(index["header"] + 1))
 
     def render(octets: Column) -> Column:
         readable = (kind != "DisplayString") | F.is_valid_utf8(octets.cast("string"))
         return F.when(octets.isNotNull() & readable, render_octets(octets, kind))
 
-    first = used[0]
+    first = F.coalesce(F.get(present, 0), F.lit("0"))
     number = F.coalesce(F.try_element_at(index["names"], first), first)
-    return F.when(kind == "number", number).otherwise(let(F.unhex(F.array_join(pairs, "")), render))
+    return F.when(kind == "number", number).otherwise(let(body, render))
 
 
 def _take(arcs: Column, count: Column) -> Column:

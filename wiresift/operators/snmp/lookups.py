@@ -30,7 +30,8 @@ from wiresift.operators.snmp.matching import (
     latest_in_columns,
     per_column,
 )
-from wiresift.relational import Dimension, checkpoint
+from wiresift.operators.snmp.values import can_fail
+from wiresift.scratch import Scratch
 
 # A module, one of its columns, and the type for which that column's values are rendered.
 Cell = tuple[str, str, str]
@@ -58,32 +59,44 @@ class _LabelPlan:
     shown: dict[str, int]
 
 
-def gather_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+class GatheredReadings:
     """The latest readings of ``metrics`` and of the columns they refer to, with decoded indexes.
 
-    The result is stored, because labelling reads it several times.
+    They are stored in ``scratch`` by their number of hops, by whether others refer to them and by
+    whether they `can_fail`. Each later step thus reads only its own share of the ``rows``.
     """
-    _, _, columns = _plan(metrics)
-    return checkpoint(decode_indexes(latest_in_columns(readings, columns), metrics))
 
-
-def label_readings(gathered: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The gathered readings of ``metrics``, with the ``labels`` from their indexes and lookups.
-
-    Lookups run in order, so one can use the result of another, and a miss gives an empty label.
-    A reading whose type is given by the preceding column also gets ``typed_value``: its resolved
-    ``type`` and its ``text``.
-    """
-    plans, cells, columns = _plan(metrics)
-    rows = gathered.withColumn("typed_value", F.lit(None).cast(_CELL))
-    if cells:
-        rows = _take_hops(rows, plans, columns, _table_rows(gathered, columns, cells))
-
-    names = per_column([list(plan.shown) for plan in plans], "array<string>")
-    shown = per_column([list(plan.shown.values()) for plan in plans], "array<int>")
-    most = max((len(plan.shown) for plan in plans), default=0)
-    values = transform_short(shown, most, lambda part: F.get("texts", part))
-    return as_metrics(rows, metrics).withColumn("labels", F.map_from_arrays(names, values))
+    def __init__(self, readings: DataFrame, metrics: Sequence[Metric], scratch: Scratch) -> None:
+        self._metrics, self._scratch = metrics, scratch
+        self._plans, self._cells, self._columns = _plan(metrics)
+        referred = {cell[:2] for cell in self._cells}
+        uses = {
+            "hops": per_column([len(plan.hops) for plan in self._plans], "int"),
+            "referred": per_column([column in referred for column in self._columns], "boolean"),
+            "can_fail": per_column(map(can_fail, metrics), "boolean"),
+        }
+        latest = decode_indexes(latest_in_columns(readings, self._columns), metrics)
+        self.rows = scratch.store(latest.withColumns(uses), *uses)
+
+    def labelled(self) -> DataFrame:
+        """The readings of the metrics, with the ``labels`` from their indexes and lookups.
+
+        Lookups run in order, so one can use the result of another, and a miss gives an empty label.
+        A reading whose type is given by the preceding column also gets ``typed_value``: its
+        resolved ``type`` and its ``text``.
+        """
+        plans = self._plans
+        rows = self.rows.withColumn("typed_value", F.lit(None).cast(_CELL))
+        if self._cells:
+            table_rows = _table_rows(self.rows.where("referred"), self._columns, self._cells)
+            rows = _take_hops(rows, plans, self._columns, self._scratch.store(table_rows))
+
+        names = per_column([list(plan.shown) for plan in plans], "array<string>")
+        shown = per_column([list(plan.shown.values()) for plan in plans], "array<int>")
+        most = max((len(plan.shown) for plan in plans), default=0)
+        values = transform_short(shown, most, lambda part: F.get("texts", part))
+        labels = F.map_from_arrays(names, values)
+        return as_metrics(rows, self._metrics).withColumn("labels", labels)
 
 
 def _plan(metrics: Sequence[Metric]) -> tuple[list[_LabelPlan], dict[Cell, int], list[ColumnId]]:
@@ -119,7 +132,7 @@ def _plan_labels(metric: Metric, cells: dict[Cell, int]) -> _LabelPlan:
     return plan
 
 
-def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, int]) -> Dimension:
+def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, int]) -> DataFrame:
     """Per scrape and ``row`` index, a map of its cells. The catalogue bounds a map's size."""
     uses = defaultdict(list)
     for (module, column, kind), number in cells.items():
@@ -136,8 +149,7 @@ def _table_rows(latest: DataFrame, columns: list[ColumnId], cells: dict[Cell, in
         .groupBy(_row_hash(), *_ROW_KEY)
         .agg(F.collect_list(F.struct("cell", "type", "code_cell", *VALUE_COLUMNS)).alias("entries"))
     )
-    keys = ["row_hash", *_ROW_KEY]
-    return Dimension(gathered.select(*keys, _rendered_cells().alias("cells")), keys)
+    return gathered.select("row_hash", *_ROW_KEY, _rendered_cells().alias("cells"))
 
 
 @cache
@@ -157,10 +169,10 @@ def _rendered_cells() -> Column:
 
 
 def _take_hops(
-    latest: DataFrame, plans: list[_LabelPlan], columns: list[ColumnId], table_rows: Dimension
+    latest: DataFrame, plans: list[_LabelPlan], columns: list[ColumnId], table_rows: DataFrame
 ) -> DataFrame:
     """A chain of joins that each reading enters as late as its number of hops allows."""
-    hop_count = per_column([len(plan.hops) for plan in plans], "int")
+    hop_count = F.col("hops")
     module_name = per_column([module for module, _ in columns], "string")
     most = max(len(plan.hops) for plan in plans)
     rows = latest.where(hop_count == most)
@@ -171,7 +183,7 @@ def _take_hops(
     return rows
 
 
-def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: Dimension) -> DataFrame:
+def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: DataFrame) -> DataFrame:
     """One join for all metrics; ``hops`` says for each what it does there."""
     sources, takes = F.col("hop.sources"), F.col("hop.takes")
     most_sources = max(len(hop.sources or ()) for hop in hops)
@@ -194,7 +206,7 @@ def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: Dimension) -> D
         rows.withColumn("hop", hop)
         .withColumn("row", F.coalesce(row, "index_arcs"))
         .select("*", _row_hash())
-        .join(table_rows.join_side(), table_rows.keys, "left")
+        .join(table_rows, ["row_hash", *_ROW_KEY], "left")
         .withColumn("hop", hop)
         .withColumns(
             {

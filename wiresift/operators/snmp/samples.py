@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from wiresift.functions.labels import present_labels, with_label, with_label_key
 from wiresift.operators.snmp.catalog import Catalog, Metric
 from wiresift.operators.snmp.indexes import decode_indexes, has_unreadable_index
-from wiresift.operators.snmp.lookups import gather_readings, label_readings
+from wiresift.operators.snmp.lookups import GatheredReadings
 from wiresift.operators.snmp.matching import as_metrics, match_metrics, per_column
 from wiresift.operators.snmp.selection import SCRAPE, wanted_readings
 from wiresift.operators.snmp.targets import merge_labels, with_target_labels
-from wiresift.operators.snmp.values import decode_values, decoder_of, with_fault
+from wiresift.operators.snmp.values import can_fail, decode_values, decoder_of, help_of, with_fault
 from wiresift.relational import Dimension, filter_in_place
-
-# Index types that can hold invalid text, or state an impossible length.
-_FALLIBLE_INDEX_TYPES = frozenset({"DisplayString", "OctetString", "InetAddress", "LldpPortId"})
+from wiresift.scratch import Scratch
 
 
 def value_samples(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
@@ -27,19 +25,21 @@ def value_samples(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     Readings are joined to other columns only if their values can depend on those.
     """
     if any(decoder_of(metric) in ("text", "regex") for metric in metrics):
-        return decode_values(label_readings(gather_readings(readings, metrics), metrics), metrics)
+        gathered = GatheredReadings(readings, metrics, Scratch(readings.sparkSession))
+        return decode_values(gathered.labelled(), metrics)
     return decode_values(match_metrics(readings, metrics), metrics)
 
 
 def faulty_readings(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """The readings of ``metrics`` that cannot be decoded, each with its ``reason``."""
-    at_risk = list(filter(_can_fail, metrics))
+    at_risk = list(filter(can_fail, metrics))
     return _rejects(decode_indexes(match_metrics(readings, at_risk), at_risk), at_risk)
 
 
 def decode_scrapes(
     readings: DataFrame,
     catalog: Catalog,
+    scratch: Scratch,
     faults: Dimension | None = None,
     targets: Dimension | None = None,
     wrap_counters: bool = True,
@@ -47,29 +47,37 @@ def decode_scrapes(
     """The labelled samples of whole scrapes, and the readings that had to be rejected.
 
     ``faults`` comes from `scrape_faults` and ``targets`` from `current_targets`. Without them every
-    scrape counts as successful and samples get no target labels.
+    scrape counts as successful and samples get no target labels. Both results read ``scratch``.
     """
     metrics = catalog.with_overrides().matchable()
-    gathered = gather_readings(wanted_readings(readings, catalog, faults), metrics)
-    labelled = filter_in_place(label_readings(gathered, metrics), ~has_unreadable_index())
+    gathered = GatheredReadings(wanted_readings(readings, catalog, faults), metrics, scratch)
+    labelled = filter_in_place(gathered.labelled(), ~has_unreadable_index())
     samples = _with_own_label(decode_values(labelled, metrics, wrap_counters))
     if targets:
         merged = merge_labels(F.col("labels"), F.col("target_labels"))
-        samples = with_target_labels(samples, targets, like=gathered).withColumn("labels", merged)
+        samples = with_target_labels(samples, targets, gathered.rows).withColumn("labels", merged)
+    help_text = per_column(map(help_of, metrics), "string").alias("help_text")
     samples = with_label_key(samples, "series_key").select(
-        "pdu_seq", *SCRAPE, "metric", "kind", "labels", "series_key", "sample_value"
+        "pdu_seq", *SCRAPE, "metric", "kind", "labels", "series_key", "sample_value", help_text
     )
-    return samples, _rejects(as_metrics(gathered, metrics), metrics)
+    return samples, _rejects(as_metrics(gathered.rows.where("can_fail"), metrics), metrics)
 
 
-def _can_fail(metric: Metric) -> bool:
-    fallible_index = any(index.index_type in _FALLIBLE_INDEX_TYPES for index in metric.index_defs)
-    return fallible_index or decoder_of(metric) in ("time", "Bits")
+def changed_samples(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The samples that two decodings disagree on, each ``added``, ``removed`` or ``changed``."""
+    key = ["pdu_seq", "metric", "series_key", "ts"]
+    before, after = (
+        side.select(*key, F.col("sample_value").alias(name))
+        for side, name in ((old, "old_value"), (new, "new_value"))
+    )
+    change = F.expr("""CASE WHEN old_value IS NULL THEN 'added'
+                            WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END AS change""")
+    differing = before.join(after, key, "full").where("NOT old_value <=> new_value")
+    return differing.select(*key, change, "old_value", "new_value")
 
 
 def _rejects(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    at_risk = indexed.where(per_column(map(_can_fail, metrics), "boolean"))
-    return filter_in_place(with_fault(at_risk, metrics), F.isnotnull("reason"))
+    return filter_in_place(with_fault(indexed, metrics), F.isnotnull("reason"))
 
 
 def _with_own_label(samples: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ A *scrape* is one poll of one module on one device.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.columns import any_of, first_case
-from wiresift.functions.oids import arcs_after, enclosing_subtree
+from wiresift.functions.oids import enclosing_subtree
 from wiresift.functions.patterns import jvm_regex
 from wiresift.functions.text import decode_utf8
 from wiresift.operators.snmp.catalog import Catalog, DynamicFilter, Module
-from wiresift.relational import Dimension
+from wiresift.relational import Dimension, config_table
 
 SCRAPE = ("instance", "module_name", "ts")
 # Replies that say that a device has no such reading.
@@ -24,6 +25,9 @@ NO_SUCH_REPLIES = ("NoSuchObject", "NoSuchInstance")
 
 # Dynamic filters with the names of their modules. A filter is known by its position in this list.
 _Filters = list[tuple[str, DynamicFilter]]
+# A module's name, one of its columns, and what a filter needs to know about the readings under it.
+_Rule = tuple[str, str, Any]
+_ROW_UNDER_RULE = "substr(oid, length(rule.prefix) + 1)"
 
 
 def is_answer() -> Column:
@@ -63,19 +67,21 @@ def filter_static_indexes(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
     A filter on a lookup column also restricts the metrics that use the lookup.
     """
-    allowed = defaultdict(set)
+    users, allowed = defaultdict(list), defaultdict(set)
+    for metric in catalog.metrics:
+        for lookup in metric.lookups:
+            users[metric.module_name, lookup.oid].append(metric.oid)
     for module in catalog.modules:
-        metrics = [m for m in catalog.metrics if m.module_name == module.module_name]
         for entry in module.static_filters:
-            users = [m.oid for m in metrics if any(k.oid in entry.targets for k in m.lookups)]
-            for column in (*entry.targets, *users):
-                allowed[module.module_name, column] |= {f"{column}.{row}" for row in entry.indices}
-    return readings.where(
-        ~any_of(
-            _in_column(module_name, column) & ~F.col("oid").isin(sorted(oids))
-            for (module_name, column), oids in allowed.items()
-        )
-    )
+            for target in entry.targets:
+                for column in (target, *users[module.module_name, target]):
+                    allowed[module.module_name, column] |= set(entry.indices)
+    if not allowed:
+        return readings
+    rules = [(*column, sorted(rows)) for column, rows in allowed.items()]
+    listed = f"forall(rules, rule -> array_contains(rule.detail, {_ROW_UNDER_RULE}))"
+    ruled = _with_rules(readings, rules, "array<string>")
+    return ruled.where(f"rules IS NULL OR {listed}").select(*readings.columns)
 
 
 def filter_dynamic_indexes(
@@ -90,14 +96,14 @@ def filter_dynamic_indexes(
     filters = [(one.module_name, entry) for one in modules for entry in one.dynamic_filters]
     if not filters:
         return readings
-    is_target = any_of(_in_column(name, oid) for name, entry in filters for oid in entry.targets)
+    targets = [(name, target) for name, entry in filters for target in entry.targets]
+    is_target = _in_modules(targets) & _column_above(targets).isNotNull()
     kept = (
-        readings.where(is_target)
-        .withColumn("row", _needed_row(filters))
-        .join(_allowed_rows(evidence, filters), [*SCRAPE, "row"], "left")
-        .where(F.col("row").isNull() | F.col("allowed"))
+        _with_needed_row(readings.where(is_target), filters)
+        .join(_allowed_rows(evidence, filters), [*SCRAPE, "filter_no", "row"], "left")
+        .where(F.col("filter_no").isNull() | F.col("allowed"))
     )
-    return readings.where(~is_target).unionByName(kept.drop("row", "allowed"))
+    return readings.where(~is_target).unionByName(kept.select(*readings.columns))
 
 
 def wanted_readings(readings: DataFrame, catalog: Catalog, faults: Dimension | None) -> DataFrame:
@@ -119,46 +125,68 @@ def offer_to_modules(readings: DataFrame, modules: Sequence[Module]) -> DataFram
     return readings.withColumn("module_name", F.explode(offered))
 
 
-def _needed_row(filters: _Filters) -> Column:
-    """The filter that decides on a reading, with the reading's index; null if none does."""
-    last_first = reversed(list(enumerate(filters)))
-    choices = [(target, number) for number, (_, entry) in last_first for target in entry.targets]
-    cases = []
+def _with_needed_row(readings: DataFrame, filters: _Filters) -> DataFrame:
+    """Add the ``filter_no`` that decides on a reading, if any does, and the reading's ``row``."""
+    rules = [
+        (name, target, {"number": number, "oid": entry.oid})
+        for number, (name, entry) in reversed(list(enumerate(filters)))
+        for target in entry.targets
+    ]
     # Where targets nest, the outer one decides.
-    for target, number in sorted(choices, key=lambda choice: len(choice[0])):
-        module_name, entry = filters[number]
-        applies = _in_column(module_name, target) & ~_walk_failed(entry.oid)
-        cases.append((applies, _filter_row(number, arcs_after(F.col("oid"), F.lit(target)))))
-    return first_case(cases)
+    rules.sort(key=lambda rule: len(rule[1]))
+    failed = "array_contains(failed_filter_oids, rule.detail.oid) <=> true"
+    walked = f"filter(rules, rule -> NOT {failed})"
+    ruled = _with_rules(readings, rules, "struct<number: int, oid: string>")
+    return ruled.withColumn("rule", F.expr(f"get({walked}, 0)")).selectExpr(
+        *readings.columns, "rule.detail.number AS filter_no", f"{_ROW_UNDER_RULE} AS row"
+    )
 
 
 def _allowed_rows(evidence: DataFrame, filters: _Filters) -> DataFrame:
     """Per scrape, each filter with each index at which its column holds a match."""
-    number_text, octet_text = F.col("int_value").cast("string"), decode_utf8(F.col("bytes_value"))
-    rows = [
-        F.when(
-            _in_column(module_name, entry.oid)
-            & any_of(F.col("text").rlike(jvm_regex(regex)) for regex in entry.regexes),
-            _filter_row(number, F.substring_index("oid", ".", -1)),
-        )
-        for number, (module_name, entry) in enumerate(filters)
+    rules = [
+        (name, entry.oid, {"number": number, "regexes": list(map(jvm_regex, entry.regexes))})
+        for number, (name, entry) in enumerate(filters)
     ]
+    number_text, octet_text = F.col("int_value").cast("string"), decode_utf8(F.col("bytes_value"))
+    text = F.coalesce(number_text, "text_value", octet_text, F.lit(""))
+    relevant = evidence.where(_in_modules(rules))
     return (
-        evidence.where(any_of(_in_column(module_name, entry.oid) for module_name, entry in filters))
-        .withColumn("text", F.coalesce(number_text, "text_value", octet_text, F.lit("")))
-        .select(*SCRAPE, F.explode(F.array(*rows)).alias("row"), F.lit(True).alias("allowed"))
-        .where(F.col("row").isNotNull())
+        _with_rules(relevant, rules, "struct<number: int, regexes: array<string>>", "inner")
+        .select(*SCRAPE, "oid", text.alias("text"), F.inline("rules.detail"))
+        .where("exists(regexes, regex -> text RLIKE regex)")
+        .selectExpr(*SCRAPE, "number AS filter_no", "substring_index(oid, '.', -1) AS row")
         .distinct()
+        .withColumn("allowed", F.lit(True))
     )
 
 
-def _filter_row(filter_number: int, index: Column) -> Column:
-    return F.concat(F.lit(f"{filter_number} "), index)
+def _with_rules(
+    readings: DataFrame, rules: Sequence[_Rule], detail_type: str, how: str = "left"
+) -> DataFrame:
+    """Add ``rules``: in order, the ``prefix`` and ``detail`` of those on a column above a reading.
+
+    Rules are filed under their outermost column, so one equi-join serves any number of them.
+    """
+    columns, filed = {rule[:2] for rule in rules}, defaultdict(list)
+    for module_name, column, detail in rules:
+        above = accumulate(column.split("."), "{}.{}".format)
+        outermost = next(oid for oid in above if (module_name, oid) in columns)
+        filed[module_name, outermost].append({"prefix": f"{column}.", "detail": detail})
+    table = config_table(
+        readings.sparkSession,
+        [(*column, own) for column, own in filed.items()],
+        "module_name string, above string,"
+        f" rules array<struct<prefix: string, detail: {detail_type}>>",
+    )
+    joined = readings.withColumn("above", _column_above(filed)).join(table, table.columns[:2], how)
+    return joined.withColumn("rules", F.expr("filter(rules, rule -> startswith(oid, rule.prefix))"))
 
 
-def _in_column(module_name: str, column: str) -> Column:
-    return (F.col("module_name") == module_name) & F.col("oid").startswith(f"{column}.")
+def _column_above(columns: Iterable[tuple[str, str]]) -> Column:
+    return enclosing_subtree(F.col("module_name"), F.col("oid"), columns)
 
 
-def _walk_failed(filter_oid: str) -> Column:
-    return F.array_contains("failed_filter_oids", filter_oid).eqNullSafe(True)
+def _in_modules(entries: Iterable[tuple]) -> Column:
+    """A filter that reaches the scan, unlike one on the column above a reading."""
+    return F.col("module_name").isin(sorted({entry[0] for entry in entries}))

@@ -25,12 +25,14 @@ from wiresift.functions.snmp_times import (
 )
 from wiresift.functions.text import parse_number
 from wiresift.operators.snmp.catalog import ENUM_TYPES, NUMERIC_TYPES, TIME_TYPES, Metric
-from wiresift.operators.snmp.indexes import has_unreadable_index
+from wiresift.operators.snmp.indexes import has_overlong_index, has_unreadable_index
 from wiresift.operators.snmp.matching import per_column
 
 # A double holds every integer up to this, so 64-bit counters wrap here instead of losing digits.
 COUNTER64_WRAP = 2**53
 
+# Index types that can hold invalid text, or state an impossible length.
+_FALLIBLE_INDEX_TYPES = frozenset({"DisplayString", "OctetString", "InetAddress", "LldpPortId"})
 _SETTINGS = """struct<
     decoder: string, scale: double, offset: double, enum_names: map<string, string>,
     date_regex: string, date_template: string,
@@ -48,7 +50,7 @@ def decode_values(
     """One row per sample of each reading, which may have none or several.
 
     A sample has a ``metric``, a ``kind`` and a ``sample_value``, and perhaps a label of its own.
-    Text and address metrics need the columns that `label_readings` adds.
+    Text and address metrics need the columns of `GatheredReadings.labelled`.
     """
     decoders: dict[str, Callable[[], Column]] = {
         "number": partial(_number_samples, wrap_counters),
@@ -93,10 +95,24 @@ def decoder_of(metric: Metric) -> str:
     return "regex" if metric.regex_extracts else "text"
 
 
+def can_fail(metric: Metric) -> bool:
+    """Whether `with_fault` can find anything wrong with a reading of ``metric``."""
+    fallible_index = any(index.index_type in _FALLIBLE_INDEX_TYPES for index in metric.index_defs)
+    return fallible_index or decoder_of(metric) in ("time", "Bits")
+
+
+def help_of(metric: Metric) -> str:
+    """What a metrics page says about the samples of ``metric``."""
+    decoder = decoder_of(metric)
+    note = "regex extracted" if decoder == "regex" else decoder if decoder in ENUM_TYPES else None
+    return (metric.help_text or "") + (f" ({note})" if note else "")
+
+
 def with_fault(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Add the ``reason`` why a reading with decoded indexes must be set aside; null if sound."""
     decoder = F.col("decoder")
     reasons = [
+        (has_overlong_index(), "index_too_long"),
         (has_unreadable_index(), "bad_index_text"),
         ((decoder == "Bits") & F.isnull("bytes_value"), "not_bytes"),
         ((decoder == "time") & F.isnull(_seconds()), "bad_time"),

@@ -11,13 +11,14 @@ from wiresift.functions.times import utc_day
 from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import SAMPLE_COLUMNS
 from wiresift.operators.snmp.catalog import Catalog
-from wiresift.operators.snmp.samples import decode_scrapes, faulty_readings
+from wiresift.operators.snmp.samples import changed_samples, decode_scrapes, faulty_readings
 from wiresift.operators.snmp.selection import SCRAPE, offer_to_modules, scrape_faults
 from wiresift.operators.snmp.targets import current_targets, up_samples
 from wiresift.plans.alerting import run_alert_rules
 from wiresift.relational import Dimension, checkpoint
+from wiresift.scratch import Scratch
 from wiresift.sources import schemas
-from wiresift.sources.landing import read_landing_folder
+from wiresift.sources.landing import read_lines
 from wiresift.sources.stored import StoredTable
 from wiresift.sources.walks import parse_walk_lines
 
@@ -72,6 +73,27 @@ def decode_fleet(
     return _decode(readings, catalog.only(modules), root, scrapes, labels, wrap_counters)
 
 
+def decode_again(
+    readings: DataFrame, catalog: Catalog, scrapes: DataFrame, targets: DataFrame, root: str
+) -> DataFrame:
+    """Bring the tables under ``root`` in line with a changed catalogue; return `changed_samples`.
+
+    The samples and rejects of every scrape in ``readings`` are replaced, and all others stay.
+    """
+    tables = SampleTables(readings.sparkSession, root)
+    with Scratch(readings.sparkSession) as scratch:
+        covered = scratch.store(with_day(readings.select(*SCRAPE).distinct()))
+        fleet = scrape_faults(scrapes), current_targets(targets)
+        samples, rejects = map(with_day, decode_scrapes(readings, catalog, scratch, *fleet))
+        samples = scratch.store(samples.select(*tables.samples.columns))
+        stored = tables.samples.read_partitions(tables.samples.partitions_of(covered))
+        before = stored.join(covered, list(SCRAPE), "left_semi")
+        changes = checkpoint(changed_samples(before, samples))
+        tables.samples.replace_rows(samples, covered)
+        tables.rejects.replace_rows(rejects, covered)
+    return changes
+
+
 def quarantine_readings(readings: DataFrame, catalog: Catalog, root: str) -> StoredTable:
     """Store every catalogued reading that cannot be decoded, with its values and the reason."""
     tables = SampleTables(readings.sparkSession, root)
@@ -81,7 +103,7 @@ def quarantine_readings(readings: DataFrame, catalog: Catalog, root: str) -> Sto
 
 def load_walks(spark: SparkSession, folder: str, unreadable: str) -> DataFrame:
     """The readings of the recorded walks in ``folder``. Bad lines go to table ``unreadable``."""
-    lines = checkpoint(parse_walk_lines(read_landing_folder(spark, folder)))
+    lines = checkpoint(parse_walk_lines(read_lines(spark, folder)))
     StoredTable(spark, unreadable, UNREADABLE_LINES).append_new(
         lines.where("problem IS NOT NULL").hint("rebalance"), keys=["file_id", "line_no"]
     )
@@ -138,8 +160,11 @@ def _decode(
     wrap_counters: bool = True,
 ) -> SampleTables:
     faults = None if scrapes is None else scrape_faults(scrapes)
-    samples, rejects = decode_scrapes(readings, catalog, faults, targets, wrap_counters)
     tables = SampleTables(readings.sparkSession, root)
-    tables.add_samples(samples)
-    tables.add_rejects(rejects)
+    with Scratch(readings.sparkSession) as scratch:
+        samples, rejects = decode_scrapes(
+            readings, catalog, scratch, faults, targets, wrap_counters
+        )
+        tables.add_samples(samples)
+        tables.add_rejects(rejects)
     return tables

@@ -11,11 +11,13 @@ from wiresift.operators.alerts import EPISODE_COLUMNS
 from wiresift.operators.snmp import matching, selection, targets
 from wiresift.operators.snmp.catalog import METRIC_TYPES, SIBLING_TYPES, TEXT_TYPES, Catalog
 from wiresift.operators.snmp.indexes import decode_indexes, index_labels
-from wiresift.operators.snmp.lookups import gather_readings, label_readings
+from wiresift.operators.snmp.lookups import GatheredReadings
 from wiresift.operators.snmp.samples import value_samples
 from wiresift.operators.snmp.selection import SCRAPE
 from wiresift.operators.snmp.values import decoder_of, with_numeric_value
 from wiresift.plans import snmp_samples
+from wiresift.plans.poll_pages import PollPages
+from wiresift.scratch import Scratch
 from wiresift.sources.catalog import load_catalog, read_catalog
 from wiresift.sources.landing import write_landing_folder
 from wiresift.sources.tables import read_landed_files, read_table
@@ -35,8 +37,9 @@ def snmp_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_snmp_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """`snmp_to_samples` as a stream that is stopped and restarted between deliveries."""
-    readings, *static = _fleet(spark, data_dir)
-    job = SampleStream(spark, fresh_folder(spark, "snmp-stream"), *static)
+    readings, catalog, scrapes, listed = _fleet(spark, data_dir)
+    root = fresh_folder(spark, "snmp-stream")
+    job = SampleStream(spark, root, catalog, lambda: scrapes, lambda: listed)
     job.replay(readings)
     return job.tables.samples.read().select("pdu_seq", *_SAMPLE)
 
@@ -48,6 +51,12 @@ def snmp_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select(*EPISODE_COLUMNS)
 
 
+def export_poll_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each successful poll as a metrics page, and return the pages' lines."""
+    readings, catalog, scrapes, _ = _fleet(spark, data_dir)
+    return PollPages(spark, fresh_folder(spark, "poll-pages")).export(readings, catalog, scrapes)
+
+
 def read_snmp_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed walk files to a folder and load them as typed readings."""
     root = _restored_walks(spark, data_dir)
@@ -133,7 +142,7 @@ def label_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's labels after lookups in other columns of its scrape."""
     metrics = _metrics(spark, data_dir).matchable()
-    labelled = label_readings(gather_readings(_readings(spark, data_dir), metrics), metrics)
+    labelled = GatheredReadings(_readings(spark, data_dir), metrics, Scratch(spark)).labelled()
     labels = labelled.select("pdu_seq", "metric", F.explode_outer("labels").alias(*_OWN_LABEL))
     return labels.where("label_name IS NOT NULL")
 

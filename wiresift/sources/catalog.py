@@ -21,10 +21,12 @@ from wiresift.operators.snmp.catalog import (
 )
 from wiresift.relational import local_table
 from wiresift.sources import schemas
+from wiresift.sources.catalog_yaml import parse_catalog, parse_yaml
 from wiresift.sources.tables import read_source, read_table
 from wiresift.storage import read_text
 
-MAX_CATALOG_ROWS = 100_000
+MAX_ROWS_SETTING = "spark.wiresift.maxCatalogRows"
+DEFAULT_MAX_ROWS = 100_000
 
 _YAML_SUFFIXES = (".yml", ".yaml")
 _ENTRY_TYPES = {
@@ -37,24 +39,20 @@ _ENTRY_TYPES = {
 }
 
 
-def read_catalog(spark: SparkSession, path: str) -> Catalog:
-    """The validated catalogue in a YAML file of ``modules``, or in a folder of its two tables."""
+def read_catalog(spark: SparkSession, path: str, *more_paths: str) -> Catalog:
+    """The validated catalogue in YAML files of ``modules``, or in a folder of its two tables."""
     if not path.endswith(_YAML_SUFFIXES):
         return load_catalog(
             read_table(spark, path, "snmp_metrics"), read_table(spark, path, "snmp_modules")
         )
-    modules = _read_yaml(spark, path)["modules"].items()
-    return Catalog(
-        [_metric(name, entry) for name, module in modules for entry in module.get("metrics", ())],
-        [_module(name, module) for name, module in modules],
-    )
+    return parse_catalog(*(read_text(spark, one) for one in (path, *more_paths)))
 
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:
     """The target list in a table, or in a YAML list of groups of ``targets`` with ``labels``."""
     if not path.endswith(_YAML_SUFFIXES):
         return read_source(spark, path, "snmp_targets")
-    groups = _read_yaml(spark, path) or ()
+    groups = parse_yaml(read_text(spark, path)) or ()
     entries = [(name, group.get("labels") or {}) for group in groups for name in group["targets"]]
     numbered = [(number, *entry) for number, entry in enumerate(entries)]
     return local_table(spark, numbered, schemas.SNMP_TARGETS)
@@ -66,9 +64,12 @@ def load_catalog(metrics: DataFrame | None = None, modules: DataFrame | None = N
 
 
 def _bounded_rows(table: DataFrame | None) -> list[dict[str, Any]]:
-    rows = [] if table is None else table.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise CatalogError(f"over {MAX_CATALOG_ROWS} catalogue rows; run fewer modules at a time")
+    if table is None:
+        return []
+    most = int(table.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    rows = table.limit(most + 1).collect()
+    if len(rows) > most:
+        raise CatalogError(f"over {most} catalogue rows; raise {MAX_ROWS_SETTING} to load them")
     return [row.asDict(recursive=True) for row in rows]
 
 
@@ -84,53 +85,3 @@ def _build(entry_type: type, rows: Iterable[Mapping[str, Any]]) -> list:
         )
         for row in rows
     ]
-
-
-def _read_yaml(spark: SparkSession, path: str) -> Any:
-    try:
-        import yaml
-    except ImportError as error:
-        raise ImportError("reading YAML needs PyYAML; install wiresift[yaml]") from error
-    # Every scalar stays text, or a state named "on" would become a truth value.
-    return yaml.load(read_text(spark, path), yaml.BaseLoader)
-
-
-def _module(name: str, entry: Mapping[str, Any]) -> Module:
-    filters = [
-        DynamicFilter(rule["oid"], rule.get("targets", ()), rule.get("values", ()))
-        for rule in entry.get("filters", ())
-    ]
-    return Module(name, entry.get("walk", ()), entry.get("get", ()), dynamic_filters=filters)
-
-
-def _metric(module_name: str, entry: Mapping[str, Any]) -> Metric:
-    return Metric(
-        module_name,
-        entry["oid"],
-        entry["name"],
-        entry["type"],
-        entry.get("help"),
-        index_defs=[_index(index) for index in entry.get("indexes", ())],
-        lookups=[
-            Lookup(lookup["labels"], lookup["labelname"], lookup.get("oid"), lookup.get("type"))
-            for lookup in entry.get("lookups", ())
-        ],
-        regex_extracts=[
-            RegexRule(suffix, rule["regex"], rule.get("value", RegexRule.value_template))
-            for suffix, rules in entry.get("regex_extracts", {}).items()
-            for rule in rules
-        ],
-        datetime_pattern=entry.get("datetime_pattern"),
-        enum_values=_enum_values(entry),
-        value_scale=float(entry.get("scale", 0)),
-        value_offset=float(entry.get("offset", 0)),
-    )
-
-
-def _index(entry: Mapping[str, Any]) -> Index:
-    size, implied = int(entry.get("fixed_size", 0)), entry.get("implied") == "true"
-    return Index(entry["labelname"], entry["type"], size, implied, _enum_values(entry))
-
-
-def _enum_values(entry: Mapping[str, Any]) -> dict[int, str]:
-    return {int(code): name for code, name in entry.get("enum_values", {}).items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wiresift.operators.snmp.samples import decode_scrapes
 from wiresift.operators.snmp.selection import scrape_faults
 from wiresift.operators.snmp.targets import current_targets
 from wiresift.plans.snmp_samples import SampleTables, with_day
+from wiresift.scratch import Scratch
 from wiresift.sources import schemas
 from wiresift.sources.steps import Facts, Step
 from wiresift.streaming.stepped_job import SteppedJob
@@ -21,7 +24,7 @@ class SampleStream(SteppedJob):
 
     Filters and lookups must see a scrape whole, and it may be split over micro-batches. So the
     readings of the latest poll time are held back until a later one shows that they are complete.
-    Scrape outcomes and targets are read once, when the job is made.
+    Scrape outcomes and targets are read afresh for each micro-batch.
     """
 
     input_schema = schemas.SNMP_PDUS
@@ -32,25 +35,27 @@ class SampleStream(SteppedJob):
         spark: SparkSession,
         root: str,
         catalog: Catalog,
-        scrapes: DataFrame,
-        targets: DataFrame,
+        read_scrapes: Callable[[], DataFrame],
+        read_targets: Callable[[], DataFrame],
     ) -> None:
         super().__init__(spark, root)
         self.catalog = catalog
         self.tables = SampleTables(spark, root)
         self.open_scrapes = self._state_table("readings", schemas.SNMP_PDUS)
-        self._faults = scrape_faults(scrapes)
-        self._targets = current_targets(targets)
+        self._read_scrapes, self._read_targets = read_scrapes, read_targets
 
     def advance(self, step: Step, rows: DataFrame, end_of_input: bool) -> Facts:
         readings = rows.unionByName(step.carried(self.open_scrapes))
-        held_ts = None if end_of_input else readings.agg(F.unix_micros(F.max("ts"))).first()[0]
-        is_complete = in_range(F.col("ts"), None, from_micros(held_ts))
-        samples, rejects = decode_scrapes(
-            readings.where(is_complete), self.catalog, self._faults, self._targets
-        )
-        step.emit(self.tables.samples, with_day(samples))
-        step.emit(self.tables.rejects, with_day(rejects))
+        first_ts, last_ts = readings.agg(*(F.unix_micros(f("ts")) for f in (F.min, F.max))).first()
+        held_ts = None if end_of_input else last_ts
+        is_complete = in_range(F.col("ts"), from_micros(first_ts), from_micros(held_ts))
+        faults = scrape_faults(self._read_scrapes().where(is_complete))
+        targets = current_targets(self._read_targets())
+        with Scratch(self.spark) as scratch:
+            complete = readings.where(is_complete)
+            samples, rejects = decode_scrapes(complete, self.catalog, scratch, faults, targets)
+            step.emit(self.tables.samples, with_day(samples))
+            step.emit(self.tables.rejects, with_day(rejects))
         step.carry(self.open_scrapes, readings.where(~is_complete))
         return {"held_ts": held_ts}
 
