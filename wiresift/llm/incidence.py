@@ -42,7 +42,8 @@ class Incidence(NamedTuple):
         padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width - 1), 0)
         counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
         starts = arrays.offsets_of(words.counts + width - 1)[:-1]
-        return cls.of_rows(arrays.hash_windows(padded, width)[arrays.ranges(starts, counts)], counts)
+        shingles = arrays.hash_windows(padded, width)[arrays.ranges(starts, counts)]
+        return cls.of_rows(shingles, counts)
 
     def where(self, kept: np.ndarray) -> Incidence:
         """The matrix with only some of its ones."""

@@ -57,7 +57,7 @@ class LanguageModel:
 def fit(
     labelled: DataFrame, sample_size: int = 8192, n_landmarks: int = 256, ridge: float = 0.01
 ) -> LanguageModel:
-    """Learn from at most ``sample_size`` rows of ``(doc_id, text, label)``, shared by the languages.
+    """Learn from at most ``sample_size`` rows of ``(doc_id, text, label)``, equally by language.
 
     Rows without an id, a label or a letter are ignored. The model takes 512 KiB per language, and
     fitting broadcasts 128 KiB per landmark.

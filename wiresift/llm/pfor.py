@@ -74,7 +74,7 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
 
 
 def _cells_by_width(payload: np.ndarray, index: np.ndarray):
-    """Each width, its blocks, and a view of ``payload`` whose row i is a cell starting at byte i."""
+    """Each width, its blocks, and a view of ``payload`` whose row i is a cell from byte i on."""
     for width in np.unique(index["width"]).tolist():
         size = width * BLOCK // 8
         cells = np.lib.stride_tricks.as_strided(payload, (len(payload) - size + 1, size), (1, 1))

@@ -26,7 +26,7 @@ _CONTEXT_CHARS = 32
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' estimated ``accuracies``, and the classifier's weights and bias per proposer."""
+    """The labelers' ``accuracies``, and the classifier's weights and its bias per proposer."""
 
     accuracies: dict[str, float]
     weights: dict[str, float]
@@ -53,7 +53,8 @@ def find_pii(docs: DataFrame, threshold: float = 0.5, model: SpanModel | None =
     accepted = _accepted(candidates, model or fit(candidates), threshold)
     span = F.struct("kind", "start", "end", "base", "probability").alias("span")
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
-    by_row = accepted.groupBy("key").agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
+    in_order = F.sort_array(F.collect_list(ranked))["span"]
+    by_row = accepted.groupBy("key").agg(in_order.alias("spans"))
     return with_joined(
         docs, row_key(), by_row, lambda row: {"pii_spans": F.coalesce(row["spans"], F.array())}
     )
@@ -64,10 +65,11 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rewrite(given: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(given["points"], 4 * start + 1, 4 * (end - start)), "UTF-32")
+            points = F.substring(given["points"], 4 * start + 1, 4 * (end - start))
+            return F.decode(points, "UTF-32")
 
         def up_to(span: Column, number: Column) -> Column:
-            # With starts and ends sorted apart, a span begins a stretch if all before it have ended.
+            # With starts and ends sorted apart, a span begins a stretch if all before it ended.
             ended = given["ends"][number]
             tag = F.format_string("[%s]", F.upper(span["kind"]))
             return F.when(ended <= span["start"], F.concat(between(ended, span["start"]), tag))
@@ -75,7 +77,7 @@ def redact(text: Column, spans: Column) -> Column:
         rest = F.substr(text, F.array_max(given["ends"]) + 1)
         return F.concat(F.array_join(F.transform(given["starts"], up_to), ""), rest)
 
-    starts = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind")))
+    starts = F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in ("start", "kind"))))
     prepared = F.struct(
         F.encode(text, "UTF-32").alias("points"),
         F.sort_array(starts).alias("starts"),
@@ -103,7 +105,8 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 def fit(candidates: DataFrame) -> SpanModel:
     """Learn from all rows of `propose_spans`. Checked base matches serve as known answers.
 
-    The counts that are collected have at most a row per proposer and combination of votes and flags.
+    The counts that are collected have at most a row per proposer and combination of votes and
+    flags.
     """
     features = [*LABELERS, *_SHAPES]
     patterns = sorted(candidates.groupBy("proposer", *features).count().collect())
@@ -124,7 +127,8 @@ def _matches(docs: DataFrame) -> DataFrame:
     """Each proposer's matches in order, with the length of the gap before and the text around."""
     hints = list(dict.fromkeys(proposer.hint for proposer in PROPOSERS))
     text = F.col("text")
-    hinted = docs.select(row_key().alias("key"), "text", F.array(*map(text.rlike, hints)).alias("has"))
+    holds_hints = F.array(*map(text.rlike, hints))
+    hinted = docs.select(row_key().alias("key"), "text", holds_hints.alias("has"))
 
     def find(number: int, proposer: Proposer) -> Column:
         def with_context(values: Column, gaps: Column) -> Column:

@@ -54,7 +54,7 @@ class Pretokenizer:
         functions, self._composed = _close_under_composition(steps)
         self._function_of = np.array([functions.index(step) for step in steps], np.uint16)
         self._final_state = np.array([function[_CLOSED] for function in functions], np.uint8)
-        self._begins = np.array([[(s, symbol) not in _CONTINUE for s in states] for symbol in symbols])
+        self._begins = np.array([(s, read) not in _CONTINUE for read in symbols for s in states])
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of valid UTF-8 texts as binary values, and the texts' offsets among them."""

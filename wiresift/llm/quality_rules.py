@@ -106,7 +106,9 @@ def fit_thresholds(
     )
 
 
-def judge(measured: DataFrame, thresholds: DataFrame, ratios: Sequence[Ratio] = RATIOS) -> DataFrame:
+def judge(
+    measured: DataFrame, thresholds: DataFrame, ratios: Sequence[Ratio] = RATIOS
+) -> DataFrame:
     """Add ``failed_rules``, the ratios outside their group's limits, and the verdict ``kept``.
 
     A value equal to a limit passes, and so does any value in a group without limits. Repeated rows

@@ -26,7 +26,7 @@ _LOW_BITS = 0xFFFFFFFF
 
 
 def shared_shingles(texts: DataFrame, width: int, n_blocks: int) -> DataFrame:
-    """Packets for `look_up`, by ``chunk``, from ``(chunk, text_id, text)`` stored chunk by chunk."""
+    """Packets for `look_up`, from ``(chunk, text_id, text)`` stored chunk by chunk."""
     schema = arrow_schema(_PACKETS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from wiresift.llm.rows import valid_text
 from wiresift.llm.token_shard import ShardReader, ShardWriter
 from wiresift.llm.words import Words
 from wiresift.session import parallelism
-from wiresift.storage import full_uri, make_folder, read_text
+from wiresift.storage import arrow_location, make_folder, read_text
 
 _MANIFEST = "part int, number int, shard string, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
@@ -57,7 +56,7 @@ def write_token_files(
     definition = read_text(spark, tokenizer_path)
     encoder = PerWorker(spark, lambda: _Encoder(definition, end_id, word_by_word))
     make_folder(spark, f"{folder}/shards")
-    file_system, root = FileSystem.from_uri(full_uri(spark, f"{folder}/shards"))
+    file_system, root = arrow_location(spark, f"{folder}/shards")
     schema = arrow_schema(_MANIFEST)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents. ``token_ids`` is binary: little-endian
     unsigned 32-bit integers, the end id included.
     """
-    file_system, root = FileSystem.from_uri(full_uri(spark, f"{folder}/shards"))
+    file_system, root = arrow_location(spark, f"{folder}/shards")
     schema = arrow_schema(_DOCUMENTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

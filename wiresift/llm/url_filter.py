@@ -1,8 +1,8 @@
 """Allowing or blocking URLs by rules and, where none fits, by what the ruled ones look like.
 
-One character Markov model is counted from the addresses that the rules allow and one from those they
-block. Witten-Bell smoothing mixes the orders, so each position leans on as long a context as the
-counts support. Everything is built-in DataFrame functions.
+One character Markov model is counted from the addresses that the rules allow and one from those
+they block. Witten-Bell smoothing mixes the orders, so each position leans on as long a context as
+the counts support. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.llm.rows import with_joined
-from wiresift.llm.scratch import Scratch
 from wiresift.relational import checkpoint, enrich
+from wiresift.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 _VERDICTS = (ALLOW, BLOCK)
-# Neither character can occur in a host or a path, so they can mark where an address starts and ends.
+# Neither character can occur in a host or a path, so they can mark an address's start and end.
 _START, _END = "?", "#"
 _UNSEEN_PROBABILITY = 1 / 256
 _CALIBRATION_FOLDS = 5
@@ -86,7 +86,8 @@ def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fits = (F.col("suffix") == F.col("domain")) & F.startswith("path", "prefix")
     name = F.concat("domain", "prefix")
     ranked = F.struct(F.length(name), F.col("verdict").alias("ruled"), name.alias("rule"))
-    best = domains.join(usable, fits, "left").groupBy("host", "path").agg(F.max(ranked).alias("best"))
+    fitting = domains.join(usable, fits, "left")
+    best = fitting.groupBy("host", "path").agg(F.max(ranked).alias("best"))
     return best.select("host", "path", "best.rule", "best.ruled")
 
 
@@ -98,7 +99,8 @@ def _with_log_ratios(addresses: DataFrame, order: int, scratch: Scratch) -> Data
     padded = F.concat(F.lit(_START * order), "host", "path", F.lit(_END))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
     grams = addresses.withColumn("gram", F.explode(overlapping))
-    counts = grams.groupBy("gram").agg(*(F.count_if(F.col("label") == v).alias(v) for v in _VERDICTS))
+    per_verdict = [F.count_if(F.col("label") == verdict).alias(verdict) for verdict in _VERDICTS]
+    counts = grams.groupBy("gram").agg(*per_verdict)
     weighted = enrich(grams, _gram_log_ratios(scratch.store(counts), order), ["gram"])
     return weighted.groupBy(*addresses.columns).agg(F.avg("log_ratio").alias("log_ratio"))
 
