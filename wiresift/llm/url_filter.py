@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.llm.rows import with_joined
+from wiresift.llm.rows import fingerprint, with_joined
 from wiresift.relational import checkpoint, enrich
 from wiresift.scratch import Scratch
 
@@ -98,11 +98,14 @@ def _lower(text: Column) -> Column:
 def _with_log_ratios(addresses: DataFrame, order: int, scratch: Scratch) -> DataFrame:
     padded = F.concat(F.lit(_START * order), "host", "path", F.lit(_END))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-    grams = addresses.withColumn("gram", F.explode(overlapping))
+    # Each gram carries only a fingerprint of its address, which may be very long.
+    keyed = addresses.select("*", *fingerprint(F.concat("host", "path")))
+    grams = keyed.select("high", "low", "label", F.explode(overlapping).alias("gram"))
     per_verdict = [F.count_if(F.col("label") == verdict).alias(verdict) for verdict in _VERDICTS]
     counts = grams.groupBy("gram").agg(*per_verdict)
     weighted = enrich(grams, _gram_log_ratios(scratch.store(counts), order), ["gram"])
-    return weighted.groupBy(*addresses.columns).agg(F.avg("log_ratio").alias("log_ratio"))
+    means = weighted.groupBy("high", "low").agg(F.avg("log_ratio").alias("log_ratio"))
+    return keyed.join(means, ["high", "low"])
 
 
 def _gram_log_ratios(counts: DataFrame, order: int) -> DataFrame:
