@@ -4,9 +4,10 @@ Equal lines are merged first. MinHash bands put the distinct ones into buckets,
 similarity decides which lines of a bucket are linked, and union-find leaves each component its
 first line. Everything is built-in DataFrame functions.
 
-A bucket is not expanded into all its pairs. Its lines are compared with one pivot, which connects a
-family of near copies at linear cost. Only the lines that this leaves outside the bucket's largest
-component are then compared with the rest, so no link that could change a component is skipped.
+A bucket is not expanded into all its pairs. Its lines are compared with one pivot, the most copied
+of them, which connects a family of near copies at linear cost. Only the lines that this leaves
+outside the bucket's largest component are then held against the rest, by a bitmap that rules out
+most pairs for certain in a few instructions. No link that could change a component is skipped.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from wiresift.scratch import Scratch
 
 _PLACE = ["id", "hash", "line_no"]
 _HAS_CONTENT = r"\S"
+_BITMAP_WORDS = 32
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinHash()) -> DataFrame:
@@ -36,9 +38,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinH
     """
     with Scratch(docs.sparkSession) as scratch:
         signed = minhash.with_bands(_first_copies(docs))
-        lines = scratch.store(
-            signed.select(F.monotonically_increasing_id().alias("node"), *_PLACE, "bands")
-        )
+        # The least node of a bucket is its pivot, and a much-copied line is likely the original.
+        node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 56)
+        lines = scratch.store(signed.select(node.alias("node"), *_PLACE, "bands"))
         with_pivots, crowded = _buckets(lines, scratch)
         candidates = scratch.store(_texts(docs, lines, with_pivots))
 
@@ -46,7 +48,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinH
             return _verified(pairs, candidates, minhash, min_percent)
 
         roots = find_roots(linked(with_pivots), scratch)
-        missed, n_missed = scratch.store_with(linked(_open_pairs(crowded, roots)), F.count("*"))
+        members = scratch.store(_with_bitmaps(_open_buckets(crowded, roots), candidates, minhash))
+        open_pairs = _open_pairs(members, min_percent)
+        missed, n_missed = scratch.store_with(linked(open_pairs), F.count("*"))
         if n_missed:
             roots = find_roots(roots.union(missed), scratch)
         kept = checkpoint(_kept_lines(lines, _later_lines(candidates, roots)))
@@ -59,10 +63,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _first_copies(docs: DataFrame) -> DataFrame:
-    """Each different line that is not blank, with the place where it first occurs."""
+    """Each different line that is not blank, with its first place and its number of ``copies``."""
     first = F.min(F.struct(*_PLACE, "line")).alias("first")
     lines = _lines(docs).where(F.col("line").rlike(_HAS_CONTENT))
-    return lines.groupBy(*fingerprint(F.col("line"))).agg(first).select("high", "low", "first.*")
+    distinct = lines.groupBy(*fingerprint(F.col("line"))).agg(first, F.count("*").alias("copies"))
+    return distinct.select("high", "low", "copies", "first.*")
 
 
 def _buckets(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +77,8 @@ def _buckets(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size")
     )
     shared = scratch.store(summaries.where("size > 1"))
-    crowded = scratch.store(enrich(banded, shared.where("size > 2").select("band", "pivot"), ["band"]))
+    pivots = shared.where("size > 2").select("band", "pivot")
+    crowded = scratch.store(enrich(banded, pivots, ["band"]))
     pairs = shared.select("pivot", "last").union(crowded.select("pivot", "node")).toDF("a", "b")
     return pairs.where("a != b"), crowded
 
@@ -98,17 +104,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash, min_percent:
     return filter_in_place(sets, similar).select("a", "b")
 
 
-def _open_pairs(crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of a bucket, pivot aside, whose lines are not known to be connected."""
+def _open_buckets(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines, pivots aside, of the buckets that still span several components."""
     members = _with_roots(crowded.where("node != pivot"), roots)
     parts = members.groupBy("band", "root").count()
-    largest = parts.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    outsiders = members.join(largest, ["band", "root"], "left_anti").select(
-        "band", F.col("node").alias("outsider"), F.col("root").alias("outside_root")
+    buckets = parts.groupBy("band").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("parts")
     )
-    pairs = members.join(outsiders, "band").where("root != outside_root")
-    ends = ("node", "outsider")
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return members.join(buckets.where("parts > 1"), "band").drop("pivot", "parts")
+
+
+def _with_bitmaps(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add each line's number of shingles, and a ``bitmap`` in which each of them flips one bit."""
+    lines = texts.join(members, "node", "left_semi")
+    shingles = lines.select("node", F.explode(minhash.shingles(F.col("line"))).alias("shingle"))
+    word, bit = f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1}", "shiftleft(1L, int(shingle & 63))"
+    flips = (f"bit_xor(if(({word}) = {n}, {bit}, 0))" for n in range(_BITMAP_WORDS))
+    bitmap = F.array(*map(F.expr, flips))
+    bitmaps = shingles.groupBy("node").agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
+    return members.join(bitmaps, "node")
+
+
+def _open_pairs(members: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of a bucket that are not known to be connected, and might be linked.
+
+    Two bitmaps differ in no more bits than their sets differ in members (Sandes et al., 2020).
+    """
+    words = (f"bit_count(x.bitmap[{n}] ^ y.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    most = f"(x.size + y.size) * {100 - min_percent} div {100 + min_percent}"
+    close = f"x.band = y.band AND x.root != y.root AND {' + '.join(words)} <= {most}"
+    pairs = members.alias("x").join(members.where("root != largest").alias("y"), F.expr(close))
+    return pairs.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -128,7 +154,8 @@ def _kept_lines(lines: DataFrame, later: DataFrame) -> DataFrame:
         later.withColumnRenamed("line_no", "lost"), allowMissingColumns=True
     )
     kept = F.array_except(F.collect_list("line_no"), F.collect_list("lost")).alias("kept")
-    return marked.groupBy("id", "hash").agg(kept).select(F.struct("id", "hash").alias("key"), "kept")
+    by_document = marked.groupBy("id", "hash").agg(kept)
+    return by_document.select(F.struct("id", "hash").alias("key"), "kept")
 
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
