@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,43 +15,38 @@ _LINKS_PER_TASK = 2_000_000
 def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, root)`` for each node that ``links`` connect to a smaller one; root is the smallest.
 
-    ``links`` has two columns of ids, in either order; repeats and loops are ignored. Each pass
-    shortens every path and then unites each node's parents (the large-star and small-star steps of
-    Kiveris et al., 2014). The links never grow in number, a chain of n nodes takes about log n
-    passes, and a node with very many links is only ever aggregated or joined on.
+    ``links`` has two columns of ids, in either order; repeats and loops are ignored. Passes take
+    turns at uniting each node's parents and at shortening every path (the small-star and large-star
+    steps of Kiveris et al., 2014). The links never grow in number, a chain of n nodes takes in the
+    order of log n passes, and a node with very many links is only ever aggregated or joined on.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges, n_edges = scratch.store_with(edges.where("node != root").distinct(), F.count("*"))
+    edges, n_edges = scratch.store_with(edges.where("node != root"), F.count("*"))
     tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // _LINKS_PER_TASK)
-    while True:
-        parents, unsettled = scratch.store_with(
-            _parents(edges).coalesce(tasks), F.count_if(F.col("degree") > 1)
-        )
-        if not unsettled:
-            return edges
-        edges = scratch.store(_unite(_shorten(edges, parents)).coalesce(tasks))
+    for step in cycle((_unite, _shorten)):
+        parents, n_forks = scratch.store_with(_parents(edges).coalesce(tasks), F.count_if("forks"))
+        if not n_forks:
+            return parents.select("node", F.col("parent").alias("root"))
+        edges = scratch.store(step(edges, parents).coalesce(tasks))
 
 
 def _parents(edges: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour, if that is below it, and its number of neighbours."""
+    """Each node's smallest neighbour, if that is below it, and whether it has any other."""
     both_ways = edges.union(edges.select("root", "node"))
     nodes = both_ways.groupBy("node").agg(
-        F.min("root").alias("parent"), F.count("*").alias("degree")
+        F.min("root").alias("parent"), (F.min("root") < F.max("root")).alias("forks")
     )
     return nodes.where("parent < node")
 
 
+def _unite(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Leave each node its smallest parent, and hang its other parents below that one."""
+    united = edges.join(parents, "node")
+    return united.selectExpr("if(root = parent, node, root) AS node", "parent AS root")
+
+
 def _shorten(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its parent."""
-    above = parents.select(F.col("node").alias("root"), "parent")
-    moved = edges.join(above, "root", "left")
+    moved = edges.join(parents.withColumnRenamed("node", "root"), "root", "left")
     return moved.select("node", F.coalesce("parent", "root").alias("root"))
-
-
-def _unite(edges: DataFrame) -> DataFrame:
-    """Leave each node its smallest parent, and hang its other parents below that one."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    child = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    united = edges.join(smallest, "node")
-    return united.select(child.alias("node"), F.col("smallest").alias("root")).distinct()
