@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, as a blocked sparse matrix product.
 
-With A the incidence matrix of distinct texts by shingles, A times its transpose holds every overlap.
-Only the parts of that product that can hold a link are computed:
+With A the incidence matrix of distinct texts by shingles, A times its transpose holds every
+overlap. Only the parts of that product that can hold a link are computed:
 
 1. Columns with a single one add to no overlap, and are dropped.
 2. With all shingles ordered rarest first, two linked texts share one within the first
@@ -63,7 +63,8 @@ def jaccard_join(
         texts, size = scratch.store_with(_distinct_texts(docs), F.sum(F.octet_length("text")))
         n_blocks = max(parallelism(spark), math.ceil((size or 0) / _TEXT_BYTES_PER_COLUMN_BLOCK))
         product = _Product(width, min_percent, n_blocks)
-        profiles = scratch.store(product.profiles(texts))
+        counts = scratch.store(shingle_counts.shared_shingles(texts, width, n_blocks))
+        profiles = scratch.store(product.profiles(texts, counts))
         links = scratch.store(product.links(_tile_pairs(profiles, tile_rows)))
         roots = find_roots(links.select("text_id", "root"), scratch)
         classes = checkpoint(_classes(profiles, links, roots))
@@ -92,7 +93,7 @@ class _Product:
     min_percent: int
     n_column_blocks: int
 
-    def profiles(self, texts: DataFrame) -> DataFrame:
+    def profiles(self, texts: DataFrame, counts: DataFrame) -> DataFrame:
         """Each text's size and, if it can have links, its row blocks and its shared shingles."""
         schema = arrow_schema(_PROFILES)
 
@@ -100,7 +101,6 @@ class _Product:
             given = {name: chunk[name].combine_chunks() for name in chunk.column_names}
             return pa.table(record_batch(given | self._profile(given["text"], packets), schema))
 
-        counts = shingle_counts.shared_shingles(texts, self.width, self.n_column_blocks)
         by_chunk = texts.groupBy("chunk").cogroup(counts.groupBy("chunk"))
         return by_chunk.applyInArrow(profile, _PROFILES)
 
