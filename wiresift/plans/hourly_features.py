@@ -23,7 +23,8 @@ from wiresift.operators.features import (
     logs_of_hours,
     null_profile,
 )
-from wiresift.relational import checkpoint_with, last_per_key
+from wiresift.relational import last_per_key
+from wiresift.scratch import Scratch
 from wiresift.sources.stored import Partition, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -61,17 +62,14 @@ class FeatureStore:
 
     def write(self, features: DataFrame, keep_processed: bool = True) -> None:
         """Replace the hours that ``features`` cover. Without rows, nothing is written."""
-        run_id = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        # Messages are parsed once, and one shuffle arranges the rows for both tables.
-        features, totals = checkpoint_with(features.hint("rebalance", *HOUR_KEY), logs=F.count("*"))
-        logger.info("processing %d logs", totals["logs"])
-        if not totals["logs"]:
-            return
-        if keep_processed:
-            self.processed.replace_partitions(features)
-        hours = self.vectors.partitions_of(features) if self.vectors.exists() else ()
-        self.vectors.replace_partitions(log_vectors(features).withColumn("run_id", run_id), hours)
-        self.finished.append(count_nulls(features).withColumn("run_id", run_id))
+        with Scratch(features.sparkSession) as scratch:
+            # Messages are parsed once, and one shuffle arranges the rows for both tables. The
+            # passes for moments and null counts then read only their few columns.
+            arranged = features.hint("rebalance", *HOUR_KEY)
+            features, n_logs = scratch.store_with(arranged, F.count("*"))
+            logger.info("processing %d logs", n_logs)
+            if n_logs:
+                self._replace_hours(features, keep_processed)
 
     def null_profile(self) -> DataFrame:
         """Rows and nulls per finished hour and model input."""
@@ -100,6 +98,14 @@ class FeatureStore:
         found = {(day, hour): state for _, day, hour, state in known}
         return dict.fromkeys(asked or (), MISSING) | found
 
+    def _replace_hours(self, features: DataFrame, keep_processed: bool) -> None:
+        run_id = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        if keep_processed:
+            self.processed.replace_partitions(features)
+        hours = self.vectors.partitions_of(features) if self.vectors.exists() else ()
+        self.vectors.replace_partitions(log_vectors(features).withColumn("run_id", run_id), hours)
+        self.finished.append(count_nulls(features).withColumn("run_id", run_id))
+
 
 def run_feature_job(
     logs: DataFrame,
