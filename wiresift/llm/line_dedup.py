@@ -19,12 +19,12 @@ from wiresift.functions.columns import let
 from wiresift.llm.components import find_roots
 from wiresift.llm.minhash import MinHash
 from wiresift.llm.rows import fingerprint, row_key, with_fields, with_joined
-from wiresift.relational import checkpoint, enrich, filter_in_place
+from wiresift.relational import Dimension, checkpoint, enrich, filter_in_place
 from wiresift.scratch import Scratch
 
 _PLACE = ["id", "hash", "line_no"]
-_HAS_CONTENT = r"\S"
-_BITMAP_WORDS = 32
+# As an array, these 2,048 bits would make the comparison too large for the JVM to compile.
+_BITMAP = [f"bits_{number}" for number in range(32)]
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinHash()) -> DataFrame:
@@ -57,22 +57,24 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinH
     return _rewritten(docs, kept)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    keyed = docs.select(row_key().alias("key"), "text")
-    return keyed.select("key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _has_content(line: Column) -> Column:
+    """The first character nearly always tells, which spares the regex."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 def _first_copies(docs: DataFrame) -> DataFrame:
     """Each different line that is not blank, with its first place and its number of ``copies``."""
     first = F.min(F.struct(*_PLACE, "line")).alias("first")
-    lines = _lines(docs).where(F.col("line").rlike(_HAS_CONTENT))
+    keyed = docs.select(row_key().alias("key"), "text")
+    lines = keyed.select("key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(_has_content(F.col("line")))
     distinct = lines.groupBy(*fingerprint(F.col("line"))).agg(first, F.count("*").alias("copies"))
     return distinct.select("high", "low", "copies", "first.*")
 
 
 def _buckets(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each line paired with the pivots of its buckets; and the members of buckets of over two."""
-    banded = lines.select("node", F.explode("bands").alias("band"))
+    banded = lines.select("node", "bands", F.explode("bands").alias("band"))
     summaries = banded.groupBy("band").agg(
         F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size")
     )
@@ -85,10 +87,20 @@ def _buckets(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
 
 def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(place, node, line)`` for the lines that occur in ``pairs``."""
-    place = F.struct(*_PLACE).alias("place")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    places = enrich(lines.select("node", place), wanted, ["node"])
-    return enrich(_lines(docs).select(place, "line"), places, ["place"]).dropDuplicates(["node"])
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    by_document = (
+        lines.join(Dimension(nodes, ["node"]).join_side(), "node")
+        .groupBy(F.struct("id", "hash").alias("key"))
+        .agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
+    )
+    keyed = docs.select(row_key().alias("key"), "text")
+    return (
+        keyed.join(Dimension(by_document, ["key"]).join_side(), "key")
+        .select("key.*", "wanted", F.split("text", "\n").alias("lines"))
+        .select("*", F.inline("wanted"))
+        .select(F.struct(*_PLACE).alias("place"), "node", F.expr("lines[line_no] AS line"))
+        .dropDuplicates(["node"])
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash, min_percent: int) -> DataFrame:
@@ -96,12 +108,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash, min_percent:
     for end in ("a", "b"):
         side = texts.select(F.col("node").alias(end), F.col("line").alias(f"line_{end}"))
         compared = compared.join(side, end)
-    sets = compared.select(
-        "a", "b", *(minhash.shingles(F.col(f"line_{end}")).alias(f"set_{end}") for end in "ab")
-    )
-    overlap, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-    similar = overlap.cast("long") * (100 + min_percent) >= sizes.cast("long") * min_percent
-    return filter_in_place(sets, similar).select("a", "b")
+    shingled = compared.select(
+        "a", "b", *(minhash.shingles(F.col(f"line_{end}")).alias(f"of_{end}") for end in "ab")
+    ).withColumn("overlap", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
+
+    def suffices(left: Column | str, right: Column | str) -> Column:
+        sizes = F.size(left).cast("long") + F.size(right)
+        return F.col("overlap") * (100 + min_percent) >= sizes * min_percent
+
+    # An overlap that suffices with repeated shingles counted suffices without them.
+    similar = suffices("of_a", "of_b") | suffices(*map(F.array_distinct, ("of_a", "of_b")))
+    return filter_in_place(shingled, similar).select("a", "b")
 
 
 def _open_buckets(crowded: DataFrame, roots: DataFrame) -> DataFrame:
@@ -115,14 +132,16 @@ def _open_buckets(crowded: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _with_bitmaps(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Add each line's number of shingles, and a ``bitmap`` in which each of them flips one bit."""
+    """Add each line's number of shingles, and a bitmap in which each of them flips one bit."""
     lines = texts.join(members, "node", "left_semi")
-    shingles = lines.select("node", F.explode(minhash.shingles(F.col("line"))).alias("shingle"))
-    word, bit = f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1}", "shiftleft(1L, int(shingle & 63))"
-    flips = (f"bit_xor(if(({word}) = {n}, {bit}, 0))" for n in range(_BITMAP_WORDS))
-    bitmap = F.array(*map(F.expr, flips))
-    bitmaps = shingles.groupBy("node").agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
-    return members.join(bitmaps, "node")
+    distinct = F.array_distinct(minhash.shingles(F.col("line")))
+    shingles = lines.select("node", F.explode(distinct).alias("shingle"))
+    word = F.expr(f"shiftright(shingle, 6) & {len(_BITMAP) - 1} AS word")
+    words = shingles.groupBy("node", word).agg(
+        F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("size")
+    )
+    bitmap = (F.expr(f"bit_or(if(word = {n}, bits, 0)) {name}") for n, name in enumerate(_BITMAP))
+    return members.join(words.groupBy("node").agg(F.sum("size").alias("size"), *bitmap), "node")
 
 
 def _open_pairs(members: DataFrame, min_percent: int) -> DataFrame:
@@ -130,10 +149,13 @@ def _open_pairs(members: DataFrame, min_percent: int) -> DataFrame:
 
     Two bitmaps differ in no more bits than their sets differ in members (Sandes et al., 2020).
     """
-    words = (f"bit_count(x.bitmap[{n}] ^ y.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    words = (f"bit_count(x.{name} ^ y.{name})" for name in _BITMAP)
     most = f"(x.size + y.size) * {100 - min_percent} div {100 + min_percent}"
     close = f"x.band = y.band AND x.root != y.root AND {' + '.join(words)} <= {most}"
-    pairs = members.alias("x").join(members.where("root != largest").alias("y"), F.expr(close))
+    # Lines that share several buckets are paired in only one of them.
+    once = "x.band = array_min(array_intersect(x.bands, y.bands))"
+    outsiders = members.where("root != largest").alias("y")
+    pairs = members.alias("x").join(outsiders, F.expr(f"{close} AND {once}"))
     return pairs.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
 
 
@@ -165,9 +187,8 @@ def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
     def rewrite(lines: Column) -> Column:
-        blank = F.array_compact(
-            F.transform(lines, lambda line, number: F.when(~line.rlike(_HAS_CONTENT), number))
-        )
+        others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "n_lines")
+        blank = F.filter(others, lambda number: ~_has_content(lines[number]))
         return let(blank, lambda blanks: _join_lines(lines, F.col("n_lines"), blanks))
 
     return with_fields(listed, let(F.split("text", "\n"), rewrite))

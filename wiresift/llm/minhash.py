@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wiresift.functions.columns import let
 
-_SHINGLES_PER_ROW = 16
+# With many more, the generated method grows too large for the JVM to compile.
+_SHINGLES_PER_ROW = 32
 _MOST_BITS_SHIFTED = 40
 
 
@@ -28,13 +29,13 @@ class MinHash:
     rows: int = 4
 
     def shingles(self, line: Column) -> Column:
-        """The distinct shingles of ``line``, as 64-bit hashes."""
+        """The shingle at each position of ``line``, as a 64-bit hash."""
 
         def hashes(units: Column) -> Column:
             starts = F.sequence(F.lit(1), self._last_start(units), F.lit(2))
             return F.transform(starts, lambda start: self._hash_at(units, start))
 
-        return F.array_distinct(let(_units(line), hashes))
+        return let(_units(line), hashes)
 
     def with_bands(self, lines: DataFrame) -> DataFrame:
         """Replace the column ``line`` by ``bands``, an array of bucket keys.
