@@ -19,6 +19,7 @@ from wiresift.llm import byte_bpe, pfor
 from wiresift.llm.piece_cache import PieceCache
 from wiresift.llm.pretokenizer import Pretokenizer
 from wiresift.llm.queries import BYTE_RANKS, WORD_TOKENIZER, tokenizer_file
+from wiresift.llm.text_encoder import TextEncoder
 from wiresift.llm.token_files import read_token_files, write_token_files
 from wiresift.llm.token_shard import ShardReader
 
@@ -42,6 +43,21 @@ def codec():
     return byte_bpe.Codec(byte_bpe.parse_ranks(ranks))
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return TextEncoder(brute_force.tokenizer(WORD_TOKENIZER).to_str(), 1, word_by_word=True)
+
+
+@thorough
+@given(BATCHES, st.text("aBtsZ.,'  \u0301Σ", max_size=30))
+def test_word_by_word_gives_the_ids_of_the_whole_text(word_encoder, texts, plain):
+    encodings = brute_force.tokenizer(WORD_TOKENIZER).encode_batch(
+        [*texts, plain], add_special_tokens=False
+    )
+    cells = word_encoder.encode(pa.array([*texts, plain]))
+    assert list(map(ids_of, cells.to_pylist())) == [[*one.ids, 1] for one in encodings]
+
+
 @thorough
 @given(st.lists(TRICKY, min_size=1, max_size=6))
 def test_pieces_are_the_matches_of_the_pattern(pretokenizer, texts):

@@ -13,24 +13,20 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wiresift.llm import arrays
 from wiresift.llm.batches import PerWorker, arrow_schema, bounded_slices, byte_lengths, record_batch
-from wiresift.llm.piece_cache import TOKEN_ID, PieceCache
 from wiresift.llm.rows import valid_text
+from wiresift.llm.text_encoder import TextEncoder
 from wiresift.llm.token_shard import ShardReader, ShardWriter
-from wiresift.llm.words import Words
 from wiresift.session import parallelism
 from wiresift.storage import arrow_location, make_folder, read_text
 
 _MANIFEST = "part int, number int, shard string, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
-_TEXTS_PER_CALL = 1024
 _TOKENS_PER_READ = 1 << 19
 
 
@@ -54,7 +50,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = read_text(spark, tokenizer_path)
-    encoder = PerWorker(spark, lambda: _Encoder(definition, end_id, word_by_word))
+    encoder = PerWorker(spark, lambda: TextEncoder(definition, end_id, word_by_word))
     make_folder(spark, f"{folder}/shards")
     file_system, root = arrow_location(spark, f"{folder}/shards")
     schema = arrow_schema(_MANIFEST)
@@ -111,29 +107,3 @@ def _read_shard(shard: ShardReader, start: int) -> Iterator[dict]:
             "n_tokens": np.diff(offsets),
             "token_ids": arrays.to_binary(shard.ids(offsets[0], offsets[-1]), offsets - offsets[0]),
         }
-
-
-class _Encoder:
-    def __init__(self, definition: str, end_id: int, word_by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = pa.scalar(np.array(end_id, TOKEN_ID).tobytes(), pa.large_binary())
-        self._cache = PieceCache(self._tokenise) if word_by_word else None
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if self._cache:
-            words = Words(texts)
-            cells = self._cache.encode(words.strings(), words.offsets)
-        else:
-            cells = self._tokenise(texts)
-        return pc.binary_join_element_wise(cells, self._end, pa.scalar(b"", pa.large_binary()))
-
-    def _tokenise(self, texts: pa.Array) -> pa.Array:
-        strings, ids, counts = np.asarray(texts.cast(pa.large_string())).tolist(), [], []
-        for first in range(0, len(strings), _TEXTS_PER_CALL):
-            some = strings[first : first + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                counts.append(len(ids))
-        return arrays.to_binary(np.array(ids, TOKEN_ID), np.array([0, *counts]))
