@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, tuples
 from wiresift.operators import features, normalize, series
 from wiresift.queries import alerts, snmp
+from wiresift.queries import series as series_queries
 from wiresift.relational import Dimension, drop_known
+from wiresift.scratch import Scratch
 from wiresift.session import setting
 from wiresift.sources.tables import read_table
 from wiresift.storage import shared_folder
@@ -82,6 +85,25 @@ def test_known_keys_are_dropped_without_a_broadcast(spark, nothing_fits_a_broadc
     assert tuples(drop_known(rows, known, ["key"], ranged=["key"])) == [(3,), (5,)]
 
 
+def test_scratch_tables_are_read_in_part_and_take_only_themselves_away(spark, plan_of):
+    lasting = Scratch(spark).store(spark.range(3))
+    with Scratch(spark) as scratch:
+        halves = scratch.store(spark.range(10).selectExpr("id", "id < 5 AS low"), "low")
+        assert re.search(r"PartitionFilters: \[.*low", plan_of(halves.where("low")))
+        files = [Path(uri.removeprefix("file://")) for uri in halves.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and lasting.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"), [(series_queries.instant_rate, 2), (alerts.alert_cpu_utilization, 3)]
+)
+def test_series_queries_take_the_same_few_shuffles_at_any_size(
+    spark, data_dir, plan_of, query, shuffles
+):
+    assert operators(plan_of(query(spark, data_dir)))["Exchange"] == shuffles
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
