@@ -2,14 +2,18 @@
 
 import random
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose
-from tests.support import frame, records, tuples
+from tests.support import frame, tuples
 from wiresift.llm.components import find_roots
 from wiresift.llm.line_dedup import dedupe_lines
 from wiresift.llm.minhash import MinHash
 from wiresift.scratch import Scratch
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 
 def test_roots_of_a_chain_a_star_and_loops(spark):
     chain = random.Random(1).sample(range(-100, 100), 200)
@@ -65,6 +69,6 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark):
         n_shingles = chance.choice([10, 40, 300])
         line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=n_shingles + 7))
         lines += [(pair, 0, line), (pair, 1, line[: n_shingles * 4 // 5 + 7])]
-    signed = records(MinHash().with_bands(frame(spark, "pair int, side int, line string", lines)))
-    bands = {(row["pair"], row["side"]): set(row["bands"]) for row in signed}
+    signed = tuples(MinHash().with_bands(frame(spark, "pair int, side int, line string", lines)))
+    bands = {(pair, side): set(keys) for pair, side, *keys in signed}
     assert sum(bool(bands[pair, 0] & bands[pair, 1]) for pair in range(1500)) >= 0.985 * 1500

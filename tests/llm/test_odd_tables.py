@@ -42,9 +42,8 @@ def url_verdicts(docs):
 
 
 def contamination(docs):
-    return find_contamination(docs, docs.select(F.col("doc_id").alias("item_id"), "text").where(
-        F.length("text") < 500
-    ))
+    short = docs.where("text IS NULL OR length(text) < 500")
+    return find_contamination(docs, short.withColumnRenamed("doc_id", "item_id"))
 
 
 def tokens(docs):

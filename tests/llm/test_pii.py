@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -10,6 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from wiresift.llm.pii import find_pii, redact
 from wiresift.llm.weak_labels import fit_label_model
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 
 def test_base_spans_match_the_plain_patterns(spark):
     chance = random.Random(8)

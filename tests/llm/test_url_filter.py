@@ -1,10 +1,14 @@
 """URL rules and the character models that extend them."""
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpus import prose
 from tests.support import frame, records, tuples
 from wiresift.llm.url_filter import filter_urls
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 RULES = "host string, path string, verdict string"
 
 

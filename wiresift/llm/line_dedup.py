@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.columns import let
+from wiresift.functions.columns import all_of, let
 from wiresift.llm.components import find_roots
 from wiresift.llm.minhash import MinHash
 from wiresift.llm.rows import fingerprint, row_key, with_fields, with_joined
@@ -40,8 +40,8 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinH
         signed = minhash.with_bands(_first_copies(docs))
         # The least node of a bucket is its pivot, and a much-copied line is likely the original.
         node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 56)
-        lines = scratch.store(signed.select(node.alias("node"), *_PLACE, "bands"))
-        with_pivots, crowded = _buckets(lines, scratch)
+        lines = scratch.store(signed.select(node.alias("node"), *_PLACE, *minhash.band_columns))
+        with_pivots, crowded = _buckets(lines, minhash, scratch)
         candidates = scratch.store(_texts(docs, lines, with_pivots))
 
         def linked(pairs: DataFrame) -> DataFrame:
@@ -64,17 +64,21 @@ def _has_content(line: Column) -> Column:
 
 def _first_copies(docs: DataFrame) -> DataFrame:
     """Each different line that is not blank, with its first place and its number of ``copies``."""
-    first = F.min(F.struct(*_PLACE, "line")).alias("first")
     keyed = docs.select(row_key().alias("key"), "text")
     lines = keyed.select("key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(_has_content(F.col("line")))
-    distinct = lines.groupBy(*fingerprint(F.col("line"))).agg(first, F.count("*").alias("copies"))
-    return distinct.select("high", "low", "copies", "first.*")
+    distinct = lines.groupBy(*fingerprint(F.col("line"))).agg(
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.count("*").alias("copies"),
+        F.any_value("line").alias("line"),
+    )
+    return distinct.select("high", "low", "copies", "first.*", "line")
 
 
-def _buckets(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _buckets(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each line paired with the pivots of its buckets; and the members of buckets of over two."""
-    banded = lines.select("node", "bands", F.explode("bands").alias("band"))
+    bands = F.array(*minhash.band_columns)
+    banded = lines.select("node", bands.alias("bands"), F.explode(bands).alias("band"))
     summaries = banded.groupBy("band").agg(
         F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size")
     )
@@ -110,14 +114,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash, min_percent:
         compared = compared.join(side, end)
     shingled = compared.select(
         "a", "b", *(minhash.shingles(F.col(f"line_{end}")).alias(f"of_{end}") for end in "ab")
-    ).withColumn("overlap", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
-
-    def suffices(left: Column | str, right: Column | str) -> Column:
-        sizes = F.size(left).cast("long") + F.size(right)
-        return F.col("overlap") * (100 + min_percent) >= sizes * min_percent
-
-    # An overlap that suffices with repeated shingles counted suffices without them.
-    similar = suffices("of_a", "of_b") | suffices(*map(F.array_distinct, ("of_a", "of_b")))
+    ).withColumn("either", F.size(F.array_union("of_a", "of_b")).cast("long"))
+    # With repeated shingles counted, the overlap can only come out too large.
+    at_most, exactly = "size(of_a) + size(of_b) - either", "size(array_intersect(of_a, of_b))"
+    similar = all_of(F.expr(f"100L * ({n}) >= {min_percent} * either") for n in (at_most, exactly))
     return filter_in_place(shingled, similar).select("a", "b")
 
 
@@ -135,7 +135,8 @@ def _with_bitmaps(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
     """Add each line's number of shingles, and a bitmap in which each of them flips one bit."""
     lines = texts.join(members, "node", "left_semi")
     distinct = F.array_distinct(minhash.shingles(F.col("line")))
-    shingles = lines.select("node", F.explode(distinct).alias("shingle"))
+    sets = lines.select("node", distinct.alias("shingles"))
+    shingles = sets.select("node", F.explode_outer("shingles").alias("shingle"))
     word = F.expr(f"shiftright(shingle, 6) & {len(_BITMAP) - 1} AS word")
     words = shingles.groupBy("node", word).agg(
         F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("size")
@@ -148,7 +149,9 @@ def _open_pairs(members: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of a bucket that are not known to be connected, and might be linked.
 
     Two bitmaps differ in no more bits than their sets differ in members (Sandes et al., 2020).
+    Ruling out nulls first keeps the generated comparison short.
     """
+    members = members.withColumns({name: F.coalesce(name, F.lit(0)) for name in _BITMAP})
     words = (f"bit_count(x.{name} ^ y.{name})" for name in _BITMAP)
     most = f"(x.size + y.size) * {100 - min_percent} div {100 + min_percent}"
     close = f"x.band = y.band AND x.root != y.root AND {' + '.join(words)} <= {most}"

@@ -28,6 +28,11 @@ class MinHash:
     bands: int = 10
     rows: int = 4
 
+    @property
+    def band_columns(self) -> list[str]:
+        """The columns that `with_bands` adds."""
+        return [f"band_{number}" for number in range(self.bands)]
+
     def shingles(self, line: Column) -> Column:
         """The shingle at each position of ``line``, as a 64-bit hash."""
 
@@ -38,7 +43,7 @@ class MinHash:
         return let(_units(line), hashes)
 
     def with_bands(self, lines: DataFrame) -> DataFrame:
-        """Replace the column ``line`` by ``bands``, an array of bucket keys.
+        """Replace the column ``line`` by the `band_columns`, which hold bucket keys.
 
         The other columns must identify a row. If ``lines`` is partitioned by some of them, nothing
         is shuffled. Spark compiles explodes and aggregates but interprets lambdas, so the shingles
@@ -64,7 +69,7 @@ class MinHash:
             .agg(*(minimum.alias(name) for name, minimum in minima.items()))
         )
         bands = [F.xxhash64(F.lit(b), *list(minima)[b :: self.bands]) for b in range(self.bands)]
-        return signatures.select(*keys, F.array(*bands).alias("bands"))
+        return signatures.select(*keys, *bands).toDF(*keys, *self.band_columns)
 
     def _last_start(self, units: Column) -> Column:
         return F.greatest(F.length(units) - (2 * self.width - 1), F.lit(1))
