@@ -72,3 +72,10 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark):
     signed = tuples(MinHash().with_bands(frame(spark, "pair int, side int, line string", lines)))
     bands = {(pair, side): set(keys) for pair, side, *keys in signed}
     assert sum(bool(bands[pair, 0] & bands[pair, 1]) for pair in range(1500)) >= 0.985 * 1500
+
+
+def test_lines_that_repeat_themselves_are_linked_whatever_their_length(spark):
+    refrain = f"{prose('refrain', 12)} "
+    texts = [refrain * 3, refrain * 200, "=" * 900, "=" * 40, "-" * 900]
+    cleaned = by_id(dedupe_lines(documents(spark, texts)), "text")
+    assert [cleaned[n] for n in range(len(texts))] == [texts[0], "", texts[2], "", texts[4]]
