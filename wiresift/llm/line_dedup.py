@@ -128,7 +128,7 @@ def _open_buckets(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     buckets = parts.groupBy("band").agg(
         F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("parts")
     )
-    return members.join(buckets.where("parts > 1"), "band").drop("pivot", "parts")
+    return enrich(members.drop("pivot"), buckets.where("parts > 1").drop("parts"), ["band"])
 
 
 def _with_bitmaps(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
