@@ -29,6 +29,7 @@ from wiresift.operators.snmp.samples import faulty_readings
 from wiresift.operators.snmp.selection import filter_static_indexes
 from wiresift.plans.poll_pages import PollPages
 from wiresift.plans.snmp_samples import decode_again, decode_fleet, load_walks
+from wiresift.scratch import Scratch
 from wiresift.sources.catalog import read_catalog, read_targets
 from wiresift.sources.catalog_yaml import format_catalog, parse_catalog
 from wiresift.streaming.replay import deliver
@@ -246,6 +247,30 @@ def test_an_edited_catalogue_replaces_only_the_given_scrapes(spark, tmp_path, sm
         assert stored.rejects.read().isEmpty()
 
 
+def test_a_catalogue_change_writes_labelled_samples_only_to_their_table(
+    spark, tmp_path, small_fleet, monkeypatch
+):
+    def noting_store(scratch, rows, *partition_by):
+        set_aside.append(rows.columns)
+        return store(scratch, rows, *partition_by)
+
+    set_aside, store = [], Scratch.store
+    catalog, *fleet = small_fleet
+    days = range(5)
+    octets = [reading(day, "1.5.1.1", seconds=86400 * day) for day in days]
+    readings = table(spark, "snmp_pdus", [*octets, reading(9, "1.9.1.1")])
+    stored = decode_fleet(readings, catalog, *fleet, str(tmp_path))
+    scaled = replace(catalog, metrics=[replace(one, value_scale=8) for one in catalog.metrics])
+    monkeypatch.setattr(Scratch, "store", noting_store)
+    changes = decode_again(readings, scaled, *fleet, str(tmp_path))
+
+    assert tuples(changes, "pdu_seq", "old_value", "new_value") == [(day, 1, 8) for day in days]
+    samples = stored.samples.read().selectExpr("pdu_seq", "labels.name", "sample_value")
+    assert tuples(samples) == [(day, None if day else "1", 8) for day in days]
+    assert not any("labels" in columns for columns in set_aside)
+    assert sum("cells" in columns for columns in set_aside) == 1
+
+
 def test_a_catalogue_survives_being_written_as_yaml(spark):
     pytest.importorskip("yaml")
     catalogs = varied_catalog(), parse_catalog(format_catalog(varied_catalog()))

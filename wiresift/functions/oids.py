@@ -18,11 +18,13 @@ def enclosing_subtree(scope: Column, oid: Column, subtrees: Iterable[tuple[str,
     """
     by_depth = defaultdict(set)
     for name, root in subtrees:
-        by_depth[root.count(".") + 1].add(f"{name} {root}")
+        by_depth[root.count(".") + 1].add((name, root))
     cases = []
     for depth, roots in sorted(by_depth.items()):
         prefix = F.substring_index(oid, ".", depth)
-        cases.append((F.concat_ws(" ", scope, prefix).isin(sorted(roots)), prefix))
+        in_scope = scope.isin(sorted({name for name, _ in roots}))
+        listed = F.concat_ws(" ", scope, prefix).isin(sorted(map(" ".join, roots)))
+        cases.append((in_scope & listed, prefix))
     return first_case(cases).cast("string")
 
 

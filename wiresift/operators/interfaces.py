@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wiresift.functions import ieee
 from wiresift.operators.series import Grid, align_to_grid, counter_column, side_by_side
+from wiresift.relational import tasks_for
 
 _BITS_PER_OCTET = 8
 _TRAFFIC = ("ifHCInOctets", "ifHCOutOctets")
@@ -19,7 +20,7 @@ def utilization_summary(reports: DataFrame, grid: Grid, busy_above: float = 0.9)
     inbound, outbound, speed = map(F.col, [*rates, "ifSpeed"])
     load = F.when(ieee.greater(speed, 0), _BITS_PER_OCTET * (inbound + outbound) / speed)
     return (
-        align_to_grid(samples, grid, as_rates=rates)
+        align_to_grid(samples, grid, as_rates=rates, tasks=tasks_for(reports))
         .withColumn("load", load)
         .where(F.abs("load") < float("inf"))
         .groupBy("series_key")

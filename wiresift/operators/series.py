@@ -10,7 +10,8 @@ the first report of each gives *samples*, in one of two shapes:
 The operators take either shape and treat every double column as a series of values. Reading samples
 on a grid of evaluation times gives *points*, which have ``eval_ts`` and its hour, ``slice``.
 Samples are shuffled by series and slice, and those near a slice's end are copied into the next. So
-no task has to sort more than an hour of any series.
+no task has to sort more than an hour of any series. ``tasks``, from `tasks_for`, sizes that
+shuffle; without it the session's number of partitions holds.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from wiresift.functions.columns import all_of
 from wiresift.functions.labels import keep_labels, label_value, with_label_key
 from wiresift.functions.text import non_finite_text
 from wiresift.functions.times import HOUR, ceil_to, floor_to, from_micros, in_range, micros
+from wiresift.relational import tasks_for
 
 STEP = timedelta(seconds=30)
 LOOKBACK = timedelta(minutes=5)
@@ -100,10 +102,16 @@ def with_series_key(reports: DataFrame) -> DataFrame:
 
 
 def first_reports(reports: DataFrame) -> DataFrame:
-    """One sample per metric, label set and time: the first report that has a value."""
+    """One sample per metric, label set and time: the first report that has a value.
+
+    Reports are counted and dealt out first. An aggregate ahead of the shuffle would hold every
+    sample of an input split, which takes some twenty times the split's size on disk.
+    """
+    key = ["ts", "series_key", "metric"]
     return (
         reports.where("sample_value IS NOT NULL")
-        .groupBy("ts", "series_key", "metric")
+        .repartition(tasks_for(reports), *key)
+        .groupBy(*key)
         .agg(
             F.min_by("kind", "sample_seq").alias("kind"),
             F.min_by("sample_value", "sample_seq").alias("sample_value"),
@@ -157,7 +165,11 @@ def select_series(
 
 
 def align_to_grid(
-    samples: DataFrame, grid: Grid, window: timedelta = LOOKBACK, as_rates: Collection[str] = ()
+    samples: DataFrame,
+    grid: Grid,
+    window: timedelta = LOOKBACK,
+    as_rates: Collection[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """At each evaluation time ``t``, every series' newest value in ``(t - window, t]``.
 
@@ -166,7 +178,8 @@ def align_to_grid(
     ``as_rates`` are read as by `instant_rate`.
     """
     values, span = _values(samples), micros(window)
-    rows = _latest_readings(_sliced(samples, grid, window), {_quoted(name) for name in as_rates})
+    sliced = _sliced(samples, grid, window, tasks)
+    rows = _latest_readings(sliced, {_quoted(name) for name in as_rates})
     expiries = ", ".join(f"since_{i} + {span}" for i in range(len(values)))
     points = _at_times(rows, grid, until=F.expr(f"least(next_at, greatest(at, {expiries}))"))
     return points.selectExpr(
@@ -179,15 +192,19 @@ def align_to_grid(
     )
 
 
-def instant_rate(counters: DataFrame, grid: Grid, window: timedelta = LOOKBACK) -> DataFrame:
+def instant_rate(
+    counters: DataFrame, grid: Grid, window: timedelta = LOOKBACK, tasks: int | None = None
+) -> DataFrame:
     """Every series' per-second rate from its last two samples, if both are within ``window``.
 
     A value that fell counts as a counter reset.
     """
-    return align_to_grid(counters, grid, window, as_rates=counters.columns)
+    return align_to_grid(counters, grid, window, as_rates=counters.columns, tasks=tasks)
 
 
-def count_changes(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
+def count_changes(
+    samples: DataFrame, grid: Grid, window: timedelta, tasks: int | None = None
+) -> DataFrame:
     """How often each series changed between neighbouring samples that are both within ``window``.
 
     The count is the point's value; ``samples`` says how many sample times the window holds.
@@ -199,7 +216,7 @@ def count_changes(samples: DataFrame, grid: Grid, window: timedelta) -> DataFram
         change_starts[f"since_{i}"] = F.expr(f"if({value} != {before}, {before_at}, NULL)")
         changes = f"double(count_if(since_{i} > eval_at - {span}))"
         counts.append(F.expr(f"if(count({value}) > 0, {changes}, NULL) AS {value}"))
-    rows = _sliced(samples, grid, window).withColumns(change_starts)
+    rows = _sliced(samples, grid, window, tasks).withColumns(change_starts)
     points = _at_times(rows, grid, until=F.col("at") + span)
     return points.groupBy(*_point_key(samples)).agg(*counts, F.count("*").alias("samples"))
 
@@ -271,14 +288,15 @@ def _quoted(name: str) -> str:
     return f"`{name}`"
 
 
-def _sliced(samples: DataFrame, grid: Grid, window: timedelta) -> DataFrame:
+def _sliced(samples: DataFrame, grid: Grid, window: timedelta, tasks: int | None) -> DataFrame:
     """Each sample in every slice that it can affect, with its time in microseconds as ``at``."""
     series, at = _series_key(samples), F.unix_micros("ts")
     slices = F.sequence(floor_to(at, _SLICE), at + (micros(window) - 1), F.lit(_SLICE))
+    partitioning = [tasks, *series, "slice"] if tasks else [*series, "slice"]
     return (
         samples.where(grid.can_see(F.col("ts"), window))
         .select(*series, *_values(samples), at.alias("at"), F.explode(slices).alias("slice"))
-        .repartition(*series, "slice")
+        .repartition(*partitioning)
         .withColumn("series_hash", F.xxhash64(*series, "slice"))
     )
 

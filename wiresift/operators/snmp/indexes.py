@@ -43,7 +43,8 @@ def decode_indexes(matched: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
 
 def has_unreadable_index() -> Column:
     """Whether `decode_indexes` left one of a reading's indexes without a text."""
-    return F.expr("exists(texts, text -> text IS NULL)")
+    # Nulls sort first. A lambda would keep Spark from compiling the steps around this test.
+    return F.expr("array_size(texts) > 0 AND get(sort_array(texts), 0) IS NULL")
 
 
 def has_overlong_index() -> Column:

@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.columns import let, transform_short
+from wiresift.functions.columns import constant, let, transform_short
 from wiresift.functions.oids import preceding_column
 from wiresift.functions.snmp_text import VALUE_COLUMNS, render_reading, resolve_type
 from wiresift.operators.snmp.catalog import SIBLING_TYPES, Metric
@@ -27,10 +27,11 @@ from wiresift.operators.snmp.matching import (
     ColumnId,
     as_metrics,
     columns_of,
+    hash_by_poll,
     latest_in_columns,
     per_column,
 )
-from wiresift.operators.snmp.values import can_fail
+from wiresift.operators.snmp.values import can_fail, decoder_of
 from wiresift.scratch import Scratch
 
 # A module, one of its columns, and the type for which that column's values are rendered.
@@ -38,6 +39,7 @@ Cell = tuple[str, str, str]
 
 _NO_PART = -1
 _ROW_KEY = ("instance", "ts", "module_name", "row")
+_SHARES = "array<struct<hops: int, referred: boolean, can_fail: boolean, is_number: boolean>>"
 _CELL = "struct<type: string, text: string, arcs: string>"
 _HOP = "struct<sources: array<int>, takes: array<struct<cell: int, replaces: int>>, own_cell: int>"
 
@@ -62,34 +64,39 @@ class _LabelPlan:
 class GatheredReadings:
     """The latest readings of ``metrics`` and of the columns they refer to, with decoded indexes.
 
-    They are stored in ``scratch`` by their number of hops, by whether others refer to them and by
-    whether they `can_fail`. Each later step thus reads only its own share of the ``rows``.
+    They are stored in ``scratch`` by their number of hops, by whether others refer to them, by
+    whether they `can_fail` and by whether they are plain numbers. Each later step thus reads only
+    its own share of the ``rows``.
     """
 
     def __init__(self, readings: DataFrame, metrics: Sequence[Metric], scratch: Scratch) -> None:
         self._metrics, self._scratch = metrics, scratch
         self._plans, self._cells, self._columns = _plan(metrics)
         referred = {cell[:2] for cell in self._cells}
-        uses = {
-            "hops": per_column([len(plan.hops) for plan in self._plans], "int"),
-            "referred": per_column([column in referred for column in self._columns], "boolean"),
-            "can_fail": per_column(map(can_fail, metrics), "boolean"),
-        }
+        uses = [{"referred": column in referred} for column in self._columns]
+        for use, metric, plan in zip(uses, metrics, self._plans):
+            is_number = decoder_of(metric) == "number"
+            use.update(hops=len(plan.hops), can_fail=can_fail(metric), is_number=is_number)
+        # Writing sorts by the partition columns, which is much faster if they are a single number.
+        shares: dict[tuple, int] = {}
+        share = per_column([shares.setdefault(tuple(u.items()), len(shares)) for u in uses], "int")
         latest = decode_indexes(latest_in_columns(readings, self._columns), metrics)
-        self.rows = scratch.store(latest.withColumns(uses), *uses)
+        stored = scratch.store(latest.withColumn("share", share), "share")
+        use = F.get(constant(list(map(dict, shares)), _SHARES), "share")
+        self.rows = stored.withColumn("use", use).select(*latest.columns, "use.*")
 
-    def labelled(self) -> DataFrame:
+    def labelled(self, only: Column | None = None) -> DataFrame:
         """The readings of the metrics, with the ``labels`` from their indexes and lookups.
 
         Lookups run in order, so one can use the result of another, and a miss gives an empty label.
         A reading whose type is given by the preceding column also gets ``typed_value``: its
-        resolved ``type`` and its ``text``.
+        resolved ``type`` and its ``text``. ``only`` picks the ``rows`` to label; lookups see all.
         """
         plans = self._plans
-        rows = self.rows.withColumn("typed_value", F.lit(None).cast(_CELL))
+        rows = self.rows if only is None else self.rows.where(only)
+        rows = rows.withColumn("typed_value", F.lit(None).cast(_CELL))
         if self._cells:
-            table_rows = _table_rows(self.rows.where("referred"), self._columns, self._cells)
-            rows = _take_hops(rows, plans, self._columns, self._scratch.store(table_rows))
+            rows = _take_hops(rows, plans, self._columns, self._stored_table_rows)
 
         names = per_column([list(plan.shown) for plan in plans], "array<string>")
         shown = per_column([list(plan.shown.values()) for plan in plans], "array<int>")
@@ -98,6 +105,11 @@ class GatheredReadings:
         labels = F.map_from_arrays(names, values)
         return as_metrics(rows, self._metrics).withColumn("labels", labels)
 
+    @cached_property
+    def _stored_table_rows(self) -> DataFrame:
+        table_rows = _table_rows(self.rows.where("referred"), self._columns, self._cells)
+        return self._scratch.store(table_rows)
+
 
 def _plan(metrics: Sequence[Metric]) -> tuple[list[_LabelPlan], dict[Cell, int], list[ColumnId]]:
     """Each metric's plan, the numbered cells that they need, and all columns to read."""
@@ -221,4 +233,4 @@ def _take_hop(rows: DataFrame, hops: Sequence[_Hop], table_rows: DataFrame) -> D
 
 def _row_hash() -> Column:
     """Leads the row key, so that sorting by that key hardly ever compares text."""
-    return F.xxhash64(*_ROW_KEY).alias("row_hash")
+    return hash_by_poll(_ROW_KEY).alias("row_hash")

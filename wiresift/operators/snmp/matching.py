@@ -35,7 +35,7 @@ def latest_in_columns(readings: DataFrame, columns: Sequence[ColumnId]) -> DataF
     values["is_counter64"] = F.expr("wire_type = 'Counter64'")
     return (
         _in_columns(readings.where(is_answer()), columns)
-        .groupBy(F.xxhash64(*_READING_KEY).alias("key_hash"), *_READING_KEY)
+        .groupBy(hash_by_poll(_READING_KEY).alias("key_hash"), *_READING_KEY)
         .agg(
             F.max("pdu_seq").alias("pdu_seq"),
             *(F.max_by(value, "pdu_seq").alias(name) for name, value in values.items()),
@@ -44,6 +44,12 @@ def latest_in_columns(readings: DataFrame, columns: Sequence[ColumnId]) -> DataF
     )
 
 
+def hash_by_poll(key: Sequence[str]) -> Column:
+    """A hash of ``key`` in whose order the rows of one poll stay together, and so compress well."""
+    poll = F.shiftleft(F.xxhash64("instance", "ts"), 32)
+    return poll.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*key), 32))
+
+
 def columns_of(metrics: Sequence[Metric]) -> list[ColumnId]:
     """The columns that ``metrics`` are read from, in their order."""
     return [(metric.module_name, metric.oid) for metric in metrics]

@@ -14,10 +14,21 @@ from wiresift.operators.snmp.lookups import GatheredReadings
 from wiresift.operators.snmp.matching import as_metrics, match_metrics, per_column
 from wiresift.operators.snmp.selection import SCRAPE, wanted_readings
 from wiresift.operators.snmp.targets import merge_labels, with_target_labels
-from wiresift.operators.snmp.values import can_fail, decode_values, decoder_of, help_of, with_fault
-from wiresift.relational import Dimension, filter_in_place
+from wiresift.operators.snmp.values import (
+    can_fail,
+    decode_values,
+    decoder_of,
+    help_of,
+    sample_kind,
+    with_fault,
+    with_numeric_value,
+)
+from wiresift.relational import Dimension, filter_in_place, union_all
 from wiresift.scratch import Scratch
 
+# What identifies a sample across two decodings of the same readings.
+SAMPLE_KEY = ("pdu_seq", "metric", "series_key", "ts")
+
 
 def value_samples(readings: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per sample of the readings of ``metrics``, with its own label only.
@@ -51,8 +62,7 @@ def decode_scrapes(
     """
     metrics = catalog.with_overrides().matchable()
     gathered = GatheredReadings(wanted_readings(readings, catalog, faults), metrics, scratch)
-    labelled = filter_in_place(gathered.labelled(), ~has_unreadable_index())
-    samples = _with_own_label(decode_values(labelled, metrics, wrap_counters))
+    samples = _labelled_samples(gathered, metrics, wrap_counters)
     if targets:
         merged = merge_labels(F.col("labels"), F.col("target_labels"))
         samples = with_target_labels(samples, targets, gathered.rows).withColumn("labels", merged)
@@ -65,7 +75,7 @@ def decode_scrapes(
 
 def changed_samples(old: DataFrame, new: DataFrame) -> DataFrame:
     """The samples that two decodings disagree on, each ``added``, ``removed`` or ``changed``."""
-    key = ["pdu_seq", "metric", "series_key", "ts"]
+    key = list(SAMPLE_KEY)
     before, after = (
         side.select(*key, F.col("sample_value").alias(name))
         for side, name in ((old, "old_value"), (new, "new_value"))
@@ -80,7 +90,20 @@ def _rejects(indexed: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     return filter_in_place(with_fault(indexed, metrics), F.isnotnull("reason"))
 
 
+def _labelled_samples(
+    gathered: GatheredReadings, metrics: Sequence[Metric], wrap_counters: bool
+) -> DataFrame:
+    """Plain numbers, which most readings are, stay clear of the decoders that Spark interprets."""
+    readable, is_number = ~has_unreadable_index(), F.col("is_number")
+    numbers = with_numeric_value(gathered.labelled(readable & is_number), metrics, wrap_counters)
+    others = decode_values(gathered.labelled(readable & ~is_number), metrics, wrap_counters)
+    columns = ["pdu_seq", *SCRAPE, "column_no", "metric", "kind", "labels", "sample_value"]
+    parts = numbers.withColumn("kind", sample_kind()), _with_own_label(others)
+    samples = union_all(part.select(*columns) for part in parts)
+    return samples.withColumn("labels", present_labels(F.col("labels")))
+
+
 def _with_own_label(samples: DataFrame) -> DataFrame:
     labels, name = F.col("labels"), F.col("label_name")
     own = F.nvl2(name, with_label(labels, name, F.col("label_value")), labels)
-    return samples.withColumn("labels", own).withColumn("labels", present_labels(labels))
+    return samples.withColumn("labels", own)

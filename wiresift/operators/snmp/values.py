@@ -70,7 +70,7 @@ def decode_values(
     )
     return rows.select(
         *(name for name in matched.columns if name != "metric"),
-        F.when(F.col("metric_type") == "counter", "counter").otherwise("gauge").alias("kind"),
+        sample_kind().alias("kind"),
         F.inline(samples.cast(_SAMPLES)),
     )
 
@@ -84,6 +84,11 @@ def with_numeric_value(
     return described.select(*matched.columns, value.alias("sample_value"))
 
 
+def sample_kind() -> Column:
+    """Whether a matched reading's samples are of kind ``counter`` or ``gauge``."""
+    return F.when(F.col("metric_type") == "counter", "counter").otherwise("gauge")
+
+
 def decoder_of(metric: Metric) -> str:
     """Which way of decoding applies: number, time, text, regex, or the enumerated type itself."""
     if metric.metric_type in NUMERIC_TYPES:

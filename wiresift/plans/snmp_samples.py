@@ -11,7 +11,12 @@ from wiresift.functions.times import utc_day
 from wiresift.operators.rules import STANDARD_RULES, Rule
 from wiresift.operators.series import SAMPLE_COLUMNS
 from wiresift.operators.snmp.catalog import Catalog
-from wiresift.operators.snmp.samples import changed_samples, decode_scrapes, faulty_readings
+from wiresift.operators.snmp.samples import (
+    SAMPLE_KEY,
+    changed_samples,
+    decode_scrapes,
+    faulty_readings,
+)
 from wiresift.operators.snmp.selection import SCRAPE, offer_to_modules, scrape_faults
 from wiresift.operators.snmp.targets import current_targets, up_samples
 from wiresift.plans.alerting import run_alert_rules
@@ -40,7 +45,7 @@ class SampleTables:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.samples = StoredTable(
-            spark, f"{root}/samples", SNMP_SAMPLES, ("day",), rebalance=False
+            spark, f"{root}/samples", SNMP_SAMPLES, ("day",), rebalance=False, open_files=3
         )
         self.rejects = StoredTable(spark, f"{root}/rejects", REJECTED_READINGS, ("day",))
 
@@ -53,6 +58,11 @@ class SampleTables:
         """Store the rejected readings that are not there yet."""
         self.rejects.append_new(with_day(rejects), _READING_KEY)
 
+    def values_of(self, scrapes: DataFrame) -> DataFrame:
+        """The key and value of each stored sample of ``scrapes``, which need their ``day``."""
+        stored = self.samples.read_partitions(self.samples.partitions_of(scrapes))
+        return stored.join(scrapes, list(SCRAPE), "left_semi").select(*SAMPLE_KEY, "sample_value")
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the partition column of the sample tables."""
@@ -85,13 +95,11 @@ def decode_again(
         covered = scratch.store(with_day(readings.select(*SCRAPE).distinct()))
         fleet = scrape_faults(scrapes), current_targets(targets)
         samples, rejects = map(with_day, decode_scrapes(readings, catalog, scratch, *fleet))
-        samples = scratch.store(samples.select(*tables.samples.columns))
-        stored = tables.samples.read_partitions(tables.samples.partitions_of(covered))
-        before = stored.join(covered, list(SCRAPE), "left_semi")
-        changes = checkpoint(changed_samples(before, samples))
+        # Setting the old values aside costs far less than writing the new samples twice.
+        before = scratch.store(tables.values_of(covered))
         tables.samples.replace_rows(samples, covered)
         tables.rejects.replace_rows(rejects, covered)
-    return changes
+        return checkpoint(changed_samples(before, tables.values_of(covered)))
 
 
 def quarantine_readings(readings: DataFrame, catalog: Catalog, root: str) -> StoredTable:

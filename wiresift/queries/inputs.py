@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.functions.times import EPOCH
 from wiresift.operators.series import Grid, first_reports, with_series_key
-from wiresift.relational import latest_time
+from wiresift.relational import latest_time, tasks_for
 from wiresift.sources.tables import read_table
 
 
@@ -32,6 +32,11 @@ def merged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_reports(reported_samples(spark, data_dir))
 
 
+def sample_tasks(spark: SparkSession, data_dir: str) -> int:
+    """How many tasks the samples are to be sorted in."""
+    return tasks_for(read_table(spark, data_dir, "metric_samples"))
+
+
 def last_sample_time(spark: SparkSession, data_dir: str) -> datetime:
     """The greatest sample time, up to which series and rules are evaluated."""
     return latest_time(read_table(spark, data_dir, "metric_samples"), "ts") or EPOCH

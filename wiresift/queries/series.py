@@ -12,7 +12,7 @@ from wiresift.operators import series
 from wiresift.operators.interfaces import utilization_summary
 from wiresift.operators.series import Matcher
 from wiresift.plans.series_store import export_text, merge_into_store, series_store
-from wiresift.queries.inputs import merged_samples, reported_samples, sample_grid
+from wiresift.queries.inputs import merged_samples, reported_samples, sample_grid, sample_tasks
 from wiresift.relational import checkpoint
 from wiresift.storage import fresh_folder
 from wiresift.streaming.replay import split_deliveries
@@ -58,7 +58,8 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' current value every 30 seconds, looking back at most five minutes."""
-    points = series.align_to_grid(merged_samples(spark, data_dir), sample_grid(spark, data_dir))
+    samples, grid = merged_samples(spark, data_dir), sample_grid(spark, data_dir)
+    points = series.align_to_grid(samples, grid, tasks=sample_tasks(spark, data_dir))
     return points.select("metric", "series_key", "eval_ts", "sample_ts", "sample_value")
 
 
@@ -88,7 +89,8 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each interface's status changed within a sliding two minutes."""
     statuses = series.side_by_side(reported_samples(spark, data_dir), ["ifOperStatus"])
-    points = series.count_changes(statuses, sample_grid(spark, data_dir), timedelta(minutes=2))
+    grid, tasks = sample_grid(spark, data_dir), sample_tasks(spark, data_dir)
+    points = series.count_changes(statuses, grid, timedelta(minutes=2), tasks)
     return points.selectExpr("series_key", "eval_ts", "samples", "bigint(ifOperStatus) AS changes")
 
 
@@ -116,9 +118,11 @@ def interface_utilization_rates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _points(spark: SparkSession, data_dir: str, metrics: set[str]) -> DataFrame:
     samples = series.side_by_side(reported_samples(spark, data_dir), metrics)
-    return series.align_to_grid(samples, sample_grid(spark, data_dir))
+    grid, tasks = sample_grid(spark, data_dir), sample_tasks(spark, data_dir)
+    return series.align_to_grid(samples, grid, tasks=tasks)
 
 
 def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
     counters = merged_samples(spark, data_dir).where("is_counter")
-    return series.instant_rate(counters, sample_grid(spark, data_dir))
+    grid, tasks = sample_grid(spark, data_dir), sample_tasks(spark, data_dir)
+    return series.instant_rate(counters, grid, tasks=tasks)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from wiresift.storage import shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.wiresift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
+ROWS_PER_TASK_SETTING = "spark.wiresift.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -75,6 +78,13 @@ def latest_time(rows: DataFrame, column: str) -> datetime | None:
     return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0])
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks keep each one's share of ``rows`` the same at any size. It counts the rows."""
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(ceil(rows.count() / per_task), spark.sparkContext.defaultParallelism)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

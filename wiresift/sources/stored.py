@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from itertools import compress
 
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiresift.relational import checkpoint, drop_known
+from wiresift.session import setting
 from wiresift.storage import exists
 
 # The values of a table's leading partition columns.
 Partition = tuple[str, ...]
 
 _PARALLEL_LOOKUPS = 8
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _FORMAT_OPTIONS = {
     # By default JSON times stop at milliseconds, and a CR ends a line of text.
     "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
@@ -41,6 +44,7 @@ class StoredTable:
 
     With ``rebalance``, a write shuffles so that a small partition gets one file and a large one is
     split over many tasks. Turn it off where each task holds only a few partitions anyway.
+    A task writes up to ``open_files`` partitions side by side before it resorts to sorting.
     """
 
     spark: SparkSession
@@ -49,6 +53,7 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     rebalance: bool = True
+    open_files: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -82,7 +87,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, leaving existing files as they are."""
-        self._writer(self._arranged(rows)).mode("append").save(self.path)
+        self._save(self._writer(self._arranged(rows)).mode("append"))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], ranged: Sequence[str] = ()) -> None:
         """Add the rows whose ``keys`` are not stored yet, so that a rerun adds nothing twice.
@@ -96,7 +101,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        self._save(writer.mode("overwrite"))
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the others in ``covering``."""
@@ -107,7 +112,7 @@ class StoredTable:
         if stored:
             rows = rows.observe(filled, F.collect_set(F.array(*self.partition_by)).alias("parts"))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        self._save(writer.mode("overwrite"))
         if stored:
             for part in set(stored) - set(map(tuple, filled.get["parts"])):
                 blank.write.format(self.file_format).mode("overwrite").save(self._folder_of(part))
@@ -152,3 +157,8 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**self._options)
         return writer.partitionBy(*self.partition_by)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        side_by_side = setting(self.spark, _OPEN_FILES_SETTING, self.open_files)
+        with side_by_side if self.open_files else nullcontext():
+            writer.save(self.path)
