@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, tuples
+from tests.support import at, frame, save_tables, tuples
 from wiresift.operators import features, normalize, series
 from wiresift.queries import alerts, snmp
 from wiresift.queries import series as series_queries
-from wiresift.relational import Dimension, drop_known
+from wiresift.relational import ROWS_PER_TASK_SETTING, Dimension, drop_known
 from wiresift.scratch import Scratch
 from wiresift.session import setting
 from wiresift.sources.tables import read_table
@@ -104,6 +104,35 @@ def test_series_queries_take_the_same_few_shuffles_at_any_size(
     assert operators(plan_of(query(spark, data_dir)))["Exchange"] == shuffles
 
 
+@pytest.fixture
+def ports(spark, tmp_path):
+    """Saves two made-up reports of each port's counter, a task's share; gives the port count."""
+    count = 5 * spark.sparkContext.defaultParallelism
+    counter = dict(instance="edge", metric="octets", kind="counter", received_at=at(60))
+    reports = [
+        dict(counter, labels={"port": str(port)}, ts=at(second), sample_value=2.0 * second)
+        for port in range(count)
+        for second in (0, 30)
+    ]
+    numbered = [dict(report, sample_seq=number) for number, report in enumerate(reports)]
+    save_tables(spark, tmp_path, metric_samples=numbered)
+    with setting(spark, ROWS_PER_TASK_SETTING, 2):
+        yield count
+
+
+def shuffle_widths(plan):
+    return [int(width) for width in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)]
+
+
+def test_rates_take_as_many_tasks_as_their_reports_call_for(spark, tmp_path, ports, plan_of):
+    rates = series_queries.instant_rate(spark, str(tmp_path))
+    plan = plan_of(rates)
+    steps = list(operators(plan))
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+    assert shuffle_widths(plan) == [ports] * 2
+    assert tuples(rates, "eval_ts", "rate") == [(at(30), 2)] * ports
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
