@@ -133,6 +133,12 @@ def test_rates_take_as_many_tasks_as_their_reports_call_for(spark, tmp_path, por
     assert tuples(rates, "eval_ts", "rate") == [(at(30), 2)] * ports
 
 
+def test_sums_begin_in_as_many_tasks_as_their_reports_call_for(spark, tmp_path, ports, plan_of):
+    sums = series_queries.sum_series(spark, str(tmp_path))
+    assert shuffle_widths(plan_of(sums))[:-1] == [ports] * 2
+    assert tuples(sums) == [("octets", "edge", at(30), 2 * ports, ports)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
