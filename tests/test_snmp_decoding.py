@@ -271,6 +271,29 @@ def test_a_catalogue_change_writes_labelled_samples_only_to_their_table(
     assert sum("cells" in columns for columns in set_aside) == 1
 
 
+def test_whole_days_are_replaced_without_joining_samples_to_scrapes(
+    spark, tmp_path, small_fleet, monkeypatch
+):
+    def noting_join(rows, other, on=None, how=None):
+        if "series_key" in rows.columns:
+            sample_joins.append(how)
+        return join(rows, other, on, how)
+
+    catalog, *fleet = small_fleet
+    two_days = [reading(0, "1.5.1.1"), reading(1, "1.5.1.2", seconds=86400)]
+    readings = table(spark, "snmp_pdus", two_days)
+    stored = decode_fleet(readings, catalog, *fleet, str(tmp_path))
+    first_row, scaled = StaticFilter(["1.5.1"], ["1"]), Override("octets", value_scale=8)
+    edited = replace(catalog, modules=[Module("lab", ["1"], [], [first_row], overrides=[scaled])])
+    sample_joins, join = [], type(readings).join
+    monkeypatch.setattr(type(readings), "join", noting_join)
+    changes = decode_again(readings, edited, *fleet, str(tmp_path))
+
+    assert tuples(changes, "pdu_seq", "old_value", "new_value") == [(0, 1, 8), (1, 1, None)]
+    assert tuples(stored.samples.read(), "pdu_seq", "sample_value") == [(0, 8)]
+    assert sample_joins == ["full"]
+
+
 def test_a_catalogue_survives_being_written_as_yaml(spark):
     pytest.importorskip("yaml")
     catalogs = varied_catalog(), parse_catalog(format_catalog(varied_catalog()))

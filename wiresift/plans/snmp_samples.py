@@ -58,10 +58,29 @@ class SampleTables:
         """Store the rejected readings that are not there yet."""
         self.rejects.append_new(with_day(rejects), _READING_KEY)
 
-    def values_of(self, scrapes: DataFrame) -> DataFrame:
-        """The key and value of each stored sample of ``scrapes``, which need their ``day``."""
-        stored = self.samples.read_partitions(self.samples.partitions_of(scrapes))
-        return stored.join(scrapes, list(SCRAPE), "left_semi").select(*SAMPLE_KEY, "sample_value")
+    def replace_samples(
+        self, samples: DataFrame, scrapes: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """Put ``samples`` in place of those of ``scrapes``; return `changed_samples`.
+
+        Both need their ``day``, and the result reads ``scratch``. Stored samples are joined to
+        ``scrapes`` only if those days hold other scrapes too.
+        """
+        days, whole_days = self.samples.partitions_of(scrapes), self.samples.holds_only(scrapes)
+
+        def stored_values() -> DataFrame:
+            stored = self.samples.read_partitions(days).dropna(subset=SCRAPE)
+            if not whole_days:
+                stored = stored.join(scrapes, list(SCRAPE), "left_semi")
+            return stored.select(*SAMPLE_KEY, "sample_value")
+
+        # Setting the old values aside costs far less than writing the new samples twice.
+        before = scratch.store(stored_values())
+        if whole_days:
+            self.samples.replace_partitions(samples, covering=days)
+        else:
+            self.samples.replace_rows(samples, scrapes)
+        return changed_samples(before, stored_values())
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -95,11 +114,9 @@ def decode_again(
         covered = scratch.store(with_day(readings.select(*SCRAPE).distinct()))
         fleet = scrape_faults(scrapes), current_targets(targets)
         samples, rejects = map(with_day, decode_scrapes(readings, catalog, scratch, *fleet))
-        # Setting the old values aside costs far less than writing the new samples twice.
-        before = scratch.store(tables.values_of(covered))
-        tables.samples.replace_rows(samples, covered)
+        changes = tables.replace_samples(samples, covered, scratch)
         tables.rejects.replace_rows(rejects, covered)
-        return checkpoint(changed_samples(before, tables.values_of(covered)))
+        return checkpoint(changes)
 
 
 def quarantine_readings(readings: DataFrame, catalog: Catalog, root: str) -> StoredTable:

@@ -85,6 +85,14 @@ class StoredTable:
         """The partitions that ``rows`` would be written to."""
         return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
+    def holds_only(self, covered: DataFrame) -> bool:
+        """Whether every stored row in the partitions of ``covered`` agrees with one of its rows.
+
+        Only the distinct keys are shuffled, which is far cheaper than joining the rows themselves.
+        """
+        keys = self.read_partitions(self.partitions_of(covered)).select(*covered.columns).distinct()
+        return keys.join(covered, covered.columns, "left_anti").count() == 0
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, leaving existing files as they are."""
         self._save(self._writer(self._arranged(rows)).mode("append"))
