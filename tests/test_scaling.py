@@ -12,7 +12,7 @@ from tests.support import at, frame, save_tables, tuples
 from wiresift.operators import features, normalize, series
 from wiresift.queries import alerts, snmp
 from wiresift.queries import series as series_queries
-from wiresift.relational import ROWS_PER_TASK_SETTING, Dimension, drop_known
+from wiresift.relational import ROWS_PER_TASK_SETTING, Dimension, drop_known, tasks_for
 from wiresift.scratch import Scratch
 from wiresift.session import setting
 from wiresift.sources.tables import read_table
@@ -139,6 +139,34 @@ def test_sums_begin_in_as_many_tasks_as_their_reports_call_for(spark, tmp_path,
     assert tuples(sums) == [("octets", "edge", at(30), 2 * ports, ports)]
 
 
+@pytest.fixture
+def crowded_splits(spark, tmp_path):
+    """Saves made-up reports of 250 ports, enough for as many tasks, in a few input splits."""
+    counter = dict(instance="edge", metric="octets", kind="counter", received_at=at(60))
+    reports = [
+        dict(counter, labels={"port": str(port)}, ts=at(second), sample_value=2.0 * second)
+        for port in range(250)
+        for second in (0, 30)
+    ]
+    numbered = [dict(report, sample_seq=number) for number, report in enumerate(reports)]
+    save_tables(spark, tmp_path, metric_samples=numbered)
+    with setting(spark, ROWS_PER_TASK_SETTING, 2):
+        yield str(tmp_path)
+
+
+def test_rates_stream_large_splits_into_the_shuffle(spark, crowded_splits, plan_of):
+    rates = series_queries.instant_rate(spark, crowded_splits)
+    assert shuffle_widths(plan_of(rates)) == [200] * 2
+    assert tuples(rates, "eval_ts", "rate") == [(at(30), 2)] * 250
+
+
+@pytest.mark.parametrize(("splits", "tasks"), [(2, 200), (200, 200), (250, 500)])
+def test_shuffles_widen_once_splits_are_smaller_than_a_tasks_share(spark, splits, tasks):
+    with setting(spark, ROWS_PER_TASK_SETTING, 2):
+        assert tasks_for(spark.range(1000, numPartitions=splits)) == tasks
+        assert tasks_for(spark.range(0)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

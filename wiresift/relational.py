@@ -79,10 +79,21 @@ def latest_time(rows: DataFrame, column: str) -> datetime | None:
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """How many tasks keep each one's share of ``rows`` the same at any size. It counts the rows."""
+    """How many tasks to shuffle ``rows`` into, so that no task holds many. It counts the rows.
+
+    Up to its bypass threshold of tasks, Spark streams rows to the shuffle files. For more tasks it
+    sorts each input split in memory, uncompressed. So the threshold is passed only once a task's
+    share would otherwise be larger than the largest split.
+    """
     spark = rows.sparkSession
     per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return max(ceil(rows.count() / per_task), spark.sparkContext.defaultParallelism)
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    splits = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    total, largest = (n or 0 for n in splits.agg(F.sum("count"), F.max("count")).first())
+    tasks = ceil(total / per_task)
+    if total <= streamed * largest:
+        tasks = min(tasks, streamed)
+    return max(tasks, spark.sparkContext.defaultParallelism)
 
 
 def first_per_key(
