@@ -160,6 +160,12 @@ def test_rates_stream_large_splits_into_the_shuffle(spark, crowded_splits, plan_
     assert tuples(rates, "eval_ts", "rate") == [(at(30), 2)] * 250
 
 
+def test_sums_stream_large_splits_into_the_shuffle(spark, crowded_splits, plan_of):
+    sums = series_queries.sum_series(spark, crowded_splits)
+    assert shuffle_widths(plan_of(sums))[:-1] == [200] * 2
+    assert tuples(sums) == [("octets", "edge", at(30), 500, 250)]
+
+
 @pytest.mark.parametrize(("splits", "tasks"), [(2, 200), (200, 200), (250, 500)])
 def test_shuffles_widen_once_splits_are_smaller_than_a_tasks_share(spark, splits, tasks):
     with setting(spark, ROWS_PER_TASK_SETTING, 2):
