@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose
@@ -79,3 +80,21 @@ def test_lines_that_repeat_themselves_are_linked_whatever_their_length(spark):
     texts = [refrain * 3, refrain * 200, "=" * 900, "=" * 40, "-" * 900]
     cleaned = by_id(dedupe_lines(documents(spark, texts)), "text")
     assert [cleaned[n] for n in range(len(texts))] == [texts[0], "", texts[2], "", texts[4]]
+
+
+def test_most_bands_are_exact_and_leave_only_lines_that_repeat_themselves(spark):
+    minhash, text = MinHash(), prose("any length", 900)
+    plain = [text[:length] for length in (*range(1, 110), 700, len(text))]
+    lines = frame(spark, "n int, line string", list(enumerate([*plain, "=" * 900, "ab " * 400])))
+    exact = tuples(minhash.with_bands(lines))
+    unknown = [(n, *[None] * minhash.bands) for n, *_ in exact[len(plain) :]]
+    assert tuples(minhash.with_most_bands(lines)) == exact[: len(plain)] + unknown
+
+    masks = [random.Random(number).getrandbits(64) - (1 << 63) for number in range(40)]
+    minima = [
+        F.expr(f"array_min(transform(hashes, hash -> shiftleft(hash, {shift}) ^ {mask}L))")
+        for shift, mask in enumerate(masks)
+    ]
+    hashed = lines.select("n", minhash.shingles(F.col("line")).alias("hashes"))
+    bands = (F.xxhash64(F.lit(b), *minima[b::10]).alias(f"band_{b}") for b in range(10))
+    assert exact == tuples(hashed.select("n", *bands))

@@ -21,6 +21,7 @@ from wiresift.llm.minhash import MinHash
 from wiresift.llm.rows import fingerprint, row_key, with_fields, with_joined
 from wiresift.relational import Dimension, checkpoint, enrich, filter_in_place
 from wiresift.scratch import Scratch
+from wiresift.session import setting
 
 _PLACE = ["id", "hash", "line_no"]
 # As an array, these 2,048 bits would make the comparison too large for the JVM to compile.
@@ -37,12 +38,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 80, minhash: MinHash = MinH
     result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        signed = minhash.with_bands(_first_copies(docs))
-        # The least node of a bucket is its pivot, and a much-copied line is likely the original.
-        node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 56)
-        lines = scratch.store(signed.select(node.alias("node"), *_PLACE, *minhash.band_columns))
+        lines = _signed_lines(docs, minhash, scratch)
         with_pivots, crowded = _buckets(lines, minhash, scratch)
-        candidates = scratch.store(_texts(docs, lines, with_pivots))
+        candidates = scratch.store(_texts(docs, _paired_lines(lines, with_pivots)))
 
         def linked(pairs: DataFrame) -> DataFrame:
             return _verified(pairs, candidates, minhash, min_percent)
@@ -75,6 +73,23 @@ def _first_copies(docs: DataFrame) -> DataFrame:
     return distinct.select("high", "low", "copies", "first.*", "line")
 
 
+def _signed_lines(docs: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
+    """The ``node``, first place and bands of each different line that is not blank."""
+    signed = minhash.with_most_bands(_first_copies(docs))
+    # The least node of a bucket is its pivot, and a much-copied line is likely the original.
+    node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 56)
+    unknown = F.isnull(minhash.band_columns[0])
+    # Parquet would build dictionaries of the hashes, only to discard them.
+    with setting(docs.sparkSession, "parquet.enable.dictionary", "false"):
+        lines, n_unknown = scratch.store_with(
+            signed.select(node.alias("node"), *_PLACE, *minhash.band_columns), F.count_if(unknown)
+        )
+    if not n_unknown:
+        return lines
+    rest = _texts(docs, lines.where(unknown)).select("node", "place.*", "line")
+    return lines.where(~unknown).unionByName(scratch.store(minhash.with_bands(rest)))
+
+
 def _buckets(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each line paired with the pivots of its buckets; and the members of buckets of over two."""
     bands = F.array(*minhash.band_columns)
@@ -89,13 +104,15 @@ def _buckets(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> tuple[Data
     return pairs.where("a != b"), crowded
 
 
-def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(place, node, line)`` for the lines that occur in ``pairs``."""
+def _paired_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    by_document = (
-        lines.join(Dimension(nodes, ["node"]).join_side(), "node")
-        .groupBy(F.struct("id", "hash").alias("key"))
-        .agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
+    return lines.join(Dimension(nodes, ["node"]).join_side(), "node")
+
+
+def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(place, node, line)`` for each of ``lines``."""
+    by_document = lines.groupBy(F.struct("id", "hash").alias("key")).agg(
+        F.collect_list(F.struct("line_no", "node")).alias("wanted")
     )
     keyed = docs.select(row_key().alias("key"), "text")
     return (
@@ -154,7 +171,9 @@ def _open_pairs(members: DataFrame, min_percent: int) -> DataFrame:
     members = members.withColumns({name: F.coalesce(name, F.lit(0)) for name in _BITMAP})
     words = (f"bit_count(x.{name} ^ y.{name})" for name in _BITMAP)
     most = f"(x.size + y.size) * {100 - min_percent} div {100 + min_percent}"
-    close = f"x.band = y.band AND x.root != y.root AND {' + '.join(words)} <= {most}"
+    # Two outsiders meet in both orders, and are compared in one.
+    apart = "x.root != y.root AND (x.root = x.largest OR x.node < y.node)"
+    close = f"x.band = y.band AND {apart} AND {' + '.join(words)} <= {most}"
     # Lines that share several buckets are paired in only one of them.
     once = "x.band = array_min(array_intersect(x.bands, y.bands))"
     outsiders = members.where("root != largest").alias("y")

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from wiresift.functions.columns import let
 
-# With many more, the generated method grows too large for the JVM to compile.
 _SHINGLES_PER_ROW = 32
+# For the few lines that a ceiling leaves, a small plan that compiles quickly counts for more.
+_SHINGLES_PER_ROW_WITHOUT_CEILING = 8
 _MOST_BITS_SHIFTED = 40
+# On average. A line without repeated shingles has none below it once in e^12 minima.
+_SHINGLES_BELOW_CEILING = 12
+_GREATEST_HASH = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -49,26 +53,49 @@ class MinHash:
         is shuffled. Spark compiles explodes and aggregates but interprets lambdas, so the shingles
         become rows, several to each to share the cost of finding its group.
         """
+        return self._bands_below(lines, F.lit(_GREATEST_HASH), _SHINGLES_PER_ROW_WITHOUT_CEILING)
+
+    def with_most_bands(self, lines: DataFrame) -> DataFrame:
+        """A faster `with_bands`, which leaves a few lines to it by giving them only nulls.
+
+        Finding a minimum costs most where the least value so far changes, so the search starts from
+        a ceiling that few hashes of a line this long are below. Where none is, which is likely only
+        if the line repeats itself, the bands stay unknown. All others are exact.
+        """
+        spacing = f"{_GREATEST_HASH} div (last div {2 * _SHINGLES_BELOW_CEILING})"
+        low = F.expr(f"{spacing} - {_GREATEST_HASH} + {spacing}")
+        is_long = F.col("last") >= 2 * _SHINGLES_BELOW_CEILING
+        ceiling = F.coalesce(F.when(is_long, low), F.lit(_GREATEST_HASH))
+        return self._bands_below(lines, ceiling, _SHINGLES_PER_ROW)
+
+    def _bands_below(self, lines: DataFrame, ceiling: Column, per_row: int) -> DataFrame:
         keys = lines.drop("line").columns
         encoded = lines.select(*keys, _units(F.col("line")).alias("units"))
         units, first, last = F.col("units"), F.col("first"), F.col("last")
-        strides = encoded.withColumn("last", self._last_start(units)).withColumn(
-            "first", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW)))
+        starts = F.sequence(F.lit(1), last, F.lit(2 * per_row))
+        strides = (
+            encoded.withColumn("last", self._last_start(units))
+            .withColumn("ceiling", ceiling)
+            .withColumn("first", F.explode(starts))
+            .withColumn("piece", F.substring(units, first, 2 * (per_row + self.width)))
+            .withColumn("room", last - first + 1)
         )
-        hashes = {
-            f"hash_{ahead}": self._hash_at(units, F.least(first + 2 * ahead, last))
-            for ahead in range(_SHINGLES_PER_ROW)
-        }
+        # Spark computes these once for all minima. As columns they would be copied into each.
+        hashes = [
+            f"xxhash64(substring(piece, least({2 * ahead + 1}, room), {2 * self.width}))"
+            for ahead in range(per_row)
+        ]
         minima = {
-            f"min_{number}": _minimum(list(hashes), number)
-            for number in range(self.bands * self.rows)
+            f"min_{number}": _minimum(hashes, number) for number in range(self.bands * self.rows)
         }
-        signatures = (
-            strides.withColumns(hashes)
-            .groupBy(*keys)
-            .agg(*(minimum.alias(name) for name, minimum in minima.items()))
+        signatures = strides.groupBy(*keys, "ceiling").agg(
+            *(minimum.alias(name) for name, minimum in minima.items())
         )
-        bands = [F.xxhash64(F.lit(b), *list(minima)[b :: self.bands]) for b in range(self.bands)]
+        known = F.expr(f"ceiling = {_GREATEST_HASH} OR ceiling NOT IN ({', '.join(minima)})")
+        bands = [
+            F.when(known, F.xxhash64(F.lit(b), *list(minima)[b :: self.bands]))
+            for b in range(self.bands)
+        ]
         return signatures.select(*keys, *bands).toDF(*keys, *self.band_columns)
 
     def _last_start(self, units: Column) -> Column:
@@ -87,4 +114,4 @@ def _minimum(hashes: list[str], number: int) -> Column:
     """The least hash in an order of its own: other bits lead, and other bits are inverted."""
     shift, mask = number % _MOST_BITS_SHIFTED, random.Random(number).getrandbits(64) - (1 << 63)
     reordered = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in hashes)
-    return F.expr(f"min(least({reordered}))")
+    return F.expr(f"min(least(ceiling, {reordered}))")
