@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, save_tables, tuples
-from wiresift.operators import features, normalize, series
+from wiresift.operators import features, normalize, rules, series
+from wiresift.operators.alerts import active_alerts
 from wiresift.queries import alerts, snmp
 from wiresift.queries import series as series_queries
 from wiresift.relational import ROWS_PER_TASK_SETTING, Dimension, drop_known, tasks_for
@@ -139,6 +141,31 @@ def test_sums_begin_in_as_many_tasks_as_their_reports_call_for(spark, tmp_path,
     assert tuples(sums) == [("octets", "edge", at(30), 2 * ports, ports)]
 
 
+def test_sums_end_in_as_many_tasks_as_their_reports_call_for(spark, tmp_path, ports, plan_of):
+    sums = series_queries.sum_series(spark, str(tmp_path))
+    assert shuffle_widths(plan_of(sums)) == [ports] * 3
+    assert sums.rdd.getNumPartitions() == ports
+    assert tuples(sums) == [("octets", "edge", at(30), 2 * ports, ports)]
+
+
+@pytest.mark.parametrize("others", [[], [rules.DEVICE_DOWN]])
+def test_rules_sum_in_as_many_tasks_as_their_reports_call_for(
+    spark, tmp_path, ports, plan_of, others
+):
+    traffic = replace(
+        rules.WIFI_RX_ERRORS,
+        metrics=("octets",),
+        matchers=(series.Matcher("port", "!=", "0"),),
+        condition=lambda octets: octets,
+    )
+    reports = series.with_series_key(read_table(spark, str(tmp_path), "metric_samples"))
+    active = active_alerts(reports, [traffic, *others], series.Grid(at(30)))
+    assert ports in shuffle_widths(plan_of(active))
+    assert tuples(active, "series_key", "eval_ts", "alert_value") == [
+        ('instance="edge"', at(30), 2 * (ports - 1))
+    ]
+
+
 @pytest.fixture
 def crowded_splits(spark, tmp_path):
     """Saves made-up reports of 250 ports, enough for as many tasks, in a few input splits."""

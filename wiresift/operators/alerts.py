@@ -15,7 +15,7 @@ from wiresift.functions.labels import fill_template
 from wiresift.functions.times import ceil_to, micros
 from wiresift.operators.rules import Rule
 from wiresift.operators.series import Grid, matches_all, one_per_row, side_by_side, sum_series
-from wiresift.relational import checkpoint, union_all
+from wiresift.relational import checkpoint, tasks_for, union_all
 
 ALERT_KEY = ("alertname", "series_key")
 EPISODE_KEY = (*ALERT_KEY, "active_since")
@@ -136,7 +136,7 @@ def _true_evaluations(
 ) -> Iterator[DataFrame]:
     """The points where a condition holds, with ``alertname`` and ``alert_value``.
 
-    The reports are scanned once. Rules that read them in the same way then share one frame.
+    The reports are merged once. Rules that read them in the same way then share one frame.
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("expected one or more rules with distinct names")
@@ -145,8 +145,9 @@ def _true_evaluations(
         # A sum drops labels, so its matchers cannot wait until the condition is checked.
         summed_matchers = () if rule.sum_by is None else rule.matchers
         passes[rule.reading, rule.window, rule.sum_by, summed_matchers].append(rule)
+    visible = reports.where(grid.can_see(F.col("ts"), max(rule.window for rule in rules)))
     samples = side_by_side(
-        reports.where(grid.can_see(F.col("ts"), max(rule.window for rule in rules))),
+        visible,
         metrics={name for rule in rules if not rule.reads_counters for name in rule.metrics},
         counters={name for rule in rules if rule.reads_counters for name in rule.metrics},
     )
@@ -158,7 +159,9 @@ def _true_evaluations(
         relevant = samples.where(F.isnotnull(F.coalesce(*columns)))
         points = reading(relevant.select("series_key", "ts", *columns), grid, window)
         if sum_by is not None:
-            points = sum_series(points, sum_by, summed_matchers)
+            # Counting samples that are not stored would merge their reports a second time.
+            tasks = tasks_for(relevant if len(passes) > 1 else visible)
+            points = sum_series(points, sum_by, summed_matchers, tasks)
         values = points.select("series_key", "slice", "eval_ts", *map(_alert_value, sharing))
         if sum_by is None:
             values = values.withColumns({r.name: _if_matched(r) for r in sharing if r.matchers})

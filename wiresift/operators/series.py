@@ -251,14 +251,20 @@ def union_series(points: DataFrame, left: str, right: str) -> DataFrame:
     return united.where("sample_value IS NOT NULL")
 
 
-def sum_series(points: DataFrame, by: Sequence[str], matchers: Sequence[Matcher] = ()) -> DataFrame:
+def sum_series(
+    points: DataFrame, by: Sequence[str], matchers: Sequence[Matcher] = (), tasks: int | None = None
+) -> DataFrame:
     """Sum the values per time over all labels but ``by``; ``series_count`` counts the terms.
 
-    Series that fail ``matchers`` add nothing.
+    Series that fail ``matchers`` add nothing. Sums compress so well that Spark gathers them in as
+    few as one task per core. If ``tasks`` is more than that, the terms are dealt out to so many
+    instead, by labels and time, so that those of a large device spread too.
     """
     key = F.col("series_key")
     # As a filter, the matchers would be pushed to the scan and build every key a second time.
     terms = points.withColumns({"series_key": keep_labels(key, by), "term": matches_all(matchers)})
+    if tasks and tasks > points.sparkSession.sparkContext.defaultParallelism:
+        terms = terms.repartition(tasks, *_point_key(points))
     sums = [F.expr(f"sum({value}) FILTER (WHERE term) AS {value}") for value in _values(points)]
     return terms.groupBy(*_point_key(points)).agg(*sums, F.count_if("term").alias("series_count"))
 

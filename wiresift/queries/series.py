@@ -96,13 +96,14 @@ def count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instant_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's per-second rate from its last two samples, allowing for resets."""
-    rates = _rates(spark, data_dir)
+    rates = _rates(spark, data_dir, sample_tasks(spark, data_dir))
     return rates.selectExpr("metric", "series_key", "eval_ts", "sample_value AS rate")
 
 
 def sum_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter rates summed per device at each evaluation time."""
-    return series.sum_series(_rates(spark, data_dir), by=["instance"]).select(
+    tasks = sample_tasks(spark, data_dir)
+    return series.sum_series(_rates(spark, data_dir, tasks), by=["instance"], tasks=tasks).select(
         "metric",
         label_value(F.col("series_key"), "instance").alias("instance"),
         "eval_ts",
@@ -122,7 +123,6 @@ def _points(spark: SparkSession, data_dir: str, metrics: set[str]) -> DataFrame:
     return series.align_to_grid(samples, grid, tasks=tasks)
 
 
-def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rates(spark: SparkSession, data_dir: str, tasks: int) -> DataFrame:
     counters = merged_samples(spark, data_dir).where("is_counter")
-    grid, tasks = sample_grid(spark, data_dir), sample_tasks(spark, data_dir)
-    return series.instant_rate(counters, grid, tasks=tasks)
+    return series.instant_rate(counters, sample_grid(spark, data_dir), tasks=tasks)
